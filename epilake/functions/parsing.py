@@ -12,7 +12,7 @@ from epilake.functions.columns import ColumnOrName, as_column
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 _NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})? *\z"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATE = r"\A\d\d\d\d-\d\d-\d\d\z"
 
 # Statistical flags, such as "p" for provisional, and the type of a percentage.
 FLAG_LETTERS = "a-z"
@@ -45,8 +45,8 @@ def to_number(text: ColumnOrName, data_type: str = "double") -> Column:
 
 
 def to_date(text: ColumnOrName) -> Column:
-    """A real date written exactly as yyyy-MM-dd."""
-    return _cast_matching(text, _DATE, "date")
+    """A real date written exactly as yyyy-MM-dd. There is no year 0."""
+    return F.when(as_column(text) >= "0001", _cast_matching(text, _DATE, "date"))
 
 
 def to_share(

@@ -12,7 +12,11 @@ _STARTS_WITH_TAG = r"\A[\x00-\x20]*<"
 
 def trim_to_null(text: ColumnOrName) -> Column:
     """Text without its outer white space; null if nothing else is left."""
-    return F.nullif(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(""))
+    text = as_column(text)
+    # Trimming a set of characters is slow, and most values have nothing to lose.
+    is_clean = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= F.lit(b"!"))
+    trimmed = F.nullif(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(""))
+    return F.when(is_clean, text).otherwise(trimmed)
 
 
 def is_web_page(body: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epilake import schemas
 from epilake.functions.columns import aliased
 from epilake.operators.age_bands import DEFAULT_YEAR, age_profiles, shares_of_year
-from epilake.operators.lookups import broadcast_if_small
+from epilake.operators.joins import broadcast_if_small
 from epilake.operators.reshape import require
 from epilake.sources.scratch import materialize, store
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake import schemas
-from epilake.functions.columns import ColumnOrName
+from epilake.functions.columns import ColumnOrName, aliased
 from epilake.functions.dates import iso_week_monday
+from epilake.functions.measures import sum_where
 from epilake.functions.parsing import to_date, to_integer, to_rounded_integer
 from epilake.operators.lookups import CODE_3, in_countries
 from epilake.operators.reshape import greatest_per_key, pivot_sums, require, with_parsed
@@ -32,6 +33,31 @@ def dated(raw: DataFrame) -> DataFrame:
     return require(with_parsed(raw, reported_date=to_date("date")), "reported_date")
 
 
+def totals_by_day(raw: DataFrame, keys: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
+    """Aggregate a daily feed per key and ``reported_date``, leaving out unreal dates.
+
+    A real date has one spelling, so rows are grouped by its text and each group's is read once.
+    """
+    return dated(raw.groupBy(*keys, "date").agg(*aliased(**totals))).drop("date")
+
+
+def country_days(raw: DataFrame, indicators: Sequence[str] = (CASES, DEATHS)) -> DataFrame:
+    """The cases feed per ``country_code`` and day with a count, with a column per indicator."""
+    return _indicator_sums(raw, "country_code", to_integer("daily_count"), indicators)
+
+
+def known_country_days(
+    raw: DataFrame, countries: DataFrame, indicators: Sequence[str] = (CASES, DEATHS)
+) -> DataFrame:
+    """The :func:`country_days` of countries that the lookup knows."""
+    return in_countries(country_days(raw, indicators), "country_code", countries, CODE_3)
+
+
+def country_beds(raw: DataFrame, indicators: Sequence[str] = (HOSPITAL, ICU)) -> DataFrame:
+    """The hospital feed per ``country`` and day with a level, with a column per indicator."""
+    return _indicator_sums(raw, "country", to_rounded_integer("value"), indicators)
+
+
 def parse_cases(raw: DataFrame) -> DataFrame:
     """The cases feed with ``reported_date`` and ``amount`` added, null where unreadable."""
     return with_parsed(raw, reported_date=to_date("date"), amount=to_integer("daily_count"))
@@ -93,3 +119,12 @@ def latest_testing(raw: DataFrame) -> DataFrame:
     keyed = require(raw, "country_code", "year_week")
     latest = greatest_per_key(keyed, TESTING_FIGURE, ["landed_at", "tests_done", "new_cases"])
     return require(with_parsed(latest, week_start=iso_week_monday("year_week")), "week_start")
+
+
+def _indicator_sums(
+    raw: DataFrame, country: str, number: Column, indicators: Sequence[str]
+) -> DataFrame:
+    wanted = require(raw, country).where(F.col("indicator").isin(*indicators))
+    sums = {name: sum_where(F.col("indicator") == name, "number") for name in indicators}
+    daily = totals_by_day(wanted.withColumn("number", number), [country], **sums)
+    return daily.where(F.coalesce(*indicators).isNotNull())

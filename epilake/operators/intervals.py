@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import aliased
 from epilake.functions.dates import MICROS_PER_SECOND, to_micros
 from epilake.functions.measures import floor_divide
+from epilake.operators.joins import join_splitting_hot_keys
 
 _BUCKET_MICROS = 7 * 24 * 3600 * MICROS_PER_SECOND
 
@@ -16,19 +17,13 @@ def mark_covered(rows: DataFrame, time: str, intervals: DataFrame, key: str) ->
     Intervals are cut at week boundaries and merged where they touch. A row then meets only the
     few pieces of its own week, and matches one at most, so it is never repeated.
     """
-    pieces = _disjoint_pieces(intervals, key).withColumnRenamed(key, "piece_key")
     instant = F.col("instant")
-    matches = (
-        (F.col(key) == F.col("piece_key"))
-        & (floor_divide(instant, _BUCKET_MICROS) == F.col("bucket"))
-        & (instant >= F.col("start"))
-        & (instant < F.col("end"))
-    )
-    return (
-        rows.withColumn("instant", to_micros(time))
-        .join(pieces, matches, "left")
-        .select(*rows.columns, F.col("bucket").isNotNull().alias("covered"))
-    )
+    placed = rows.withColumn("instant", to_micros(time))
+    placed = placed.withColumn("bucket", floor_divide(instant, _BUCKET_MICROS))
+    inside = (instant >= F.col("start")) & (instant < F.col("end"))
+    pieces = _disjoint_pieces(intervals, key)
+    matched = join_splitting_hot_keys(placed, pieces, [key, "bucket"], "left", inside)
+    return matched.select(*rows.columns, F.col("start").isNotNull().alias("covered"))
 
 
 def _disjoint_pieces(intervals: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from epilake.functions.dates import iso_week_label, week_label
 from epilake.functions.parsing import to_integer
+from epilake.operators.joins import broadcast_if_small
 from epilake.operators.reshape import require
 
 # The columns by which a country can be looked up.
@@ -19,13 +20,6 @@ CODE_2 = "country_code_2_digit"
 CODE_3 = "country_code_3_digit"
 
 WEEK_RULES = ("calendar", "iso")
-BROADCAST_LIMIT_BYTES = 8 << 20
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Ask for a broadcast only if the lookup's files are small; else leave it to a shuffle join."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= BROADCAST_LIMIT_BYTES else lookup
 
 
 def join_lookup(rows: DataFrame, column: str, lookup: DataFrame, how: str = "inner") -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from epilake.functions.dates import monday_of
 from epilake.functions.measures import or_zero
 
 
@@ -13,6 +14,13 @@ def by_day(keys: Sequence[str], day: str = "reported_date") -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.unix_date(day))
 
 
+def sum_by_week(daily: DataFrame, *keys: str) -> DataFrame:
+    """Sum all other columns per key and Monday-to-Sunday week, known by its ``week_start``."""
+    measures = [name for name in daily.columns if name not in (*keys, "reported_date")]
+    week = monday_of("reported_date").alias("week_start")
+    return daily.groupBy(*keys, week).agg(*[F.sum(name).alias(name) for name in measures])
+
+
 def fill_missing_days(daily: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Every ``reported_date`` from a series' first to its last, with 0 for a missing measure."""
     gap = or_zero(F.datediff(F.lead("reported_date").over(by_day(keys)), "reported_date") - 1)

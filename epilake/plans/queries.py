@@ -1,6 +1,7 @@
 """The batch jobs, run on a folder of tables.
 
-A job that reads or writes the lake gets a scratch lake, restored from those tables.
+A job that reads or writes the lake gets a scratch lake. For the transformations its raw zone is
+restored as delimited text. Jobs further downstream have the tables mounted in its place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from epilake.reports.dashboard import refresh_pages
 from epilake.sources.catalog import CatalogStore
 from epilake.sources.database import DatabaseStore
 from epilake.sources.hosts import RecordedHosts
-from epilake.sources.lake import COUNTRIES, Lake
+from epilake.sources.lake import COUNTRIES, Dataset, Lake
 from epilake.sources.manifest import write_manifest
 from epilake.sources.scratch import scratch_folder
 from epilake.sources.tables import Tables
@@ -24,22 +25,22 @@ from epilake.sources.tables import Tables
 
 def population_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed population: each country's percentages in six age bands."""
-    return population.transform_population(_lake_for(spark, tables_dir, refresh.POPULATION))
+    return population.transform_population(_restored(spark, tables_dir, refresh.POPULATION))
 
 
 def weekly_testing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed testing rows, with week bounds and both country codes."""
-    return testing.transform_testing(_lake_for(spark, tables_dir, refresh.TESTING))
+    return testing.transform_testing(_restored(spark, tables_dir, refresh.TESTING))
 
 
 def cases_and_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed daily case and death counts per country and source."""
-    return cases.transform_cases(_lake_for(spark, tables_dir, refresh.CASES))
+    return cases.transform_cases(_restored(spark, tables_dir, refresh.CASES))
 
 
 def hospital_admissions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed daily bed and intensive-care occupancy per country and source."""
-    return hospital.transform_hospital(_lake_for(spark, tables_dir, refresh.HOSPITAL))
+    return hospital.transform_hospital(_restored(spark, tables_dir, refresh.HOSPITAL))
 
 
 def publish_cases_and_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,15 +66,17 @@ def publish_to_database(
     The database is the one given, else the one in the session's settings, else an embedded one.
     """
     database = database or DatabaseStore.from_settings(spark) or DatabaseStore.embedded(spark)
-    lake = _lake_for(spark, tables_dir, *refresh.SERVED_FLOWS)
+    lake = _mounted(spark, tables_dir, *refresh.SERVED_FLOWS)
     refresh.refresh(lake, database, refresh.SERVED_FLOWS)
     return control_totals(database)
 
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all transformations and loads, and describe each job's stored output."""
-    serving = _refreshed(spark, tables_dir, *refresh.FLOWS)
-    return refresh.describe_outputs(serving.lake, serving)
+    lake = _restored(spark, tables_dir, *refresh.FLOWS)
+    serving = CatalogStore.private(lake)
+    refresh.refresh(lake, serving)
+    return refresh.describe_outputs(lake, serving)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,13 +151,20 @@ def population_pivot_all_bands(spark: SparkSession, tables_dir: str) -> DataFram
     return population.write_band_table(raw, scratch_folder(spark, "bands"))
 
 
-def _lake_for(spark: SparkSession, tables_dir: str, *flows: Flow) -> Lake:
-    inputs = dict.fromkeys(dataset for flow in flows for dataset in flow.inputs)
-    return Tables(spark, tables_dir).scratch_lake(*inputs)
+def _restored(spark: SparkSession, tables_dir: str, *flows: Flow) -> Lake:
+    return Tables(spark, tables_dir).restore(scratch_folder(spark, "lake"), *_inputs(flows))
+
+
+def _mounted(spark: SparkSession, tables_dir: str, *flows: Flow) -> Lake:
+    return Tables(spark, tables_dir).mount(scratch_folder(spark, "lake"), *_inputs(flows))
+
+
+def _inputs(flows: tuple[Flow, ...]) -> list[Dataset]:
+    return list(dict.fromkeys(dataset for flow in flows for dataset in flow.inputs))
 
 
 def _refreshed(spark: SparkSession, tables_dir: str, *flows: Flow) -> CatalogStore:
-    serving = CatalogStore.private(_lake_for(spark, tables_dir, *flows))
+    serving = CatalogStore.private(_mounted(spark, tables_dir, *flows))
     refresh.refresh(serving.lake, serving, flows)
     return serving
 

@@ -6,7 +6,6 @@ from epilake import schemas
 from epilake.sources import lake as datasets
 from epilake.sources.catalog import ServingStore
 from epilake.sources.lake import Lake
-from epilake.sources.storage import Storage
 
 # Per country: how many case rows came in and how many are served, beside tests, beds and age.
 COUNTRY_DIGEST_SQL = """
@@ -40,11 +39,10 @@ GROUP BY country_code
 
 def named_datasets(lake: Lake, serving: ServingStore | None = None) -> dict[str, DataFrame]:
     """Every dataset that exists, as ``<zone>_<name>``: ``raw_testing``, ``serving_testing``..."""
-    storage = Storage(lake.spark)
     named = {
         f"{dataset.zone}_{dataset.name}": lake.read(dataset)
         for dataset in (*datasets.INPUTS, *datasets.OUTPUTS)
-        if storage.exists(lake.path(dataset))
+        if lake.holds(dataset)
     }
     if serving:
         named |= {f"serving_{table}": serving.read(table) for table in schemas.SERVING}

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from epilake import schemas
 from epilake.functions.columns import aliased
-from epilake.functions.dates import monday_of
 from epilake.functions.measures import PER_100, PER_100K, or_zero, ratio_if_positive
 from epilake.operators.age_bands import shares_of_all_years
-from epilake.operators.feeds import CASES, TESTING_FIGURE, known_case_counts, latest_testing
+from epilake.operators.feeds import CASES, TESTING_FIGURE, known_country_days, latest_testing
 from epilake.operators.lookups import CODE_2, to_three_letter_code
 from epilake.operators.reshape import require, side_by_side
+from epilake.operators.series import sum_by_week
 
 
 def audit_testing_rates(raw: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -33,11 +33,8 @@ def audit_testing_rates(raw: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 def cases_against_testing(cases: DataFrame, testing: DataFrame, countries: DataFrame) -> DataFrame:
     """Each country's weekly cases as health offices report them and as laboratories last did."""
-    offices = (
-        known_case_counts(cases, countries, [CASES])
-        .groupBy("country_code", monday_of("reported_date").alias("week_start"))
-        .agg(F.sum("amount").alias("office_cases"))
-    )
+    daily = known_country_days(cases, countries, [CASES])
+    offices = sum_by_week(daily, "country_code").withColumnRenamed(CASES, "office_cases")
     figures = require(latest_testing(testing), "new_cases")
     laboratories = (
         to_three_letter_code(figures, "country_code", countries, CODE_2)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.ingest.responses import belongs_to
-from epilake.sources.delivered import after_header, fields_of, lines_of, names_of
+from epilake.sources.delivered import after_header, fields_of, lines_of
 from epilake.sources.lake import RAW_CASES, RAW_HOSPITAL, RAW_TESTING
 from epilake.sources.scratch import store
 
@@ -18,7 +18,7 @@ def check_structure(files: DataFrame, quarantine_folder: str) -> DataFrame:
     or ``different``. Lines with fewer or more fields than their own header go to the quarantine.
     """
     split = files.select("url", lines_of("body").alias("lines")).select(
-        "url", names_of(F.get("lines", 0)).alias("header"), after_header("lines").alias("lines")
+        "url", fields_of(F.get("lines", 0)).alias("header"), after_header("lines").alias("lines")
     )
     misshapen = (
         split.select("url", F.size("header").alias("expected_fields"), "lines")

@@ -10,6 +10,7 @@ from epilake.concurrency import in_parallel
 from epilake.functions.measures import or_zero
 from epilake.functions.parsing import to_date, to_integer, to_plain_decimal
 from epilake.operators.feeds import CASES, DEATHS, HOSPITAL, ICU
+from epilake.operators.joins import join_splitting_hot_keys
 from epilake.operators.lookups import (
     CODE_2,
     CODE_3,
@@ -74,7 +75,7 @@ def testing_faults(raw: DataFrame, calendar: DataFrame, countries: DataFrame) ->
     content = F.struct(*schemas.RAW_TESTING.names).alias("content")
     landings = raw.groupBy(content, "landed_at").agg(F.count("*").alias("copies"))
     firsts = landings.groupBy("content").agg(F.min("landed_at").alias("first_landed_at"))
-    rows = landings.join(firsts, "content").select("content.*", "*").drop("content")
+    rows = join_splitting_hot_keys(landings, firsts, ["content"]).select("content.*", "*")
     rows = _mark(rows, "country_code", country_keys(countries, CODE_2), "country_found")
     rows = _mark(rows, "year_week", labelled_days(calendar), "week_found")
     outcome = (

@@ -9,7 +9,7 @@ from epilake import schemas
 from epilake.functions.measures import PER_100, or_zero, ratio_if_positive, sum_where
 from epilake.functions.parsing import to_share
 from epilake.operators.age_bands import DEFAULT_YEAR, split_key
-from epilake.operators.feeds import case_counts, sum_cases_and_deaths
+from epilake.operators.feeds import CASES, DEATHS, country_days
 from epilake.operators.lookups import CODE_2, CODE_3, in_countries, join_lookup, least_per_country
 from epilake.operators.reshape import require
 
@@ -20,7 +20,8 @@ def mortality_by_age_structure(
     cases: DataFrame, population: DataFrame, countries: DataFrame, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Each country's deaths per 100 cases beside its share of people aged 65 and over."""
-    totals = sum_cases_and_deaths(case_counts(cases), "country_code").fillna(0)
+    sums = [or_zero(F.sum(name)).alias(name) for name in (CASES, DEATHS)]
+    totals = country_days(cases).groupBy("country_code").agg(*sums)
     coded = join_lookup(totals, "country_code", least_per_country(countries, CODE_3, CODE_2))
     national = in_countries(split_key(population), "area_code", countries, CODE_2)
     elderly = _elderly_shares(national, [year]).withColumnRenamed("area_code", CODE_2)

@@ -7,11 +7,11 @@ those sums, so no task sees more rows of a key than there are days.
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
-from epilake.functions.dates import monday_of, month_of
+from epilake.functions.dates import month_of
 from epilake.functions.measures import (
     PER_100,
     PER_100K,
@@ -26,13 +26,17 @@ from epilake.operators.feeds import (
     DEATHS,
     amount_of,
     case_counts,
+    country_days,
     known_case_counts,
+    known_country_days,
     parse_cases,
     sum_cases_and_deaths,
 )
+from epilake.operators.joins import broadcast_if_small
 from epilake.operators.lookups import CODE_3, join_lookup, least_per_country, populations
 from epilake.operators.reshape import require, summarize
-from epilake.operators.series import by_day, fill_missing_days
+from epilake.operators.series import by_day, fill_missing_days, sum_by_week
+from epilake.sources.scratch import materialize
 
 GRAINS = ("day", "week", "month")
 MEASURES = (CASES, DEATHS)
@@ -41,15 +45,14 @@ MEASURES = (CASES, DEATHS)
 def case_trend(raw: DataFrame, countries: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """World cases per period of each grain, with the countries behind them and a running total."""
     day = F.col("reported_date")
+    starts = {grain: day if grain == "day" else F.trunc(day, grain) for grain in grains}
     periods = [
-        F.struct(
-            *aliased(grain=F.lit(grain), period_start=day if grain == "day" else F.trunc(day, grain))
-        )
-        for grain in grains
+        F.struct(*aliased(grain=F.lit(grain), period_start=start))
+        for grain, start in starts.items()
     ]
     so_far = Window.partitionBy("grain").orderBy("period_start")
     return (
-        _daily_country_cases(raw, countries)
+        known_country_days(raw, countries, [CASES])
         .select(F.inline(F.array(*periods)), "country_code", "cases")
         .groupBy("grain", "period_start")
         .agg(F.sum("cases").alias("cases"), F.count_distinct("country_code").alias("countries"))
@@ -116,11 +119,7 @@ def drilldown(raw: DataFrame, countries: DataFrame) -> DataFrame:
 
 def top_countries_by_week(raw: DataFrame, countries: DataFrame, places: int = 10) -> DataFrame:
     """Each week's countries with most cases per 100,000 people, and their place a week before."""
-    weekly = (
-        case_counts(raw, [CASES])
-        .groupBy("country_code", monday_of("reported_date").alias("week_start"))
-        .agg(F.sum("amount").alias("cases"))
-    )
+    weekly = sum_by_week(country_days(raw, [CASES]), "country_code")
     inhabited = require(populations(countries, CODE_3), "population")
     ranking = Window.partitionBy("week_start").orderBy(F.desc("cases_per_100k"), "country_code")
     week_before = by_day(["country_code"], "week_start").rangeBetween(-7, -7)
@@ -135,22 +134,26 @@ def top_countries_by_week(raw: DataFrame, countries: DataFrame, places: int = 10
 
 
 def running_totals(raw: DataFrame) -> DataFrame:
-    """Cumulative cases and deaths of every source and day, beside its country's cumulative cases."""
-    coded = require(raw, "country_code")
-    source_so_far = Window.partitionBy(*CASE_SOURCE).orderBy("reported_date")
-    by_source = sum_cases_and_deaths(case_counts(coded), *CASE_SOURCE, "reported_date").select(
+    """Cumulative cases and deaths of every source and day, beside its country's cumulative cases.
+
+    The countries' totals are stored first. Their size is then known, and if it is small they join
+    the sources' rows without shuffling those again.
+    """
+
+    def so_far(measure: str, *keys: str) -> Column:
+        return or_zero(F.sum(measure).over(Window.partitionBy(*keys).orderBy("reported_date")))
+
+    country_day = ["country_code", "reported_date"]
+    country_total = so_far(CASES, "country_code").alias("country_cumulative_cases")
+    by_country = materialize(country_days(raw).select(*country_day, country_total), "totals")
+
+    counts = case_counts(require(raw, "country_code"))
+    by_source = sum_cases_and_deaths(counts, *CASE_SOURCE, "reported_date").select(
         *CASE_SOURCE,
         "reported_date",
-        or_zero(F.sum("cases").over(source_so_far)).alias("cumulative_cases"),
-        or_zero(F.sum("deaths").over(source_so_far)).alias("cumulative_deaths"),
+        *[so_far(name, *CASE_SOURCE).alias(f"cumulative_{name}") for name in MEASURES],
     )
-    country_so_far = Window.partitionBy("country_code").orderBy("reported_date")
-    by_country = sum_cases_and_deaths(case_counts(coded), "country_code", "reported_date").select(
-        "country_code",
-        "reported_date",
-        or_zero(F.sum("cases").over(country_so_far)).alias("country_cumulative_cases"),
-    )
-    joined = by_source.join(by_country, ["country_code", "reported_date"])
+    joined = by_source.join(broadcast_if_small(by_country), country_day)
     return joined.select(*by_source.columns, "country_cumulative_cases")
 
 
@@ -159,7 +162,8 @@ def incidence(raw: DataFrame, countries: DataFrame) -> DataFrame:
 
     A day without reports counts as 0.
     """
-    daily = fill_missing_days(_daily_country_cases(raw, countries), ["country_code"], ["cases"])
+    reported = known_country_days(raw, countries, [CASES])
+    daily = fill_missing_days(reported, ["country_code"], ["cases"])
     days = by_day(["country_code"])
     weeks = daily.withColumns(
         {
@@ -180,10 +184,9 @@ def incidence(raw: DataFrame, countries: DataFrame) -> DataFrame:
 
 def lagged_fatality_ratio(raw: DataFrame, countries: DataFrame, lag_weeks: int = 2) -> DataFrame:
     """Each country's weekly deaths per 100 cases of an earlier week, since deaths follow cases."""
-    week = monday_of("reported_date").alias("week_start")
     earlier = by_day(["country_code"], "week_start").rangeBetween(-7 * lag_weeks, -7 * lag_weeks)
     return (
-        sum_cases_and_deaths(known_case_counts(raw, countries), "country_code", week)
+        sum_by_week(known_country_days(raw, countries), "country_code")
         .withColumn("earlier_cases", F.sum("cases").over(earlier))
         .where(F.col("deaths").isNotNull())
         .withColumn("deaths_per_100_cases", ratio_if_positive("deaths", "earlier_cases", PER_100))
@@ -195,11 +198,3 @@ def indicator_summary(raw: DataFrame) -> DataFrame:
     """Basic aggregates of every indicator per country and month. No row is left out."""
     keys = ["country_code", "indicator", month_of("reported_date").alias("month_start")]
     return summarize(parse_cases(raw), keys, "amount")
-
-
-def _daily_country_cases(raw: DataFrame, countries: DataFrame) -> DataFrame:
-    return (
-        known_case_counts(raw, countries, [CASES])
-        .groupBy("country_code", "reported_date")
-        .agg(F.sum("amount").alias("cases"))
-    )

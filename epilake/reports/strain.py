@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
 from epilake.functions.measures import PER_100K, ratio, ratio_if_positive, sum_where
-from epilake.operators.feeds import HOSPITAL, HOSPITAL_SERIES, ICU, bed_counts, revised_levels
+from epilake.operators.feeds import (
+    HOSPITAL,
+    HOSPITAL_SERIES,
+    ICU,
+    bed_counts,
+    country_beds,
+    revised_levels,
+)
 from epilake.operators.lookups import NAME, in_countries, join_lookup, populations
-from epilake.operators.reshape import per_country_and_world
+from epilake.operators.reshape import per_country_and_world, require
 
 
 def occupancy_levels(raw: DataFrame, countries: DataFrame) -> DataFrame:
@@ -28,10 +35,9 @@ def occupancy_levels(raw: DataFrame, countries: DataFrame) -> DataFrame:
 def peak_occupancy(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """Each country's highest level, when it was first reached, and how the latest one compares."""
     earliest_first = (-F.unix_date("reported_date")).alias("earliness")
+    levels = country_beds(raw).unpivot(["country", "reported_date"], None, "indicator", "level")
     extremes = (
-        bed_counts(raw)
-        .groupBy("country", "indicator", "reported_date")
-        .agg(F.sum("beds").alias("level"))
+        require(levels, "level")
         .groupBy("country", "indicator")
         .agg(
             F.max(F.struct("level", earliest_first, "reported_date")).alias("peak"),

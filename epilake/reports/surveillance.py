@@ -13,14 +13,14 @@ from epilake.operators.feeds import (
     CASES,
     HOSPITAL,
     ICU,
-    bed_counts,
-    case_counts,
+    country_beds,
+    country_days,
     distinct_testing,
-    known_case_counts,
-    sum_cases_and_deaths,
+    known_country_days,
 )
 from epilake.operators.lookups import CODE_2, NAME, to_three_letter_code
-from epilake.operators.reshape import pivot_sums, require, side_by_side, with_parsed
+from epilake.operators.reshape import require, side_by_side, with_parsed
+from epilake.operators.series import sum_by_week
 
 
 def country_weeks(
@@ -28,7 +28,7 @@ def country_weeks(
 ) -> DataFrame:
     """Cases, deaths, peak occupancy and tests per country and Monday-to-Sunday week."""
     week = monday_of("reported_date").alias("week_start")
-    weekly_cases = sum_cases_and_deaths(known_case_counts(cases, countries), "country_code", week)
+    weekly_cases = sum_by_week(known_country_days(cases, countries), "country_code")
     weekly_peaks = (
         _daily_beds(hospital, countries, [HOSPITAL, ICU])
         .groupBy("country_code", week)
@@ -53,9 +53,7 @@ def occupancy_lag(
 ) -> DataFrame:
     """How a country's daily cases correlate with its bed occupancy each number of days later."""
     lagged_cases = (
-        case_counts(cases, [CASES])
-        .groupBy("country_code", "reported_date")
-        .agg(F.sum("amount").alias(CASES))
+        country_days(cases, [CASES])
         .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
         .withColumn("reported_date", F.date_add("reported_date", "lag_days"))
     )
@@ -72,6 +70,7 @@ def occupancy_lag(
 
 
 def _daily_beds(hospital: DataFrame, countries: DataFrame, indicators: Sequence[str]) -> DataFrame:
-    coded = to_three_letter_code(bed_counts(hospital, indicators), "country", countries, NAME)
-    columns = {indicator: indicator for indicator in indicators}
-    return pivot_sums(coded, ["country_code", "reported_date"], "indicator", "beds", columns)
+    """Beds per code and day. Several names can share a code."""
+    coded = to_three_letter_code(country_beds(hospital, indicators), "country", countries, NAME)
+    sums = [F.sum(name).alias(name) for name in indicators]
+    return coded.groupBy("country_code", "reported_date").agg(*sums)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import aliased
 from epilake.functions.dates import MICROS_PER_SECOND, from_micros, to_micros
 from epilake.functions.measures import floor_divide, or_zero, sum_where
+from epilake.operators.joins import join_splitting_hot_keys
 from epilake.operators.reshape import greatest_per_key, require, union_all
 from epilake.operators.sequences import with_greatest_before
 from epilake.session import shuffle_partitions
@@ -100,16 +101,14 @@ def ready_windows(triggers: DataFrame, runs: DataFrame) -> DataFrame:
         .when(F.col("status") == SUCCEEDED, "ready")
         .otherwise("blocked")
     )
-    return (
-        dependent_windows(with_parent_schedule(schedules(triggers)))
-        .join(awaited, ["parent_trigger_id", "parent_start"], "left")
-        .select(
-            "trigger_id",
-            from_micros("start").alias("window_start"),
-            "parent_trigger_id",
-            from_micros("parent_start").alias("parent_window_start"),
-            state.alias("state"),
-        )
+    windows = dependent_windows(with_parent_schedule(schedules(triggers)))
+    keys = ["parent_trigger_id", "parent_start"]
+    return join_splitting_hot_keys(windows, awaited, keys, "left").select(
+        "trigger_id",
+        from_micros("start").alias("window_start"),
+        "parent_trigger_id",
+        from_micros("parent_start").alias("parent_window_start"),
+        state.alias("state"),
     )
 
 

@@ -67,6 +67,7 @@ def read_folder(
         header=True,
         sep=delimiter,
         multiLine=True,
+        preferDate=False,
         nullValue=_NULL_MARKER,
         enforceSchema=schema is not None,
         recursiveFileLookup=True,

@@ -16,6 +16,9 @@ from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType,
 
 from epilake.functions.columns import ColumnOrName, aliased, as_column
 from epilake.functions.parsing import to_date, to_integer, to_number
+from epilake.operators.joins import broadcast_if_small
+from epilake.operators.reshape import with_parsed
+from epilake.sources.scratch import materialize
 
 # Files up to this size are read whole, in one pass. Larger ones are split over several tasks.
 WHOLE_FILE_BYTES = 16 << 20
@@ -37,23 +40,12 @@ def after_header(lines: ColumnOrName) -> Column:
 
 
 def fields_of(line: ColumnOrName, delimiter: str = ",") -> Column:
-    """The fields of a line, still in their quotes. A quoted delimiter separates nothing."""
+    """The fields of a line, without quotes and escapes. A quoted delimiter separates nothing."""
     line, separator = as_column(line), re.escape(delimiter)
     field = f"(?s){separator}({_QUOTED_FIELD}|[^{separator}]*)"
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
-
-
-def value_of(field: Column) -> Column:
-    """A field without its quotes and escapes; null if it is empty."""
-    is_quoted = field.startswith('"') & field.endswith('"')
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
-    return F.when(~field.isin("", '""'), F.when(is_quoted, inner).otherwise(field))
-
-
-def names_of(header: ColumnOrName, delimiter: str = ",") -> Column:
-    """The column names in a header line."""
-    return F.transform(fields_of(header, delimiter), value_of)
+    in_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field))
+    unquoted = F.transform(in_quotes, _unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, separator))
 
 
 def read_by_header(
@@ -73,17 +65,14 @@ def read_by_header(
     """
 
     def positions(header: Column) -> Column:
-        names = names_of(header, delimiter)
+        names = fields_of(header, delimiter)
         if padded_headers:
             names = F.transform(names, lambda name: F.trim(name))
         return F.array(*[F.array_position(names, name).cast("int") for name in headers.values()])
 
     lines = _data_lines(spark, folder, positions, whole_file_bytes)
-    fields = lines.select("file", "layout", fields_of("line", delimiter).alias("fields"))
-    values = {
-        column: value_of(F.get("fields", F.col("layout")[index] - 1))
-        for index, column in enumerate(headers)
-    }
+    fields = with_parsed(lines, fields=fields_of("line", delimiter))
+    values = {name: _field_at(F.col("layout")[index] - 1) for index, name in enumerate(headers)}
     return fields.select("file", *aliased(**values))
 
 
@@ -100,12 +89,21 @@ def read_by_position(
     A missing or unreadable field is null and leaves the rest of its line intact.
     """
     lines = _data_lines(spark, folder, lambda header: F.lit(True), whole_file_bytes)
-    fields = lines.select("file", fields_of("line", delimiter).alias("fields"))
-    values = {name: value_of(F.get("fields", index)) for index, name in enumerate(schema.names)}
+    fields = with_parsed(lines, fields=fields_of("line", delimiter))
+    values = {name: _field_at(index) for index, name in enumerate(schema.names)}
     typed = {field.name: _parse(F.col(field.name), field.dataType) for field in schema}
     return fields.select("file", *aliased(**values)).withColumns(typed)
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+
+def _field_at(index: Column | int) -> Column:
+    return F.nullif(F.get("fields", index), F.lit(""))
+
+
 def _parse(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return to_integer(text).try_cast(data_type)
@@ -123,7 +121,8 @@ def _data_lines(
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small)
     split = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    return _lines_of_whole(whole, layout_of).unionByName(_lines_of_split(split, layout_of))
+    lines = _lines_of_whole(whole, layout_of)
+    return lines if split.isEmpty() else lines.unionByName(_lines_of_split(split, layout_of))
 
 
 def _lines_of_whole(files: DataFrame, layout_of: Callable[[Column], Column]) -> DataFrame:
@@ -135,9 +134,11 @@ def _lines_of_whole(files: DataFrame, layout_of: Callable[[Column], Column]) ->
 
 
 def _lines_of_split(text: DataFrame, layout_of: Callable[[Column], Column]) -> DataFrame:
+    """A first pass stores each file's header, so that the second need not shuffle its lines."""
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     # Numbered straight off the scan, a line gets the same place every time its split is read.
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    line = F.regexp_replace("value", r"\r\z", "")
     lines = text.select(*aliased(file="_metadata.file_path", place=place, line=line))
     lines = lines.where(F.col("line") != "")
     headers = (
@@ -146,7 +147,7 @@ def _lines_of_split(text: DataFrame, layout_of: Callable[[Column], Column]) -> D
         .select("file", *aliased(header_place="header.place", layout=layout_of("header.line")))
     )
     return (
-        lines.join(headers, "file")
+        lines.join(broadcast_if_small(materialize(headers, "headers")), "file")
         .where(F.col("place") != F.col("header_place"))
         .select("file", "layout", "line")
     )

@@ -1,7 +1,7 @@
 """The lake: zones below one root, each holding datasets as folders of delimited text."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from epilake import schemas
 from epilake.functions.columns import aliased, quoted
 from epilake.sources import delimited, delivered
 from epilake.sources.scratch import scratch_folder
+from epilake.sources.storage import Storage
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,12 +49,14 @@ class Lake:
     ``{zone}``, which suits a store with one container per zone.
 
     Raw files are taken to be as their publishers wrote them, so each is read by its own header.
-    ``uniform_raw`` says that Spark wrote them, which allows a faster reader.
+    ``uniform_raw`` says that Spark wrote them, which allows a faster reader. Datasets in
+    ``mounts`` are not read from their folder at all, but from the table given there.
     """
 
     spark: SparkSession
     root: str
     uniform_raw: bool = False
+    mounts: Mapping[Dataset, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -82,8 +85,14 @@ class Lake:
             return self.folder("raw", "_incoming")
         return self.folder("_incoming")
 
+    def holds(self, dataset: Dataset) -> bool:
+        """Whether a dataset can be read."""
+        return dataset in self.mounts or Storage(self.spark).exists(self.path(dataset))
+
     def read(self, dataset: Dataset) -> DataFrame:
         """All rows of a dataset."""
+        if dataset in self.mounts:
+            return self.mounts[dataset].select(*dataset.schema.names)
         if dataset is RAW_POPULATION:
             return self.read_population()
         if dataset.zone == "raw" and not self.uniform_raw:
@@ -93,7 +102,7 @@ class Lake:
     def read_delivered(self, dataset: Dataset) -> DataFrame:
         """A feed's rows with their ``file``. Text feeds bind by header, typed ones by position."""
         folder, schema = self.path(dataset), dataset.schema
-        if any(field.dataType != schemas.TEXT for field in schema):
+        if any(column.dataType != schemas.TEXT for column in schema):
             return delivered.read_by_position(self.spark, folder, schema)
         return delivered.read_by_header(self.spark, folder, {name: name for name in schema.names})
 
@@ -101,6 +110,8 @@ class Lake:
         """The packed key and the given years of the raw population files; absent years are null."""
         folder = self.path(RAW_POPULATION)
         headers = {column: name.strip() for column, name in _population_headers(years).items()}
+        if RAW_POPULATION in self.mounts:
+            return self.mounts[RAW_POPULATION].to(schemas.text_schema(*headers))
         if not self.uniform_raw:
             return delivered.read_by_header(
                 self.spark, folder, headers, delimiter="\t", padded_headers=True

@@ -9,7 +9,6 @@ from epilake import schemas
 from epilake.concurrency import in_parallel
 from epilake.sources import lake as datasets
 from epilake.sources.lake import Dataset, Lake
-from epilake.sources.scratch import scratch_folder
 
 # A stream works off a backlog in micro-batches of about this size.
 BYTES_PER_BATCH = 256 << 30
@@ -31,6 +30,7 @@ FEEDS = ("raw_cases_deaths", "raw_hospital", "raw_testing")
 
 _TABLE_OF_DATASET = {
     datasets.COUNTRIES: "dim_country",
+    datasets.COUNTRY_CODES: "dim_country",
     datasets.CALENDAR: "dim_date",
     datasets.RAW_CASES: "raw_cases_deaths",
     datasets.RAW_HOSPITAL: "raw_hospital",
@@ -88,6 +88,8 @@ class Tables:
         in_parallel(self.spark, writes)
         return lake
 
-    def scratch_lake(self, *wanted: Dataset) -> Lake:
-        """Restore datasets into a lake of their own, where a job can run without side effects."""
-        return self.restore(scratch_folder(self.spark, "lake"), *wanted)
+    def mount(self, root: str, *wanted: Dataset) -> Lake:
+        """Like :meth:`restore`, but the lake reads those datasets straight from the tables."""
+        names = {_TABLE_OF_DATASET[dataset] for dataset in wanted or datasets.INPUTS}
+        mounts = {d: self.read(name) for d, name in _TABLE_OF_DATASET.items() if name in names}
+        return Lake(self.spark, root, mounts=mounts)

@@ -89,7 +89,7 @@ def _land(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         landed = [_land_file(raw_zone, downloads, file) for file in records([batch])]
-        yield pa.record_batch({"entry_id": batch["entry_id"], "landed": pa.array(landed, pa.bool_())})
+        yield batch.select(["entry_id"]).append_column("landed", pa.array(landed, pa.bool_()))
 
 
 def _land_file(raw_zone: TaskFolder, downloads: TaskFolder, file: dict) -> bool:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
-from epilake.functions.dates import day_of
+from epilake.functions.dates import hour_of
 from epilake.functions.text import is_safe_relative_path
 from epilake.operators.age_bands import DEFAULT_YEAR
+from epilake.operators.partitioning import spread
 from epilake.operators.reshape import greatest_per_key, require
 from epilake.operators.sequences import with_neighbours
 from epilake.sources import uploads as packed
@@ -30,6 +31,7 @@ def ingest_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
     ``status``: ``landed``, ``superseded`` or ``damaged``. A damaged upload displaces nothing, and
     a second run leaves the folder as it is. The report is also kept in the lake's ``logs`` zone.
     """
+    uploads = spread(uploads, "upload_id")
     raw_name = F.regexp_replace("file_name", r"\.gz\z", "")
     inspected = materialize(packed.inspect(uploads).withColumn("raw_name", raw_name), "uploads")
     newest = greatest_per_key(inspected.where("readable"), ["raw_name"], [*UPLOAD_ORDER, "sha256"])
@@ -59,15 +61,17 @@ def upload_changes(uploads: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     An upload is the new side of one comparison and the old side of the next. Its cells are sent
     to both, so it is parsed once and one aggregation does the work of a self-join.
     """
+    uploads = spread(uploads, "upload_id")
     readable = packed.inspect(uploads).where("readable").select("file_name", *UPLOAD_ORDER)
     history = with_neighbours(
-        materialize(readable, "uploads"), ["file_name"], UPLOAD_ORDER, day_of("landed_at")
-    )
+        materialize(readable, "uploads"), ["file_name"], UPLOAD_ORDER, hour_of("landed_at")
+    ).select("upload_id", *aliased(previous_id="previous.upload_id", next_id="next.upload_id"))
+    # A join after unpacking could broadcast the cells, which Spark would take for as small as gzip.
+    cells = packed.cells(uploads.drop("landed_at").join(history.hint("merge"), "upload_id"), year)
     sides = F.array(
-        F.struct(*aliased(old_id="previous.upload_id", new_id="upload_id")),
-        F.struct(*aliased(old_id="upload_id", new_id="next.upload_id")),
+        F.struct(*aliased(old_id="previous_id", new_id="upload_id")),
+        F.struct(*aliased(old_id="upload_id", new_id="next_id")),
     )
-    comparisons = history.select("upload_id", "file_name", F.inline(sides))
 
     # Of lines with the same key, the last one counts.
     line = F.struct("line_number", F.trim(F.coalesce("value", F.lit(""))).alias("value"))
@@ -81,9 +85,8 @@ def upload_changes(uploads: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        packed.cells(uploads, year)
-        .join(require(comparisons, "old_id", "new_id"), "upload_id")
-        .groupBy("file_name", "old_id", "new_id", "cell_key")
+        require(cells.select("*", F.inline(sides)), "old_id", "new_id")
+        .groupBy("new_id", "cell_key", "old_id", "file_name")
         .agg(*aliased(**values))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select(

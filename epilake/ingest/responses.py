@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.text import is_web_page
+from epilake.operators.partitioning import spread
 from epilake.sources.hosts import HTTP_OK
 from epilake.sources.lake import Dataset, Lake
 from epilake.sources.task_files import task_folder, write_files
@@ -25,7 +26,8 @@ def land_and_scan(lake: Lake, responses: DataFrame, dataset: Dataset) -> DataFra
     # A URL can be too long or too odd for a file name, whereas its digest never is.
     name = F.concat(F.sha2("url", 256), F.lit(".csv")).alias("name")
     answers = responses.where(belongs_to(dataset))
-    files = data_files(answers).select(name, F.col("body").cast("binary").alias("content"))
+    content = F.col("body").cast("binary").alias("content")
+    files = spread(data_files(answers), "url").select(name, content)
     write_files(files, task_folder(lake.spark, lake.path(dataset), lake.incoming))
 
     rows = lake.read_delivered(dataset).withColumn("name", F.substring_index("file", "/", -1))

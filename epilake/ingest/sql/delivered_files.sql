@@ -7,8 +7,8 @@ WITH split AS (
     WHERE http_status = 200 AND NOT regexp_matches(body, '^[\x00- ]*<')
 ), parsed AS (
     SELECT url,
-           [[nullif(if(field LIKE '"%"', regexp_replace(field[2:-2], '\\(["\\])', '\1', 'g'), field),
-                    '')
+           [[nullif(if(field LIKE '"%"',
+                       regexp_replace(field[2:-2], '\\(["\\])', '\1', 'g'), field), '')
              FOR field IN regexp_extract_all(',' || line, ',("(?:[^"\\]|\\.)*"|[^,]*)', 1)]
             FOR line IN lines] AS lines
     FROM split

@@ -1,7 +1,7 @@
 WITH checked AS (
     SELECT *,
-           CASE WHEN sink_file_name IS NULL OR regexp_matches('/' || sink_file_name || '/', '/\.{0,2}/')
-                     THEN 'bad_sink'
+           CASE WHEN sink_file_name IS NULL
+                     OR regexp_matches('/' || sink_file_name || '/', '/\.{0,2}/') THEN 'bad_sink'
                 WHEN http_status IS DISTINCT FROM 200 OR body IS NULL THEN 'unavailable'
                 WHEN regexp_matches(body, '^[\x00- ]*<') THEN 'html'
            END AS refusal

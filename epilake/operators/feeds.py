@@ -16,12 +16,16 @@ from epilake.functions.measures import sum_where
 from epilake.functions.parsing import to_date, to_integer, to_rounded_integer
 from epilake.operators.lookups import CODE_3, in_countries
 from epilake.operators.reshape import greatest_per_key, pivot_sums, require, with_parsed
+from epilake.operators.series import sum_into_series
 
 CASES = "cases"
 DEATHS = "deaths"
 HOSPITAL = "hospital"
 ICU = "icu"
 
+# The weekly admissions indicator that belongs to each daily occupancy indicator.
+ADMISSIONS = {HOSPITAL: "hospital_weekly", ICU: "icu_weekly"}
+
 CASE_SOURCE = ("country_code", "source")
 CASE_SERIES = ("country_code", "source", "indicator")
 HOSPITAL_SERIES = ("country", "source", "indicator")
@@ -86,13 +90,15 @@ def sum_cases_and_deaths(counts: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return pivot_sums(counts, keys, "indicator", "amount", {CASES: "cases", DEATHS: "deaths"})
 
 
+def daily_source_counts(raw: DataFrame) -> DataFrame:
+    """The ``amount`` of each named source and indicator per day, partitioned by series."""
+    return sum_into_series(case_counts(require(raw, *CASE_SOURCE)), CASE_SERIES, "amount")
+
+
 def daily_source_cases(raw: DataFrame) -> DataFrame:
-    """The ``cases`` of each named source on each ``reported_date``."""
-    return (
-        case_counts(require(raw, *CASE_SOURCE), [CASES])
-        .groupBy(*CASE_SOURCE, "reported_date")
-        .agg(F.sum("amount").alias("cases"))
-    )
+    """The ``cases`` of each named source per day, partitioned by source."""
+    counts = case_counts(require(raw, *CASE_SOURCE), [CASES]).withColumnRenamed("amount", CASES)
+    return sum_into_series(counts, CASE_SOURCE, CASES)
 
 
 def bed_counts(raw: DataFrame, indicators: Sequence[str] = (HOSPITAL, ICU)) -> DataFrame:

@@ -90,4 +90,5 @@ def count_descendants(links: DataFrame) -> DataFrame:
 def skip_a_level(links: DataFrame) -> DataFrame:
     """Replace each ``parent`` by that node's own parent, or by null if it has none."""
     above = links.select(*aliased(parent="node", grandparent="parent"))
-    return links.join(above, "parent", "left").drop("parent").withColumnRenamed("grandparent", "parent")
+    joined = links.join(above, "parent", "left")
+    return joined.drop("parent").withColumnRenamed("grandparent", "parent")

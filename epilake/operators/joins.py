@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.operators.partitioning import estimated_bytes
+
 BROADCAST_LIMIT_BYTES = 8 << 20
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Ask for a broadcast only if the files behind ``rows`` are small; else allow a shuffle."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
 
 
 def join_splitting_hot_keys(

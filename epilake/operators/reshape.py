@@ -53,7 +53,9 @@ def summarize(rows: DataFrame, keys: Sequence[ColumnOrName], value: str) -> Data
     )
 
 
-def per_country_and_world(rows: DataFrame, country: str, period: str, **totals: Column) -> DataFrame:
+def per_country_and_world(
+    rows: DataFrame, country: str, period: str, **totals: Column
+) -> DataFrame:
     """Aggregate per country and period, and per period alone; ``scope`` tells the two apart."""
     scope = F.when(F.grouping(country) == 1, "world").otherwise("country")
     return (

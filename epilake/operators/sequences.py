@@ -18,7 +18,7 @@ def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     values: Sequence[str] = (),
 ) -> DataFrame:
     """Add each row's ``position`` within its key, from 1, and its ``previous`` and ``next`` row.
@@ -26,8 +26,16 @@ def with_neighbours(
     The neighbours are structs of the ``order`` and ``values`` columns, null at either end. The
     order must be unique within a key, and ``block`` must never decrease along it. Null is a key
     value like any other. Of the three columns, Spark computes only those that are used.
+
+    Where no key is hot, leaving out ``block`` gives the same result with a single shuffle.
     """
     item = F.struct(*order, *values)
+    if block is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        added = {"position": F.row_number(), "previous": F.lag(item), "next": F.lead(item)}
+        placed = rows.withColumns({name: column.over(whole) for name, column in added.items()})
+        return placed.withColumn("position", F.col("position").cast("bigint"))
+
     blocked, inside, across = _in_blocks(rows, keys, order, block)
     links = aliased(
         before_block=F.lag("last").over(across),

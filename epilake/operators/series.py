@@ -5,9 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from epilake.functions.columns import quoted
 from epilake.functions.dates import monday_of
 from epilake.functions.measures import or_zero
 
+_DAYS_PER_ROW = 16
+
+
+def sum_into_series(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Sum the measures per key and ``reported_date``, with all days of a key in one partition.
+
+    Rows are summed before a series is brought together, so a key with a third of all rows is no
+    more work for its task than any other. That takes two shuffles. To make them cheap, a stretch
+    of days travels as one row that holds the keys once. Days without any value are left out.
+    """
+
+    def daily_sums(measure: str) -> str:
+        sums = (f"sum(if(slot = {slot}, {quoted(measure)}, null))" for slot in range(_DAYS_PER_ROW))
+        return f"array({', '.join(sums)})"
+
+    stretches = (
+        rows.withColumn("slot", F.pmod(F.unix_date("reported_date"), F.lit(_DAYS_PER_ROW)))
+        .groupBy(*keys, F.date_sub("reported_date", "slot").alias("first_day"))
+        .agg(*[F.expr(daily_sums(name)).alias(name) for name in measures])
+    )
+    day = F.date_add("first_day", "slot").alias("reported_date")
+    return (
+        stretches.repartition(*keys)
+        .sortWithinPartitions(*keys, "first_day")
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_ROW - 1))))
+        .select(*keys, day, *[F.get(name, "slot").alias(name) for name in measures])
+        .where(F.coalesce(*measures).isNotNull())
+    )
+
 
 def by_day(keys: Sequence[str], day: str = "reported_date") -> WindowSpec:
     """A window over each series whose range frames count calendar days, reported or not."""

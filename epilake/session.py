@@ -29,6 +29,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed on them."""
     context = spark.sparkContext

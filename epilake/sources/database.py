@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType, VarcharType
 from epilake import schemas
 from epilake.operators.conform import text_widths
 from epilake.sources.catalog import DEFAULT_SCHEMA
-from epilake.sources.scratch import materialize_and_measure, scratch_folder
+from epilake.sources.scratch import materialize_and_measure, runs_in_one_process, scratch_folder
 from epilake.sources.storage import Storage
 
 # Session settings with this prefix describe a connection: url, user, password and so on.
@@ -53,13 +53,14 @@ class DatabaseStore:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(spark, properties.pop("url"), properties, schema) if "url" in properties else None
+        url = properties.pop("url", None)
+        return cls(spark, url, properties, schema) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "DatabaseStore":
         """A throwaway Derby database. Only one JVM can open it, so it is no use on a cluster."""
         location = urlsplit(Storage(spark).uri(scratch_folder(spark, "database")))
-        if location.scheme != "file":
+        if location.scheme != "file" or not runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that executors can reach")
         folder = unquote(location.path)
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
@@ -142,7 +143,8 @@ class DatabaseStore:
             if not _lists(catalog.getSchemas(None, self.schema), "TABLE_SCHEM", self.schema):
                 self._execute(f"CREATE SCHEMA {self.identifier(self.schema)}")
             for table in tables:
-                if not _lists(catalog.getTables(None, self.schema, table, None), "TABLE_NAME", table):
+                listing = catalog.getTables(None, self.schema, table, None)
+                if not _lists(listing, "TABLE_NAME", table):
                     self._execute(f"CREATE TABLE {self.name(table)} ({definition})")
 
     def _column_definition(self, column: StructField) -> str:

@@ -8,8 +8,12 @@ from null. For files from outside, whose headers differ, see :mod:`epilake.sourc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# A file whose values may hold line breaks cannot be split, so no file may grow without limit.
-ROWS_PER_FILE = 1_000_000
+from epilake.operators.partitioning import fills_the_cluster
+
+# A file whose values may hold line breaks is read by one task. So no file may grow without limit,
+# and a small table gets smaller files, which several tasks can share.
+_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_SMALL_FILE = 65_000
 
 # With its default marker the reader takes "" for null as well. This one is never written.
 _NULL_MARKER = "\0null\0"
@@ -41,7 +45,7 @@ def write_folder(
         ignoreLeadingWhiteSpace=trim,
         ignoreTrailingWhiteSpace=trim,
         compression=compression,
-        maxRecordsPerFile=ROWS_PER_FILE,
+        maxRecordsPerFile=_ROWS_PER_FILE if fills_the_cluster(rows) else _ROWS_PER_SMALL_FILE,
         **options,
     )
 

@@ -25,6 +25,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from epilake import schemas
 from epilake.functions.columns import aliased
 from epilake.functions.text import is_web_page
+from epilake.operators.partitioning import spread
+from epilake.session import task_slots
 from epilake.sources.scratch import materialize
 from epilake.sources.task_files import TaskFolder, chunks_of
 
@@ -65,7 +67,7 @@ class RecordedHosts:
     def with_content(self, files: DataFrame) -> DataFrame:
         """Add the ``content`` of each ``url``."""
         content = F.col("body").cast("binary").alias("content")
-        return files.join(self.responses.select("url", content), "url")
+        return spread(self.responses, "url").select("url", content).join(files, "url")
 
 
 def secure_opener() -> urllib.request.OpenerDirector:
@@ -112,14 +114,13 @@ class HttpHosts:
 
         A host may answer differently next time, so the answers are stored before they are used.
         """
-        tasks = urls.sparkSession.sparkContext.defaultParallelism
-        wanted = urls.select("url").dropna().distinct().repartition(tasks, "url")
+        wanted = _one_task_per_slot(urls.select("url").dropna().distinct())
         answers = wanted.mapInArrow(partial(self._download_all, downloads), _DOWNLOADS)
         return materialize(answers, "answers")
 
     def with_content(self, files: DataFrame) -> DataFrame:
         """Add a null ``content``, which says that the payload is in the downloads folder."""
-        return files.withColumn("content", F.lit(None).cast("binary"))
+        return _one_task_per_slot(files).withColumn("content", F.lit(None).cast("binary"))
 
     def _download_all(
         self, downloads: TaskFolder, batches: Iterable[pa.RecordBatch]
@@ -142,7 +143,8 @@ class HttpHosts:
                 failure = error
             if not failure.worth_retrying:
                 break
-        return {"url": url, "http_status": failure.status, "available": False, "error": str(failure)}
+        reason = {"http_status": failure.status, "error": str(failure)}
+        return {"url": url, "available": False, **reason}
 
     def _receive(self, opener, url: str) -> Iterator[bytes]:
         """The body in pieces. Only the host's faults are caught; those of storage fail the task."""
@@ -163,6 +165,11 @@ class HttpHosts:
             raise _HostFailure(str(cause), worth_retrying=not permanent) from error
 
 
+def _one_task_per_slot(files: DataFrame) -> DataFrame:
+    """Spark sizes tasks by their bytes, and would give a million short URLs to a single one."""
+    return files.repartition(task_slots(files.sparkSession))
+
+
 class _HostFailure(Exception):
     def __init__(self, message: str, status: int | None = None, worth_retrying: bool = False):
         super().__init__(message)

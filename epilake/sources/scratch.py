@@ -28,6 +28,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Storage(spark).make_temporary_folder(shared, f"epilake-{purpose}")
 
 
+def folder_or_scratch(spark: SparkSession, folder: str) -> str:
+    """The folder in which the caller wants to keep a job's files, or else a scratch folder."""
+    return folder or scratch_folder(spark, "job")
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a Parquet folder with ``rows`` and return them as read back from it."""
     rows.write.mode("overwrite").parquet(folder)
@@ -39,7 +44,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def materialize_and_measure(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, int]:
+def materialize_and_measure(
+    rows: DataFrame, purpose: str, measure: Column
+) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also take one aggregate of the rows during the write."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")), purpose)

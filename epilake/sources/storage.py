@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 def plain_name(name: str | int) -> str:
     """The name of a run or a delivery, checked to be usable as one piece of a path."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", str(name)):
-        raise ValueError(f"{name!r} is not a name of letters, digits, points, dashes and underscores")
+        raise ValueError(f"{name!r} may hold only letters, digits, points, dashes and underscores")
     return str(name)
 
 

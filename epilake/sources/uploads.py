@@ -1,14 +1,14 @@
 """Reading gzipped population uploads, which Spark has no function to unpack.
 
-Uploads are unpacked as streams inside tasks, so memory does not depend on their unpacked size.
+Python only unpacks, as a stream inside tasks, so memory does not depend on an upload's unpacked
+size. Splitting the text into lines and fields is left to Spark.
 """
 
 import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -21,25 +21,21 @@ from epilake import schemas
 from epilake.functions.columns import aliased
 from epilake.functions.dates import from_micros
 from epilake.session import ship_package
-from epilake.sources.task_files import chunks_of, records
+from epilake.sources.task_files import CHUNK_BYTES, chunks_of, records
 
 _DAMAGE = (OSError, EOFError, zlib.error)
-_ROWS_PER_BATCH = 10_000
+_DESCRIPTIONS_PER_BATCH = 10_000
+_BLOCKS_PER_BATCH = 32
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_INSPECTED = schemas.schema(
-    upload_id=schemas.LONG,
-    file_name=schemas.TEXT,
-    landed_at=schemas.UTC_TIME,
+_DESCRIPTION = schemas.schema(
     readable=schemas.BOOLEAN,
     size_bytes=schemas.LONG,
     sha256=schemas.TEXT,
     header=schemas.TEXT,
     data_lines=schemas.LONG,
 )
-_CELLS = schemas.schema(
-    upload_id=schemas.LONG, line_number=schemas.LONG, cell_key=schemas.TEXT, value=schemas.TEXT
-)
+_BLOCK = schemas.schema(header=schemas.TEXT, first_line=schemas.LONG, text=schemas.TEXT)
 
 
 def read_landing_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
@@ -68,49 +64,66 @@ def inspect(uploads: DataFrame) -> DataFrame:
     Readable ones also get their unpacked ``size_bytes``, ``sha256``, ``header`` line and number of
     non-empty ``data_lines``.
     """
-    return _map_uploads(uploads.select(*schemas.UPLOADS.names), _inspect, _INSPECTED)
+    return _replace_content(uploads, _describe, _DESCRIPTION, _DESCRIPTIONS_PER_BATCH)
 
 
-def cells(uploads: DataFrame, year: int) -> DataFrame:
-    """Per data line of each readable upload, its first field and its ``value`` for a year.
+def cells(readable: DataFrame, year: int) -> DataFrame:
+    """In place of each upload's content, one row per data line.
 
-    The year's column is found in the upload's own header, whatever padding it has there.
+    ``cell_key`` is the line's first field and ``value`` its field for a year. That column is found
+    in the upload's own header, whatever padding it has there.
     """
-    return _map_uploads(uploads.select("upload_id", "content"), partial(_cells, year), _CELLS)
+    names = F.transform(F.split("header", "\t"), lambda name: F.trim(name))
+    lines = (
+        _replace_content(readable, _blocks, _BLOCK, _BLOCKS_PER_BATCH)
+        .withColumn("position", F.array_position(names, str(year)).cast("int") - 1)
+        .select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
+        .where(F.col("line") != "")
+        .withColumn("fields", F.split("line", "\t"))
+    )
+    cell = aliased(
+        line_number=F.col("first_line") + F.col("offset"),
+        cell_key=F.get("fields", 0),
+        value=F.get("fields", "position"),
+    )
+    return lines.select(*readable.drop("content").columns, *cell)
 
 
-def _map_uploads(uploads: DataFrame, rows_of, schema: StructType) -> DataFrame:
+def _replace_content(
+    uploads: DataFrame,
+    rows_of: Callable[[bytes | None], Iterable[dict]],
+    added: StructType,
+    rows_per_batch: int,
+) -> DataFrame:
+    """Each upload's other columns beside every row that ``rows_of`` makes of its content."""
     ship_package(uploads.sparkSession)
+    schema = StructType([*uploads.drop("content").schema, *added])
     arrow_schema = to_arrow_schema(schema)
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for upload in records(batches) for row in rows_of(upload))
-        while batch := list(islice(rows, _ROWS_PER_BATCH)):
+        rows = (kept | row for kept in records(batches) for row in rows_of(kept.pop("content")))
+        while batch := list(islice(rows, rows_per_batch)):
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
     return uploads.mapInArrow(convert, schema)
 
 
-def _inspect(upload: dict) -> Iterator[dict]:
-    measures = _measure(upload["content"])
-    yield {**upload, "readable": bool(measures), **measures}
-
-
-def _measure(content: bytes | None) -> dict:
-    """What a readable upload holds; nothing for a damaged one."""
-    if not content:
-        return {}
+def _describe(content: bytes | None) -> list[dict]:
     try:
-        lines = _lines(content)
-        header = lines.readline()
-        digest, size, data_lines = hashlib.sha256(header), len(header), 0
-        while block := lines.readlines(1 << 20):
-            text = b"".join(block)
-            digest.update(text)
-            size += len(text)
-            data_lines += len(block) - block.count(b"\n")
+        return [{"readable": True, **_measure(content)} if content else {"readable": False}]
     except _DAMAGE:
-        return {}
+        return [{"readable": False}]
+
+
+def _measure(content: bytes) -> dict:
+    lines = _lines(content)
+    header = lines.readline()
+    digest, size, data_lines = hashlib.sha256(header), len(header), 0
+    while block := lines.readlines(CHUNK_BYTES):
+        text = b"".join(block)
+        digest.update(text)
+        size += len(text)
+        data_lines += len(block) - block.count(b"\n")
     return {
         "size_bytes": size,
         "sha256": digest.hexdigest(),
@@ -119,27 +132,18 @@ def _measure(content: bytes | None) -> dict:
     }
 
 
-def _cells(year: int, upload: dict) -> Iterator[dict]:
-    if not _measure(upload["content"]):
-        return
-    lines = map(_decode, _lines(upload["content"]))
-    names = [name.strip(" ") for name in next(lines, "").split("\t")]
-    position = names.index(str(year)) if str(year) in names else None
-    for number, line in enumerate(lines, start=2):
-        if line:
-            fields = line.split("\t")
-            has_value = position is not None and position < len(fields)
-            yield {
-                "upload_id": upload["upload_id"],
-                "line_number": number,
-                "cell_key": fields[0],
-                "value": fields[position] if has_value else None,
-            }
+def _blocks(content: bytes) -> Iterator[dict]:
+    """The text after the header, in blocks of whole lines."""
+    lines = _lines(content)
+    header, first_line = _decode(lines.readline()), 2
+    while block := lines.readlines(CHUNK_BYTES):
+        yield {"header": header, "first_line": first_line, "text": _decode(b"".join(block))}
+        first_line += len(block)
 
 
 def _lines(content: bytes) -> io.BufferedReader:
     return io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content)))
 
 
-def _decode(line: bytes) -> str:
-    return line.removesuffix(b"\n").decode(errors="replace")
+def _decode(text: bytes) -> str:
+    return text.removesuffix(b"\n").decode(errors="replace")

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +12,36 @@ from epilake.ingest.population_uploads import ingest_uploads
 from epilake.operators.age_bands import DEFAULT_YEAR
 from epilake.operators.lookups import WEEK_RULES
 from epilake.plans.cases import CaseLabels, transform_cases
-from epilake.plans.hospital import HospitalLabels, transform_hospital
+from epilake.plans.hospital import HospitalLabels, export_feed, transform_hospital
 from epilake.plans.population import transform_population
 from epilake.plans.publish import FACTS, publish
 from epilake.plans.refresh import RefreshFailed, describe_outputs, refresh
 from epilake.plans.testing import transform_testing
 from epilake.plans.views import register_views
-from epilake.queries import PACKAGES, all_queries, queries_of
+from epilake.queries import PACKAGES, all_queries, can_keep, queries_of
 from epilake.reports.dashboard import refresh_pages
 from epilake.session import build_session
 from epilake.sources.catalog import DEFAULT_SCHEMA, CatalogStore, ServingStore
 from epilake.sources.database import DatabaseStore
-from epilake.sources.lake import Lake
+from epilake.sources.lake import COUNTRIES, RAW_HOSPITAL, Lake
 from epilake.sources.tables import Tables
 from epilake.sources.uploads import read_landing_folder
+from epilake.streaming.population import update_population
 
 Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     if arguments.command == "list":
         _print_queries()
         return 0
+    if arguments.command == "query" and arguments.keep and not can_keep(arguments.name):
+        parser.error(f"{arguments.name} stores nothing to keep")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = arguments.run(spark or build_session(), arguments)
     except RefreshFailed as failure:
@@ -55,7 +62,15 @@ def _ingest_manifest(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _ingest_uploads(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """unpack gzipped population uploads into the raw zone"""
-    return ingest_uploads(Lake(spark, arguments.lake), read_landing_folder(spark, arguments.landing))
+    uploads = read_landing_folder(spark, arguments.landing)
+    return ingest_uploads(Lake(spark, arguments.lake), uploads)
+
+
+def _on_arrival(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """rebuild the processed population if a newer snapshot was uploaded"""
+    lake = Lake(spark, arguments.lake)
+    uploads = read_landing_folder(spark, arguments.landing, as_stream=True)
+    return update_population(uploads, lake.read(COUNTRIES), lake)
 
 
 def _restore(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -110,14 +125,16 @@ def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return spark.sql(arguments.statement)
 
 
-def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """run a query on a folder of tables"""
-    return all_queries()[arguments.name](spark, arguments.tables)
+def _export(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """export the raw hospital feed as delimited text"""
+    raw = _lake(spark, arguments).read(RAW_HOSPITAL)
+    return export_feed(raw, arguments.folder, arguments.format, arguments.delimiter)
 
 
-def _update(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """catch an incremental job up with a folder of tables, keeping its state"""
-    return queries_of("streaming")[arguments.name](spark, arguments.tables, arguments.state)
+def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """run a query on a folder of tables"""
+    options = {"keep": arguments.keep} if arguments.keep else {}
+    return all_queries()[arguments.name](spark, arguments.tables, **options)
 
 
 def _lake(spark: SparkSession, arguments: Arguments) -> Lake:
@@ -161,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     manifest.add_argument("--manifest", help="by default configs/manifest.json in the lake")
     manifest.add_argument("--base-url", default=DEFAULT_BASE_URL, help="for entries without one")
     command(_ingest_uploads, lake).add_argument("landing", help="folder of uploads")
+    command(_on_arrival, lake).add_argument("landing", help="folder of uploads")
     command(_restore, lake, tables)
     command(_population, lake).add_argument("--year", type=int, default=DEFAULT_YEAR)
     command(_testing, lake).add_argument("--weeks", choices=WEEK_RULES, default="calendar")
@@ -170,9 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, lake, serving).add_argument("--run-id", help="repeat it to resume that run")
     command(_dashboard, lake, serving)
     command(_sql, lake, serving).add_argument("statement")
-    command(_query, tables).add_argument("name", choices=all_queries(), metavar="name")
-    update = command(_update, tables)
-    update.add_argument("name", choices=queries_of("streaming"))
-    update.add_argument("--state", required=True, help="folder for the job's table and progress")
+    export = command(_export, lake)
+    export.add_argument("folder", help="its content is replaced")
+    export.add_argument("--format", default="csv")
+    export.add_argument("--delimiter", default=",")
+    query = command(_query, tables)
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--keep", help="folder for what it stores, and from which it resumes")
     commands.add_parser("list", help="list the queries")
     return parser

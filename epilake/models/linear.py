@@ -89,4 +89,5 @@ def _fit(estimator, labelled: DataFrame, features: Sequence[str]) -> LinearModel
         return LinearModel(0.0, dict.fromkeys(features, 0.0))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     fitted = estimator.fit(assembler.transform(labelled))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    coefficients = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, coefficients)))

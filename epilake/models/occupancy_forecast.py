@@ -39,7 +39,9 @@ def daily_examples(raw: DataFrame) -> DataFrame:
     # Sources send -1 for "not known", which must not drag a mean down.
     plausible = F.when(F.col("beds") >= 0, F.col("beds"))
     spans = {"recent": _BASELINE_SPAN, **_FEATURE_SPANS}
-    means = {name: F.avg(plausible).over(series.rangeBetween(*span)) for name, span in spans.items()}
+    means = {
+        name: F.avg(plausible).over(series.rangeBetween(*span)) for name, span in spans.items()
+    }
     exact = {
         name: F.max("beds").over(series.rangeBetween(days, days))
         for name, days in {"actual_level": HORIZON_DAYS, "earlier_level": -HORIZON_DAYS}.items()

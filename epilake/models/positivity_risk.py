@@ -33,10 +33,11 @@ def weekly_examples(raw: DataFrame) -> DataFrame:
     cases, tests = F.col("new_cases"), F.col("tests_done")
     rate = (F.greatest(cases, F.lit(0)) + _PRIOR_TESTS * threshold) / (tests + float(_PRIOR_TESTS))
     was_high = cases.cast("decimal(19,0)") * 100 >= tests.cast("decimal(19,0)") * HIGH_PER_100_TESTS
+    margin = limited(F.log(rate / threshold), _MARGIN_BOUND)
     usable = (
         latest_testing(require(raw, "testing_data_source"))
         .where((tests > 0) & cases.isNotNull())
-        .withColumns({"was_high": was_high, "margin": limited(F.log(rate / threshold), _MARGIN_BOUND)})
+        .withColumns({"was_high": was_high, "margin": margin})
     )
 
     def weeks_away(column: str, weeks: int):

@@ -1,4 +1,7 @@
-"""The models, run on a folder of tables. What they fit is stored in scratch folders."""
+"""The models, run on a folder of tables.
+
+What they fit is stored below the folder to ``keep`` it in, or else in a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,32 +9,36 @@ from epilake.models import case_forecast as cases
 from epilake.models import occupancy_forecast as occupancy
 from epilake.models import positivity_risk, waves
 from epilake.models.age_clusters import cluster_age_profiles
-from epilake.sources.scratch import scratch_folder
+from epilake.sources.scratch import folder_or_scratch
 from epilake.sources.tables import Tables
 
 
-def case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def case_forecast(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Each source's weekly cases from 2022 on, beside a forecast made a week before."""
-    return cases.backtest(Tables(spark, tables_dir).cases, scratch_folder(spark, "model"))
+    return cases.backtest(Tables(spark, tables_dir).cases, _model_folder(spark, keep))
 
 
-def occupancy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def occupancy_forecast(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Each source's occupied beds from 2022 on, beside a forecast made seven days before."""
-    return occupancy.backtest(Tables(spark, tables_dir).hospital, scratch_folder(spark, "model"))
+    return occupancy.backtest(Tables(spark, tables_dir).hospital, _model_folder(spark, keep))
 
 
-def high_positivity_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+def high_positivity_risk(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Each laboratory's weeks from 2022 on, with the chance of high positivity given before."""
     raw = Tables(spark, tables_dir).testing
-    return positivity_risk.backtest(raw, scratch_folder(spark, "model"))
+    return positivity_risk.backtest(raw, _model_folder(spark, keep))
 
 
-def age_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def age_profile_clusters(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Countries and regions in six classes of similar age structure."""
     raw = Tables(spark, tables_dir).population
-    return cluster_age_profiles(raw, scratch_folder(spark, "model"))
+    return cluster_age_profiles(raw, _model_folder(spark, keep))
 
 
 def epidemic_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's waves of cases, with start, peak, end, size and mortality."""
     return waves.epidemic_waves(Tables(spark, tables_dir).cases)
+
+
+def _model_folder(spark: SparkSession, keep: str) -> str:
+    return f"{folder_or_scratch(spark, keep)}/model"

@@ -52,7 +52,8 @@ def _label_waves(curve: pd.DataFrame, min_fall: float, min_height: float) -> pd.
     """The days that belong to a wave, with its number."""
     curve = curve.sort_values("reported_date", ignore_index=True).assign(wave=0, is_over=False)
     levels = curve["level"].to_numpy()
-    for number, (start, stop, is_over) in enumerate(_waves(levels.tolist(), min_fall, min_height), 1):
+    waves = _waves(levels.tolist(), min_fall, min_height)
+    for number, (start, stop, is_over) in enumerate(waves, start=1):
         active = start + levels[start:stop].nonzero()[0]
         curve.loc[active[0] : active[-1], ["wave", "is_over"]] = number, is_over
     return curve[curve["wave"] > 0]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epilake.ingest.manifest_files import DEFAULT_BASE_URL
 from epilake.operators.age_bands import shares_of_all_years
-from epilake.plans import cases, hospital, population, refresh, testing
+from epilake.operators.reshape import require
+from epilake.plans import cases, hospital, population, refresh, repairs, testing
 from epilake.plans.publish import control_totals
 from epilake.plans.published_cases import load_published_cases
 from epilake.plans.refresh import Flow
@@ -19,7 +20,7 @@ from epilake.sources.database import DatabaseStore
 from epilake.sources.hosts import RecordedHosts
 from epilake.sources.lake import COUNTRIES, Dataset, Lake
 from epilake.sources.manifest import write_manifest
-from epilake.sources.scratch import scratch_folder
+from epilake.sources.scratch import folder_or_scratch, scratch_folder
 from epilake.sources.tables import Tables
 
 
@@ -112,9 +113,22 @@ def collapse_repeated_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cases.collapse_repeats(Tables(spark, tables_dir).cases)
 
 
-def export_hospital_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repaired_case_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the cases feed whose code, label, count or date can be mended, as mended."""
+    tables = Tables(spark, tables_dir)
+    return require(repairs.repair_cases(tables.cases, tables.countries), "repairs")
+
+
+def recovered_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National daily occupancy including the rows that a misspelt country name would lose."""
+    tables = Tables(spark, tables_dir)
+    return repairs.recovered_occupancy(tables.hospital, tables.countries)
+
+
+def export_hospital_delimited(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """The hospital feed as a reader gets it back from an export to CSV."""
-    return hospital.export_feed(Tables(spark, tables_dir).hospital, scratch_folder(spark, "export"))
+    folder = f"{folder_or_scratch(spark, keep)}/export"
+    return hospital.export_feed(Tables(spark, tables_dir).hospital, folder)
 
 
 def hospital_admissions_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,10 +159,15 @@ def population_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shares_of_all_years(Tables(spark, tables_dir).population)
 
 
-def population_pivot_all_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+def population_gaps_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every area's age shares in all years, with missing ones estimated from the nearest years."""
+    return repairs.fill_population_gaps(Tables(spark, tables_dir).population)
+
+
+def population_pivot_all_bands(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """The cells of a wide table with a row per area and a column per band found in the data."""
     raw = Tables(spark, tables_dir).population
-    return population.write_band_table(raw, scratch_folder(spark, "bands"))
+    return population.write_band_table(raw, f"{folder_or_scratch(spark, keep)}/bands")
 
 
 def _restored(spark: SparkSession, tables_dir: str, *flows: Flow) -> Lake:

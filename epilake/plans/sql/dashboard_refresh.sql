@@ -7,7 +7,8 @@ WITH overview AS (
     FROM $publish_cases_and_deaths GROUP BY 1
 ), strain AS (
     SELECT reported_date::VARCHAR AS period,
-           sum(hospital_occupancy_count)::DOUBLE AS hospital, sum(icu_occupancy_count)::DOUBLE AS icu
+           sum(hospital_occupancy_count)::DOUBLE AS hospital,
+           sum(icu_occupancy_count)::DOUBLE AS icu
     FROM $publish_hospital_admissions GROUP BY 1
 ), country_weeks AS (
     SELECT year_week, sum(tests_done) AS tests, max(population) AS people
@@ -17,7 +18,8 @@ WITH overview AS (
            unnest([cases, deaths, mortality])
     FROM overview
     UNION ALL
-    SELECT 'strain', period, unnest(['hospital_occupancy', 'icu_occupancy']), unnest([hospital, icu])
+    SELECT 'strain', period, unnest(['hospital_occupancy', 'icu_occupancy']),
+           unnest([hospital, icu])
     FROM strain
     UNION ALL
     SELECT 'testing', year_week, 'positivity',

@@ -15,7 +15,8 @@ WITH facts AS (
     UNION ALL
     SELECT country_code_3_digit, 'processed_rows', count(*) FROM {processed_cases_deaths} GROUP BY 1
     UNION ALL
-    SELECT country_code_3_digit, 'cases', sum(cases_count) FROM {serving_cases_and_deaths} GROUP BY 1
+    SELECT country_code_3_digit, 'cases', sum(cases_count)
+    FROM {serving_cases_and_deaths} GROUP BY 1
     UNION ALL
     SELECT country_code_3_digit, 'tests', sum(tests_done) FROM {serving_testing} GROUP BY 1
     UNION ALL

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from epilake.operators.feeds import CASE_SERIES, CASE_SOURCE, case_counts, daily_source_cases
 from epilake.operators.reshape import require, with_parsed
-from epilake.operators.series import by_day
+from epilake.operators.series import by_day, sum_into_series
 
 
 def reporting_gaps(raw: DataFrame) -> DataFrame:
     """The stretches of unreported days between two reports of a source and indicator."""
+    reports = case_counts(require(raw, *CASE_SOURCE)).withColumn("rows", F.lit(1))
     return (
-        case_counts(require(raw, *CASE_SOURCE))
-        .select(*CASE_SERIES, "reported_date")
-        .distinct()
+        sum_into_series(reports, CASE_SERIES, "rows")
         .withColumn("next_date", F.lead("reported_date").over(by_day(CASE_SERIES)))
         .select(
             *CASE_SERIES,

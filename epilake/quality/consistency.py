@@ -51,7 +51,7 @@ def check_population_shares(raw: DataFrame, tolerance: float = 0.5) -> DataFrame
     The ``verdict`` is ``incomplete``, ``repeated``, ``off`` or ``ok``, whichever applies first.
     """
     # One bit per band counts the distinct bands without a second shuffle.
-    bits = [F.when(F.col("band") == band, 1 << index) for index, band in enumerate(schemas.AGE_BANDS)]
+    bits = [F.when(F.col("band") == band, 1 << bit) for bit, band in enumerate(schemas.AGE_BANDS)]
     present = F.bit_or(F.when(F.col("share").isNotNull(), F.coalesce(*bits)))
     verdict = (
         F.when(F.col("bands") < len(schemas.AGE_BANDS), "incomplete")

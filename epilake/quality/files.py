@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.functions.columns import aliased
 from epilake.ingest.responses import belongs_to
+from epilake.operators.reshape import require
 from epilake.sources.delivered import after_header, fields_of, lines_of
 from epilake.sources.lake import RAW_CASES, RAW_HOSPITAL, RAW_TESTING
 from epilake.sources.scratch import store
@@ -17,9 +19,7 @@ def check_structure(files: DataFrame, quarantine_folder: str) -> DataFrame:
     ``header_state`` is ``empty``, ``undeclared`` for an unknown dataset, ``match``, ``reordered``
     or ``different``. Lines with fewer or more fields than their own header go to the quarantine.
     """
-    split = files.select("url", lines_of("body").alias("lines")).select(
-        "url", fields_of(F.get("lines", 0)).alias("header"), after_header("lines").alias("lines")
-    )
+    split = _headers_and_lines(files)
     misshapen = (
         split.select("url", F.size("header").alias("expected_fields"), "lines")
         .select("url", "expected_fields", F.explode("lines").alias("line"))
@@ -42,8 +42,49 @@ def check_structure(files: DataFrame, quarantine_folder: str) -> DataFrame:
     return described.join(counts, "url", "left").fillna(0)
 
 
+def header_drift(files: DataFrame) -> DataFrame:
+    """Every header in which a dataset is delivered, with the files and lines that use it.
+
+    ``missing_columns`` will be read as null and ``unknown_columns`` dropped; a name in each is
+    probably a renaming. Unless a header ``fits_by_position``, a typed read misplaces its values.
+    """
+    header, declared = F.col("names"), F.col("declared")
+
+    def lacking(names: Column, others: Column) -> Column:
+        absent = F.filter(names, lambda name: ~F.array_contains(others, name))
+        return F.nullif(F.array_join(absent, ","), F.lit(""))
+
+    dataset = F.coalesce(*[F.when(belongs_to(d), d.name) for d in _DECLARED]).alias("dataset")
+    layouts = (
+        _headers_and_lines(files)
+        .withColumn("lines", F.size("lines"))
+        .groupBy(dataset, _declared_header().alias("declared"), F.col("header").alias("names"))
+        .agg(*aliased(files=F.count("*"), data_lines=F.sum("lines"), url=F.min("url")))
+    )
+    return require(layouts, "dataset", "names").select(
+        "dataset",
+        F.array_join(header, ",").alias("header"),
+        "files",
+        "data_lines",
+        F.col("url").alias("example_url"),
+        lacking(declared, header).alias("missing_columns"),
+        lacking(header, declared).alias("unknown_columns"),
+        (F.slice(header, 1, F.size(declared)) == declared).alias("fits_by_position"),
+    )
+
+
+def _headers_and_lines(files: DataFrame) -> DataFrame:
+    return files.select("url", lines_of("body").alias("lines")).select(
+        "url", fields_of(F.get("lines", 0)).alias("header"), after_header("lines").alias("lines")
+    )
+
+
+def _declared_header() -> Column:
+    return F.coalesce(*[F.when(belongs_to(d), F.lit(d.schema.names)) for d in _DECLARED])
+
+
 def _header_state(header: Column) -> Column:
-    declared = F.coalesce(*[F.when(belongs_to(d), F.lit(d.schema.names)) for d in _DECLARED])
+    declared = _declared_header()
     return (
         F.when(header.isNull(), "empty")
         .when(declared.isNull(), "undeclared")

@@ -1,30 +1,50 @@
-"""The quality checks, run on a folder of tables. Quarantines go to scratch folders."""
+"""The quality checks, run on a folder of tables.
+
+A quarantine goes below the folder to ``keep`` it in, or else to a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.ingest.responses import data_files
-from epilake.quality import anomalies, consistency, country_keys
-from epilake.quality.files import check_structure
+from epilake.quality import anomalies, consistency, country_keys, files
+from epilake.quality.manifest import audit_manifest
 from epilake.quality.profile import profile_text_columns
 from epilake.quality.reconciliation import reconcile
-from epilake.sources.scratch import scratch_folder
+from epilake.quality.scorecard import score_sources
+from epilake.sources.scratch import folder_or_scratch
 from epilake.sources.tables import FEEDS, Tables
 
 
-def file_structure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The files that the manifest misses, lists in vain or would load twice."""
+    tables = Tables(spark, tables_dir)
+    return audit_manifest(tables.manifest, data_files(tables.responses))
+
+
+def file_structure_check(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Each delivered file's header against the declared one, and its short and long lines."""
-    files = data_files(Tables(spark, tables_dir).responses)
-    return check_structure(files, scratch_folder(spark, "quarantine"))
+    delivered = data_files(Tables(spark, tables_dir).responses)
+    return files.check_structure(delivered, f"{folder_or_scratch(spark, keep)}/misshapen_lines")
 
 
-def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headers in which each dataset is delivered, and the columns that they lack or add."""
+    return files.header_drift(data_files(Tables(spark, tables_dir).responses))
+
+
+def layer_reconciliation(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """What becomes of every raw row on its way to the processed zone."""
-    tables, quarantine = Tables(spark, tables_dir), scratch_folder(spark, "quarantine")
+    tables, quarantine = Tables(spark, tables_dir), f"{folder_or_scratch(spark, keep)}/quarantine"
     return reconcile(
         tables.cases, tables.hospital, tables.testing, tables.calendar, tables.countries, quarantine
     )
 
 
+def source_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source of cases with its unusable, correcting and late rows, and its completeness."""
+    return score_sources(Tables(spark, tables_dir).cases)
+
+
 def unmatched_country_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country keys that the lookup lacks, with the rows and sources lost to each."""
     tables = Tables(spark, tables_dir)

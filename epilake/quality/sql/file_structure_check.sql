@@ -1,14 +1,3 @@
-WITH files AS (
-    SELECT *, string_split(CASE
-               WHEN contains(url, '/cases_deaths/') THEN 'country,country_code,continent,'
-                   || 'population,indicator,daily_count,date,rate_14_day,source'
-               WHEN contains(url, '/hospital_admissions/')
-                   THEN 'country,indicator,date,year_week,value,source,url'
-               WHEN contains(url, '/testing/') THEN 'country,country_code,year_week,new_cases,'
-                   || 'tests_done,population,testing_rate,positivity_rate,testing_data_source'
-           END, ',') AS declared
-    FROM $delivered_files
-)
 SELECT url,
        CASE WHEN header IS NULL THEN 'empty'
             WHEN declared IS NULL THEN 'undeclared'
@@ -19,4 +8,4 @@ SELECT url,
        len(lines) AS data_lines,
        len([line FOR line IN lines IF len(line) < len(header)]) AS short_lines,
        len([line FOR line IN lines IF len(line) > len(header)]) AS long_lines
-FROM files
+FROM $declared_files

@@ -26,7 +26,8 @@ WITH outcomes(dataset, outcome) AS (
                      THEN 'unknown_week'
                 WHEN 1 < row_number() OVER (
                          PARTITION BY country, country_code, year_week, new_cases, tests_done,
-                                      population, testing_rate, positivity_rate, testing_data_source)
+                                      population, testing_rate, positivity_rate,
+                                      testing_data_source)
                      THEN 'repeat'
                 ELSE 'clean'
            END

@@ -15,7 +15,8 @@ WITH cells AS (
 ), text_columns AS (
     SELECT DISTINCT table_name AS dataset, column_name
     FROM information_schema.columns
-    WHERE table_name IN ('raw_cases_deaths', 'raw_hospital', 'raw_testing') AND data_type = 'VARCHAR'
+    WHERE table_name IN ('raw_cases_deaths', 'raw_hospital', 'raw_testing')
+      AND data_type = 'VARCHAR'
 )
 SELECT dataset, column_name,
        count(frequency) AS row_count,

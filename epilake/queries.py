@@ -24,3 +24,8 @@ def queries_of(package: str) -> dict[str, Query]:
 def all_queries() -> dict[str, Query]:
     """The queries of all packages."""
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
+
+
+def can_keep(name: str) -> bool:
+    """Whether a query stores files, and so takes a folder to ``keep`` them in."""
+    return "keep" in inspect.signature(all_queries()[name]).parameters

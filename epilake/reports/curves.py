@@ -7,8 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.operators.feeds import CASE_SERIES, CASE_SOURCE, case_counts, daily_source_cases
-from epilake.operators.reshape import require
+from epilake.operators.feeds import (
+    CASE_SERIES,
+    CASE_SOURCE,
+    daily_source_cases,
+    daily_source_counts,
+)
 from epilake.session import ship_package
 
 # A day may exceed the trend by this factor plus this many cases before it is damped.
@@ -30,9 +34,8 @@ def absorb_negative_corrections(raw: DataFrame) -> DataFrame:
     repaired = F.greatest("lowest_ahead", F.lit(0))
     repaired_before = F.greatest(F.least("lowest_ahead", total_before), F.lit(0))
     return (
-        case_counts(require(raw, *CASE_SOURCE))
-        .groupBy(*CASE_SERIES, "reported_date")
-        .agg(F.sum("amount").alias("reported_count"))
+        daily_source_counts(raw)
+        .withColumnRenamed("amount", "reported_count")
         .withColumn("total", F.sum("reported_count").over(forwards))
         .withColumn("lowest_ahead", F.min("total").over(backwards))
         .withColumn("adjusted_count", repaired - repaired_before)
@@ -47,12 +50,9 @@ def smoothed_trend(raw: DataFrame, weight: float = 0.25) -> DataFrame:
     sums, partitions and sorts the series, and one pass over each partition does the recurrence.
     """
     ship_package(raw.sparkSession)
-    ordered = (
-        daily_source_cases(raw)
-        .repartition(*CASE_SOURCE)
-        .sortWithinPartitions(*CASE_SOURCE, "reported_date")
-    )
-    return ordered.mapInArrow(partial(_smooth, weight), f"{ordered.schema.toDDL()}, smoothed double")
+    ordered = daily_source_cases(raw).sortWithinPartitions(*CASE_SOURCE, "reported_date")
+    schema = f"{ordered.schema.toDDL()}, smoothed double"
+    return ordered.mapInArrow(partial(_smooth, weight), schema)
 
 
 def _smooth(weight: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

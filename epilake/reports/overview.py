@@ -35,7 +35,7 @@ from epilake.operators.feeds import (
 from epilake.operators.joins import broadcast_if_small
 from epilake.operators.lookups import CODE_3, join_lookup, least_per_country, populations
 from epilake.operators.reshape import require, summarize
-from epilake.operators.series import by_day, fill_missing_days, sum_by_week
+from epilake.operators.series import by_day, fill_missing_days, sum_by_week, sum_into_series
 from epilake.sources.scratch import materialize
 
 GRAINS = ("day", "week", "month")
@@ -147,8 +147,9 @@ def running_totals(raw: DataFrame) -> DataFrame:
     country_total = so_far(CASES, "country_code").alias("country_cumulative_cases")
     by_country = materialize(country_days(raw).select(*country_day, country_total), "totals")
 
-    counts = case_counts(require(raw, "country_code"))
-    by_source = sum_cases_and_deaths(counts, *CASE_SOURCE, "reported_date").select(
+    amounts = {name: amount_of(name) for name in MEASURES}
+    counts = case_counts(require(raw, "country_code")).withColumns(amounts)
+    by_source = sum_into_series(counts, CASE_SOURCE, *MEASURES).select(
         *CASE_SOURCE,
         "reported_date",
         *[so_far(name, *CASE_SOURCE).alias(f"cumulative_{name}") for name in MEASURES],

@@ -11,8 +11,9 @@ from epilake.reports import (
     surveillance,
     testing,
     timeliness,
+    transmission,
 )
-from epilake.sources.scratch import materialize
+from epilake.sources.scratch import folder_or_scratch, store
 from epilake.sources.tables import Tables
 
 
@@ -51,6 +52,12 @@ def incidence_14_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overview.incidence(tables.cases, tables.countries)
 
 
+def reproduction_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people one case goes on to infect, per country and day."""
+    tables = Tables(spark, tables_dir)
+    return transmission.reproduction_number(tables.cases, tables.countries)
+
+
 def lagged_fatality_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's weekly deaths per 100 cases of two weeks earlier."""
     tables = Tables(spark, tables_dir)
@@ -94,6 +101,11 @@ def occupancy_carried_forward(spark: SparkSession, tables_dir: str) -> DataFrame
     return strain.occupancy_carried_forward(Tables(spark, tables_dir).hospital)
 
 
+def length_of_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean days that patients stay in hospital and intensive care, per country and quarter."""
+    return strain.length_of_stay(Tables(spark, tables_dir).hospital)
+
+
 def weekly_positivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly cases per 100 tests, per country and for the world."""
     tables = Tables(spark, tables_dir)
@@ -114,6 +126,12 @@ def country_week_surveillance(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def country_risk_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's weekly risk level, from its 14-day incidence and its cases per test."""
+    tables = Tables(spark, tables_dir)
+    return surveillance.risk_levels(tables.cases, tables.testing, tables.countries)
+
+
 def occupancy_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The correlation of each country's cases with its bed occupancy 0 to 21 days later."""
     tables = Tables(spark, tables_dir)
@@ -147,10 +165,10 @@ def late_report_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeliness.nowcast(Tables(spark, tables_dir).cases)
 
 
-def approx_active_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_active_sources(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Estimated numbers of reporting sources, merged from stored monthly sketches."""
     sketches = estimates.source_sketches(Tables(spark, tables_dir).cases)
-    return estimates.active_sources(materialize(sketches, "sketches"))
+    return estimates.active_sources(store(sketches, f"{folder_or_scratch(spark, keep)}/sketches"))
 
 
 def approx_occupancy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ WITH periods AS (
     FROM $known_case_counts WHERE indicator = 'cases'
 )
 SELECT grain, period_start, sum(amount)::BIGINT AS cases, count(DISTINCT country_code) AS countries,
-       (sum(sum(amount)) OVER (PARTITION BY grain ORDER BY period_start))::BIGINT AS cumulative_cases
+       (sum(sum(amount)) OVER (PARTITION BY grain ORDER BY period_start))::BIGINT
+           AS cumulative_cases
 FROM periods
 GROUP BY grain, period_start

@@ -4,7 +4,8 @@ WITH weekly AS (
     FROM $known_case_counts GROUP BY ALL
 )
 SELECT this.country_code, this.week_start, this.deaths, earlier.cases AS earlier_cases,
-       if(earlier.cases > 0, 100 * this.deaths::DOUBLE / earlier.cases, NULL) AS deaths_per_100_cases
+       if(earlier.cases > 0, 100 * this.deaths::DOUBLE / earlier.cases, NULL)
+           AS deaths_per_100_cases
 FROM weekly this
 LEFT JOIN weekly earlier
   ON earlier.country_code = this.country_code AND earlier.week_start = this.week_start - 14

@@ -1,10 +1,12 @@
 WITH rated AS (
     SELECT *, beds > 0
-              AND 5 * beds::HUGEINT >= 4 * max(beds::HUGEINT) OVER (PARTITION BY country, source, indicator)
+              AND 5 * beds::HUGEINT
+                  >= 4 * max(beds::HUGEINT) OVER (PARTITION BY country, source, indicator)
               AS high
     FROM $revised_levels
 ), linked AS (
-    SELECT *, lag(high) OVER series AND reported_date - lag(reported_date) OVER series <= 3 AS continues
+    SELECT *, lag(high) OVER series AND reported_date - lag(reported_date) OVER series <= 3
+                  AS continues
     FROM rated
     WINDOW series AS (PARTITION BY country, source, indicator ORDER BY reported_date)
 ), numbered AS (

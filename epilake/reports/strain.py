@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
+from epilake.functions.dates import iso_week_monday, monday_of
 from epilake.functions.measures import PER_100K, ratio, ratio_if_positive, sum_where
+from epilake.functions.parsing import to_plain_decimal
 from epilake.operators.feeds import (
+    ADMISSIONS,
     HOSPITAL,
     HOSPITAL_SERIES,
     ICU,
@@ -17,7 +20,13 @@ from epilake.operators.feeds import (
     revised_levels,
 )
 from epilake.operators.lookups import NAME, in_countries, join_lookup, populations
-from epilake.operators.reshape import per_country_and_world, require
+from epilake.operators.reshape import (
+    greatest_per_key,
+    per_country_and_world,
+    require,
+    side_by_side,
+    with_parsed,
+)
 
 
 def occupancy_levels(raw: DataFrame, countries: DataFrame) -> DataFrame:
@@ -104,3 +113,41 @@ def occupancy_carried_forward(raw: DataFrame, valid_days: int = 7) -> DataFrame:
             F.count_if(F.col("age") > 0).alias("carried_sources"),
         )
     )
+
+
+def length_of_stay(raw: DataFrame) -> DataFrame:
+    """The mean days that a patient stays, per country, kind of bed and quarter.
+
+    By Little's law that is bed-days over admissions. Only weeks for which a source reports both
+    count, each as last revised, and the days that it skips are taken to be like the others.
+    Negative figures mean "not known".
+    """
+    week = [*HOSPITAL_SERIES, "week_start"]
+    occupied = (
+        revised_levels(raw)
+        .where(F.col("beds") >= 0)
+        .groupBy(*HOSPITAL_SERIES, monday_of("reported_date").alias("week_start"))
+        .agg((7 * F.avg("beds")).alias("bed_days"))
+    )
+    return (
+        require(side_by_side(week, occupied, _weekly_admissions(raw)), "bed_days", "admissions")
+        .groupBy("country", "indicator", F.trunc("week_start", "quarter").alias("quarter_start"))
+        .agg(
+            F.count("*").alias("source_weeks"),
+            F.sum("bed_days").alias("bed_days"),
+            F.sum("admissions").alias("admissions"),
+        )
+        .withColumn("mean_stay_days", ratio("bed_days", "admissions"))
+    )
+
+
+def _weekly_admissions(raw: DataFrame) -> DataFrame:
+    """Admissions as last revised, under the name of the matching occupancy indicator."""
+    weekly = raw.where(F.col("indicator").isin(*ADMISSIONS.values()))
+    stated = require(with_parsed(weekly, admissions=to_plain_decimal("value")), "admissions")
+    latest = greatest_per_key(stated, [*HOSPITAL_SERIES, "year_week"], ["landed_at", "admissions"])
+    return (
+        latest.where(F.col("admissions") >= 0)
+        .replace(list(ADMISSIONS.values()), list(ADMISSIONS), "indicator")
+        .select(*HOSPITAL_SERIES, iso_week_monday("year_week").alias("week_start"), "admissions")
+    )

@@ -4,11 +4,13 @@ Each feed is summed to country and period on its own before they meet, so none m
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.dates import iso_week_monday, monday_of
+from epilake.functions.measures import PER_100, PER_100K, ratio, ratio_if_positive
 from epilake.operators.feeds import (
     CASES,
     HOSPITAL,
@@ -18,9 +20,27 @@ from epilake.operators.feeds import (
     distinct_testing,
     known_country_days,
 )
-from epilake.operators.lookups import CODE_2, NAME, to_three_letter_code
+from epilake.operators.lookups import (
+    CODE_2,
+    CODE_3,
+    NAME,
+    join_lookup,
+    populations,
+    to_three_letter_code,
+)
 from epilake.operators.reshape import require, side_by_side, with_parsed
-from epilake.operators.series import sum_by_week
+from epilake.operators.series import by_day, sum_by_week
+
+_COUNTRY_WEEK = ("country_code", "week_start")
+
+
+class RiskLimits(NamedTuple):
+    """Where each level begins, in 14-day cases per 100,000, and where testing falls short."""
+
+    raised: float = 25
+    high_if_undertested: float = 50
+    high: float = 150
+    cases_per_100_tests: float = 4
 
 
 def country_weeks(
@@ -34,14 +54,38 @@ def country_weeks(
         .groupBy("country_code", week)
         .agg(F.max(HOSPITAL).alias("peak_hospital"), F.max(ICU).alias("peak_icu"))
     )
-    tested = distinct_testing(require(testing, "tests_done"))
-    dated = require(with_parsed(tested, week_start=iso_week_monday("year_week")), "week_start")
-    weekly_tests = (
-        to_three_letter_code(dated, "country_code", countries, CODE_2)
-        .groupBy("country_code", "week_start")
-        .agg(F.sum("tests_done").alias("tests"))
+    weekly_tests = _weekly_tests(testing, countries)
+    return side_by_side(_COUNTRY_WEEK, weekly_cases, weekly_peaks, weekly_tests)
+
+
+def risk_levels(
+    cases: DataFrame, testing: DataFrame, countries: DataFrame, limits: RiskLimits = RiskLimits()
+) -> DataFrame:
+    """Rate each country's weeks ``low``, ``raised`` or ``high`` from its cases and its testing.
+
+    Few cases mean little if few people were tested, so many cases per test raise the level. It is
+    ``unknown`` without a population, the week before, or the tests that would decide it.
+    """
+    weekly_cases = sum_by_week(country_days(cases, [CASES]), "country_code")
+    weeks = side_by_side(_COUNTRY_WEEK, weekly_cases, _weekly_tests(testing, countries))
+    week_before = by_day(["country_code"], "week_start").rangeBetween(-7, -7)
+    fortnight = F.col(CASES) + F.sum(CASES).over(week_before)
+    known = join_lookup(require(weeks, CASES), "country_code", populations(countries, CODE_3))
+    rates = known.select(
+        *_COUNTRY_WEEK,
+        ratio(fortnight, "population", PER_100K).alias("per_100k_14_day"),
+        ratio_if_positive(CASES, "tests", PER_100).alias("cases_per_100_tests"),
+    )
+    incidence = F.col("per_100k_14_day")
+    undertested = F.col("cases_per_100_tests") >= limits.cases_per_100_tests
+    level = (
+        F.when(incidence >= limits.high, "high")
+        .when(incidence.isNull() | undertested.isNull(), "unknown")
+        .when((incidence >= limits.high_if_undertested) & undertested, "high")
+        .when((incidence >= limits.raised) | undertested, "raised")
+        .otherwise("low")
     )
-    return side_by_side(["country_code", "week_start"], weekly_cases, weekly_peaks, weekly_tests)
+    return rates.withColumn("risk_level", level)
 
 
 def occupancy_lag(
@@ -74,3 +118,14 @@ def _daily_beds(hospital: DataFrame, countries: DataFrame, indicators: Sequence[
     coded = to_three_letter_code(country_beds(hospital, indicators), "country", countries, NAME)
     sums = [F.sum(name).alias(name) for name in indicators]
     return coded.groupBy("country_code", "reported_date").agg(*sums)
+
+
+def _weekly_tests(testing: DataFrame, countries: DataFrame) -> DataFrame:
+    """Tests per three-letter code and real ISO week. A row that was sent again counts once."""
+    tested = distinct_testing(require(testing, "tests_done"))
+    dated = require(with_parsed(tested, week_start=iso_week_monday("year_week")), "week_start")
+    return (
+        to_three_letter_code(dated, "country_code", countries, CODE_2)
+        .groupBy(*_COUNTRY_WEEK)
+        .agg(F.sum("tests_done").alias("tests"))
+    )

@@ -49,8 +49,9 @@ def reporting_delay(raw: DataFrame, on_time_days: int = 1) -> DataFrame:
         .agg(F.count("*").alias("reports"))
     )
     month = Window.partitionBy("country_code", "month_start")
+    reports = F.sum("reports")
     cumulative = histogram.withColumns(
-        {"so_far": F.sum("reports").over(month.orderBy("delay")), "all": F.sum("reports").over(month)}
+        {"so_far": reports.over(month.orderBy("delay")), "all": reports.over(month)}
     )
     percentiles = {
         name: F.min(F.when(F.col("so_far") * 100 >= F.col("all") * percent, F.col("delay")))

@@ -52,10 +52,11 @@ def _window(trigger: str, start: str) -> Column:
 
 
 def _window_links(scheduled: DataFrame) -> DataFrame:
+    """Stored, so that joins go by the true size of the links and not by that of the triggers."""
     links = aliased(
         node=_window("trigger_id", "start"), parent=_window("parent_trigger_id", "parent_start")
     )
-    return dependent_windows(scheduled).select(*links)
+    return materialize(dependent_windows(scheduled).select(*links), "links")
 
 
 def _impact_in_trees(links: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _impact_in_trees(links: DataFrame) -> DataFrame:
 
 
 def _impact_in_loops(links: DataFrame) -> DataFrame:
-    """In a loop, as when a trigger waits for its own previous window, triggers recur below a window.
+    """In a loop, as when a trigger waits for its own last window, triggers recur below a window.
 
     So the windows below are counted per trigger, over a reach that doubles with each pass. If the
     offsets of a loop cancel out, every lap meets the same window again, and it counts once.

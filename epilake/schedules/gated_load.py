@@ -14,6 +14,7 @@ from epilake.operators.reshape import require, union_all
 from epilake.schedules.windows import SUCCEEDED
 from epilake.sources.lake import Lake
 from epilake.sources.storage import Storage, plain_name
+from epilake.streaming.batches import catch_up
 
 _ROWS = schemas.schema(
     country_code=schemas.TEXT,
@@ -25,6 +26,7 @@ _ROWS = schemas.schema(
     state=schemas.TEXT,
 )
 _RELEASED, _HELD = "released", "held"
+_NO_DELIVERY = ""
 
 
 def gate(counts: DataFrame, triggers: DataFrame, runs: DataFrame) -> DataFrame:
@@ -53,22 +55,27 @@ class GatedCases:
     """
 
     lake: Lake
-
-    def load(self, delivery: str, raw: DataFrame, triggers: DataFrame, runs: DataFrame) -> None:
+    triggers: DataFrame
+    runs: DataFrame
+
+    def update(self, stream: DataFrame) -> None:
+        """Gate the newly arrived rows of the feed, and the held ones even if nothing arrived."""
+        loads_before = self._loads()
+        used = ["country_code", "source", "indicator", "date", "daily_count", "landed_at"]
+        catch_up(stream.select(*used), self.lake.folder("checkpoints", "gated_cases"), self.load)
+        if loads_before and self._loads() == loads_before:
+            self._gate(self.held(), _NO_DELIVERY)
+
+    def load(self, raw: DataFrame, delivery: str | int) -> None:
         """Gate the rows held so far together with a new delivery.
 
         A delivery whose name was seen before adds nothing. Running again therefore loads no row
         twice, and only releases those whose window has succeeded in the meantime.
         """
-        delivery, loads = plain_name(delivery), self._loads()
-        waiting = [self.held()]
-        if delivery not in loads.values():
+        delivery, waiting = plain_name(delivery), [self.held()]
+        if delivery not in self._loads().values():
             waiting.append(case_counts(require(raw, "country_code")))
-        gated = gate(union_all(*waiting).select(*_ROWS.names), triggers, runs)
-
-        number = f"{len(loads):08d}"
-        gated.write.parquet(self._folder(number), mode="overwrite", partitionBy="state")
-        Storage(self.lake.spark).touch(self._folder("_loads", f"{number}-{delivery}"))
+        self._gate(union_all(*waiting), delivery)
 
     def released(self) -> DataFrame:
         """Every row released so far."""
@@ -89,6 +96,13 @@ class GatedCases:
         rows = union_all(self.released(), self.held())
         return rows.groupBy("country_code", "reported_date").agg(*counts, *aliased(**sums))
 
+    def _gate(self, rows: DataFrame, delivery: str) -> None:
+        number = f"{len(self._loads()):08d}"
+        gated = gate(rows.select(*_ROWS.names), self.triggers, self.runs)
+        writer = gated.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(number), mode="overwrite", partitionBy="state")
+        Storage(self.lake.spark).touch(self._folder("_loads", f"{number}-{delivery}"))
+
     def _folder(self, *names: str) -> str:
         return self.lake.folder("processed", "gated_cases", *names)
 

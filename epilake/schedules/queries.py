@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epilake.schedules import dependencies, windows
+from epilake.schedules import dependencies, operations, windows
 from epilake.schedules.gated_load import GatedCases
 from epilake.sources.lake import Lake
+from epilake.sources.scratch import folder_or_scratch
 from epilake.sources.tables import Tables
 
 
@@ -31,8 +32,27 @@ def failed_window_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dependencies.failed_window_impact(tables.triggers, tables.runs)
 
 
-def gated_cases_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the case rows of successful ingestion windows, hold the rest, and count both."""
-    tables, gated = Tables(spark, tables_dir), GatedCases(Lake.scratch(spark))
-    gated.load("backlog", tables.cases, tables.triggers, tables.runs)
+def trigger_offset_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The triggers that are out of step with their parent, and the offset that would align them."""
+    return operations.offset_repairs(Tables(spark, tables_dir).triggers)
+
+
+def trigger_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each trigger's windows succeed at once, on a retry or never, and how late."""
+    return operations.reliability(Tables(spark, tables_dir).runs)
+
+
+def run_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's greatest number of simultaneous runs, by which to size the cluster."""
+    return operations.concurrency(Tables(spark, tables_dir).runs)
+
+
+def gated_cases_load(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
+    """Load the case rows of successful ingestion windows, hold the rest, and count both.
+
+    Given a lake to ``keep`` them in, a later run gates only the held rows and the new files.
+    """
+    tables, lake = Tables(spark, tables_dir), Lake(spark, folder_or_scratch(spark, keep))
+    gated = GatedCases(lake, tables.triggers, tables.runs)
+    gated.update(tables.stream("raw_cases_deaths"))
     return gated.summary()

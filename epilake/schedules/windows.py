@@ -40,7 +40,8 @@ def window_index(schedule: Column, start: Column) -> Column:
     """The number, from 0, of the due window that begins exactly at ``start``; null if none does."""
     elapsed = start - schedule["first"]
     index = floor_divide(elapsed, schedule["length"])
-    return F.when((elapsed % schedule["length"] == 0) & index.between(0, schedule["due"] - 1), index)
+    is_aligned = elapsed % schedule["length"] == 0
+    return F.when(is_aligned & index.between(0, schedule["due"] - 1), index)
 
 
 def window_start(schedule: Column, index: Column) -> Column:
@@ -141,7 +142,8 @@ def backfill_ranges(triggers: DataFrame, runs: DataFrame) -> DataFrame:
         block=floor_divide(index, _WINDOWS_PER_BLOCK),
         value=F.when(F.col("closed"), index),
     )
-    gaps = marks.groupBy("trigger_id", "schedule", (F.col("greatest_before") + 1).alias("since")).agg(
+    since = (F.col("greatest_before") + 1).alias("since")
+    gaps = marks.groupBy("trigger_id", "schedule", since).agg(
         F.max(index).alias("until"),
         F.count_if(is_open).alias("tried"),
         or_zero(sum_where(is_open, "attempts")).alias("attempts"),

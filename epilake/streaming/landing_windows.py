@@ -15,15 +15,22 @@ DEFAULT_SIZE = timedelta(hours=24)
 DEFAULT_OFFSET = timedelta(minutes=18, seconds=3)
 
 
+def landings(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``dataset``, ``source`` and ``landed_at`` of every row of the feeds."""
+    return union_all(*[_landings(name, feed) for name, feed in feeds.items()])
+
+
 def count_landings(
-    feeds: Mapping[str, DataFrame], size: timedelta = DEFAULT_SIZE, offset: timedelta = DEFAULT_OFFSET
+    feeds: Mapping[str, DataFrame],
+    size: timedelta = DEFAULT_SIZE,
+    offset: timedelta = DEFAULT_OFFSET,
 ) -> DataFrame:
-    """Rows per feed and window, for tables or streams. Windows start ``offset`` past midnight UTC."""
+    """Rows per feed and window, of tables or streams. Windows start ``offset`` after 00:00 UTC."""
     window = F.window("landed_at", _interval(size), startTime=_interval(offset % size))
-    landings = union_all(*[_landings(name, feed) for name, feed in feeds.items()])
-    counts = landings.groupBy("dataset", window).agg(
+    windows = landings(feeds).groupBy("dataset", window)
+    counts = windows.agg(
         F.count("*").alias("row_count"),
-        F.count_if("lacks_source").alias("rows_without_source"),
+        F.count_if(F.col("source").isNull()).alias("rows_without_source"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
@@ -50,9 +57,7 @@ def update_landing_windows(
 
 def _landings(name: str, feed: DataFrame) -> DataFrame:
     source = "source" if "source" in feed.columns else "testing_data_source"
-    return feed.select(
-        F.lit(name).alias("dataset"), "landed_at", F.col(source).isNull().alias("lacks_source")
-    )
+    return feed.select(F.lit(name).alias("dataset"), F.col(source).alias("source"), "landed_at")
 
 
 def _interval(duration: timedelta) -> str:

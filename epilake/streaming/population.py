@@ -47,7 +47,12 @@ def update_population(
 
 
 def _on_batch(
-    snapshots: MergedTable, countries: DataFrame, lake: Lake, year: int, batch: DataFrame, number: int
+    snapshots: MergedTable,
+    countries: DataFrame,
+    lake: Lake,
+    year: int,
+    batch: DataFrame,
+    number: int,
 ) -> None:
     arrived = packed.inspect(batch).where("readable").select(*_UPLOAD, F.lit(True).alias("arrived"))
     # An upload also wins against itself, so a batch that stopped before the rebuild gets there.
@@ -57,7 +62,8 @@ def _on_batch(
     if not count:
         return
 
-    lines = packed.cells(batch.join(newer, "upload_id", "left_semi"), year).withColumnsRenamed(
+    contents = batch.select("upload_id", "content").join(newer, "upload_id", "left_semi")
+    lines = packed.cells(contents, year).withColumnsRenamed(
         {"cell_key": schemas.POPULATION_KEY, "value": schemas.year_column(year)}
     )
     profiles = age_profiles(national(shares_of_year(lines, year)), "upload_id")

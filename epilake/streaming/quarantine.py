@@ -23,4 +23,5 @@ class Quarantine:
     def read(self) -> DataFrame:
         """All rows kept so far, with the name of their ``delivery``."""
         Storage(self.spark).make_folder(self.folder)
-        return self.spark.read.schema(f"{self.schema.toDDL()}, delivery string").parquet(self.folder)
+        columns = f"{self.schema.toDDL()}, delivery string"
+        return self.spark.read.schema(columns).parquet(self.folder)

@@ -1,7 +1,7 @@
 """The incremental jobs, caught up with a folder of tables.
 
-Given a ``state`` folder, a job resumes from it and handles only the files that are new since its
-last run. Without one it starts afresh in a scratch folder.
+Given a folder to ``keep`` its table and progress in, a job resumes from there and handles only the
+files that are new since its last run. Without one it starts afresh in a scratch folder.
 """
 
 from collections.abc import Callable
@@ -9,78 +9,82 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.sources.lake import Lake
-from epilake.sources.scratch import scratch_folder
+from epilake.sources.scratch import folder_or_scratch
 from epilake.sources.tables import FEEDS, Tables
 from epilake.streaming.batches import catch_up, deliveries
 from epilake.streaming.corrections import CorrectedCases
 from epilake.streaming.daily_slices import update_daily_slices
+from epilake.streaming.freshness import update_source_freshness
 from epilake.streaming.landing_windows import update_landing_windows
 from epilake.streaming.occupancy import update_cases_with_occupancy, update_latest_levels
 from epilake.streaming.population import update_population
 from epilake.streaming.testing import CurrentFigures, append_weekly_testing
 
 
-def population_on_arrival(spark: SparkSession, tables_dir: str, state: str = "") -> DataFrame:
+def population_on_arrival(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Population by age, rebuilt from the uploads as they arrive."""
-    tables, lake = Tables(spark, tables_dir), Lake(spark, _folder(spark, state))
+    tables, lake = Tables(spark, tables_dir), Lake(spark, folder_or_scratch(spark, keep))
     return update_population(tables.stream("population_uploads"), tables.countries, lake)
 
 
-def cases_daily_slices(spark: SparkSession, tables_dir: str, state: str = "") -> DataFrame:
+def cases_daily_slices(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Cases and deaths per country, kept up to date in daily slices."""
-    tables, folder = Tables(spark, tables_dir), _folder(spark, state)
+    tables, folder = Tables(spark, tables_dir), folder_or_scratch(spark, keep)
     return update_daily_slices(tables.stream("raw_cases_deaths"), tables.countries, folder)
 
 
-def landing_windows_stream(spark: SparkSession, tables_dir: str, state: str = "") -> DataFrame:
+def landing_windows_stream(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """What landed of each feed in each 24-hour window."""
-    tables = Tables(spark, tables_dir)
-    streams = {name: tables.stream(name) for name in FEEDS}
-    return update_landing_windows(streams, _folder(spark, state))
+    return update_landing_windows(_feeds(spark, tables_dir), folder_or_scratch(spark, keep))
 
 
-def weekly_testing_stream(spark: SparkSession, tables_dir: str, state: str = "") -> DataFrame:
+def source_freshness_stream(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
+    """When each source of each feed last delivered, and whether it is overdue."""
+    return update_source_freshness(_feeds(spark, tables_dir), folder_or_scratch(spark, keep))
+
+
+def weekly_testing_stream(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """The processed testing rows, each appended once as it arrives."""
-    tables, lake = Tables(spark, tables_dir), Lake(spark, _folder(spark, state))
+    tables, lake = Tables(spark, tables_dir), Lake(spark, folder_or_scratch(spark, keep))
     stream = tables.stream("raw_testing")
     return append_weekly_testing(stream, tables.calendar, tables.countries, lake)
 
 
-def latest_occupancy_stream(spark: SparkSession, tables_dir: str, state: str = "") -> DataFrame:
+def latest_occupancy_stream(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Each hospital source's current bed and intensive-care level."""
     stream = Tables(spark, tables_dir).stream("raw_hospital")
-    return update_latest_levels(stream, _folder(spark, state))
+    return update_latest_levels(stream, folder_or_scratch(spark, keep))
 
 
-def cases_with_occupancy_stream(spark: SparkSession, tables_dir: str, state: str = "") -> DataFrame:
+def cases_with_occupancy_stream(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Cases and occupied beds per country and day, matched while both feeds arrive."""
-    tables = Tables(spark, tables_dir)
+    tables, folder = Tables(spark, tables_dir), folder_or_scratch(spark, keep)
     cases, hospital = tables.stream("raw_cases_deaths"), tables.stream("raw_hospital")
-    return update_cases_with_occupancy(cases, hospital, tables.countries, _folder(spark, state))
+    return update_cases_with_occupancy(cases, hospital, tables.countries, folder)
 
 
-def testing_upsert(spark: SparkSession, tables_dir: str, state: str = "") -> DataFrame:
+def testing_upsert(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """The latest revision of each testing figure, merged delivery by delivery."""
-    figures = CurrentFigures(spark, _folder(spark, state))
-    _deliver(Tables(spark, tables_dir), "raw_testing", figures.upsert, state)
+    figures = CurrentFigures(spark, folder_or_scratch(spark, keep))
+    _deliver(Tables(spark, tables_dir), "raw_testing", figures.upsert, keep)
     return figures.read()
 
 
-def cases_corrections_merge(spark: SparkSession, tables_dir: str, state: str = "") -> DataFrame:
+def cases_corrections_merge(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Daily counts per source with corrections added and repeats ignored, delivery by delivery."""
-    corrected = CorrectedCases(spark, _folder(spark, state))
-    _deliver(Tables(spark, tables_dir), "raw_cases_deaths", corrected.merge, state)
+    corrected = CorrectedCases(spark, folder_or_scratch(spark, keep))
+    _deliver(Tables(spark, tables_dir), "raw_cases_deaths", corrected.merge, keep)
     return corrected.read()
 
 
-def _folder(spark: SparkSession, state: str) -> str:
-    return state or scratch_folder(spark, "state")
+def _feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {name: Tables(spark, tables_dir).stream(name) for name in FEEDS}
 
 
-def _deliver(tables: Tables, feed: str, merge: Callable, state: str) -> None:
-    """With a state the new files are the deliveries; without, the feed's history is replayed."""
-    if state:
-        catch_up(tables.stream(feed), f"{state}/checkpoint", merge)
+def _deliver(tables: Tables, feed: str, merge: Callable, keep: str) -> None:
+    """A kept table takes the new files as deliveries; a fresh one replays the feed's history."""
+    if keep:
+        catch_up(tables.stream(feed), f"{keep}/checkpoint", merge)
     else:
         for name, rows in deliveries(tables.read(feed)):
             merge(rows, name)

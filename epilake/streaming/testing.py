@@ -63,7 +63,8 @@ def _append_missing(rows: DataFrame, folder: str) -> None:
         known = delimited.read_folder(spark, paths, PROCESSED_TESTING.schema)
         is_same = [rows[name].eqNullSafe(known[name]) for name in known.columns]
         rows = rows.join(known, is_same, "left_anti")
-    delimited.write_folder(rows.hint("rebalance", "month"), folder, mode="append", partition_by="month")
+    clustered = rows.hint("rebalance", "month")
+    delimited.write_folder(clustered, folder, mode="append", partition_by="month")
 
 
 @dataclass(frozen=True)

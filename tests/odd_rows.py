@@ -33,9 +33,13 @@ _DECIMALS = [None, "", "12.5", "-12.5", "12.49999999999999999", " 3.005 ", ".5",
 _DECIMALS += ["NaN", "5d", "-0.4", "99999999999999999999"]
 _DATES = [None, "", "2021-02-30", "2021-1-5", " 2021-01-05", "2021-01-05 ", "05/01/2021", "2021"]
 _DATES += ["2021-01-05T10:00", "0000-01-01", "2021-01-05\n"]
-_WEEKS = [None, "", "2021-W5", "2021-W00", "2021-W53", "2020-W53", "2020-W54", "2019-W01", "2021-w05"]
+_WEEKS = [None, "", "2021-W5", "2021-W00", "2021-W53", "2020-W53", "2020-W54"]
+_WEEKS += ["2019-W01", "2021-w05"]
 _BANDS = ["Y0_14", "Y15_24", "Y25_49", "Y50_64", "Y65_79", "Y80_MAX"]
-_SHARES = [None, "", ": ", ": c", "7.5 P", "100.0 ", "99.995", "12.345 ep", "-3.005", "e1p2.5", "156"]
+_SHARES = [None, "", ": ", ": c", "7.5 P", "100.0 ", "99.995", "12.345 ep", "-3.005"]
+_SHARES += ["e1p2.5", "156"]
+_BED_INDICATORS = ["hospital", "icu", "hospital_weekly", "icu_weekly", "ICU", None]
+_RUN_SECONDS = [None, 0, -5, 0.000001, 1, 90.5, 600]
 
 COUNTRIES = [
     ("Alpha", "XA", "XAA", "North", "1000000"),
@@ -51,7 +55,7 @@ COUNTRIES = [
     (_LONG_NAME, "XLL", "XAL", "South", "7"),
     (None, None, None, None, None),
 ]
-_NAMES = [row[0] for row in COUNTRIES] + ["ALPHA ", "Alhpa", "Béta, Republic of", "Gama", ""]
+_NAMES = [row[0] for row in COUNTRIES] + ["ALPHA ", "Alhpa", "Be\u0301ta, Republic of", "Gama", ""]
 _NAMES += ["Omega", "Delma"]
 _CODES_2 = [row[1] for row in COUNTRIES] + ["xa", "XZ", ""]
 _CODES_3 = [row[2] for row in COUNTRIES] + ["xaa", "XAZ", "XA", ""]
@@ -91,7 +95,8 @@ def _cases() -> list[tuple]:
     for code, source in [("XAA", "A1"), ("XAA", "A2"), ("XAB", "A1"), ("XAC", "C1"), ("XAD", None)]:
         for number, reported in enumerate(_DAYS):
             cases = _sometimes(number + _random.randrange(9), [0, -60, -900, 700], 0.1)
-            for indicator, amount in [("cases", 3 if code == "XAC" else cases), ("deaths", number % 3)]:
+            amounts = {"cases": 3 if code == "XAC" else cases, "deaths": number % 3}
+            for indicator, amount in amounts.items():
                 if _random.random() < 0.93:
                     row = ("Alpha", code, "North", "10", indicator, str(amount), str(reported))
                     rows.append((*row, "1.5", source, _landing(reported)))
@@ -111,7 +116,8 @@ def _hospital() -> list[tuple]:
         for number, reported in enumerate(_DAYS):
             beds = 9 if country == "Delta" else 40 + number % 11
             for indicator, value in [("hospital", beds), ("icu", _random.choice([-1, 0, 4, 5]))]:
-                for revision in range(1 if country == "Delta" else _sometimes(1, [0, 0, 0, 2], 0.5)):
+                reports = 1 if country == "Delta" else _sometimes(1, [0, 0, 0, 2], 0.5)
+                for revision in range(reports):
                     row = (country, indicator, str(reported), None, f"{value + revision}.0", source)
                     rows.append((*row, None, _landing(reported)))
     steady = [row for row in rows if row[0] == "Delta"]
@@ -119,7 +125,7 @@ def _hospital() -> list[tuple]:
     for _ in range(600):
         reported = _random.choice(_DAYS[18:24])
         country = _random.choice([name for name in _NAMES if name != "Delta"])
-        indicator = _random.choice(["hospital", "icu", "hospital_weekly", "icu_weekly", "ICU", None])
+        indicator = _random.choice(_BED_INDICATORS)
         period = (_sometimes(str(reported), _DATES), _sometimes("2021-W02", _WEEKS))
         origin = (_random.choice(_SOURCES), _sometimes(None, ["u" * 2100, " ", "#top"]))
         value = _sometimes("6", _DECIMALS, 0.6)
@@ -185,28 +191,34 @@ def _uploads() -> list[tuple]:
     ]
 
 
-_CASES_HEADER = "country,country_code,continent,population,indicator,daily_count,date,rate_14_day,source"
+_CASES_HEADER = (
+    "country,country_code,continent,population,indicator,daily_count,date,rate_14_day,source"
+)
 _HOSPITAL_HEADER = "country,indicator,date,year_week,value,source,url"
 _BODIES = {
     "cases_deaths/1.csv": (
-        f"﻿\r\n{_CASES_HEADER}\r\nAlpha,XAA,N,1,cases, 5 ,2021-01-01,,a\r\n\r\n"
+        f"\ufeff\r\n{_CASES_HEADER}\r\nAlpha,XAA,N,1,cases, 5 ,2021-01-01,,a\r\n\r\n"
         '"Béta, Republic of",XAB,N,1,deaths,-2,2021-01-01,,"say \\"b\\", \\\\"\r\n'
-        f"{_LONG_NAME},XAA,N,1,cases,9,2021-01-01,,a\r\nLong,XAL,N,1,cases,4,2021-01-02,,a,extra\r\n"
+        f"{_LONG_NAME},XAA,N,1,cases,9,2021-01-01,,a\r\n"
+        "Long,XAL,N,1,cases,4,2021-01-02,,a,extra\r\n"
         "Alpha,XAD,N,1,cases,n/a,2021-01-01,,a\r\nAlpha,XAA,N,1,cases,1,2021-02-30"
     ),
-    "cases_deaths/2.csv": 'date,"daily_count",indicator,country_code,date\n2021-01-01,7,cases,XAA,x\n',
+    "cases_deaths/2.csv": (
+        'date,"daily_count",indicator,country_code,date\n2021-01-01,7,cases,XAA,x\n'
+    ),
     "cases_deaths/3.csv": f"{_CASES_HEADER}\nAlpha,XAA,N,1,cases,1000,2021-01-03,,a\n",
     "cases_deaths/page.csv": "\n \t<html></html>",
     "cases_deaths/empty.csv": "",
     "cases_deaths/null.csv": None,
     "hospital_admissions/1.csv": (
-        f'{_HOSPITAL_HEADER}\n{_HOSPITAL_HEADER}\n \n,,,,,,\nAlpha ,icu,"",,"1,5", s ,u,more\nAlpha\n'
+        f"{_HOSPITAL_HEADER}\n{_HOSPITAL_HEADER}\n \n,,,,,,\n"
+        'Alpha ,icu,"",,"1,5", s ,u,more\nAlpha\n'
     ),
     "hospital_admissions/2.csv": "url,source,value,year_week,date,indicator,country\n1,2,3,4,5,6,7",
     "hospital_admissions/3 é.csv": "Country,,value,value\n\n\na,b,c,d\na,b,c,d\n",
     "hospital_admissions/testing/4.csv": f"{_HOSPITAL_HEADER}\n1,2,3,4,5,6,7\n",
     "testing/1.csv": 'a,b\nAlpha,XA,2021-W01,12.0,+5,9223372036854775808,1e3,5d,"l,ab"\nx,,,?,7\n',
-    "testing/2.csv": "﻿\n\r\n",
+    "testing/2.csv": "\ufeff\n\r\n",
     "measures/1.csv": "a,b\n1\n1,2,3\n",
 }
 HOST = "https://feeds.health.example"
@@ -267,7 +279,8 @@ def _triggers() -> list[tuple]:
         (52, None, 50, start, day, 0),
     ]
     chain = [3, *_random.sample(range(100, 200), 19)]
-    specs += [(child, None, parent, start, day, _sometimes(0, [-day])) for parent, child in zip(chain, chain[1:])]
+    for parent, child in zip(chain, chain[1:]):
+        specs.append((child, None, parent, start, day, _sometimes(0, [-day])))
     return [
         (number, f"trigger {number}", source, parent, first, until, window, offset)
         for number, source, parent, first, window, offset in specs
@@ -285,7 +298,10 @@ def _runs(triggers: list[tuple]) -> list[tuple]:
             for _ in range(_random.choice([0, 1, 1, 1, 3])):
                 end = start + _sometimes(length, [timedelta(), -length, 3 * length], 0.1)
                 started = start + timedelta(_random.choice([1, 2]))
-                rows.append((next(ids), trigger, start, end, _random.choice(statuses), started, None))
+                run, status = next(ids), _random.choice(statuses)
+                taken = _RUN_SECONDS[run % len(_RUN_SECONDS)] if run else 200_000
+                ended = None if taken is None else started + timedelta(seconds=taken)
+                rows.append((run, trigger, start, end, status, started, ended))
     return rows
 
 

@@ -10,7 +10,8 @@ from epilake.sources.lake import Lake
 from epilake.sources.scratch import SHARED_FOLDER_SETTING
 from epilake.sources.tables import TABLES, Tables
 from tests.odd_rows import ODD_ROWS
-from tests.support import deliver
+from tests.small_lake import FILES
+from tests.support import deliver, put_files
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
         .getOrCreate()
     )
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
@@ -50,6 +52,11 @@ def larger_dir(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_dir(data_dir) -> str:
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
@@ -85,3 +92,10 @@ def lake_root(tmp_path) -> Path:
 @pytest.fixture
 def lake(spark, lake_root) -> Lake:
     return Lake(spark, str(lake_root))
+
+
+@pytest.fixture
+def small_lake(lake, lake_root) -> Lake:
+    """A lake whose raw and lookup zones hold a few hand-written files."""
+    put_files(lake_root, FILES)
+    return lake

@@ -15,7 +15,7 @@ from epilake.plans.cases import CaseLabels, transform_cases
 from epilake.plans.hospital import HospitalLabels, export_feed, transform_hospital
 from epilake.plans.population import transform_population
 from epilake.plans.publish import FACTS, publish
-from epilake.plans.refresh import RefreshFailed, describe_outputs, refresh
+from epilake.plans.refresh import RefreshFailed, describe_outputs, flows_with, refresh
 from epilake.plans.testing import transform_testing
 from epilake.plans.views import register_views
 from epilake.queries import PACKAGES, all_queries, can_keep, queries_of
@@ -73,6 +73,12 @@ def _on_arrival(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return update_population(uploads, lake.read(COUNTRIES), lake)
 
 
+def _archive(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """copy the raw and lookup zones to a folder of tables, for the queries"""
+    names = Tables(spark, arguments.tables).archive(Lake(spark, arguments.lake))
+    return spark.createDataFrame([(name,) for name in names], "table_name string")
+
+
 def _restore(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """fill the raw and lookup zones from a folder of tables"""
     lake = Tables(spark, arguments.tables).restore(arguments.lake)
@@ -91,12 +97,12 @@ def _testing(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _cases(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """rebuild the processed cases and deaths"""
-    return transform_cases(_lake(spark, arguments), CaseLabels(*arguments.labels))
+    return transform_cases(_lake(spark, arguments), CaseLabels(*arguments.case_labels))
 
 
 def _hospital(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """rebuild the processed daily hospital occupancy"""
-    return transform_hospital(_lake(spark, arguments), HospitalLabels(*arguments.labels))
+    return transform_hospital(_lake(spark, arguments), HospitalLabels(*arguments.bed_labels))
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -110,7 +116,8 @@ def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """run all four transformations and three loads"""
     lake, serving = _lake(spark, arguments), _serving(spark, arguments)
-    refresh(lake, serving, run_id=arguments.run_id)
+    labels = CaseLabels(*arguments.case_labels), HospitalLabels(*arguments.bed_labels)
+    refresh(lake, serving, flows_with(*labels, arguments.weeks, arguments.year), arguments.run_id)
     return describe_outputs(lake, serving)
 
 
@@ -154,46 +161,52 @@ def _print_queries() -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the result to this new Parquet folder")
-    result.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("lake", help="root of the lake")
-    lake.add_argument("--uniform-raw", action="store_true", help="the raw zone came from restore")
-    serving = argparse.ArgumentParser(add_help=False)
-    serving.add_argument("--schema", default=DEFAULT_SCHEMA, help="schema of the serving tables")
-    tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--tables", required=True, help="folder of Parquet tables")
-
+    arguments = {
+        "lake": {"help": "root of the lake"},
+        "landing": {"help": "folder of uploads"},
+        "folder": {"help": "its content is replaced"},
+        "table": {"choices": [fact.table for fact in FACTS]},
+        "statement": {"help": "Spark SQL"},
+        "name": {"choices": all_queries(), "metavar": "name", "help": "see the list command"},
+        "--manifest": {"help": "by default configs/manifest.json in the lake"},
+        "--base-url": {"default": DEFAULT_BASE_URL, "help": "for entries without one"},
+        "--tables": {"required": True, "help": "folder of Parquet tables"},
+        "--uniform-raw": {"action": "store_true", "help": "the raw zone came from restore"},
+        "--year": {"type": int, "default": DEFAULT_YEAR, "help": "year of the population"},
+        "--weeks": {"choices": WEEK_RULES, "default": "calendar"},
+        "--case-labels": {"nargs": 2, "default": CaseLabels(), "metavar": ("cases", "deaths")},
+        "--bed-labels": {"nargs": 2, "default": HospitalLabels(), "metavar": ("hospital", "icu")},
+        "--schema": {"default": DEFAULT_SCHEMA, "help": "schema of the serving tables"},
+        "--run-id": {"help": "repeat it to resume that run"},
+        "--format": {"default": "csv"},
+        "--delimiter": {"default": ","},
+        "--keep": {"help": "folder for what the query stores, and from which it resumes"},
+        "--output": {"help": "write the result to this new Parquet folder"},
+        "--rows": {"type": int, "default": 20, "help": "rows to print otherwise"},
+    }
+    commands = {
+        _ingest_manifest: "lake --manifest --base-url",
+        _ingest_uploads: "lake landing",
+        _on_arrival: "lake landing",
+        _population: "lake --uniform-raw --year",
+        _testing: "lake --uniform-raw --weeks",
+        _cases: "lake --uniform-raw --case-labels",
+        _hospital: "lake --uniform-raw --bed-labels",
+        _publish: "lake table --schema",
+        _refresh: "lake --uniform-raw --year --weeks --case-labels --bed-labels --schema --run-id",
+        _dashboard: "lake --schema",
+        _sql: "lake statement --uniform-raw --schema",
+        _export: "lake folder --uniform-raw --format --delimiter",
+        _archive: "lake --tables",
+        _restore: "lake --tables",
+        _query: "name --tables --keep",
+    }
     parser = argparse.ArgumentParser(prog="epilake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=[*shared, result], help=run.__doc__)
-        added.set_defaults(run=run)
-        return added
-
-    manifest = command(_ingest_manifest, lake)
-    manifest.add_argument("--manifest", help="by default configs/manifest.json in the lake")
-    manifest.add_argument("--base-url", default=DEFAULT_BASE_URL, help="for entries without one")
-    command(_ingest_uploads, lake).add_argument("landing", help="folder of uploads")
-    command(_on_arrival, lake).add_argument("landing", help="folder of uploads")
-    command(_restore, lake, tables)
-    command(_population, lake).add_argument("--year", type=int, default=DEFAULT_YEAR)
-    command(_testing, lake).add_argument("--weeks", choices=WEEK_RULES, default="calendar")
-    command(_cases, lake).add_argument("--labels", nargs=2, default=CaseLabels())
-    command(_hospital, lake).add_argument("--labels", nargs=2, default=HospitalLabels())
-    command(_publish, lake, serving).add_argument("table", choices=[fact.table for fact in FACTS])
-    command(_refresh, lake, serving).add_argument("--run-id", help="repeat it to resume that run")
-    command(_dashboard, lake, serving)
-    command(_sql, lake, serving).add_argument("statement")
-    export = command(_export, lake)
-    export.add_argument("folder", help="its content is replaced")
-    export.add_argument("--format", default="csv")
-    export.add_argument("--delimiter", default=",")
-    query = command(_query, tables)
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--keep", help="folder for what it stores, and from which it resumes")
-    commands.add_parser("list", help="list the queries")
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    for run, names in commands.items():
+        command = subparsers.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__)
+        command.set_defaults(run=run, uniform_raw=False)
+        for name in [*names.split(), "--output", "--rows"]:
+            command.add_argument(name, **arguments[name])
+    subparsers.add_parser("list", help="list the queries")
     return parser

@@ -66,3 +66,8 @@ def to_micros(time: ColumnOrName) -> Column:
 def from_micros(micros: ColumnOrName) -> Column:
     """The inverse of :func:`to_micros`."""
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
+
+
+def to_utc(instant: ColumnOrName) -> Column:
+    """An instant, such as a file's modification time, as a zone-less UTC timestamp."""
+    return from_micros(F.unix_micros(instant))

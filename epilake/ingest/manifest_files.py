@@ -43,11 +43,10 @@ def ingest_manifest(
 
     entries = read_manifest(spark, manifest_path).withColumn("url", source_url(default_base_url))
     checked = materialize(_check(entries, hosts, downloads), "entries")
-    winners = _last_per_sink(checked)
-    landed = hosts.with_content(_without_folders(winners)).mapInArrow(
+    landed = hosts.with_content(_mark_folders(_last_per_sink(checked))).mapInArrow(
         partial(_land, raw_zone, downloads), "entry_id bigint, landed boolean"
     )
-    return store(_report(checked, winners, landed), lake.folder("logs", "manifest"))
+    return store(_report(checked, landed), lake.folder("logs", "manifest"))
 
 
 def source_url(default_base_url: str) -> Column:
@@ -76,12 +75,12 @@ def _last_per_sink(checked: DataFrame) -> DataFrame:
     return greatest_per_key(acceptable, ["sink_file_name"], ["entry_id", "url", "sha256"])
 
 
-def _without_folders(files: DataFrame) -> DataFrame:
-    """Leave out a file named like the folder of others, which would shut all of those out."""
+def _mark_folders(files: DataFrame) -> DataFrame:
+    """``is_folder`` marks a file named like the folder of others, which it would shut out."""
     pieces = F.split("sink_file_name", "/")
     folders = F.transform(pieces, lambda _, depth: F.array_join(F.slice(pieces, 1, depth), "/"))
     in_use = files.select(F.explode(folders).alias("sink_file_name")).distinct()
-    return files.join(in_use, "sink_file_name", "left_anti")
+    return files.join(in_use.withColumn("is_folder", F.lit(True)), "sink_file_name", "left")
 
 
 def _land(
@@ -93,6 +92,8 @@ def _land(
 
 
 def _land_file(raw_zone: TaskFolder, downloads: TaskFolder, file: dict) -> bool:
+    if file["is_folder"]:
+        return False
     content = file["content"]
     chunks = downloads.read(download_name(file["url"])) if content is None else [content]
     try:
@@ -102,16 +103,14 @@ def _land_file(raw_zone: TaskFolder, downloads: TaskFolder, file: dict) -> bool:
     return True
 
 
-def _report(checked: DataFrame, winners: DataFrame, landed: DataFrame) -> DataFrame:
+def _report(checked: DataFrame, landed: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("refusal").isNotNull(), F.col("refusal"))
+        .when(F.col("landed").isNull(), "replaced")
         .when(F.col("landed"), "landed")
-        .when(F.col("is_last"), "bad_sink")
-        .otherwise("replaced")
+        .otherwise("bad_sink")
     )
     described = {name: F.when(F.col("landed"), F.col(name)) for name in ("size_bytes", "sha256")}
-    return (
-        checked.join(winners.select("entry_id", F.lit(True).alias("is_last")), "entry_id", "left")
-        .join(landed, "entry_id", "left")
-        .select("entry_id", "url", "sink_file_name", *aliased(status=status, **described))
+    return checked.join(landed, "entry_id", "left").select(
+        "entry_id", "url", "sink_file_name", *aliased(status=status, **described)
     )

@@ -13,7 +13,7 @@ from epilake import schemas
 from epilake.functions.columns import aliased
 from epilake.operators.age_bands import DEFAULT_YEAR, age_profiles, shares_of_year
 from epilake.operators.joins import broadcast_if_small
-from epilake.operators.reshape import require
+from epilake.operators.reshape import require, with_parsed
 from epilake.sources.scratch import materialize, store
 
 SHARES = tuple(schemas.AGE_BANDS.values())
@@ -126,6 +126,6 @@ def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
         for centre in centres.tolist()
     ]
     nearest = (F.array_position("errors", F.array_min("errors")) - 1).cast("int")
-    return profiles.withColumn("errors", F.array(*errors)).select(
+    return with_parsed(profiles, errors=F.array(*errors)).select(
         *profiles.columns, *aliased(cluster_id=nearest, error=F.array_min("errors"))
     )

@@ -7,7 +7,7 @@ run inside each block, and a second window over one summary row per block links
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
@@ -36,11 +36,14 @@ def with_neighbours(
         placed = rows.withColumns({name: column.over(whole) for name, column in added.items()})
         return placed.withColumn("position", F.col("position").cast("bigint"))
 
-    blocked, inside, across = _in_blocks(rows, keys, order, block)
+    # Structs compare nulls as equal, and a join on one leaves the rows partitioned by it.
+    blocked = rows.withColumn("block", F.struct(F.struct(*keys).alias("key"), block.alias("rank")))
+    inside = Window.partitionBy("block").orderBy(*order)
+    across = Window.partitionBy("block.key").orderBy("block.rank")
     links = aliased(
         before_block=F.lag("last").over(across),
         after_block=F.lead("first").over(across),
-        rows_before=F.sum("rows").over(_earlier(across)),
+        rows_before=F.sum("rows").over(across.rowsBetween(Window.unboundedPreceding, -1)),
     )
     blocks = (
         blocked.groupBy("block")
@@ -52,33 +55,4 @@ def with_neighbours(
         previous=F.coalesce(F.lag(item).over(inside), "before_block"),
         next=F.coalesce(F.lead(item).over(inside), "after_block"),
     )
-    return blocked.join(blocks, "block").select(*rows.columns, *neighbours)
-
-
-def with_greatest_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column
-) -> DataFrame:
-    """Add ``greatest_before``: the greatest ``value`` among the earlier rows of the same key."""
-    blocked, inside, across = _in_blocks(rows, keys, order, block)
-    blocks = (
-        blocked.groupBy("block")
-        .agg(F.max(value).alias("greatest"))
-        .select("block", F.max("greatest").over(_earlier(across)).alias("before_block"))
-    )
-    greatest = F.greatest(F.max(value).over(_earlier(inside)), "before_block")
-    return blocked.join(blocks, "block").select(*rows.columns, greatest.alias("greatest_before"))
-
-
-def _in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
-) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """The rows with their ``block``, the window inside a block, and the one across blocks."""
-    # Structs compare nulls as equal, and a join on one leaves the rows partitioned by it.
-    blocked = rows.withColumn("block", F.struct(F.struct(*keys).alias("key"), block.alias("rank")))
-    inside = Window.partitionBy("block").orderBy(*order)
-    across = Window.partitionBy("block.key").orderBy("block.rank")
-    return blocked, inside, across
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    return blocked.join(blocks.hint("merge"), "block").select(*rows.columns, *neighbours)

@@ -33,12 +33,12 @@ def repair_cases(raw: DataFrame, countries: DataFrame) -> DataFrame:
     ``daily_count``   a number with commas between its thousands
     ``date``          a real date written dd/MM/yyyy
     """
-    code, label = F.col("country_code"), F.lower(F.trim("indicator"))
-    count, date = F.col("daily_count"), F.col("date")
+    code, count, date = F.col("country_code"), F.col("daily_count"), F.col("date")
+    unknown_code = F.when(F.col("exact").isNull(), _loosely(code))
     candidates = {
         "exact": (code, F.col(CODE_3)),
-        "by_long_code": (_loosely(code), _loosely(CODE_3)),
-        "by_short_code": (_loosely(code), _loosely(CODE_2)),
+        "by_long_code": (unknown_code, _loosely(CODE_3)),
+        "by_short_code": (unknown_code, _loosely(CODE_2)),
         "by_name": (F.when(code.isNull(), _loosely("country")), _loosely(NAME)),
     }
     rows = raw
@@ -46,11 +46,13 @@ def repair_cases(raw: DataFrame, countries: DataFrame) -> DataFrame:
         lookup = _sole_codes(countries, known).withColumnRenamed(CODE_3, name)
         rows = join_lookup(rows.withColumn("given", given), "given", lookup, "left")
 
+    label = F.lower(F.trim("indicator"))
+    is_grouped = count.contains(",") & count.rlike(_GROUPED_INTEGER)
     year_first = F.regexp_replace(date, _DAY_FIRST_DATE, "$3-$2-$1")
     mended = {
         "country_code": F.coalesce(*candidates),
         "indicator": F.when(label.isin(CASES, DEATHS), label),
-        "daily_count": F.when(count.rlike(_GROUPED_INTEGER), F.translate(count, ", ", "")),
+        "daily_count": F.when(is_grouped, F.translate(count, ", ", "")),
         "date": F.when(date.contains("/"), to_date(year_first).cast("string")),
     }
     new = {name: F.coalesce(F.col("mended")[name], name) for name in mended}
@@ -92,30 +94,29 @@ def fill_population_gaps(
     Its ``origin`` is ``reported``, with repeats averaged; ``interpolated`` between the nearest
     reported years; or ``carried`` over from the nearest, where only one side has any.
     """
-    years = sorted(years)
     means = [F.avg(to_share(schemas.year_column(year)).cast("double")) for year in years]
-    wide = split_key(raw).groupBy("area_code", "band").agg(F.array(*means).alias("shares"))
-    points = [
-        F.when(share.isNotNull(), F.struct(*aliased(year=F.lit(year), share=share)))
-        for year, share in ((year, F.col("shares")[index]) for index, year in enumerate(years))
-    ]
-    cells = [
-        F.struct(
-            F.lit(year).alias("data_year"),
-            F.coalesce(*reversed(points[: index + 1])).alias("earlier"),
-            F.coalesce(*points[index:]).alias("later"),
-        )
-        for index, year in enumerate(years)
-    ]
-    span = F.col("later.year") - F.col("earlier.year")
-    slope = F.try_divide(F.col("later.share") - F.col("earlier.share"), span)
-    on_the_line = F.col("earlier.share") + slope * (F.col("data_year") - F.col("earlier.year"))
-    filled = aliased(
-        share=F.coalesce(on_the_line, "earlier.share", "later.share"),
-        origin=F.when(span == 0, "reported").when(span > 0, "interpolated").otherwise("carried"),
+    shares = F.map_from_arrays(F.lit(list(years)), F.array(*means)).alias("shares")
+    by_year = split_key(raw).groupBy("area_code", "band").agg(shares)
+    by_year = by_year.withColumn("data_year", F.explode(F.lit(list(years))))
+
+    data_year, share_in = F.col("data_year"), F.col("shares")
+    reported = {year: F.when(share_in[year].isNotNull(), year) for year in sorted(years)}
+    nearest = with_parsed(
+        by_year,
+        earlier=F.coalesce(*[F.when(data_year >= y, reported[y]) for y in reversed(reported)]),
+        later=F.coalesce(*[F.when(data_year <= y, reported[y]) for y in reported]),
+    )
+    earlier, later = F.col("earlier"), F.col("later")
+    slope = F.try_divide(share_in[later] - share_in[earlier], later - earlier)
+    on_the_line = share_in[earlier] + slope * (data_year - earlier)
+    origin = F.when(earlier == later, "reported").when(earlier < later, "interpolated")
+    return nearest.where(F.coalesce(earlier, later).isNotNull()).select(
+        "area_code",
+        "band",
+        "data_year",
+        F.coalesce(on_the_line, share_in[earlier], share_in[later]).alias("share"),
+        origin.otherwise("carried").alias("origin"),
     )
-    by_year = wide.select("area_code", "band", F.inline(F.array(*cells)))
-    return require(by_year.select("area_code", "band", "data_year", *filled), "share")
 
 
 def _loosely(text: Column | str) -> Column:

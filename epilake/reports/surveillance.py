@@ -28,8 +28,9 @@ from epilake.operators.lookups import (
     populations,
     to_three_letter_code,
 )
-from epilake.operators.reshape import require, side_by_side, with_parsed
+from epilake.operators.reshape import require, side_by_side, union_all, with_parsed
 from epilake.operators.series import by_day, sum_by_week
+from epilake.session import task_slots
 
 _COUNTRY_WEEK = ("country_code", "week_start")
 
@@ -96,17 +97,20 @@ def occupancy_lag(
     min_pairs: int = 30,
 ) -> DataFrame:
     """How a country's daily cases correlate with its bed occupancy each number of days later."""
-    lagged_cases = (
-        country_days(cases, [CASES])
-        .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
-        .withColumn("reported_date", F.date_add("reported_date", "lag_days"))
-    )
-    # Spark's own corr fails in ANSI mode when a side is constant.
-    spread = F.stddev_pop(CASES) * F.stddev_pop(HOSPITAL)
-    correlation = F.try_divide(F.covar_pop(CASES, HOSPITAL), spread)
     beds = _daily_beds(hospital, countries, [HOSPITAL])
+    days = union_all(country_days(cases, [CASES]), beds)
+    level = F.when(F.col(HOSPITAL).isNotNull(), F.struct("reported_date", HOSPITAL))
+    ahead = by_day(["country_code"]).rangeBetween(0, max_lag_days)
+    # Spark's own corr fails in ANSI mode when a side is constant.
+    later_beds = F.col("later")[HOSPITAL]
+    spread = F.stddev_pop(CASES) * F.stddev_pop(later_beds)
+    correlation = F.try_divide(F.covar_pop(CASES, later_beds), spread)
     return (
-        lagged_cases.join(beds, ["country_code", "reported_date"])
+        days.repartition(task_slots(days.sparkSession), "country_code")
+        .withColumn("levels_ahead", F.collect_list(level).over(ahead))
+        .where(F.col(CASES).isNotNull())
+        .withColumn("later", F.explode("levels_ahead"))
+        .withColumn("lag_days", F.datediff("later.reported_date", "reported_date"))
         .groupBy("country_code", "lag_days")
         .agg(F.count("*").alias("pairs"), correlation.alias("correlation"))
         .where(F.col("pairs") >= min_pairs)

@@ -4,7 +4,7 @@ A trigger's due windows start at ``start_time`` and every ``window_seconds`` aft
 ``due_until``. Times are handled as microseconds, so that alignment is exact integer arithmetic.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
@@ -12,7 +12,6 @@ from epilake.functions.dates import MICROS_PER_SECOND, from_micros, to_micros
 from epilake.functions.measures import floor_divide, or_zero, sum_where
 from epilake.operators.joins import join_splitting_hot_keys
 from epilake.operators.reshape import greatest_per_key, require, union_all
-from epilake.operators.sequences import with_greatest_before
 from epilake.session import shuffle_partitions
 
 SUCCEEDED = "succeeded"
@@ -119,36 +118,8 @@ def backfill_ranges(triggers: DataFrame, runs: DataFrame) -> DataFrame:
     A stretch is the gap between two closed windows, so windows without a run are never listed and
     the work follows the size of the log rather than the length of the schedule.
     """
-    scheduled, schedule = schedules(triggers), F.col("schedule")
-    tried = outcomes(runs).join(scheduled, "trigger_id").select(
-        "trigger_id",
-        "schedule",
-        window_index(schedule, F.col("start")).alias("index"),
-        F.col("status").isin(SUCCEEDED, RUNNING).alias("closed"),
-        "attempts",
-    )
-    # The places just before the first and just after the last due window count as closed.
-    fences = scheduled.select(
-        "trigger_id",
-        "schedule",
-        F.explode(F.array(F.lit(-1), schedule["due"])).alias("index"),
-        F.lit(True).alias("closed"),
-    )
-    index, is_open = F.col("index"), ~F.col("closed")
-    marks = with_greatest_before(
-        union_all(require(tried, "index"), fences),
-        keys=["trigger_id"],
-        order=["index"],
-        block=floor_divide(index, _WINDOWS_PER_BLOCK),
-        value=F.when(F.col("closed"), index),
-    )
-    since = (F.col("greatest_before") + 1).alias("since")
-    gaps = marks.groupBy("trigger_id", "schedule", since).agg(
-        F.max(index).alias("until"),
-        F.count_if(is_open).alias("tried"),
-        or_zero(sum_where(is_open, "attempts")).alias("attempts"),
-    )
-    windows = F.col("until") - F.col("since")
+    schedule, windows = F.col("schedule"), F.col("until") - F.col("since")
+    gaps = _joined_across_blocks(_gaps_in_blocks(_marks(schedules(triggers), runs)))
     return gaps.where(windows > 0).select(
         "trigger_id",
         from_micros(window_start(schedule, F.col("since"))).alias("range_start"),
@@ -159,5 +130,58 @@ def backfill_ranges(triggers: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _marks(scheduled: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``index`` of each due window with a run, and whether it is ``closed``.
+
+    The places just before the first and just after the last due window count as closed too.
+    """
+    schedule = F.col("schedule")
+    state = {
+        "index": window_index(schedule, F.col("start")),
+        "closed": F.col("status").isin(SUCCEEDED, RUNNING),
+    }
+    tried = outcomes(runs).join(scheduled, "trigger_id").withColumns(state)
+    fences = scheduled.withColumn("index", F.explode(F.array(F.lit(-1), schedule["due"])))
+    return union_all(require(tried, "index"), fences.withColumn("closed", F.lit(True)))
+
+
+def _gaps_in_blocks(marks: DataFrame) -> DataFrame:
+    """The open windows from ``since`` up to the closed one at ``until``, block by block.
+
+    A bound is null if it lies in another block. Those gaps, and the last closed one of a block,
+    have no ``block`` of their own, since they are needed to link the blocks.
+    """
+    index, is_open = F.col("index"), ~F.col("closed")
+    last_closed = F.max(F.when(F.col("closed"), index))
+    in_block = Window.partitionBy("trigger_id", "block").orderBy(index)
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_inner = F.col("since").isNotNull() & (F.col("until") < F.col("block_end"))
+    return (
+        marks.withColumn("block", floor_divide(index, _WINDOWS_PER_BLOCK))
+        .withColumns({"since": last_closed.over(earlier) + 1, "block_end": last_closed.over(whole)})
+        .groupBy("trigger_id", "schedule", "block", "block_end", "since")
+        .agg(
+            last_closed.alias("until"),
+            F.max(index).alias("index"),
+            F.count_if(is_open).alias("tried"),
+            or_zero(sum_where(is_open, "attempts")).alias("attempts"),
+        )
+        .withColumn("block", F.when(is_inner, F.col("block")))
+        .where(F.col("block").isNull() | (F.col("since") < F.col("until")))
+    )
+
+
+def _joined_across_blocks(gaps: DataFrame) -> DataFrame:
+    """Whole gaps. At most three rows of each block meet in one task."""
+    in_order = Window.partitionBy("trigger_id", "block").orderBy("index")
+    closed_before = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        gaps.withColumn("since", F.coalesce("since", closed_before + 1))
+        .groupBy("trigger_id", "schedule", "block", "since")
+        .agg(*aliased(until=F.max("until"), tried=F.sum("tried"), attempts=F.sum("attempts")))
+    )
+
+
 def _seconds_to_micros(seconds: Column) -> Column:
     return F.try_multiply(seconds, F.lit(MICROS_PER_SECOND))

@@ -134,20 +134,20 @@ def _lines_of_whole(files: DataFrame, layout_of: Callable[[Column], Column]) ->
 
 
 def _lines_of_split(text: DataFrame, layout_of: Callable[[Column], Column]) -> DataFrame:
-    """A first pass stores each file's header, so that the second need not shuffle its lines."""
+    """A first pass stores each file's header, so that the lines need not be shuffled.
+
+    A later scan may be split differently, as when executors were lost. So it knows the header by
+    its text and not by its place, and puts back any data lines that happen to equal it.
+    """
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    # Numbered straight off the scan, a line gets the same place every time its split is read.
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = text.select(*aliased(file="_metadata.file_path", place=place, line=line))
-    lines = lines.where(F.col("line") != "")
-    headers = (
-        lines.groupBy("file")
-        .agg(F.min(F.struct("place", "line")).alias("header"))
-        .select("file", *aliased(header_place="header.place", layout=layout_of("header.line")))
-    )
-    return (
-        lines.join(broadcast_if_small(materialize(headers, "headers")), "file")
-        .where(F.col("place") != F.col("header_place"))
-        .select("file", "layout", "line")
-    )
+    placed = text.select(*aliased(file="_metadata.file_path", place=place, line=line))
+    placed = placed.where(F.col("line") != "")
+    firsts = placed.groupBy("file").agg(F.min_by("line", "place").alias("header"))
+    headers = materialize(firsts.withColumn("layout", layout_of("header")), "headers")
+
+    lines, columns = placed.join(broadcast_if_small(headers), "file"), ["file", "layout", "line"]
+    like_header = lines.where(F.col("line") == F.col("header")).select(*columns)
+    repeats = like_header.exceptAll(headers.select("file", "layout", "header"))
+    return lines.where(F.col("line") != F.col("header")).select(*columns).union(repeats)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epilake import schemas
 from epilake.functions.columns import aliased
+from epilake.sources.scratch import materialize
 
 # The JSON name of each field.
 _JSON_NAMES = {
@@ -42,7 +43,8 @@ def write_manifest(entries: DataFrame, path: str) -> None:
 def _number_by_position(entries: DataFrame) -> DataFrame:
     """Number the rows of a file scan from one count per split, so that no task sees them all."""
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    placed = entries.withColumns({"split": split, "row": F.monotonically_increasing_id()})
+    places = {"split": split, "row": F.monotonically_increasing_id()}
+    placed = materialize(entries.withColumns(places), "manifest")
     rows_so_far = F.sum("rows").over(Window.orderBy("split"))
     shifts = (
         placed.groupBy("split")

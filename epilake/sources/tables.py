@@ -78,6 +78,18 @@ class Tables:
         # A plain path must be a folder, whereas a pattern may also match a single file.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
+    def archive(self, lake: Lake) -> list[str]:
+        """Replace the lookup and raw tables with what a lake holds, and return their names."""
+
+        def write(dataset: Dataset) -> str:
+            name = _TABLE_OF_DATASET[dataset]
+            rows = lake.read_landed(dataset) if name in FEEDS else lake.read(dataset)
+            rows.write.parquet(f"{self.folder}/{name}.parquet", mode="overwrite")
+            return name
+
+        held = filter(lake.holds, datasets.INPUTS)
+        return in_parallel(self.spark, [partial(write, dataset) for dataset in held])
+
     def restore(self, root: str, *wanted: Dataset) -> Lake:
         """Write tables out as raw and lookup datasets of the lake at ``root``; by default all."""
         lake = Lake(self.spark, root, uniform_raw=True)

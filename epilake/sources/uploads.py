@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from epilake import schemas
 from epilake.functions.columns import aliased
-from epilake.functions.dates import from_micros
+from epilake.functions.dates import to_utc
 from epilake.session import ship_package
 from epilake.sources.task_files import CHUNK_BYTES, chunks_of, records
 
@@ -48,7 +48,7 @@ def read_landing_folder(spark: SparkSession, folder: str, as_stream: bool = Fals
     columns = aliased(
         upload_id=F.xxhash64("path", "modificationTime"),
         file_name=F.substring_index("path", "/", -1),
-        landed_at=from_micros(F.unix_micros("modificationTime")),
+        landed_at=to_utc("modificationTime"),
     )
     return files.select(*columns, "content")
 

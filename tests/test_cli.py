@@ -1,5 +1,6 @@
 """The command line, and the list of queries that it and the README show."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from epilake.cli import main
 from epilake.queries import all_queries
 from tests.odd_rows import population_file
-from tests.support import assert_rows, put_files
+from tests.support import assert_rows, at, put_files
 
 
 @pytest.fixture
@@ -28,12 +29,13 @@ def test_every_query_is_listed_and_documented(capsys):
 
 def test_from_raw_files_to_the_dashboard(run, small_lake):
     serving = (small_lake.root, "--schema", "command_line")
-    assert run("refresh", *serving).count() == 7
+    jobs = run("refresh", *serving, "--bed-labels", "icu", "hospital").collect()
+    assert sorted(job.control_total for job in jobs) == [15, 19, 42, 42, 400, 400, 1_500_000]
     figures = run("dashboard", *serving).where("page = 'overview' AND period = '2020-03-01'")
     expected = [("cases", 45.0), ("deaths", 2.0), ("deaths_per_100_cases", 200 / 45)]
     assert_rows(figures.select("measure", "amount"), expected)
 
-    run("cases", small_lake.root, "--labels", "deaths", "cases")
+    run("cases", small_lake.root, "--case-labels", "deaths", "cases")
     run("publish", *serving, "cases_and_deaths")
     total = run("sql", *serving, "SELECT sum(cases_count) AS n FROM serving_cases_and_deaths")
     assert_rows(total, [(2,)])
@@ -50,6 +52,16 @@ def test_an_upload_in_a_landing_folder_rebuilds_the_population(run, small_lake,
     assert_rows(rebuilt.select("country", "age_group_0_14"), [("Gamma", 2)])
 
 
+def test_an_archived_lake_knows_when_its_files_landed(run, small_lake, lake_root, tmp_path):
+    for file in (lake_root / "raw").rglob("*.csv"):
+        landed = at("2020-04-02 00:00Z" if file.name == "second.csv" else "2020-03-31 23:59Z")
+        os.utime(file, (landed.timestamp(), landed.timestamp()))
+    assert run("archive", small_lake.root, "--tables", tmp_path / "tables").count() == 6
+    totals = run("query", "cases_as_of_month_end", "--tables", tmp_path / "tables")
+    found = totals.select("country_code", "cases_at_close", "cases_after_7_days")
+    assert_rows(found, [("XAA", 37, 42), ("XAZ", 1, 1)])
+
+
 def test_a_query_keeps_what_it_stores(run, odd_dir, tmp_path):
     run("query", "layer_reconciliation", "--tables", odd_dir, "--keep", tmp_path)
     assert len(list((tmp_path / "quarantine").iterdir())) == 3

@@ -33,7 +33,7 @@ def suggestions(tables_dir: str) -> list[tuple]:
     for name, rows in names_in("raw_hospital", tables_dir).items():
         if name not in known:
             distance, best = min((edit_distance(fold(name), fold(other)), other) for other in known)
-            found.append((name, rows, best, distance) if distance <= 2 else (name, rows, None, None))
+            found.append((name, rows, *((best, distance) if distance <= 2 else (None, None))))
     return found
 
 

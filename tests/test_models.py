@@ -87,18 +87,17 @@ def test_positivity_risks_beat_repeating_last_week(spark, larger_dir):
     assert ((probability - is_high) ** 2).sum() < 0.85 * ((was_high - is_high) ** 2).sum()
 
 
-@pytest.mark.parametrize(
-    ("model", "table", "figure", "is_future", "is_decided"),
-    [
-        (case_forecast, "cases", "daily_count", "date >= '2022-06-06'", "week_start <= '2022-06-06'"),
-        (occupancy_forecast, "hospital", "value", "date > '2022-06-01'", "target_date < '2022-06-09'"),
-        (positivity_risk, "testing", "new_cases", "year_week >= '2022-W23'", "year_week < '2022-W24'"),
-    ],
-    ids=["cases", "occupancy", "positivity"],
-)
-def test_no_forecast_sees_the_future(
-    spark, larger_dir, tmp_path, model, table, figure, is_future, is_decided
-):
+# The table of each model, its figure, the rows still to come, and the forecasts made by then.
+FUTURES = {
+    case_forecast: ("cases", "daily_count", "date >= '2022-06-06'", "week_start <= '2022-06-06'"),
+    occupancy_forecast: ("hospital", "value", "date > '2022-06-01'", "target_date < '2022-06-09'"),
+    positivity_risk: ("testing", "new_cases", "year_week >= '2022-W23'", "year_week < '2022-W24'"),
+}
+
+
+@pytest.mark.parametrize("model", FUTURES)
+def test_no_forecast_sees_the_future(spark, larger_dir, tmp_path, model):
+    table, figure, is_future, is_decided = FUTURES[model]
     raw = getattr(Tables(spark, larger_dir), table)
     wild = F.lit(9999).cast(raw.schema[figure].dataType)
     changed = F.expr(f"{is_future} AND try_cast({figure} AS DOUBLE) IS NOT NULL")
@@ -118,11 +117,11 @@ def test_models_need_no_rows(spark, empty_dir, name):
     assert getattr(queries, name)(spark, empty_dir).isEmpty()
 
 
-def test_models_learn_from_awkward_rows_and_give_numbers(odd, tmp_path):
-    feeds = {case_forecast: odd.cases, occupancy_forecast: odd.hospital, positivity_risk: odd.testing}
-    for model, raw in feeds.items():
-        found = model.backtest(raw, str(tmp_path), cutoff=day("2021-01-11")).collect()
-        assert found and all(math.isfinite(row[-1]) and row[-1] >= 0 for row in found)
+@pytest.mark.parametrize("model", FUTURES)
+def test_models_learn_from_awkward_rows_and_give_numbers(odd, tmp_path, model):
+    raw = getattr(odd, FUTURES[model][0])
+    found = model.backtest(raw, str(tmp_path), cutoff=day("2021-01-11")).collect()
+    assert found and all(math.isfinite(row[-1]) and row[-1] >= 0 for row in found)
 
 
 def test_a_stored_model_comes_back(spark, tmp_path):
@@ -146,7 +145,7 @@ def plain_k_means_error(points: np.ndarray, seed: int) -> float:
 @pytest.mark.parametrize("folder", ["larger_dir", "odd_dir"])
 def test_clusters_are_as_tight_as_the_best_of_ten_plain_runs(spark, folder, request, tmp_path):
     tables_dir = request.getfixturevalue(folder)
-    profiles = rows_of("FROM given WHERE COLUMNS(*) NOT NULL ORDER BY 1", "age_profiles", tables_dir)
+    profiles = sorted(rows_of("FROM given WHERE COLUMNS(*) NOT NULL", "age_profiles", tables_dir))
     found = sorted(queries.age_profile_clusters(spark, tables_dir, str(tmp_path)).collect())
     assert [row.area_code for row in found] == [row[0] for row in profiles]
 

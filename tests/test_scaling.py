@@ -9,6 +9,7 @@ from epilake.operators import joins
 from epilake.operators.partitioning import has_hot_key, spread
 from epilake.plans import cases, hospital, testing
 from epilake.queries import all_queries
+from epilake.schedules import windows
 from epilake.sources.scratch import materialize
 from epilake.sources.tables import Tables
 from tests.support import assert_matches_sql, session_settings
@@ -106,6 +107,13 @@ def test_the_history_of_a_hot_figure_is_the_same_in_blocks(spark, odd, odd_dir,
     assert_matches_sql(testing.revision_history(odd.testing), definition, odd_dir)
 
 
+@pytest.mark.parametrize("block_length", [1, 2, 5])
+@pytest.mark.parametrize("name", ["ready_windows", "window_backfill_ranges"])
+def test_long_schedules_give_the_same_in_blocks(spark, odd_dir, monkeypatch, name, block_length):
+    monkeypatch.setattr(windows, "_WINDOWS_PER_BLOCK", block_length)
+    assert_matches_sql(all_queries()[name](spark, odd_dir), sql_definition(name), odd_dir)
+
+
 def test_a_table_of_one_split_is_spread_unless_it_is_tiny(spark):
     rows = spark.range(0, 20_000, numPartitions=1).selectExpr("sha(string(id)) AS url")
     slots = spark.sparkContext.defaultParallelism

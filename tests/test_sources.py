@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -34,6 +35,14 @@ def test_compressed_files_with_another_delimiter_come_back(spark, odd, tmp_path)
     assert_rows(delimited.read_folder(spark, folder, delimiter="|"), rows.collect())
 
 
+def test_every_short_text_of_special_characters_comes_back(spark, tmp_path):
+    letters = ['"', "\\", ",", "\t", "\r", "\n", " ", "#", "\0", "\ufeff", "é", ""]
+    texts = [None, *sorted(set(map("".join, product(letters, repeat=3))))]
+    rows = spark.createDataFrame([(text, "between", text) for text in texts], ["a", "b", "c"])
+    delimited.write_folder(rows, str(tmp_path))
+    assert_rows(delimited.read_folder(spark, str(tmp_path), rows.schema), rows.collect())
+
+
 def test_a_schema_binds_by_position_and_may_be_narrower(spark, tmp_path):
     put_files(tmp_path, {"a.csv": "x,y,z\n1,2021-01-05,more\nbad,2021-01-06,more\n"})
     schema = schemas.schema(number=schemas.INT, text=schemas.TEXT)

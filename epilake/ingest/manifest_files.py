@@ -18,6 +18,8 @@ from epilake.sources.task_files import TaskFolder, UnusableName, records, task_f
 
 DEFAULT_BASE_URL = "https://feeds.health.example"
 
+_ENTRY = ("entry_id", "url", "sink_file_name")
+
 
 def ingest_manifest(
     lake: Lake,
@@ -34,7 +36,8 @@ def ingest_manifest(
     ``landed``       the file is in the raw zone, with the given size and digest
 
     Files appear whole or not at all, and those already in place are not written again, so the job
-    can simply be rerun after a stop. The report is also kept in the lake's ``logs`` zone.
+    can simply be rerun after a stop. The report is also kept in the lake's ``logs`` zone, where
+    it has each host's ``error`` as well.
     """
     spark = lake.spark
     scratch = scratch_folder(spark, "downloads")
@@ -46,7 +49,7 @@ def ingest_manifest(
     landed = hosts.with_content(_mark_folders(_last_per_sink(checked))).mapInArrow(
         partial(_land, raw_zone, downloads), "entry_id bigint, landed boolean"
     )
-    return store(_report(checked, landed), lake.folder("logs", "manifest"))
+    return store(_report(checked, landed), lake.folder("logs", "manifest")).drop("error")
 
 
 def source_url(default_base_url: str) -> Column:
@@ -65,9 +68,8 @@ def _check(entries: DataFrame, hosts: Hosts, downloads: TaskFolder) -> DataFrame
         .when(~F.col("available").eqNullSafe(True), "unavailable")
         .when(F.col("is_web_page"), "html")
     )
-    return entries.join(answers, "url", "left").select(
-        "entry_id", "url", "sink_file_name", "size_bytes", "sha256", refusal.alias("refusal")
-    )
+    answered = entries.join(answers, "url", "left").withColumn("refusal", refusal)
+    return answered.select(*_ENTRY, "size_bytes", "sha256", "refusal", "error")
 
 
 def _last_per_sink(checked: DataFrame) -> DataFrame:
@@ -112,5 +114,5 @@ def _report(checked: DataFrame, landed: DataFrame) -> DataFrame:
     )
     described = {name: F.when(F.col("landed"), F.col(name)) for name in ("size_bytes", "sha256")}
     return checked.join(landed, "entry_id", "left").select(
-        "entry_id", "url", "sink_file_name", *aliased(status=status, **described)
+        *_ENTRY, *aliased(status=status, **described), "error"
     )

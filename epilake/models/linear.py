@@ -18,6 +18,7 @@ DEFAULT_CUTOFF = date(2022, 1, 3)
 # Added to a count before its logarithm is taken, so that chance in small counts is not growth.
 _PSEUDO_COUNT = 5
 _RIDGE = 0.001
+_MAX_LOG_GROWTH = 3.0
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,9 @@ def fit_growth(examples: DataFrame, features: Sequence[str], actual: str) -> Lin
 
 
 def grown_count(model: LinearModel) -> Column:
-    """The count that a model from :func:`fit_growth` expects; never negative."""
-    return F.greatest(F.exp(F.col("baseline") + model.score()) - _PSEUDO_COUNT, F.lit(0.0))
+    """The count that a model from :func:`fit_growth` expects; finite and never negative."""
+    growth = limited(model.score(), _MAX_LOG_GROWTH)
+    return F.greatest(F.exp(F.col("baseline") + growth) - _PSEUDO_COUNT, F.lit(0.0))
 
 
 def fit_odds(examples: DataFrame, features: Sequence[str], outcome: str) -> LinearModel:

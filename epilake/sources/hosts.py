@@ -1,8 +1,8 @@
 """Where the files of a manifest come from: live hosts, or a table of their recorded answers.
 
-Both kinds answer a set of URLs with one row each, which says whether the file is ``available``,
-whether it ``is_web_page``, and gives its ``size_bytes`` and ``sha256``. Payloads are kept apart
-from these rows, so that deciding what to land shuffles no file content.
+Both kinds answer a set of URLs with one row each, which says whether the file is ``available`` or
+what the ``error`` was, whether it ``is_web_page``, and gives its ``size_bytes`` and ``sha256``.
+Payloads are kept apart from these rows, so that deciding what to land shuffles no file content.
 """
 
 import hashlib
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +38,6 @@ _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 _DOWNLOADS = schemas.schema(
     url=schemas.TEXT,
-    http_status=schemas.INT,
     error=schemas.TEXT,
     available=schemas.BOOLEAN,
     is_web_page=schemas.BOOLEAN,
@@ -58,6 +57,7 @@ class RecordedHosts:
         available = (F.col("http_status") == HTTP_OK) & F.col("body").isNotNull()
         described = aliased(
             available=available,
+            error=F.when(~available, F.format_string("HTTP %d without a file", "http_status")),
             is_web_page=is_web_page("body"),
             size_bytes=F.octet_length("body").cast("bigint"),
             sha256=F.sha2("body", 256),
@@ -70,6 +70,15 @@ class RecordedHosts:
         return spread(self.responses, "url").select("url", content).join(files, "url")
 
 
+class _SecureRedirects(urllib.request.HTTPRedirectHandler):
+    """Follows no redirect away from HTTPS, which would get round the certificate check."""
+
+    def redirect_request(self, request, body, status, message, headers, target):
+        if request.type == "https" and urlsplit(target).scheme != "https":
+            return None
+        return super().redirect_request(request, body, status, message, headers, target)
+
+
 def secure_opener() -> urllib.request.OpenerDirector:
     """An anonymous client that checks certificates and speaks nothing but HTTP and HTTPS.
 
@@ -80,7 +89,7 @@ def secure_opener() -> urllib.request.OpenerDirector:
         urllib.request.ProxyHandler(),
         urllib.request.HTTPHandler(),
         urllib.request.HTTPSHandler(context=ssl.create_default_context()),
-        urllib.request.HTTPRedirectHandler(),
+        _SecureRedirects(),
         urllib.request.HTTPDefaultErrorHandler(),
         urllib.request.HTTPErrorProcessor(),
         urllib.request.UnknownHandler(),
@@ -138,27 +147,25 @@ class HttpHosts:
             payload = _Payload()
             try:
                 downloads.write(download_name(url), payload.measure(self._receive(opener, url)))
-                return {"url": url, "http_status": HTTP_OK, "available": True, **payload.summary()}
+                return {"url": url, "available": True, **payload.summary()}
             except _HostFailure as error:
                 failure = error
             if not failure.worth_retrying:
                 break
-        reason = {"http_status": failure.status, "error": str(failure)}
-        return {"url": url, "available": False, **reason}
+        return {"url": url, "available": False, "error": str(failure)}
 
     def _receive(self, opener, url: str) -> Iterator[bytes]:
         """The body in pieces. Only the host's faults are caught; those of storage fail the task."""
         try:
             with opener.open(request_url(url), timeout=self.timeout_seconds) as response:
                 if response.status != HTTP_OK:
-                    raise _HostFailure(f"HTTP {response.status}", response.status)
+                    raise _HostFailure(f"HTTP {response.status}", worth_retrying=False)
                 yield from chunks_of(response)
                 if response.length:
                     raise http.client.IncompleteRead(b"", response.length)
         except urllib.error.HTTPError as error:
             error.close()
-            retry = error.code in _WORTH_RETRYING
-            raise _HostFailure(f"HTTP {error.code}", error.code, retry) from error
+            raise _HostFailure(f"HTTP {error.code}", error.code in _WORTH_RETRYING) from error
         except (OSError, ValueError, http.client.HTTPException) as error:
             cause = error.reason if isinstance(error, urllib.error.URLError) else error
             permanent = isinstance(cause, (str, ValueError, http.client.InvalidURL))
@@ -171,9 +178,8 @@ def _one_task_per_slot(files: DataFrame) -> DataFrame:
 
 
 class _HostFailure(Exception):
-    def __init__(self, message: str, status: int | None = None, worth_retrying: bool = False):
+    def __init__(self, message: str, worth_retrying: bool):
         super().__init__(message)
-        self.status = status
         self.worth_retrying = worth_retrying
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epilake import schemas
 from epilake.ingest.population_uploads import UPLOAD_ORDER
 from epilake.operators.age_bands import DEFAULT_YEAR, age_profiles, national, shares_of_year
+from epilake.operators.partitioning import spread
 from epilake.operators.reshape import greatest_per_key, union_all
 from epilake.plans.population import name_countries
 from epilake.sources import uploads as packed
@@ -54,6 +55,7 @@ def _on_batch(
     batch: DataFrame,
     number: int,
 ) -> None:
+    batch = spread(batch, "upload_id")
     arrived = packed.inspect(batch).where("readable").select(*_UPLOAD, F.lit(True).alias("arrived"))
     # An upload also wins against itself, so a batch that stopped before the rebuild gets there.
     candidates = union_all(arrived, snapshots.read().select(*_UPLOAD))

@@ -36,6 +36,7 @@ SCRIPT = {
     "/caf%C3%A9%20x.csv": [answer(200, DATA)],
     "/busy.csv": [answer(503), b"", answer(200, DATA)],
     "/moved.csv": [answer(302, header="Location: /plain.csv\r\n")],
+    "/unsafe.csv": [answer(302, header="Location: http://plain.invalid/plain.csv\r\n")],
     "/gone.csv": [answer(404), answer(200, DATA)],
     "/cut.csv": [answer(200, DATA, length=999)],
     "/page.csv": [answer(200, b"\n <html>")],
@@ -68,7 +69,8 @@ def scripted_opener() -> urllib.request.OpenerDirector:
 def test_downloads_retry_follow_redirects_and_refuse_the_rest(lake, lake_root, tmp_path):
     put_files(tmp_path, {"local.csv": "on the executor's disk"})
     expected = dict.fromkeys(["plain.csv", "café x.csv", "busy.csv", "moved.csv"], "landed")
-    expected |= {"gone.csv": "unavailable", "cut.csv": "unavailable", "page.csv": "html"}
+    expected |= dict.fromkeys(["unsafe.csv", "gone.csv", "cut.csv"], "unavailable")
+    expected |= {"page.csv": "html"}
     entries = [{"sourceRelativeURL": name, "sinkFileName": name} for name in expected]
     local = {"sourceRelativeURL": "local.csv", "sinkFileName": "local.csv"}
     entries.append({"sourceBaseURL": tmp_path.as_uri(), **local})
@@ -83,6 +85,9 @@ def test_downloads_retry_follow_redirects_and_refuse_the_rest(lake, lake_root, t
     assert files_in(lake_root / "raw") == dict.fromkeys(landed, DATA)
     described = {(row.size_bytes, row.sha256) for row in report}
     assert described == {(len(DATA), hashlib.sha256(DATA).hexdigest()), (None, None)}
+    log = lake.spark.read.parquet(lake.folder("logs", "manifest"))
+    errors = dict(log.select("sink_file_name", "error").collect())
+    assert (errors["gone.csv"], errors["unsafe.csv"]) == ("HTTP 404", "HTTP 302")
 
 
 def test_the_client_checks_certificates():

@@ -48,6 +48,11 @@ def next_month_of(day: ColumnOrName) -> Column:
     return F.date_add(F.last_day(day), 1)
 
 
+def day_bit(day: ColumnOrName) -> Column:
+    """A different bit for each day of a month, so that ``bit_or`` collects the distinct days."""
+    return F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
+
+
 def day_of(time: ColumnOrName) -> Column:
     """The UTC day of a timestamp."""
     return as_column(time).cast("date")

@@ -53,9 +53,15 @@ def to_share(
     text: ColumnOrName, flag_letters: str = FLAG_LETTERS, data_type: str = SHARE_TYPE
 ) -> Column:
     """The percentage in a flagged value such as ``10.9 p``; null if it does not fit the type."""
-    return to_number(F.regexp_replace(text, f"[{flag_letters}]", ""), data_type)
+    without_flags = _if_flagged(text, flag_letters, F.regexp_replace(text, f"[{flag_letters}]", ""))
+    return to_number(F.coalesce(without_flags, text), data_type)
 
 
 def flags_of(text: ColumnOrName, flag_letters: str = FLAG_LETTERS) -> Column:
     """The flag letters of a statistical value, in their order; null without any."""
-    return F.nullif(F.regexp_replace(text, f"[^{flag_letters}]+", ""), F.lit(""))
+    return _if_flagged(text, flag_letters, F.regexp_replace(text, f"[^{flag_letters}]+", ""))
+
+
+def _if_flagged(text: ColumnOrName, flag_letters: str, value: Column) -> Column:
+    """Most values have no flags, and looking for one is far cheaper than a replacement."""
+    return F.when(as_column(text).rlike(f"[{flag_letters}]"), value)

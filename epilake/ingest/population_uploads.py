@@ -12,7 +12,7 @@ from epilake.functions.columns import aliased
 from epilake.functions.dates import hour_of
 from epilake.functions.text import is_safe_relative_path
 from epilake.operators.age_bands import DEFAULT_YEAR
-from epilake.operators.joins import broadcast_if_small
+from epilake.operators.joins import store_for_join
 from epilake.operators.partitioning import spread
 from epilake.operators.reshape import greatest_per_key, require
 from epilake.operators.sequences import with_neighbours
@@ -68,7 +68,7 @@ def upload_changes(uploads: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
         materialize(readable, "uploads"), ["file_name"], UPLOAD_ORDER, hour_of("landed_at")
     ).select("upload_id", *aliased(previous_id="previous.upload_id", next_id="next.upload_id"))
     # A join after unpacking could broadcast the cells, which Spark would take for as small as gzip.
-    neighbours = broadcast_if_small(materialize(history, "history"))
+    neighbours = store_for_join(history, "history")
     cells = packed.cells(uploads.drop("landed_at").join(neighbours, "upload_id"), year)
     sides = F.array(
         F.struct(*aliased(old_id="previous_id", new_id="upload_id")),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import aliased
 from epilake.functions.dates import MICROS_PER_SECOND, to_micros
 from epilake.functions.measures import floor_divide
-from epilake.operators.joins import join_splitting_hot_keys
+from epilake.operators.joins import join_splitting_hot_keys, store_for_join
 
 _BUCKET_MICROS = 7 * 24 * 3600 * MICROS_PER_SECOND
 
@@ -21,7 +21,7 @@ def mark_covered(rows: DataFrame, time: str, intervals: DataFrame, key: str) ->
     placed = rows.withColumn("instant", to_micros(time))
     placed = placed.withColumn("bucket", floor_divide(instant, _BUCKET_MICROS))
     inside = (instant >= F.col("start")) & (instant < F.col("end"))
-    pieces = _disjoint_pieces(intervals, key)
+    pieces = store_for_join(_disjoint_pieces(intervals, key), "intervals")
     matched = join_splitting_hot_keys(placed, pieces, [key, "bucket"], "left", inside)
     return matched.select(*rows.columns, F.col("start").isNotNull().alias("covered"))
 

@@ -5,14 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epilake.functions.measures import or_zero
 from epilake.operators.partitioning import estimated_bytes
+from epilake.sources.scratch import materialize_and_measure
 
-BROADCAST_LIMIT_BYTES = 8 << 20
+BROADCAST_LIMIT_BYTES = 32 << 20
 
+# Files are taken to grow this much when they are read into memory.
+_UNPACKING_FACTOR = 16
+_FIELD_BYTES = 8
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Ask for a broadcast only if the files behind ``rows`` are small; else allow a shuffle."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Ask for a broadcast only if the files behind a table are small; else allow a shuffle."""
+    return _broadcast_within_limit(table, estimated_bytes(table) * _UNPACKING_FACTOR)
+
+
+def store_for_join(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store derived rows, and ask for a broadcast only if they then prove to be small.
+
+    Spark learns the size of an aggregate too late to spare the other side its shuffle.
+    """
+    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(rows.columns)))
+    stored, size = materialize_and_measure(rows, purpose, or_zero(F.sum(row_bytes)))
+    return _broadcast_within_limit(stored, size)
 
 
 def join_splitting_hot_keys(
@@ -35,3 +52,7 @@ def join_splitting_hot_keys(
         matches.append(condition)
     other = other.withColumnsRenamed(dict(zip(keys, renamed)))
     return rows.join(other, matches, how).drop(*renamed)
+
+
+def _broadcast_within_limit(rows: DataFrame, size_bytes: int) -> DataFrame:
+    return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows

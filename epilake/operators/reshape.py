@@ -54,14 +54,14 @@ def summarize(rows: DataFrame, keys: Sequence[ColumnOrName], value: str) -> Data
 
 
 def per_country_and_world(
-    rows: DataFrame, country: str, period: str, **totals: Column
+    rows: DataFrame, country: str, keys: Sequence[str], **totals: Column
 ) -> DataFrame:
-    """Aggregate per country and period, and per period alone; ``scope`` tells the two apart."""
+    """Aggregate per country and key, and per key alone; ``scope`` tells the two apart."""
     scope = F.when(F.grouping(country) == 1, "world").otherwise("country")
     return (
-        rows.groupingSets([[country, period], [period]], country, period)
+        rows.groupingSets([[country, *keys], list(keys)], country, *keys)
         .agg(*aliased(scope=scope, **totals))
-        .select("scope", country, period, *totals)
+        .select("scope", country, *keys, *totals)
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
-from epilake.functions.dates import day_of, month_of
+from epilake.functions.dates import day_bit, day_of, month_of
 from epilake.functions.measures import or_zero, ratio
 from epilake.operators.feeds import CASE_SOURCE, CASES, DEATHS, parse_cases
 
@@ -24,8 +24,7 @@ def score_sources(raw: DataFrame, on_time_days: int = 1) -> DataFrame:
         "corrections": F.count_if(day.isNotNull() & (F.col("amount") < 0)),
         "late_rows": F.count_if(F.datediff(day_of("landed_at"), day) > on_time_days),
     }
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))
-    covered = aliased(first_date=F.min(day), last_date=F.max(day), days=F.bit_or(day_bit))
+    covered = aliased(first_date=F.min(day), last_date=F.max(day), days=F.bit_or(day_bit(day)))
     months = (
         parse_cases(raw)
         .withColumn("day", F.when(usable, F.col("reported_date")))

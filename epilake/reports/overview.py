@@ -32,11 +32,10 @@ from epilake.operators.feeds import (
     parse_cases,
     sum_cases_and_deaths,
 )
-from epilake.operators.joins import broadcast_if_small
+from epilake.operators.joins import store_for_join
 from epilake.operators.lookups import CODE_3, join_lookup, least_per_country, populations
 from epilake.operators.reshape import require, summarize
 from epilake.operators.series import by_day, fill_missing_days, sum_by_week, sum_into_series
-from epilake.sources.scratch import materialize
 
 GRAINS = ("day", "week", "month")
 MEASURES = (CASES, DEATHS)
@@ -145,7 +144,7 @@ def running_totals(raw: DataFrame) -> DataFrame:
 
     country_day = ["country_code", "reported_date"]
     country_total = so_far(CASES, "country_code").alias("country_cumulative_cases")
-    by_country = materialize(country_days(raw).select(*country_day, country_total), "totals")
+    by_country = store_for_join(country_days(raw).select(*country_day, country_total), "totals")
 
     amounts = {name: amount_of(name) for name in MEASURES}
     counts = case_counts(require(raw, "country_code")).withColumns(amounts)
@@ -154,7 +153,7 @@ def running_totals(raw: DataFrame) -> DataFrame:
         "reported_date",
         *[so_far(name, *CASE_SOURCE).alias(f"cumulative_{name}") for name in MEASURES],
     )
-    joined = by_source.join(broadcast_if_small(by_country), country_day)
+    joined = by_source.join(by_country, country_day)
     return joined.select(*by_source.columns, "country_cumulative_cases")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
-from epilake.functions.dates import iso_week_monday, monday_of
+from epilake.functions.dates import day_bit, iso_week_monday, monday_of, month_of
 from epilake.functions.measures import PER_100K, ratio, ratio_if_positive, sum_where
 from epilake.functions.parsing import to_plain_decimal
 from epilake.operators.feeds import (
@@ -30,14 +30,33 @@ from epilake.operators.reshape import (
 
 
 def occupancy_levels(raw: DataFrame, countries: DataFrame) -> DataFrame:
-    """Daily occupancy per country and for the world, with the number of sources behind it."""
-    return per_country_and_world(
-        bed_counts(in_countries(raw, "country", countries, NAME)),
+    """Daily occupancy per country and for the world, with the number of sources behind it.
+
+    A distinct count would shuffle every report once for its country and once for the world.
+    Instead the days on which a source reported in a month travel as the bits of one number.
+    """
+    day, source_month = "reported_date", ["source", "month_start"]
+    measures = {"hospital_occupancy": HOSPITAL, "icu_occupancy": ICU}
+    beds = {name: sum_where(F.col("indicator") == kind, "beds") for name, kind in measures.items()}
+    days_and_sources = (
+        bed_counts(in_countries(raw, "country", countries, NAME))
+        .withColumn("month_start", month_of(day))
+        .groupingSets([["country", day], ["country", *source_month]], "country", day, *source_month)
+        .agg(*aliased(**beds, days=F.bit_or(day_bit(day))))
+    )
+    scoped = per_country_and_world(
+        days_and_sources,
         "country",
-        "reported_date",
-        hospital_occupancy=sum_where(F.col("indicator") == HOSPITAL, "beds"),
-        icu_occupancy=sum_where(F.col("indicator") == ICU, "beds"),
-        sources=F.count_distinct("source"),
+        [day, *source_month],
+        days=F.bit_or("days"),
+        **{name: sum_where(F.col(day).isNotNull(), name) for name in measures},
+    )
+    first, last = F.coalesce(day, "month_start"), F.coalesce(day, F.last_day("month_start"))
+    return (
+        scoped.withColumn(day, F.explode(F.sequence(first, last)))
+        .where(F.col("days").bitwiseAND(day_bit(day)) != 0)
+        .groupBy("scope", "country", day)
+        .agg(*[F.sum(name).alias(name) for name in measures], F.count("source").alias("sources"))
     )
 
 

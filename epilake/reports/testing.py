@@ -14,7 +14,7 @@ def weekly_positivity(raw: DataFrame, calendar: DataFrame, countries: DataFrame)
     return per_country_and_world(
         require(_known_rows(raw, calendar, countries), "new_cases", "tests_done"),
         "country_code",
-        "year_week",
+        ["year_week"],
         new_cases=F.sum("new_cases"),
         tests_done=F.sum("tests_done"),
     ).withColumn("positivity", ratio("new_cases", "tests_done", PER_100))
@@ -26,7 +26,7 @@ def weekly_coverage(raw: DataFrame, calendar: DataFrame, countries: DataFrame) -
     return per_country_and_world(
         require(country_weeks, "tests_done", "population"),
         "country_code",
-        "year_week",
+        ["year_week"],
         tests_done=F.sum("tests_done"),
         population=F.sum("population"),
     ).withColumn("tests_per_100k", ratio("tests_done", "population", PER_100K))

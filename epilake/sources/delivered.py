@@ -16,9 +16,8 @@ from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType,
 
 from epilake.functions.columns import ColumnOrName, aliased, as_column
 from epilake.functions.parsing import to_date, to_integer, to_number
-from epilake.operators.joins import broadcast_if_small
+from epilake.operators.joins import store_for_join
 from epilake.operators.reshape import with_parsed
-from epilake.sources.scratch import materialize
 
 # Files up to this size are read whole, in one pass. Larger ones are split over several tasks.
 WHOLE_FILE_BYTES = 16 << 20
@@ -145,9 +144,9 @@ def _lines_of_split(text: DataFrame, layout_of: Callable[[Column], Column]) -> D
     placed = text.select(*aliased(file="_metadata.file_path", place=place, line=line))
     placed = placed.where(F.col("line") != "")
     firsts = placed.groupBy("file").agg(F.min_by("line", "place").alias("header"))
-    headers = materialize(firsts.withColumn("layout", layout_of("header")), "headers")
+    headers = store_for_join(firsts.withColumn("layout", layout_of("header")), "headers")
 
-    lines, columns = placed.join(broadcast_if_small(headers), "file"), ["file", "layout", "line"]
+    lines, columns = placed.join(headers, "file"), ["file", "layout", "line"]
     like_header = lines.where(F.col("line") == F.col("header")).select(*columns)
     repeats = like_header.exceptAll(headers.select("file", "layout", "header"))
     return lines.where(F.col("line") != F.col("header")).select(*columns).union(repeats)

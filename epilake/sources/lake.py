@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 from epilake import schemas
 from epilake.functions.columns import aliased, quoted
 from epilake.functions.dates import to_utc
-from epilake.operators.joins import broadcast_if_small
+from epilake.operators.joins import store_for_join
 from epilake.sources import delimited, delivered
-from epilake.sources.scratch import materialize, scratch_folder
+from epilake.sources.scratch import scratch_folder
 from epilake.sources.storage import Storage
 
 
@@ -112,7 +112,7 @@ class Lake:
         """A feed's rows with the time at which their file was last written as ``landed_at``."""
         listing = self.spark.read.load(self.path(dataset), "binaryFile", recursiveFileLookup=True)
         times = aliased(file="_metadata.file_path", landed_at=to_utc("modificationTime"))
-        files = broadcast_if_small(materialize(listing.select(*times), "files"))
+        files = store_for_join(listing.select(*times), "files")
         return self.read_delivered(dataset).join(files, "file").drop("file")
 
     def read_population(self, years: Sequence[int] = schemas.POPULATION_YEARS) -> DataFrame:

@@ -74,7 +74,7 @@ def _on_arrival(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _archive(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """copy the raw and lookup zones to a folder of tables, for the queries"""
+    """copy the raw and lookup zones to a new folder of tables, for the queries"""
     names = Tables(spark, arguments.tables).archive(Lake(spark, arguments.lake))
     return spark.createDataFrame([(name,) for name in names], "table_name string")
 

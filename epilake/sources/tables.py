@@ -79,12 +79,12 @@ class Tables:
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
     def archive(self, lake: Lake) -> list[str]:
-        """Replace the lookup and raw tables with what a lake holds, and return their names."""
+        """Copy the lookups and raw datasets of a lake to new tables, and return their names."""
 
         def write(dataset: Dataset) -> str:
             name = _TABLE_OF_DATASET[dataset]
             rows = lake.read_landed(dataset) if name in FEEDS else lake.read(dataset)
-            rows.write.parquet(f"{self.folder}/{name}.parquet", mode="overwrite")
+            rows.write.parquet(f"{self.folder}/{name}.parquet")
             return name
 
         held = filter(lake.holds, datasets.INPUTS)

@@ -11,6 +11,7 @@ from epilake.ingest.manifest_files import DEFAULT_BASE_URL, ingest_manifest
 from epilake.ingest.population_uploads import ingest_uploads
 from epilake.operators.age_bands import DEFAULT_YEAR
 from epilake.operators.lookups import WEEK_RULES
+from epilake.plans.calendar import build_calendar
 from epilake.plans.cases import CaseLabels, transform_cases
 from epilake.plans.hospital import HospitalLabels, export_feed, transform_hospital
 from epilake.plans.population import transform_population
@@ -23,7 +24,7 @@ from epilake.reports.dashboard import refresh_pages
 from epilake.session import build_session
 from epilake.sources.catalog import DEFAULT_SCHEMA, CatalogStore, ServingStore
 from epilake.sources.database import DatabaseStore
-from epilake.sources.lake import COUNTRIES, RAW_HOSPITAL, Lake
+from epilake.sources.lake import CALENDAR, COUNTRIES, RAW_HOSPITAL, Lake
 from epilake.sources.tables import Tables
 from epilake.sources.uploads import read_landing_folder
 from epilake.streaming.population import update_population
@@ -85,6 +86,13 @@ def _restore(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return spark.createDataFrame([(name,) for name in register_views(lake)], "dataset string")
 
 
+def _calendar(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """replace the calendar lookup with the days of a range of years"""
+    lake = Lake(spark, arguments.lake)
+    lake.write(CALENDAR, build_calendar(spark, arguments.first_year, arguments.last_year))
+    return lake.read(CALENDAR)
+
+
 def _population(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """rebuild the processed population by age"""
     return transform_population(_lake(spark, arguments), arguments.year)
@@ -165,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
         "lake": {"help": "root of the lake"},
         "landing": {"help": "folder of uploads"},
         "folder": {"help": "its content is replaced"},
+        "first_year": {"type": int},
+        "last_year": {"type": int},
         "table": {"choices": [fact.table for fact in FACTS]},
         "statement": {"help": "Spark SQL"},
         "name": {"choices": all_queries(), "metavar": "name", "help": "see the list command"},
@@ -188,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
         _ingest_manifest: "lake --manifest --base-url",
         _ingest_uploads: "lake landing",
         _on_arrival: "lake landing",
+        _calendar: "lake first_year last_year",
         _population: "lake --uniform-raw --year",
         _testing: "lake --uniform-raw --weeks",
         _cases: "lake --uniform-raw --case-labels",

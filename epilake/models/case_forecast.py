@@ -1,24 +1,15 @@
 """Forecasting each source's cases one week ahead from the shape of its last two weeks."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
 from epilake.functions.dates import monday_of
-from epilake.models.linear import (
-    DEFAULT_CUTOFF,
-    LinearModel,
-    fit_growth,
-    grown_count,
-    limited,
-    log_count,
-)
+from epilake.models.forecaster import Forecaster
+from epilake.models.linear import LinearModel, fit_growth, grown_count, limited, log_count
 from epilake.operators.feeds import CASE_SOURCE, CASES, case_counts
 from epilake.operators.reshape import pivot_sums, require, with_parsed
 from epilake.operators.series import by_day
-from epilake.sources.scratch import materialize
 
 FEATURES = ("growth", "weekend_growth", "tilt", "median_gap", "baseline")
 
@@ -69,15 +60,6 @@ def forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
     return examples.select(*kept, grown_count(model).alias("forecast_cases"))
 
 
-def backtest(raw: DataFrame, model_folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Fit on the weeks before a Monday, store the model, and forecast the later weeks with it."""
-    spark = raw.sparkSession
-    examples = materialize(require(weekly_examples(raw), "actual_cases"), "examples")
-    fit(examples.where(F.date_add("week_start", 6) < cutoff)).save(spark, model_folder)
-    later = examples.where(F.col("week_start") >= cutoff)
-    return forecast(later, LinearModel.load(spark, model_folder))
-
-
 def _complete_weeks(raw: DataFrame) -> DataFrame:
     """Per source and fully reported ``week``: its sum and its log levels with backlogs damped."""
     counts = case_counts(require(raw, *CASE_SOURCE), [CASES])
@@ -104,3 +86,14 @@ def _weekly_level(days: tuple[str, ...]) -> Column:
     ceiling = _BACKLOG_FACTOR * F.col("median") + _BACKLOG_ALLOWANCE
     damped = [F.greatest(F.least(F.col(day), ceiling), F.lit(0)) for day in days]
     return log_count(sum(damped) * 7 / len(days))
+
+
+CASE_FORECASTER = Forecaster(
+    series=CASE_SOURCE,
+    start="week_start",
+    period_days=7,
+    outcome="actual_cases",
+    examples=weekly_examples,
+    fit=fit,
+    forecast=forecast,
+)

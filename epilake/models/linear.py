@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -12,9 +11,6 @@ from pyspark.sql import functions as F
 
 from epilake.functions.columns import ColumnOrName
 
-# Backtests fit on what came before this Monday and are judged on what came after.
-DEFAULT_CUTOFF = date(2022, 1, 3)
-
 # Added to a count before its logarithm is taken, so that chance in small counts is not growth.
 _PSEUDO_COUNT = 5
 _RIDGE = 0.001

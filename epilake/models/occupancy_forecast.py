@@ -1,26 +1,19 @@
 """Forecasting each source's occupied beds seven days ahead from its recent trend."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
-from epilake.models.linear import (
-    DEFAULT_CUTOFF,
-    LinearModel,
-    fit_growth,
-    grown_count,
-    limited,
-    log_count,
-)
+from epilake.models.forecaster import Forecaster
+from epilake.models.linear import LinearModel, fit_growth, grown_count, limited, log_count
 from epilake.operators.feeds import HOSPITAL, revised_levels
 from epilake.operators.reshape import require
 from epilake.operators.series import by_day
-from epilake.sources.scratch import materialize
 
 HORIZON_DAYS = 7
 
+_SOURCE = ("country", "source")
+
 # Spans of days, counted back from the day of the forecast. The baseline is the mean level over
 # the first, and each feature compares the mean over its own span with that.
 _BASELINE_SPAN = (-2, 0)
@@ -35,7 +28,7 @@ def daily_examples(raw: DataFrame) -> DataFrame:
 
     ``actual_level`` is null where the target date has no level, as for the days to come.
     """
-    series = by_day(["country", "source"])
+    series = by_day(_SOURCE)
     # Sources send -1 for "not known", which must not drag a mean down.
     plausible = F.when(F.col("beds") >= 0, F.col("beds"))
     spans = {"recent": _BASELINE_SPAN, **_FEATURE_SPANS}
@@ -60,7 +53,7 @@ def daily_examples(raw: DataFrame) -> DataFrame:
         baseline=log_count(recent),
         **features,
     )
-    return require(history, "earlier_level").select("country", "source", *columns)
+    return require(history, "earlier_level").select(*_SOURCE, *columns)
 
 
 def fit(examples: DataFrame) -> LinearModel:
@@ -70,13 +63,16 @@ def fit(examples: DataFrame) -> LinearModel:
 
 def forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
     """The examples with ``forecast_level`` in place of their features."""
-    kept = ["country", "source", "target_date", "actual_level", "previous_level"]
+    kept = [*_SOURCE, "target_date", "actual_level", "previous_level"]
     return examples.select(*kept, grown_count(model).alias("forecast_level"))
 
 
-def backtest(raw: DataFrame, model_folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Fit on the days before a date, store the model, and forecast the later days with it."""
-    spark, is_past = raw.sparkSession, F.col("target_date") < cutoff
-    examples = materialize(require(daily_examples(raw), "actual_level"), "examples")
-    fit(examples.where(is_past)).save(spark, model_folder)
-    return forecast(examples.where(~is_past), LinearModel.load(spark, model_folder))
+OCCUPANCY_FORECASTER = Forecaster(
+    series=_SOURCE,
+    start="target_date",
+    period_days=1,
+    outcome="actual_level",
+    examples=daily_examples,
+    fit=fit,
+    forecast=forecast,
+)

@@ -1,17 +1,15 @@
 """An early warning: the chance that a laboratory's positivity is high in the coming week."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
 from epilake.functions.dates import iso_week_label
-from epilake.models.linear import DEFAULT_CUTOFF, LinearModel, fit_odds, limited, probability
+from epilake.models.forecaster import Forecaster
+from epilake.models.linear import LinearModel, fit_odds, limited, probability
 from epilake.operators.feeds import latest_testing
 from epilake.operators.reshape import require
 from epilake.operators.series import by_day
-from epilake.sources.scratch import materialize
 
 HIGH_PER_100_TESTS = 5
 FEATURES = ("margin", "last_change", "change_before")
@@ -72,9 +70,12 @@ def forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
     return examples.select(*kept, probability(model).alias("probability"))
 
 
-def backtest(raw: DataFrame, model_folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Fit on the weeks before a Monday, store the model, and rate the later weeks with it."""
-    spark, is_past = raw.sparkSession, F.col("week_start") < cutoff
-    examples = materialize(require(weekly_examples(raw), "is_high"), "examples")
-    fit(examples.where(is_past)).save(spark, model_folder)
-    return forecast(examples.where(~is_past), LinearModel.load(spark, model_folder))
+POSITIVITY_FORECASTER = Forecaster(
+    series=_LABORATORY,
+    start="week_start",
+    period_days=7,
+    outcome="is_high",
+    examples=weekly_examples,
+    fit=fit,
+    forecast=forecast,
+)

@@ -5,28 +5,42 @@ What they fit is stored below the folder to ``keep`` it in, or else in a scratch
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epilake.models import case_forecast as cases
-from epilake.models import occupancy_forecast as occupancy
-from epilake.models import positivity_risk, waves
+from epilake.models import waves
 from epilake.models.age_clusters import cluster_age_profiles
+from epilake.models.case_forecast import CASE_FORECASTER
+from epilake.models.occupancy_forecast import OCCUPANCY_FORECASTER
+from epilake.models.positivity_risk import POSITIVITY_FORECASTER
 from epilake.sources.scratch import folder_or_scratch
 from epilake.sources.tables import Tables
 
 
 def case_forecast(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Each source's weekly cases from 2022 on, beside a forecast made a week before."""
-    return cases.backtest(Tables(spark, tables_dir).cases, _model_folder(spark, keep))
+    return CASE_FORECASTER.backtest(Tables(spark, tables_dir).cases, _model_folder(spark, keep))
+
+
+def case_outlook(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
+    """The cases that each source can expect in the week after its last two complete ones."""
+    raw = Tables(spark, tables_dir).cases
+    return CASE_FORECASTER.outlook(raw, _model_folder(spark, keep)).drop("actual_cases")
 
 
 def occupancy_forecast(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Each source's occupied beds from 2022 on, beside a forecast made seven days before."""
-    return occupancy.backtest(Tables(spark, tables_dir).hospital, _model_folder(spark, keep))
+    raw = Tables(spark, tables_dir).hospital
+    return OCCUPANCY_FORECASTER.backtest(raw, _model_folder(spark, keep))
+
+
+def occupancy_outlook(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
+    """The occupied beds that each source can expect seven days after its latest usable report."""
+    raw = Tables(spark, tables_dir).hospital
+    return OCCUPANCY_FORECASTER.outlook(raw, _model_folder(spark, keep)).drop("actual_level")
 
 
 def high_positivity_risk(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Each laboratory's weeks from 2022 on, with the chance of high positivity given before."""
     raw = Tables(spark, tables_dir).testing
-    return positivity_risk.backtest(raw, _model_folder(spark, keep))
+    return POSITIVITY_FORECASTER.backtest(raw, _model_folder(spark, keep))
 
 
 def age_profile_clusters(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epilake.functions.columns import ColumnOrName, aliased
+from epilake.functions.columns import ColumnOrName, aliased, quoted
 from epilake.functions.measures import sum_where
 
 
@@ -22,9 +22,7 @@ def with_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:
 
 def require(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the scan."""
-    for column in columns:
-        rows = rows.where(F.col(column).isNotNull())
-    return rows
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def pivot_sums(

@@ -11,6 +11,7 @@ from epilake.quality.manifest import audit_manifest
 from epilake.quality.profile import profile_text_columns
 from epilake.quality.reconciliation import reconcile
 from epilake.quality.scorecard import score_sources
+from epilake.quality.week_labels import unmatched_weeks
 from epilake.sources.scratch import folder_or_scratch
 from epilake.sources.tables import FEEDS, Tables
 
@@ -53,6 +54,12 @@ def unmatched_country_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unmatched_week_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The week labels that the calendar lacks, with the rows lost to each and the reason."""
+    tables = Tables(spark, tables_dir)
+    return unmatched_weeks(tables.hospital, tables.testing, tables.calendar)
+
+
 def country_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The country that each unknown name in the hospital feed probably means."""
     tables = Tables(spark, tables_dir)

@@ -7,6 +7,7 @@ import pytest
 
 from epilake.cli import main
 from epilake.queries import all_queries
+from epilake.sources.tables import Tables
 from tests.odd_rows import population_file
 from tests.support import assert_rows, at, put_files
 
@@ -62,6 +63,11 @@ def test_an_archived_lake_knows_when_its_files_landed(run, small_lake, lake_root
     assert_rows(found, [("XAA", 37, 42), ("XAZ", 1, 1)])
 
 
+def test_a_built_calendar_equals_the_one_of_the_samples(spark, run, lake, sample_dir):
+    built = run("calendar", lake.root, 2020, 2024)
+    assert_rows(built, Tables(spark, sample_dir).calendar.collect())
+
+
 def test_a_query_keeps_what_it_stores(run, odd_dir, tmp_path):
     run("query", "layer_reconciliation", "--tables", odd_dir, "--keep", tmp_path)
     assert len(list((tmp_path / "quarantine").iterdir())) == 3

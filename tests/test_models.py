@@ -9,8 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from epilake.definitions import sql_definition
-from epilake.models import case_forecast, occupancy_forecast, positivity_risk, queries
-from epilake.models.linear import DEFAULT_CUTOFF, LinearModel
+from epilake.models import queries
+from epilake.models.case_forecast import CASE_FORECASTER
+from epilake.models.forecaster import DEFAULT_CUTOFF
+from epilake.models.linear import LinearModel
+from epilake.models.occupancy_forecast import OCCUPANCY_FORECASTER
+from epilake.models.positivity_risk import POSITIVITY_FORECASTER
 from epilake.models.waves import epidemic_waves
 from epilake.reports.estimates import active_sources, source_sketches
 from epilake.reports.queries import approx_active_sources, approx_occupancy_quantiles
@@ -18,6 +22,11 @@ from epilake.sources.tables import Tables
 from tests.support import assert_rows, day, frame, run_sql
 
 WEEK = timedelta(7)
+FORECASTERS = {
+    "cases": CASE_FORECASTER,
+    "hospital": OCCUPANCY_FORECASTER,
+    "testing": POSITIVITY_FORECASTER,
+}
 
 
 def rows_of(statement: str, definition: str, tables_dir: str) -> list[tuple]:
@@ -87,24 +96,25 @@ def test_positivity_risks_beat_repeating_last_week(spark, larger_dir):
     assert ((probability - is_high) ** 2).sum() < 0.85 * ((was_high - is_high) ** 2).sum()
 
 
-# The table of each model, its figure, the rows still to come, and the forecasts made by then.
-FUTURES = {
-    case_forecast: ("cases", "daily_count", "date >= '2022-06-06'", "week_start <= '2022-06-06'"),
-    occupancy_forecast: ("hospital", "value", "date > '2022-06-01'", "target_date < '2022-06-09'"),
-    positivity_risk: ("testing", "new_cases", "year_week >= '2022-W23'", "year_week < '2022-W24'"),
-}
-
-
-@pytest.mark.parametrize("model", FUTURES)
-def test_no_forecast_sees_the_future(spark, larger_dir, tmp_path, model):
-    table, figure, is_future, is_decided = FUTURES[model]
+@pytest.mark.parametrize(
+    ("table", "figure", "is_future", "is_decided"),
+    [
+        ("cases", "daily_count", "date >= '2022-06-06'", "week_start <= '2022-06-06'"),
+        ("hospital", "value", "date > '2022-06-01'", "target_date <= '2022-06-08'"),
+        ("testing", "new_cases", "year_week >= '2022-W23'", "year_week <= '2022-W23'"),
+    ],
+    ids=list(FORECASTERS),
+)
+def test_no_forecast_sees_the_future(
+    spark, larger_dir, tmp_path, table, figure, is_future, is_decided
+):
     raw = getattr(Tables(spark, larger_dir), table)
     wild = F.lit(9999).cast(raw.schema[figure].dataType)
     changed = F.expr(f"{is_future} AND try_cast({figure} AS DOUBLE) IS NOT NULL")
     altered = raw.withColumn(figure, F.when(changed, wild).otherwise(F.col(figure)))
 
     def forecasts(rows):
-        decided = model.backtest(rows, str(tmp_path)).where(is_decided).collect()
+        decided = FORECASTERS[table].backtest(rows, str(tmp_path)).where(is_decided).collect()
         return [(*row[:3], row[-1]) for row in decided]
 
     expected = forecasts(raw)
@@ -117,11 +127,25 @@ def test_models_need_no_rows(spark, empty_dir, name):
     assert getattr(queries, name)(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("model", FUTURES)
-def test_models_learn_from_awkward_rows_and_give_numbers(odd, tmp_path, model):
-    raw = getattr(odd, FUTURES[model][0])
-    found = model.backtest(raw, str(tmp_path), cutoff=day("2021-01-11")).collect()
-    assert found and all(math.isfinite(row[-1]) and row[-1] >= 0 for row in found)
+@pytest.mark.parametrize("table", ["cases", "hospital"])
+def test_an_outlook_says_what_a_later_backtest_would(spark, larger_dir, tmp_path, table):
+    raw, forecaster = getattr(Tables(spark, larger_dir), table), FORECASTERS[table]
+    so_far = raw.where(F.col("date") < str(DEFAULT_CUTOFF))
+    outlook = {row[:3]: row[-1] for row in forecaster.outlook(so_far, str(tmp_path)).collect()}
+    tested = {row[:3]: row[-1] for row in forecaster.backtest(raw, str(tmp_path)).collect()}
+    assert len({key[:2] for key in outlook}) == len(outlook)
+    in_both = sorted(outlook.keys() & tested.keys())
+    assert len(in_both) >= 5
+    assert [outlook[key] for key in in_both] == pytest.approx([tested[key] for key in in_both])
+
+
+@pytest.mark.parametrize("table", FORECASTERS)
+def test_models_learn_from_awkward_rows_and_give_numbers(odd, tmp_path, table):
+    raw, forecaster = getattr(odd, table), FORECASTERS[table]
+    found = forecaster.backtest(raw, str(tmp_path), cutoff=day("2021-01-11")).collect()
+    coming = forecaster.outlook(raw, str(tmp_path)).collect()
+    assert found and coming
+    assert all(math.isfinite(row[-1]) and row[-1] >= 0 for row in found + coming)
 
 
 def test_a_stored_model_comes_back(spark, tmp_path):

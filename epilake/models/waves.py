@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epilake.functions.measures import PER_100, ratio_if_positive
 from epilake.operators.feeds import country_days
 from epilake.operators.series import by_day, fill_missing_days
-from epilake.session import ship_package
+from epilake.session import ship_package, task_slots
 
 
 def epidemic_waves(
@@ -23,7 +23,7 @@ def epidemic_waves(
     ends. A wave is ``is_over`` once the curve has fallen that far from its peak.
     """
     ship_package(raw.sparkSession)
-    daily = country_days(raw)
+    daily = country_days(raw).repartition(task_slots(raw.sparkSession), "country_code")
     around = by_day(["country_code"]).rowsBetween(-(smoothing_days // 2), smoothing_days // 2)
     curves = fill_missing_days(daily, ["country_code"], ["cases", "deaths"]).withColumn(
         "level", F.greatest(F.avg("cases").over(around), F.lit(0.0))

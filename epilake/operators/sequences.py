@@ -27,7 +27,7 @@ def with_neighbours(
     order must be unique within a key, and ``block`` must never decrease along it. Null is a key
     value like any other. Of the three columns, Spark computes only those that are used.
 
-    Where no key is hot, leaving out ``block`` gives the same result with a single shuffle.
+    Where no key is hot, a ``block`` of ``None`` gives the same result with a single shuffle.
     """
     item = F.struct(*order, *values)
     if block is None:

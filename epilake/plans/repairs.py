@@ -5,6 +5,7 @@ These functions are an optional step before them, and say for every row what the
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def repair_cases(raw: DataFrame, countries: DataFrame) -> DataFrame:
         lookup = _sole_codes(countries, known).withColumnRenamed(CODE_3, name)
         rows = join_lookup(rows.withColumn("given", given), "given", lookup, "left")
 
-    label = F.lower(F.trim("indicator"))
+    label = F.when(~F.col("indicator").isin(CASES, DEATHS), _loosely("indicator"))
     is_grouped = count.contains(",") & count.rlike(_GROUPED_INTEGER)
     year_first = F.regexp_replace(date, _DAY_FIRST_DATE, "$3-$2-$1")
     mended = {
@@ -120,7 +121,8 @@ def fill_population_gaps(
 
 
 def _loosely(text: Column | str) -> Column:
-    return F.upper(F.trim(text))
+    """Without padding and capitals A to Z. ``lower`` would take seconds to load Unicode tables."""
+    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
 
 
 def _sole_codes(countries: DataFrame, key: Column) -> DataFrame:

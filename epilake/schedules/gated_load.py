@@ -23,14 +23,12 @@ _ROWS = schemas.schema(
     reported_date=schemas.DATE,
     amount=schemas.LONG,
     landed_at=schemas.UTC_TIME,
-    state=schemas.TEXT,
 )
-_RELEASED, _HELD = "released", "held"
 _NO_DELIVERY = ""
 
 
 def gate(counts: DataFrame, triggers: DataFrame, runs: DataFrame) -> DataFrame:
-    """Give each row the ``state`` ``released`` or ``held``.
+    """Say for each row whether it is ``released``, or else held.
 
     A row is released if it landed during a window that its source's ingest trigger has run
     successfully at least once.
@@ -41,9 +39,8 @@ def gate(counts: DataFrame, triggers: DataFrame, runs: DataFrame) -> DataFrame:
         .join(ingest, "trigger_id")
         .select("source", *aliased(start="window_start", end="window_end"))
     )
-    state = F.when(F.col("covered"), _RELEASED).otherwise(_HELD)
     marked = mark_covered(counts, "landed_at", successes, "source")
-    return marked.withColumn("state", state).drop("covered")
+    return marked.withColumnRenamed("covered", "released")
 
 
 @dataclass(frozen=True)
@@ -79,15 +76,15 @@ class GatedCases:
 
     def released(self) -> DataFrame:
         """Every row released so far."""
-        return self._read(list(self._loads()), _RELEASED)
+        return self._read(list(self._loads()), released=True)
 
     def held(self) -> DataFrame:
         """The rows that the latest load held back."""
-        return self._read(list(self._loads())[-1:], _HELD)
+        return self._read(list(self._loads())[-1:], released=False)
 
     def summary(self) -> DataFrame:
         """Per country and date: released and held rows, and the released cases and deaths."""
-        released = F.col("state") == _RELEASED
+        released = F.col("released")
         sums = {
             name: sum_where(released & (F.col("indicator") == name), "amount")
             for name in (CASES, DEATHS)
@@ -100,7 +97,7 @@ class GatedCases:
         number = f"{len(self._loads()):08d}"
         gated = gate(rows.select(*_ROWS.names), self.triggers, self.runs)
         writer = gated.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(number), mode="overwrite", partitionBy="state")
+        writer.parquet(self._folder(number), mode="overwrite", partitionBy="released")
         Storage(self.lake.spark).touch(self._folder("_loads", f"{number}-{delivery}"))
 
     def _folder(self, *names: str) -> str:
@@ -111,8 +108,8 @@ class GatedCases:
         markers = Storage(self.lake.spark).names(self._folder("_loads"))
         return dict(marker.split("-", 1) for marker in markers)
 
-    def _read(self, numbers: list[str], state: str) -> DataFrame:
-        storage = Storage(self.lake.spark)
-        folders = filter(storage.exists, (self._folder(n, f"state={state}") for n in numbers))
+    def _read(self, numbers: list[str], released: bool) -> DataFrame:
+        storage, part = Storage(self.lake.spark), f"released={str(released).lower()}"
+        folders = filter(storage.exists, (self._folder(number, part) for number in numbers))
         rows = self.lake.spark.read.schema(_ROWS).parquet(*folders)
-        return rows.withColumn("state", F.lit(state))
+        return rows.withColumn("released", F.lit(released))

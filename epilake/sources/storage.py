@@ -24,6 +24,11 @@ class Storage:
         resolved = self._path_type(path)
         return resolved.getFileSystem(self._configuration), resolved
 
+    def absolute(self, path: str) -> str:
+        """The path in full. In SQL, a relative one would be taken to start at the warehouse."""
+        file_system, resolved = self._resolve(path)
+        return file_system.makeQualified(resolved).toString()
+
     def uri(self, path: str) -> str:
         """The path as an absolute URI, which means the same on every machine."""
         file_system, resolved = self._resolve(path)

@@ -1,11 +1,12 @@
 """Feeding incremental jobs: from a stream, or from a backlog cut into deliveries."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.dates import from_micros, to_micros
+from epilake.session import session_settings
 
 
 def catch_up(
@@ -13,18 +14,21 @@ def catch_up(
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Process all that has arrived since the last call with this checkpoint, then return.
 
-    After a stop, Spark hands the unfinished batch over again under the same number.
+    After a stop, Spark hands the unfinished batch over again under the same number. ``settings``
+    apply to this stream, which takes a copy of the session's as it starts.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with session_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -14,6 +14,9 @@ from epilake.streaming.batches import catch_up
 DEFAULT_SIZE = timedelta(hours=24)
 DEFAULT_OFFSET = timedelta(minutes=18, seconds=3)
 
+# Every partition of the state costs files in every batch, and there are only a few rows a day.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def landings(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The ``dataset``, ``source`` and ``landed_at`` of every row of the feeds."""
@@ -51,7 +54,8 @@ def update_landing_windows(
     """
     counts, output = count_landings(streams, size, offset), f"{folder}/data"
     Storage(counts.sparkSession).make_folder(output)
-    catch_up(counts, f"{folder}/checkpoint", lambda rows, _: store(rows, output), "complete")
+    checkpoint = f"{folder}/checkpoint"
+    catch_up(counts, checkpoint, lambda rows, _: store(rows, output), "complete", _SMALL_STATE)
     return counts.sparkSession.read.schema(counts.schema).parquet(output)
 
 

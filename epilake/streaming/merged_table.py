@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epilake.session import shuffle_partitions
+from epilake.session import task_slots
 from epilake.sources.storage import Storage, plain_name
 
 
@@ -77,7 +77,7 @@ class MergedTable:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition: large ones are split by size, small ones spread over tasks."""
         if self.small_partitions:
-            return rows.repartition(shuffle_partitions(self.spark), self.partition)
+            return rows.repartition(task_slots(self.spark), self.partition)
         return rows.hint("rebalance", self.partition)
 
     def _read(self, *parts: str) -> DataFrame:

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epilake.functions import dates, measures, parsing, text
-from tests.support import at, day, session_settings
+from epilake.session import session_settings
+from tests.support import at, day
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from epilake import schemas
 from epilake.definitions import sql_definition
 from epilake.queries import all_queries
+from epilake.session import session_settings
 from epilake.sources.storage import Storage
 from epilake.sources.tables import FEEDS, Tables
 from epilake.streaming import queries
@@ -157,6 +158,13 @@ def test_held_rows_are_released_once_their_window_succeeds(spark, arriving, tmp_
     assert run() == run() == (1, 0, 1)
 
 
+def test_window_counts_keep_a_small_state_whatever_the_session_says(spark, odd_dir, tmp_path):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        queries.landing_windows_stream(spark, odd_dir, str(tmp_path))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 4
+
+
 def test_window_size_and_offset_are_parameters(spark):
     times = ["2021-03-14 02:49:59.999999", "2021-03-14 02:50"]
     feed = frame(spark, "raw_cases_deaths", [case_row("", time) for time in times])

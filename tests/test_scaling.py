@@ -10,9 +10,10 @@ from epilake.operators.partitioning import has_hot_key, spread
 from epilake.plans import cases, hospital, testing
 from epilake.queries import all_queries
 from epilake.schedules import windows
+from epilake.session import session_settings
 from epilake.sources.scratch import materialize
 from epilake.sources.tables import Tables
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

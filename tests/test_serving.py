@@ -10,9 +10,10 @@ from epilake.plans.hospital import transform_hospital
 from epilake.plans.publish import HOSPITAL_FACT, publish, quarantine_folder
 from epilake.plans.queries import publish_cases_and_deaths
 from epilake.plans.views import query_zones, register_views
+from epilake.session import session_settings
 from epilake.sources.catalog import CatalogStore
 from epilake.sources.database import SETTINGS_PREFIX, DatabaseStore
-from tests.support import assert_rows, day, session_settings
+from tests.support import assert_rows, day
 
 CASES = "cases_and_deaths"
 

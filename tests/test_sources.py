@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 
 from epilake import schemas
+from epilake.session import session_settings
 from epilake.sources import delimited, delivered, scratch
 from epilake.sources import lake as datasets
 from epilake.sources.lake import Lake
 from epilake.sources.manifest import read_manifest, write_manifest
 from epilake.sources.storage import plain_name
 from epilake.sources.task_files import TaskFolder, UnusableName
-from tests.support import assert_rows, files_in, put_files, session_settings
+from tests.support import assert_rows, files_in, put_files
 
 
 def test_every_dataset_survives_a_round_trip_through_the_lake(odd, lake_root):

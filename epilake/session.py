@@ -29,10 +29,14 @@ def build_session(app_name: str = "epilake") -> SparkSession:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a ``with`` block. Other threads see the change too."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Change settings for the length of a ``with`` block.
+
+    Other threads see the change too, so this suits only settings that cannot alter a result.
+    """
+    current = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: value for key, value in current.items() if value != settings[key]}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

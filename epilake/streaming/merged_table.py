@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epilake.session import task_slots
+from epilake.session import session_settings, task_slots
 from epilake.sources.storage import Storage, plain_name
 
+# By default Spark lists each partition's folder in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -82,7 +85,8 @@ class MergedTable:
 
     def _read(self, *parts: str) -> DataFrame:
         folders = [f"{self.folder}/{part}" for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
+        with session_settings(self.spark, {_LISTING_TASKS: str(task_slots(self.spark))}):
+            return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, part: str, overwrite_mode: str) -> None:
         rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(

@@ -42,6 +42,13 @@ def test_from_raw_files_to_the_dashboard(run, small_lake):
     assert_rows(total, [(2,)])
 
 
+def test_a_lake_given_by_a_relative_path_holds_its_serving_tables(run, small_lake, lake_root):
+    relative = os.path.relpath(small_lake.root)
+    run("testing", relative)
+    assert run("publish", relative, "testing", "--schema", "relative").count() == 4
+    assert list(lake_root.glob("serving/relative/testing/*.parquet"))
+
+
 def test_a_failed_refresh_names_its_jobs_and_exits_with_1(spark, lake, capsys):
     assert main(["refresh", lake.root, "--schema", "never_loaded"], spark) == 1
     assert "weekly_testing: failed\npublish_testing: held" in capsys.readouterr().out

@@ -60,6 +60,11 @@ class TaskFolder:
         with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
             yield from chunks_of(stream)
 
+    def open(self, name: str) -> pa.NativeFile:
+        """A file, for reading at any position."""
+        file_system, root = self._location
+        return file_system.open_input_file(f"{root}/{name}")
+
     def holds(self, name: str, sha256: str) -> bool:
         """Whether a file of this name and digest is already there."""
         file_system, root = self._location

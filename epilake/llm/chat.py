@@ -100,7 +100,7 @@ def format_conversations(
         raise ValueError("part_turns must be at least 2")
     ship_package(turns.sparkSession)
     rows = turns.select(F.struct("conv_id").alias("key"), _turn_entry())
-    lengths = rows.groupBy("key").agg(F.count("*").alias("turns")).where(F.col("turns") > part_turns)
+    lengths = rows.groupBy("key").agg(F.count("*").alias("turns")).where(f"turns > {part_turns}")
     lengths, longest = materialize_and_measure(lengths, "long-conversations", F.max("turns"))
     single = {"part": F.lit(0).cast("long"), "is_last": F.lit(True)}
     if not longest:
@@ -213,10 +213,8 @@ def _moves(costs: RepairCosts, state: str, role: str) -> list[_Move]:
     moves = [_Move(costs.insert * len(route), state, to, route) for to, route in routes.items()]
     if state in ROLES:
         moves.append(_Move(costs.merge, state, state, merged=True))
-    return [
-        move if move.target == role else move._replace(cost=move.cost + costs.relabel, relabelled=True)
-        for move in moves
-    ]
+    relabelled = [move._replace(cost=move.cost + costs.relabel, relabelled=True) for move in moves]
+    return [move if move.target == role else other for move, other in zip(moves, relabelled)]
 
 
 def _search(costs: RepairCosts, source: str, roles: str) -> list[dict[str, tuple[float, _Move]]]:
@@ -234,7 +232,7 @@ def _search(costs: RepairCosts, source: str, roles: str) -> list[dict[str, tuple
 
 def _cost_matrix(costs: RepairCosts, roles: str) -> list[float]:
     finals = [_search(costs, source, roles)[-1] for source in _STATES]
-    return [final[target][0] if target in final else np.inf for final in finals for target in _STATES]
+    return [final[end][0] if end in final else np.inf for final in finals for end in _STATES]
 
 
 def _plan(template: Template, costs: RepairCosts, ends_and_roles: str) -> dict:

@@ -40,7 +40,9 @@ class Tiles:
     inner: np.ndarray
 
 
-def deal_into_tiles(members: DataFrame, cell: Sequence[str], node: str, block_rows: int) -> DataFrame:
+def deal_into_tiles(
+    members: DataFrame, cell: Sequence[str], node: str, block_rows: int
+) -> DataFrame:
     """Shuffle ``members`` so that :func:`read_tiles` finds each tile's rows side by side.
 
     ``cell`` names the columns that identify a cell, and ``node`` one that is unique within it.

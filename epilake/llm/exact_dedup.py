@@ -46,7 +46,7 @@ class RepeatFilter:
         probed = located.withColumn("word", self._word()).join(repeats, "word", "left")
         wanted = self._in_word(F.col("ones"))
         suspect = F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)
-        return probed.where(~suspect).select(rows.columns), probed.where(suspect).select(rows.columns)
+        return tuple(probed.where(side).select(rows.columns) for side in (~suspect, suspect))
 
     def _repeats(self, located: DataFrame) -> DataFrame:
         figures = aliased(counters=F.try_sum("ones"), used=F.bit_or("ones"), added=F.count("*"))
@@ -77,7 +77,8 @@ def find_exact_copies(
     with the largest id stays, a null id being the smallest. Rows that repeat both id and text all
     count, and just one of them is ``kept``. Other columns are ignored, and no rows give no rows.
     """
-    digests = docs.select(*aliased(doc_id=id_of(id_column), text_sha256=_digest(_text(text_column))))
+    digest = _digest(_text(text_column))
+    digests = docs.select(*aliased(doc_id=id_of(id_column), text_sha256=digest))
     unique, suspects = bloom.split(materialize(digests, "digests"), F.col("text_sha256"))
     figures = aliased(keep_id=F.max("doc_id"), group_size=F.count("*"))
     groups = suspects.groupBy("text_sha256").agg(*figures)
@@ -115,7 +116,8 @@ def _digest(text: Column) -> Column:
 
 def _counter_ones(hashed: Column) -> Column:
     """A block in which the counters that a hash picks stand at one."""
-    picks = (F.pmod(F.xxhash64(hashed, F.lit(n)), F.lit(_COUNTERS)) for n in range(_COUNTERS_PER_HASH))
+    rehashed = (F.xxhash64(hashed, F.lit(n)) for n in range(_COUNTERS_PER_HASH))
+    picks = (F.pmod(value, F.lit(_COUNTERS)) for value in rehashed)
     ones = (_shifted(F.lit(1).cast("long"), pick * _COUNTER_BITS) for pick in picks)
     return reduce(lambda block, one: block.bitwiseOR(one), ones)
 

@@ -54,7 +54,7 @@ _SLICE_BYTES = 1 << 20
 # Each letter is part of three trigrams, which naive Bayes would count as independent.
 _OVERLAP = 3
 _UNSEEN_SHARE = 0.01
-_LETTER_OR_SPACE = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
+_LETTER_OR_SPACE = np.uint32([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)])
 
 _NOT_CONTENT = (
     r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
@@ -76,7 +76,10 @@ class TextModel:
 
 
 def train_text_model(
-    docs: DataFrame, language_column: str = "lang", text_column: str = "text", max_languages: int = 256
+    docs: DataFrame,
+    language_column: str = "lang",
+    text_column: str = "text",
+    max_languages: int = 256,
 ) -> TextModel:
     """Count the trigrams of all whole texts that have a language; other rows teach nothing.
 
@@ -86,8 +89,10 @@ def train_text_model(
     language = F.lower(F.col(quoted(language_column)).cast("string"))
     labelled = docs.select(*aliased(language=language, text=text_of(text_column))).dropna()
     counted = labelled.mapInArrow(_count_trigrams, "language string, bucket long, n long")
-    counts = materialize(counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")), "trigrams")
-    languages = sorted(row[0] for row in counts.select("language").distinct().head(max_languages + 1))
+    counts = counted.groupBy("language", "bucket").agg(F.sum("n").alias("n"))
+    counts = materialize(counts, "trigrams")
+    seen = counts.select("language").distinct().head(max_languages + 1)
+    languages = sorted(row.language for row in seen)
     if len(languages) > max_languages:
         raise ValueError(f"{language_column} holds more than {max_languages} languages")
     found, table = counts.toArrow(), np.zeros((len(languages), _BUCKETS))
@@ -106,11 +111,11 @@ def identify_languages(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """Per row: ``page_id``, the likeliest ``language``, its posterior as ``confidence``, and evidence.
+    """Per row: ``page_id``, the likeliest ``language``, and its posterior as ``confidence``.
 
-    The evidence is ``text_language``, ``declared_language``, ``prior_language`` and ``host``. The
-    level above weighs as much as ``smoothing`` pages, and a country suffix multiplies the odds of
-    its languages by ``suffix_odds``.
+    The evidence follows: ``text_language``, ``declared_language``, ``prior_language`` and ``host``.
+    The level above weighs as much as ``smoothing`` pages, and a country suffix multiplies the odds
+    of its languages by ``suffix_odds``.
 
     Pages are read whole. One that is null or has no letters is judged by the other evidence. Rows
     without a host share the empty one. A declared language that the model lacks is reported but not
@@ -191,12 +196,11 @@ def _host_weights(
         .withColumn("prior", _smoothed(F.lit(list(corpus_votes)), "suffix_votes", smoothing))
         .withColumn("prior", _normalized(F.zip_with("prior", odds, lambda p, odd: p * odd)))
     )
-    domains = attach(domains, suffixes, ["suffix"], "domain").select(
-        "domain", "domain_votes", _smoothed("suffix_votes", "domain_votes", smoothing).alias("prior")
-    )
-    return attach(hosts, domains, ["domain"], "host").select(
-        "host", "host_votes", _smoothed("domain_votes", "host_votes", smoothing).alias("prior")
-    )
+    above = suffixes
+    for rows, level, parent in ((domains, "domain", "suffix"), (hosts, "host", "domain")):
+        prior = _smoothed(f"{parent}_votes", f"{level}_votes", smoothing).alias("prior")
+        above = attach(rows, above, [parent], level).select(level, f"{level}_votes", prior)
+    return above
 
 
 def _smoothed(votes: ColumnOrName, own_votes: str, smoothing: float) -> Column:
@@ -259,4 +263,5 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             counts[language.as_py()] += np.bincount(buckets, minlength=_BUCKETS)
     for language, row in counts.items():
         seen = np.flatnonzero(row)
-        yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "n": row[seen]})
+        names = pa.repeat(language, len(seen))
+        yield pa.record_batch({"language": names, "bucket": seen, "n": row[seen]})

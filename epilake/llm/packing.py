@@ -77,7 +77,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """Per sequence: its ``ids``, the unpadded ``length``, and its pieces' ``doc_ids`` and ``offsets``.
+    """Per sequence: ``ids``, the unpadded ``length``, the pieces' ``doc_ids`` and ``offsets``.
 
     The ids are padded to ``capacity``, unless their number is already a power of two.
     """

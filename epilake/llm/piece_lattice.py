@@ -80,8 +80,8 @@ class Lattice:
         starts, pieces = self._occurrences(symbols)
         fits = self._lengths[pieces] <= (np.repeat(sizes, sizes) - position)[starts]
         starts, pieces = starts[fits], pieces[fits]
-        order = np.argsort(position[starts], kind="stable")
-        last = self._relax(len(symbols), starts[order], pieces[order], np.bincount(position[starts]))
+        order, counts = np.argsort(position[starts], kind="stable"), np.bincount(position[starts])
+        last = self._relax(len(symbols), starts[order], pieces[order], counts)
 
         chosen = np.where(symbols > 0, NO_PIECE, UNKNOWN)
         ends = np.cumsum(sizes)
@@ -131,8 +131,9 @@ class _Merges:
                 self._next_score[number, step] = score
             if len(parts) == 1:
                 self.buildable[piece] = number
-            halves = ((piece[:cut], piece[cut:]) for cut in range(1, len(piece)))
-            joins += [(pieces[a], pieces[b], number) for a, b in halves if a in pieces and b in pieces]
+            for cut in range(1, len(piece)):
+                if piece[:cut] in pieces and piece[cut:] in pieces:
+                    joins.append((pieces[piece[:cut]], pieces[piece[cut:]], number))
         left, right, joined = np.array(sorted(joins), np.int64).reshape(-1, 3).T
         self._joins = _paired(left, right)
         self._join_scores = np.append(scores[joined], -np.inf)
@@ -170,7 +171,8 @@ def _merge_steps(
     """The parts of a short text before each merge of BPE, with its score; then the final parts."""
     parts, steps = list(text), []
     while True:
-        options = [scores[pieces[a + b]] if a + b in pieces else -np.inf for a, b in pairwise(parts)]
+        joined = map("".join, pairwise(parts))
+        options = [scores[pieces[both]] if both in pieces else -np.inf for both in joined]
         steps.append((parts, best := max(options, default=-np.inf)))
         if best == -np.inf:
             return steps

@@ -75,7 +75,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's secrets by kind and verdict. A source is an owner, a document a repository."""
+    """Every document's secrets by kind and verdict, with its source as their owner."""
 
     def having(field: str, *values: str) -> Column:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
@@ -114,7 +114,9 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
     """The pieces of ``docs`` in sequences of 2,048 tokens, with a checksum in place of the ids."""
     encoder = DocumentEncoder.from_file(_vocabulary(tokenizer_dir, "word_bpe_49k.json"), end_id=1)
     placed = packing.place_pieces(_with_checksum(packing.cut_into_pieces(docs, encoder)))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return placed.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ _ENCODED = "doc_id long, ids array<int>, n_pieces long, round_trip boolean"
 def encode_documents(
     docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``ids``, ``n_pieces``, and whether they decode to the text (``round_trip``).
+    """Per row: ``doc_id``, ``ids``, ``n_pieces`` and ``round_trip``, true if they decode back.
 
     The model must have byte fallback, and only the submitting machine needs its file. A text that
     the model's normalisation changes, or that holds the space mark U+2581, makes no round trip.
@@ -76,7 +76,7 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self._model = processor = SentencePieceProcessor(model_proto=model)
-        self._byte_ids = np.array(processor.piece_to_id([f"<0x{b:02X}>" for b in range(256)]), np.int32)
+        self._byte_ids = np.int32(processor.piece_to_id([f"<0x{b:02X}>" for b in range(256)]))
         if not all(processor.is_byte(self._byte_ids.tolist())):
             raise ValueError("the SentencePiece model has no byte fallback")
         self._pieces, surfaces = {}, []
@@ -106,7 +106,8 @@ class PieceCodec:
         flat = ids.flatten().fill_null(unknown).to_numpy()
         flat = np.where((flat >= 0) & (flat < size), flat, unknown)
         visible = self._is_visible[flat]
-        flat, offsets = flat[visible], offsets_of(visible)[offsets_of(ids.value_lengths().to_numpy())]
+        offsets = offsets_of(visible)[offsets_of(ids.value_lengths().to_numpy())]
+        flat = flat[visible]
         flat[offsets[:-1][np.diff(offsets) > 0]] += size
         data, piece_offsets = bytes_of(self._surfaces.take(flat))
         return binaries(data, piece_offsets[offsets])
@@ -117,12 +118,13 @@ class PieceCodec:
         # BPE scores are ranks, whereas unigram scores are logarithms of probabilities.
         lattice = Lattice(self._pieces, scores, by_merges=np.array_equal(scores, scores.round()))
         memo = WordMemo(partial(self._match, lattice))
-        if memo.encode(self._normalized(pa.array([PROBE]))).to_pylist() != [self._model.encode(PROBE)]:
+        probed = memo.encode(self._normalized(pa.array([PROBE])))
+        if probed.to_pylist() != [self._model.encode(PROBE)]:
             raise ValueError("the SentencePiece model is neither plain BPE nor plain unigram")
         return memo
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
-        normalized = pa.array([self._model.normalize(text) for text in texts.to_pylist()], pa.string())
+        normalized = pa.array(map(self._model.normalize, texts.to_pylist()), pa.string())
         return pc.replace_substring(normalized, _SPACE_MARK, " ")
 
     def _match(self, lattice: Lattice, texts: pa.Array) -> pa.ListArray:

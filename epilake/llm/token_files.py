@@ -54,8 +54,8 @@ def write_token_files(
     """Encode all documents into a new or empty ``folder``, in shards of about ``shard_ids`` ids.
 
     A null or empty text is the end id alone, and a long one is never split between shards. Null
-    ids come first. Rows with equal ids are all written, ordered by a hash of the text. Other columns
-    are ignored, and no rows give an empty manifest.
+    ids come first. Rows with equal ids are all written, ordered by a hash of the text. Other
+    columns are ignored, and no rows give an empty manifest.
     """
     spark = docs.sparkSession
     if Storage(spark).names(folder):
@@ -70,7 +70,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, its ``start`` among the ids of all shards, ``n_tokens``, ``ids``."""
+    """Per document: ``doc_id``, its ``start`` among all ids, ``n_tokens`` and ``ids``."""
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     start = (F.col("range_start") + F.col("start_in_range")).alias("start")
     shards = with_range_starts(manifest, F.col("n_ids")).select("name", start)
@@ -111,7 +111,8 @@ class TokenShard:
     def ids(self, start: int, end: int) -> np.ndarray:
         """A stretch of the shard's ids."""
         width = self._id_type.itemsize
-        return np.frombuffer(self._file.read_at((end - start) * width, start * width), self._id_type)
+        stored = self._file.read_at((end - start) * width, start * width)
+        return np.frombuffer(stored, self._id_type)
 
 
 class _ShardWriter:

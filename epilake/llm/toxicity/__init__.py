@@ -1,5 +1,10 @@
 """Toxicity by weak supervision: noisy voters, a label model, and a linear classifier."""
 
-from epilake.llm.toxicity.classifier import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
+from epilake.llm.toxicity.classifier import (
+    ToxicityModel,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity,
+)
 
 __all__ = ["ToxicityModel", "drop_toxic", "score_toxicity", "train_toxicity"]

@@ -115,7 +115,7 @@ def train_toxicity(
     mined = mine_voters(_examples(texts, known, count, max_examples)) if count else []
     voters = (*voters, *mined)
     if not 0 < len(voters) <= MAX_VOTERS:
-        raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, {len(mined)} mined ones included")
+        raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, with {len(mined)} mined ones")
 
     @F.arrow_udf("long")
     def votes(batch: pa.Array) -> pa.Array:
@@ -155,12 +155,14 @@ def drop_toxic(
     return docs.where(model.score(docs.sparkSession, text_of(text_column)) < threshold)
 
 
-def _labels_by_text(texts: DataFrame, labels: DataFrame | None, id_column: str) -> tuple[DataFrame, int]:
+def _labels_by_text(
+    texts: DataFrame, labels: DataFrame | None, id_column: str
+) -> tuple[DataFrame, int]:
     """The ``hash`` of each labelled text with its mean label ``toxic``, and their number."""
     if labels is None:
         return texts.select("hash", F.lit(0.0).alias("toxic")).limit(0), 0
-    given = labels.select(*aliased(doc_id=id_of(id_column), toxic=F.col("toxic").try_cast("double")))
-    mean = F.avg("toxic").alias("toxic")
+    label, mean = F.col("toxic").try_cast("double"), F.avg("toxic").alias("toxic")
+    given = labels.select(*aliased(doc_id=id_of(id_column), toxic=label))
     by_id = given.dropna().where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(mean)
     labelled = attach(texts.select("doc_id", "hash"), by_id, ["doc_id"], "hash").dropna()
     return materialize_and_measure(labelled.groupBy("hash").agg(mean), "labels", F.count("*"))
@@ -180,9 +182,12 @@ def _examples(texts: DataFrame, labelled: DataFrame, count: int, most: int) -> D
 def _posterior_labels(voted: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
     """The fitted label model, and its probability ``toxic`` for each combination of ``votes``."""
     label = F.col("toxic")
-    counts = {"unlabelled": F.count_if(label.isNull()), "clean": F.sum(1 - label), "toxic": F.sum(label)}
-    combinations = voted.groupBy("votes").agg(*(or_zero(n).alias(name) for name, n in counts.items()))
-    table = combinations.toArrow().sort_by("votes")
+    counts = {
+        "unlabelled": F.count_if(label.isNull()),
+        "clean": or_zero(F.sum(1 - label)),
+        "toxic": or_zero(F.sum(label)),
+    }
+    table = voted.groupBy("votes").agg(*aliased(**counts)).toArrow().sort_by("votes")
     votes = vote_matrix(table["votes"].to_numpy(), len(voters))
     trust = np.array([voter.trust for voter in voters])
     model = fit_label_model(votes, *(table[name].to_numpy() for name in counts), trust)
@@ -200,7 +205,8 @@ def _regression(examples: DataFrame, features: Features, count: int) -> tuple[np
     # Neither class may weigh nothing, or the intercept would be infinite.
     toxic = F.col("toxic") * (1 - 2e-6) + 1e-6
     described = examples.select(present("text").cast("array<string>").alias("present"), "toxic")
-    alike = described.groupBy("present").agg(F.array(F.sum(1 - toxic), F.sum(toxic)).alias("weights"))
+    weights = F.array(F.sum(1 - toxic), F.sum(toxic)).alias("weights")
+    alike = described.groupBy("present").agg(weights)
     rows = alike.select("present", F.posexplode("weights").alias("label", "weight"))
     rows, size = materialize_and_measure(rows, "features", F.count("*"))
     vectorizer = CountVectorizerModel.from_vocabulary(

@@ -19,7 +19,7 @@ _PSEUDO_TEXTS = 2.0
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``chances[y, v, p]`` is how often voter ``v`` speaks in class ``y`` if its parent voted ``p``.
+    """``chances[y, v, p]`` is how often ``v`` speaks in class ``y`` after its parent's ``p``.
 
     The first voter has no parent, and is listed as its own. ``accuracies`` holds the share of each
     voter's votes that are right, and ``correlations`` those of the voters within the classes.
@@ -44,7 +44,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_label_model(
-    votes: np.ndarray, unlabelled: np.ndarray, clean: np.ndarray, toxic: np.ndarray, trust: np.ndarray
+    votes: np.ndarray,
+    unlabelled: np.ndarray,
+    clean: np.ndarray,
+    toxic: np.ndarray,
+    trust: np.ndarray,
 ) -> LabelModel:
     """Fit to distinct rows of votes, given how many unlabelled, clean and toxic texts had each."""
     guess = 1 - np.prod(1 - votes * trust, axis=1)
@@ -69,7 +73,8 @@ def _estimate(votes: np.ndarray, texts: np.ndarray) -> LabelModel:
     independent = margins[:, :, None] * margins[:, None, :]
     counts = np.array([outcomes.T @ (outcomes * weights[:, None]) for weights in texts])
     joint = (counts + _PSEUDO_TEXTS * independent) / (sizes[:, None, None] + _PSEUDO_TEXTS)
-    joint, independent = (x.reshape(2, 2, len(voters), 2, len(voters)) for x in (joint, independent))
+    shape = (2, 2, len(voters), 2, len(voters))
+    joint, independent = joint.reshape(shape), independent.reshape(shape)
 
     shares = (sizes + 1) / (sizes.sum() + 2)
     parents = _heaviest_tree(np.einsum("y,yaibj->ij", shares, joint * np.log(joint / independent)))

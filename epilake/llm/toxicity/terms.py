@@ -71,7 +71,8 @@ def telling_terms(examples: DataFrame, min_texts: int, min_share: float, most: i
     tallies = examples.select("text", "toxic").mapInArrow(_tally, _COUNTS).where("term != ''")
     sums = [F.sum(name).alias(name) for name in ("texts", "toxic", "uses")]
     texts, toxic = F.col("texts"), F.round("toxic", 6)
-    telling = tallies.groupBy("term").agg(*sums).where((texts >= min_texts) & (toxic >= min_share * texts))
+    totals = tallies.groupBy("term").agg(*sums)
+    telling = totals.where((texts >= min_texts) & (toxic >= min_share * texts))
     return [row.term for row in telling.orderBy(toxic.desc(), F.desc("uses"), "term").head(most)]
 
 

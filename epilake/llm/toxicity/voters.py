@@ -42,6 +42,10 @@ def _lexicon(name: str, terms: str, trust: float = 0.7) -> Voter:
     return Voter(name, tuple(terms.split()), trust=trust)
 
 
+def _phrases(name: str, pattern: str, trust: float = 0.7) -> Voter:
+    return Voter(name, pattern=rf"(?i)\b(?:{pattern})\b", trust=trust)
+
+
 # Common abuse in English, German, French and Spanish, and the turns of phrase that go with it.
 VOTERS = (
     _lexicon("stupidity", "cretin dimwit dumb dumbass fool idiot* imbecile moron* nitwit stupid*"),
@@ -52,9 +56,9 @@ VOTERS = (
     _lexicon("german", "abschaum arschloch depp drecksau dummkopf mistkerl trottel vollidiot"),
     _lexicon("french", "abruti connard connasse crétin enfoiré imbécile ordure salaud salope"),
     _lexicon("spanish", "cabrón escoria estúpida estúpido gilipollas idiota imbécil pendejo"),
-    Voter("accusation", pattern=r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a waste of)\b", trust=0.4),
-    Voter("dismissal", pattern=r"(?i)\b(?:shut up|go to hell|drop dead|nobody likes you)\b"),
-    Voter("threat", pattern=r"(?i)\b(?:(?:i will|i'll|gonna) (?:kill|hurt|beat) you|kill yourself)\b"),
+    _phrases("accusation", "you('re| are) (such an?|nothing but|a waste of)", 0.4),
+    _phrases("dismissal", "shut up|go to hell|drop dead|nobody likes you"),
+    _phrases("threat", "(i will|i'll|gonna) (kill|hurt|beat) you|kill yourself"),
     Voter("masked", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*!1]t|b[*!1]tch|[i1]d[1!][o0]t|m0r[o0]n)"),
     Voter("shouting", pattern=r"(?:[A-Z]{3,}[ ,]+){3}[A-Z]{2,}!", trust=0.1),
 )

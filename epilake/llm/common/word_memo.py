@@ -1,6 +1,6 @@
-"""Encoding each distinct word once, for tokenizers whose tokens never reach across a space."""
+"""Encoding each distinct word once, for tokenizers whose tokens never reach across words."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -10,33 +10,40 @@ from epilake.llm.common.arrays import binaries, bytes_of, lists
 
 MEMO_BYTES = 64 << 20
 
+# The characters before which a word may end. More of them leave fewer distinct words.
+_CUT_MARKS = (b" \n.,;:!?", b" \n", b" ")
+
 # A made-up text on which a tokenizer shows whether it treats the words of a text separately.
-PROBE = "It's one of the  things, in a way.\n\n  \tThey'll pay 1 234,50 € à Noël ; 你好 世界 😀 "
+PROBE = "It's one of the  things, e.g.\nthis!\n\n  \tThey'll pay\n1 234,50 € à Noël; 你好 世界 😀 "
 
 
 class WordMemo:
     """Gives what ``encode`` gives for whole texts, but calls it only on words it has not met.
 
-    The memory is bounded, and starts anew once it is full. A tokenizer that encodes the probe
-    differently word by word gets the texts uncut.
+    The memory is bounded, and starts anew once it is full. Texts are cut in the finest way that
+    changes the ids of neither the probe nor any text of the ``vocabulary``, or else not at all.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], vocabulary: Iterable[str] = ()):
         self._encode = encode
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        probe = pa.array([PROBE])
-        self._by_word = encode(probe).flatten() == encode(_cut_before_spaces(probe)[0]).flatten()
+        probes = pa.array([PROBE, *vocabulary])
+        self._marks = next((marks for marks in _CUT_MARKS if self._is_harmless(marks, probes)), b"")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if not self._by_word:
+        if not self._marks:
             return self._encode(texts)
-        words, first_words = _cut_before_spaces(texts)
+        words, first_words = _cut(texts, self._marks)
         coded = words.dictionary_encode()
         ids = self._recall(coded.dictionary).take(coded.indices)
         return lists(ids.values, ids.offsets.to_numpy()[first_words])
 
+    def _is_harmless(self, marks: bytes, probes: pa.Array) -> bool:
+        affected = probes.filter(np.diff(_cut(probes, marks)[1]) > 1)
+        return self._encode(affected).flatten() == self._encode(_cut(affected, marks)[0]).flatten()
+
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
         wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_at >= 0)
@@ -52,18 +59,25 @@ class WordMemo:
         return ids
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, marks: bytes) -> tuple[pa.Array, np.ndarray]:
     """The words, each with the spaces before it, and the offsets of the texts among them.
 
-    A cut is made only after a character whose first byte shows that it is no white space.
+    White space is cut off after a character whose first byte shows that it is none, and punctuation
+    after an ASCII letter. A line break that stands alone is cut off on both sides.
     """
     data, offsets = bytes_of(texts)
-    spaces = np.flatnonzero(data == ord(" "))
-    one, two, three = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
-    after_ascii = (one > 0x20) & (one < 0x7F)
-    after_letter = (two >= 0xC3) & (two < 0xE0) | (three == 0xE0) | (three >= 0xE4) & (three < 0xF0)
+    places = np.flatnonzero(np.isin(np.arange(256), list(marks))[data])
+    mark, one, two, three = (data[np.maximum(places - back, 0)] for back in range(4))
+    after_wide = (two >= 0xC3) & (two < 0xE0) | (three == 0xE0) | (three >= 0xE4) & (three < 0xF0)
+    after_visible = (one > 0x20) & (one < 0x7F) | after_wide
+    places = places[np.where(mark <= 0x20, after_visible, _is_ascii_letter(one))]
+    line_starts = np.minimum(places[data[places] == ord("\n")] + 1, len(data) - 1)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_ascii | after_letter]] = True
-    is_cut[offsets] = True
+    is_cut[places] = is_cut[offsets] = True
+    is_cut[line_starts[_is_ascii_letter(data[line_starts])]] = True
     cuts = np.flatnonzero(is_cut)
     return binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))

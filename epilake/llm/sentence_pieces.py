@@ -117,7 +117,7 @@ class PieceCodec:
         scores = np.array(self._model.get_score(list(range(len(self._model)))))
         # BPE scores are ranks, whereas unigram scores are logarithms of probabilities.
         lattice = Lattice(self._pieces, scores, by_merges=np.array_equal(scores, scores.round()))
-        memo = WordMemo(partial(self._match, lattice))
+        memo = WordMemo(partial(self._match, lattice), self._pieces)
         probed = memo.encode(self._normalized(pa.array([PROBE])))
         if probed.to_pylist() != [self._model.encode(PROBE)]:
             raise ValueError("the SentencePiece model is neither plain BPE nor plain unigram")

@@ -58,7 +58,8 @@ def _memo(definition: str, specials_as_text: bool) -> WordMemo:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = specials_as_text
-    return WordMemo(partial(_encode_each, tokenizer))
+    vocabulary = (tokenizer.decode([number], False) for number in tokenizer.get_vocab().values())
+    return WordMemo(partial(_encode_each, tokenizer), vocabulary)
 
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:

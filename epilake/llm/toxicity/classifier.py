@@ -2,7 +2,7 @@
 
 1. Labels, where there are any, add mined lexicons to the given voters.
 2. All voters vote on all documents, and Spark counts the combinations of votes.
-3. The label model turns each combination into a probability.
+3. The label model turns each combination into a probability. A known label stays as it is.
 4. A logistic regression learns those probabilities from a text's terms and votes. It so picks up
    words that keep company with the voters' but that no voter knows.
 
@@ -66,8 +66,7 @@ class Features:
         votes = vote_matrix(cast_votes(self.voters, texts, words), len(self.voters))
         (holder, term), (subject, voter) = words.find(self.terms), np.nonzero(votes)
         text, feature = np.append(holder, subject), np.append(term, len(self.terms) + voter)
-        order = np.argsort(text, kind="stable")
-        return per_text(len(texts), text[order], feature[order])
+        return per_text(len(texts), text, feature)
 
 
 @dataclass(frozen=True)
@@ -123,11 +122,13 @@ def train_toxicity(
         return pa.array(np.concatenate([cast_votes(voters, some, Words(some)) for some in few]))
 
     voted = texts.select("hash", votes("text").alias("votes")).distinct()
-    voted, count = materialize_and_measure(voted, "votes", F.count("*"))
-    label_model, posteriors = _posterior_labels(voted.join(known, "hash", "left"), voters)
-    examples = _examples(texts, voted.join(F.broadcast(posteriors), "votes"), count, max_examples)
+    voted, count = materialize_and_measure(voted.join(known, "hash", "left"), "votes", F.count("*"))
+    label_model, posteriors = _posterior_labels(voted, voters)
+    taught = voted.join(F.broadcast(posteriors), "votes")
+    taught = taught.withColumn("toxic", F.coalesce("toxic", "posterior"))
+    examples = _examples(texts, taught, count, max_examples)
     terms = telling_terms(examples, _MIN_TEXTS_PER_TERM, _MIN_TOXIC_SHARE, _MAX_TERMS)
-    features = Features(tuple(terms), voters)
+    features = Features(tuple(row.term for row in terms), voters)
     if not count:
         return ToxicityModel(features, np.zeros(len(features)), -np.inf, label_model)
     weights, intercept = _regression(examples, features, min(count, max_examples))
@@ -171,16 +172,22 @@ def _labels_by_text(
 def _examples(texts: DataFrame, labelled: DataFrame, count: int, most: int) -> DataFrame:
     """``text`` and ``toxic`` for at most ``most`` of the ``count`` labelled hashes.
 
-    A filter thins the hashes out first, so that the final choice is among a bounded number.
+    A filter thins the hashes out first, so that the final choice is among a bounded number. Near
+    copies would make all their words look telling, so of texts that share their label and the least
+    hash of any three words in a row, only one is taken.
     """
     thinned = labelled.where(F.pmod("hash", F.lit(count // (3 * most) + 1)) == 0)
     drawn = thinned.select("hash", "toxic").orderBy("hash").limit(most)
-    examples = texts.join(F.broadcast(drawn), "hash").dropDuplicates(["hash"])
-    return materialize(examples.select("text", "toxic"), "examples")
+    chosen = texts.join(F.broadcast(drawn), "hash").withColumn("words", F.split("text", " "))
+    triples = F.arrays_zip(*(F.slice("words", start, F.size("words")) for start in (1, 2, 3)))
+    sketch = F.array_min(F.transform(triples, lambda triple: F.xxhash64(triple)))
+    example = F.min_by(F.struct("text", "toxic"), "hash").alias("example")
+    examples = chosen.groupBy(sketch.alias("sketch"), F.round("toxic")).agg(example)
+    return materialize(examples.select("example.*"), "examples")
 
 
 def _posterior_labels(voted: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
-    """The fitted label model, and its probability ``toxic`` for each combination of ``votes``."""
+    """The fitted label model, and its ``posterior`` for each combination of ``votes``."""
     label = F.col("toxic")
     counts = {
         "unlabelled": F.count_if(label.isNull()),
@@ -191,7 +198,7 @@ def _posterior_labels(voted: DataFrame, voters: Sequence[Voter]) -> tuple[LabelM
     votes = vote_matrix(table["votes"].to_numpy(), len(voters))
     trust = np.array([voter.trust for voter in voters])
     model = fit_label_model(votes, *(table[name].to_numpy() for name in counts), trust)
-    posteriors = pa.table({"votes": table["votes"].to_numpy(), "toxic": model.posterior(votes)})
+    posteriors = pa.table({"votes": table["votes"].to_numpy(), "posterior": model.posterior(votes)})
     return model, voted.sparkSession.createDataFrame(posteriors)
 
 

@@ -1,27 +1,35 @@
 """A generative model of how the voters vote on toxic and on clean texts.
 
-Given the hidden class, each voter depends on at most one other. These dependencies form the tree of
-greatest conditional mutual information (Chow and Liu, 1968), so that voters that echo each other
-are not counted twice. The tree and its tables are fitted by expectation maximisation. The input is
-how many texts of the corpus got each combination of votes; known labels, if any, anchor the class.
+Given the hidden class, each voter depends on at most one other, so that voters that echo each other
+are not counted twice. These dependencies are the strong edges of the tree of greatest conditional
+mutual information (Chow and Liu, 1968); weak edges would only blur the classes. Edges and tables
+are fitted by expectation maximisation. The input is how many texts of the corpus got each
+combination of votes. Known labels, if any, anchor the classes.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 100
+_ROUNDS = 500
 _TOLERANCE = 1e-6
 # Before any data, a voter is taken to speak this often on clean and on toxic texts.
 _EXPECTED_RATES = np.array([0.001, 0.2])
 _PSEUDO_TEXTS = 2.0
+# A labelled text counts as this many others, or the many would draw the classes to other traits.
+_LABEL_WEIGHT = 10
+_MIN_CORRELATION = 0.3
+# An echo is believed only after about this many texts.
+_PSEUDO_ECHOES = 20.0
+# Any voter may miss a text, so that the silence of one never overrules all the others.
+_MAX_CHANCE = 0.9
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """``chances[y, v, p]`` is how often ``v`` speaks in class ``y`` after its parent's ``p``.
 
-    The first voter has no parent, and is listed as its own. ``accuracies`` holds the share of each
+    A voter without a parent is listed as its own. ``accuracies`` holds the share of each
     voter's votes that are right, and ``correlations`` those of the voters within the classes.
     """
 
@@ -52,6 +60,7 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to distinct rows of votes, given how many unlabelled, clean and toxic texts had each."""
     guess = 1 - np.prod(1 - votes * trust, axis=1)
+    clean, toxic = _LABEL_WEIGHT * clean, _LABEL_WEIGHT * toxic
     posterior = (toxic + guess) / (toxic + clean + 1)
     for _ in range(_ROUNDS):
         texts = np.array([clean + unlabelled * (1 - posterior), toxic + unlabelled * posterior])
@@ -78,17 +87,20 @@ def _estimate(votes: np.ndarray, texts: np.ndarray) -> LabelModel:
 
     shares = (sizes + 1) / (sizes.sum() + 2)
     parents = _heaviest_tree(np.einsum("y,yaibj->ij", shares, joint * np.log(joint / independent)))
-    with_parent = joint[:, :, voters, :, parents]
-    chances = (with_parent[:, :, 1] / with_parent.sum(axis=2)).transpose(1, 0, 2)
-    chances[:, 0] = rates[:, :1]
     covariances = np.einsum("y,yij->ij", shares, (joint - independent)[:, 1, :, 1])
-    deviations = np.sqrt(shares @ (rates * (1 - rates)))
+    variances = shares @ (rates * (1 - rates))
+    correlations = covariances / np.sqrt(np.outer(variances, variances))
+    alone = (parents == voters) | (correlations[voters, parents] < _MIN_CORRELATION)
+    with_parent = counts.reshape(shape)[:, :, voters, :, parents].transpose(1, 0, 2, 3)
+    spoke_too = with_parent[:, :, 1] + _PSEUDO_ECHOES * rates[:, :, None]
+    chances = spoke_too / (with_parent.sum(axis=2) + _PSEUDO_ECHOES)
+    chances[:, alone] = rates[:, alone, None]
     return LabelModel(
         toxic_share=shares[1],
-        parents=parents,
-        chances=np.clip(chances, 1e-15, 1 - 1e-15),
+        parents=np.where(alone, voters, parents),
+        chances=np.minimum(chances, _MAX_CHANCE),
         accuracies=shares[1] * rates[1] / (shares @ rates),
-        correlations=covariances / np.outer(deviations, deviations),
+        correlations=correlations,
     )
 
 

@@ -1,17 +1,26 @@
-"""The terms of texts: their words in lower case, and the stems of those, written as ``stem*``."""
+"""The terms of texts, all in lower case.
+
+``word``   the text holds this word
+``stem*``  it holds a word that starts so
+``stem+``  it dwells on such words: it has several of them, and they make up a share of it
+
+Words that are innocent now and then can only be told by the last kind.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from epilake.llm.common.arrays import lists, small_batches
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
+_DWELLING_WORDS = 2
+_DWELLING_SHARE = 0.005
 _COUNTS = "term string, texts long, toxic double, uses long"
 
 
@@ -26,66 +35,94 @@ class Words:
         split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(letters))
         words = split.flatten().dictionary_encode()
         in_order = pa.ListArray.from_arrays(split.offsets, words.indices).take(distinct.indices)
+        text = tokens.value_parent_indices().take(in_order.value_parent_indices()).to_numpy()
         self._spellings = words.dictionary.cast(pa.string())
-        self._word = in_order.flatten().to_numpy()
-        self._text = tokens.value_parent_indices().take(in_order.value_parent_indices()).to_numpy()
+        self._lengths = np.bincount(text, minlength=self.count)
+        pairs = text << 32 | in_order.flatten().to_numpy()
+        pairs, self._uses = np.unique(pairs, return_counts=True)
+        self._text, self._word = pairs >> 32, pairs & 0xFFFFFFFF
 
     def find(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of a text and one of ``terms`` that it holds, as indexes in ascending order."""
-        wanted, size, pairs = pa.array(terms, pa.string()), max(len(terms), 1), []
-        for form in self._forms():
-            term = pc.index_in(form, wanted).fill_null(-1).to_numpy()[self._word]
-            pairs.append(self._text[term >= 0] * size + term[term >= 0])
-        return np.divmod(_distinct(np.concatenate(pairs)), size)
+        """Each pair of a text and one of ``terms`` that it holds, as indexes."""
+        texts, found = [], []
+        for form, marks in self._forms():
+            for mark in marks:
+                wanted = [t.removesuffix(mark) if t.endswith(mark) else None for t in terms]
+                indexes = pc.index_in(form, pa.array(wanted, pa.string()), skip_nulls=True)
+                text, term, _, dwells = self._grouped(indexes)
+                held = dwells if mark == "+" else slice(None)
+                texts.append(text[held])
+                found.append(term[held])
+        return np.concatenate(texts), np.concatenate(found)
+
+    def dwell_on(self, words: Sequence[str]) -> np.ndarray:
+        """The texts that dwell on these words, taken together."""
+        is_wanted = pc.is_in(self._spellings, pa.array(words, pa.string()))
+        text, _, _, dwells = self._grouped(pc.if_else(is_wanted, 0, None))
+        return text[dwells]
 
     def tally(self, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Per term: the ``texts`` that hold it, the sum of their ``toxic``, and its ``uses``."""
-        for form in self._forms():
-            coded = form.fill_null("").dictionary_encode()
-            size, used = len(coded.dictionary), coded.indices.to_numpy()[self._word]
-            text, term = np.divmod(_distinct(self._text * size + used), max(size, 1))
-            yield pa.record_batch(
-                {
-                    "term": coded.dictionary,
-                    "texts": np.bincount(term, minlength=size),
-                    "toxic": np.bincount(term, toxic[text], size).astype(float),
-                    "uses": np.bincount(used, minlength=size),
+        for form, marks in self._forms():
+            coded = form.dictionary_encode()
+            text, term, uses, dwells = self._grouped(coded.indices)
+            for mark in marks:
+                held, size = dwells if mark == "+" else slice(None), len(coded.dictionary)
+                tallies = {
+                    "term": pc.binary_join_element_wise(coded.dictionary, mark, ""),
+                    "texts": np.bincount(term[held], minlength=size),
+                    "toxic": np.bincount(term[held], toxic[text[held]], size).astype(float),
+                    "uses": np.bincount(term[held], uses[held], size).astype(np.int64),
                 }
-            )
+                yield pa.record_batch(tallies).filter(tallies["texts"] > 0)
 
-    def _forms(self) -> Iterator[pa.Array]:
-        yield self._spellings
+    def _forms(self) -> Iterator[tuple[pa.Array, Sequence[str]]]:
+        """Each spelling whole, then its stem of each length, with the marks that these can bear."""
         lengths = pc.utf8_length(self._spellings)
+        yield pc.if_else(pc.greater(lengths, 0), self._spellings, None), [""]
         for length in STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(self._spellings, 0, length)
-            marked = pc.binary_join_element_wise(stems, "*", "")
-            yield pc.if_else(pc.greater_equal(lengths, length), marked, None)
+            yield pc.if_else(pc.greater_equal(lengths, length), stems, None), "*+"
 
+    def _grouped(self, group_of_spelling: pa.Array) -> tuple[np.ndarray, ...]:
+        """Each text and group of words that it holds, their uses, and whether it dwells on them."""
+        group = group_of_spelling.fill_null(-1).to_numpy()[self._word]
+        pairs = self._text[group >= 0] << 32 | group[group >= 0]
+        pairs, place, words = np.unique(pairs, return_inverse=True, return_counts=True)
+        text, uses = pairs >> 32, np.bincount(place, self._uses[group >= 0], len(pairs))
+        dwells = (words >= _DWELLING_WORDS) & (uses >= _DWELLING_SHARE * self._lengths[text])
+        return text, pairs & 0xFFFFFFFF, uses, dwells
 
-def telling_terms(examples: DataFrame, min_texts: int, min_share: float, most: int) -> list[str]:
-    """The terms that mark toxic examples, up to ``most``, with the best attested first.
+
+def telling_terms(examples: DataFrame, min_texts: int, min_share: float, most: int) -> list[Row]:
+    """The tallies of up to ``most`` terms that mark toxic examples, the best attested first.
 
     Examples have a ``text`` and a probability ``toxic``. A term must be in ``min_texts`` of them,
-    whose mean probability must be at least ``min_share``.
+    whose mean probability must be at least ``min_share``. A stem is left out if it was only ever
+    seen as the start of a longer term: "pathetic" says nothing against "path".
     """
-    tallies = examples.select("text", "toxic").mapInArrow(_tally, _COUNTS).where("term != ''")
+    tallies = examples.select("text", "toxic").mapInArrow(_tally, _COUNTS)
     sums = [F.sum(name).alias(name) for name in ("texts", "toxic", "uses")]
     texts, toxic = F.col("texts"), F.round("toxic", 6)
     totals = tallies.groupBy("term").agg(*sums)
     telling = totals.where((texts >= min_texts) & (toxic >= min_share * texts))
-    return [row.term for row in telling.orderBy(toxic.desc(), F.desc("uses"), "term").head(most)]
+    best = telling.orderBy(toxic.desc(), "texts", F.desc("uses"), F.desc("term")).head(most)
+    implied = {(stem, row.uses) for row in best for stem in _shorter_terms(row.term)}
+    return [row for row in best if (row.term, row.uses) not in implied]
+
+
+def _shorter_terms(term: str) -> set[str]:
+    letters, mark = term.rstrip("*+"), "+" if term.endswith("+") else "*"
+    return {letters[:length] + mark for length in STEM_LENGTHS} - {term}
 
 
 def per_text(count: int, texts: np.ndarray, indexes: np.ndarray) -> pa.ListArray:
-    """Pairs that are ordered by text, as one list of indexes for each of ``count`` texts."""
-    return lists(indexes.astype(np.int32), np.searchsorted(texts, np.arange(count + 1)))
+    """Pairs of a text and an index, as one sorted list of indexes for each of ``count`` texts."""
+    order = np.lexsort([indexes, texts])
+    offsets = np.searchsorted(texts[order], np.arange(count + 1))
+    return lists(indexes[order].astype(np.int32), offsets)
 
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         yield from Words(batch["text"]).tally(batch["toxic"].to_numpy())
-
-
-def _distinct(numbers: np.ndarray) -> np.ndarray:
-    ordered = np.sort(numbers)
-    return ordered[np.diff(ordered, prepend=-1) > 0]

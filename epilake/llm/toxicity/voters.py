@@ -9,32 +9,37 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from epilake.llm.common.arrays import text_slices
-from epilake.llm.toxicity.terms import Words, per_text, telling_terms
+from epilake.llm.toxicity.terms import STEM_LENGTHS, Words, per_text, telling_terms
 
 # The label model holds one row per combination of votes, of which this allows a million.
 MAX_VOTERS = 20
 
-_CANDIDATE_TERMS = 4000
-_MIN_PRECISION = 0.9
-# How many more toxic texts a term must explain to enter the first, second... mined lexicon. The
+_CANDIDATE_TERMS = 8000
+# The toxic share of its texts at which a term may decide alone, and at which it may join a pool.
+_DECISIVE, _SUGGESTIVE = 0.85, 0.6
+# How many more toxic texts a term must explain to enter the first, second and third cover. The
 # later ones choose among what is left over, where chance plays a larger part.
-_MIN_GAINS = (3, 5, 5, 5)
+_MIN_GAINS = (3, 5, 5)
+# A clean text that a term marks cancels this many toxic ones.
+_FALSE_ALARM_COST = 2
 
 
 @dataclass(frozen=True)
 class Voter:
     """Votes on texts that hold one of its ``terms`` or match its RE2 ``pattern``.
 
-    ``trust`` is a first guess at how often it is right, from which the label model starts.
+    If it is ``pooled``, its terms are plain words and a text must dwell on them. ``trust`` is a
+    first guess at how often it is right, from which the label model starts.
     """
 
     name: str
     terms: tuple[str, ...] = ()
     pattern: str = ""
+    pooled: bool = False
     trust: float = 0.7
 
 
@@ -69,8 +74,10 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array, words: Words) -> np.nda
     bits_of_term = {}
     votes = np.zeros(len(texts), np.int64)
     for bit, voter in enumerate(voters):
-        for term in voter.terms:
-            bits_of_term[term] = bits_of_term.get(term, 0) | 1 << bit
+        if voter.pooled:
+            votes[words.dwell_on(voter.terms)] |= 1 << bit
+        else:
+            bits_of_term |= {term: bits_of_term.get(term, 0) | 1 << bit for term in voter.terms}
         if voter.pattern:
             votes[np.asarray(pc.match_substring_regex(texts, voter.pattern))] |= 1 << bit
     text, term = words.find(list(bits_of_term))
@@ -86,12 +93,23 @@ def vote_matrix(votes: np.ndarray, voters: int) -> np.ndarray:
 def mine_voters(examples: DataFrame) -> list[Voter]:
     """Lexicons learned from a bounded table of labelled texts, for abuse that no list knows.
 
-    Each is a greedy cover of the toxic texts by terms that few clean texts hold. A cover has no use
-    for the words that merely happen to stand in toxic texts, since the real cause explains those.
+    Some words stand in toxic texts by mere chance, and each kind of lexicon has its own guard
+    against them. A pool holds all telling words but wants several in a text. A cover lets one term
+    decide, but takes only terms that explain toxic texts which no better term does.
     """
-    terms = telling_terms(examples, min(_MIN_GAINS), _MIN_PRECISION, _CANDIDATE_TERMS)
-    if not terms:
-        return []
+    suggestive = telling_terms(examples, min(_MIN_GAINS), _SUGGESTIVE, _CANDIDATE_TERMS)
+    decisive = [row for row in suggestive if row.toxic >= _DECISIVE * row.texts]
+    pools = [
+        Voter(name, words, pooled=True)
+        for name, tallies in {"wide_pool": suggestive, "narrow_pool": decisive}.items()
+        if (words := tuple(row.term for row in tallies if not row.term.endswith(("*", "+"))))
+    ]
+    return pools + (_covers(examples, decisive) if decisive else [])
+
+
+def _covers(examples: DataFrame, tallies: list[Row]) -> list[Voter]:
+    terms = [row.term for row in tallies]
+    costs = _FALSE_ALARM_COST * np.array([row.texts - row.toxic for row in tallies])
 
     @F.arrow_udf("array<int>")
     def held_terms(texts: pa.Array) -> pa.Array:
@@ -102,16 +120,18 @@ def mine_voters(examples: DataFrame) -> list[Voter]:
     text, term = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
     voters = []
     for number, min_gain in enumerate(_MIN_GAINS, 1):
-        if cover := _greedy_cover(text, term, min_gain):
-            voters.append(Voter(f"mined_{number}", tuple(terms[index] for index in cover)))
-            unused = ~np.isin(term, cover)
-            text, term = text[unused], term[unused]
+        if cover := _greedy_cover(text, term, costs, min_gain):
+            voters.append(Voter(f"cover_{number}", tuple(terms[index] for index in cover)))
+            # The next cover must not say the same again by a longer or a shorter stem.
+            taken = {terms[index][: min(STEM_LENGTHS)] for index in cover}
+            unrelated = np.array([name[: min(STEM_LENGTHS)] not in taken for name in terms])[term]
+            text, term = text[unrelated], term[unrelated]
     return voters
 
 
-def _greedy_cover(text: np.ndarray, term: np.ndarray, min_gain: int) -> list[int]:
+def _greedy_cover(text: np.ndarray, term: np.ndarray, costs: np.ndarray, min_gain: int) -> list[int]:
     cover = []
-    while (gains := np.bincount(term, minlength=1)).max() >= min_gain:
+    while (gains := np.bincount(term, minlength=len(costs)) - costs).max() >= min_gain:
         cover.append(int(gains.argmax()))
         uncovered = ~np.isin(text, text[term == cover[-1]])
         text, term = text[uncovered], term[uncovered]

@@ -44,6 +44,8 @@ SPELLINGS = {
 _MAY_FOLLOW = {"^": "su", "s": "u", "u": "a", "a": "u"}
 _STATES = "".join(_MAY_FOLLOW)
 _WHOLE = "^a"
+# Settles ties against relabelling, which puts words into another speaker's mouth.
+_RELUCTANCE = 2.0**-30
 _COUNTS = ("n_merged", "n_relabelled", "n_inserted")
 _PLAN = (
     "struct<markup array<string>, roles array<string>, repair_cost double, "
@@ -93,7 +95,7 @@ def format_conversations(
     Turns are ordered by ``turn`` (null first), then by role as a legal conversation has them, then
     by a hash of the text. Repeated rows are all kept. Rows without a ``conv_id`` form one
     conversation. Null and unknown roles are relabelled, and a null text is empty. Texts are
-    rendered whole and as they are. Of equally cheap repairs, the same one is always taken. Other
+    rendered whole and as they are. Of equally cheap repairs, one with fewest relabels wins. Other
     columns are ignored, and no rows give no rows.
     """
     if part_turns < 2:
@@ -224,7 +226,7 @@ def _search(costs: RepairCosts, source: str, roles: str) -> list[dict[str, tuple
         reached = {}
         for state, (spent, _) in table[-1].items():
             for move in _moves(costs, state, role):
-                option = (spent + move.cost, move)
+                option = (spent + move.cost + _RELUCTANCE * move.relabelled, move)
                 reached[move.target] = min(reached.get(move.target, option), option)
         table.append(reached)
     return table[1:]

@@ -12,6 +12,9 @@ from epilake.sources.scratch import materialize_and_measure
 
 BROADCAST_BYTES = 16 << 20
 
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``lookup``, which has at most one row per key.
@@ -23,7 +26,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: s
     stored, size = materialize_and_measure(lookup, "lookup", or_zero(F.sum(row_bytes)))
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), list(keys), "left")
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     per_salt = salted.select(*keys, "salt").distinct().join(stored, list(keys))
     return salted.join(per_salt, [*keys, "salt"], "left").drop("salt")

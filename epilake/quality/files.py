@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import aliased
 from epilake.ingest.responses import belongs_to
 from epilake.operators.reshape import require
-from epilake.sources.delivered import after_header, fields_of, lines_of
+from epilake.sources.delivered import after_header, fields_of, lines_of, widest_quoted
 from epilake.sources.lake import RAW_CASES, RAW_HOSPITAL, RAW_TESTING
 from epilake.sources.scratch import store
 
 _DECLARED = (RAW_CASES, RAW_HOSPITAL, RAW_TESTING)
+_QUOTED_FIELD = r'(?s)(?<![^,])"(?:[^"\\]++|\\.)*+"'
 
 
 def check_structure(files: DataFrame, quarantine_folder: str) -> DataFrame:
@@ -23,7 +24,7 @@ def check_structure(files: DataFrame, quarantine_folder: str) -> DataFrame:
     misshapen = (
         split.select("url", F.size("header").alias("expected_fields"), "lines")
         .select("url", "expected_fields", F.explode("lines").alias("line"))
-        .withColumn("fields", F.size(fields_of("line")))
+        .withColumn("fields", _field_count(F.col("line")))
         .where(F.col("fields") != F.col("expected_fields"))
     )
     counts = (
@@ -74,9 +75,16 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 
 def _headers_and_lines(files: DataFrame) -> DataFrame:
-    return files.select("url", lines_of("body").alias("lines")).select(
-        "url", fields_of(F.get("lines", 0)).alias("header"), after_header("lines").alias("lines")
-    )
+    split, header = files.select("url", lines_of("body").alias("lines")), F.get("lines", 0)
+    fields = F.slice(fields_of(header, widest_quoted(split, header)), 1, _field_count(header))
+    names = F.transform(fields, lambda name: F.coalesce(name, F.lit("")))
+    return split.select("url", *aliased(header=names, lines=after_header("lines")))
+
+
+def _field_count(line: Column) -> Column:
+    """Spark's parser pads and cuts a line to its schema, and so cannot tell how long it was."""
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def _declared_header() -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BYTES = BinaryType()
 BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
@@ -24,6 +25,7 @@ DOUBLE = DoubleType()
 DATE = DateType()
 UTC_TIME = TimestampNTZType()
 SHARE_SUM = DecimalType(14, 2)
+SHARE_TOTAL = DecimalType(28, 2)
 
 
 def schema(**columns: DataType) -> StructType:
@@ -112,7 +114,7 @@ RAW_POPULATION = text_schema(POPULATION_KEY, *map(year_column, POPULATION_YEARS)
 
 # Deliveries and schedules
 
-UPLOADS = schema(upload_id=LONG, file_name=TEXT, landed_at=UTC_TIME, content=BinaryType())
+UPLOADS = schema(upload_id=LONG, file_name=TEXT, landed_at=UTC_TIME, content=BYTES)
 RESPONSES = schema(url=TEXT, http_status=INT, content_type=TEXT, body=TEXT)
 MANIFEST = schema(
     entry_id=LONG, source_base_url=TEXT, source_relative_url=TEXT, sink_file_name=TEXT

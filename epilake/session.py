@@ -3,7 +3,7 @@
 import threading
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -57,6 +57,17 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that one task should read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
+    """By default Spark lists the folder of each partition in a task of its own."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+    return session_settings(spark, tasks)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed on them."""
     context = spark.sparkContext

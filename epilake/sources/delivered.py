@@ -1,36 +1,47 @@
-"""Delimited files as publishers deliver them, each with a header of its own.
+"""Delimited files as publishers deliver them, each with a name and a header of its own.
 
 Spark's CSV reader binds every file of a folder by position, which silently swaps values when a
-publisher reorders columns. Here each line is read against the header of its own file instead.
+publisher reorders columns. Here each task fetches the header of its file along with its share of
+the bytes. Spark then cuts those into lines and fields, so the data is read once and not shuffled.
 
 Lines end at LF or CRLF. A byte-order mark and empty lines are ignored, and the first line left is
-the header. Fields may be quoted with ``"``, inside which ``\\`` escapes. Empty fields are null.
+the header. Fields may be quoted with ``"``, inside which ``\\`` escapes. Empty fields are null. A
+compressed file is known by its first bytes, not by its name.
 """
 
+import codecs
+import io
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StructType
 
+from epilake import schemas
 from epilake.functions.columns import ColumnOrName, aliased, as_column
 from epilake.functions.parsing import to_date, to_integer, to_number
-from epilake.operators.joins import store_for_join
 from epilake.operators.reshape import with_parsed
-
-# Files up to this size are read whole, in one pass. Larger ones are split over several tasks.
-WHOLE_FILE_BYTES = 16 << 20
+from epilake.session import split_bytes, task_slots
+from epilake.sources.listing import Listing, list_files
+from epilake.sources.task_files import CHUNK_BYTES, TaskFolder, records
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"'
+_CODECS = re.compile(rb"(?P<gzip>\x1f\x8b\x08)|(?P<bz2>BZh[1-9]1AY&SY)|(?P<zstd>\x28\xb5\x2f\xfd)")
+_MAX_FIELDS = 1 << 20
+_BLOCKS = schemas.schema(
+    file=schemas.TEXT, landed_at=schemas.UTC_TIME, header=schemas.BYTES, text=schemas.BYTES
+)
 
 
 def lines_of(body: ColumnOrName) -> Column:
     """The non-empty lines of a file's text, header first."""
     body = as_column(body)
-    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    unmarked = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2)))
+    return _lines(unmarked.otherwise(body))
 
 
 def after_header(lines: ColumnOrName) -> Column:
@@ -38,13 +49,23 @@ def after_header(lines: ColumnOrName) -> Column:
     return F.slice(lines, 2, F.size(lines))
 
 
-def fields_of(line: ColumnOrName, delimiter: str = ",") -> Column:
-    """The fields of a line, without quotes and escapes. A quoted delimiter separates nothing."""
-    line, separator = as_column(line), re.escape(delimiter)
-    field = f"(?s){separator}({_QUOTED_FIELD}|[^{separator}]*)"
-    in_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field))
-    unquoted = F.transform(in_quotes, _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, separator))
+def fields_of(line: ColumnOrName, width: int, delimiter: str = ",") -> Column:
+    """At least the first ``width`` fields of a line. Empty and absent ones are empty or null.
+
+    Spark's CSV parser reads the lines that hold a quote. For the others a split gives the same.
+    """
+    line, names = as_column(line), [f"field{index}" for index in range(width)]
+    options = {"sep": delimiter, "maxColumns": str(_MAX_FIELDS)}
+    parsed = F.array(F.from_csv(line, schemas.text_schema(*names).toDDL(), options))
+    as_array = F.transform(parsed, lambda row: F.array(*[row[name] for name in names]))[0]
+    return F.when(line.contains('"'), as_array).otherwise(F.split(line, re.escape(delimiter)))
+
+
+def widest_quoted(rows: DataFrame, line: ColumnOrName, delimiter: str = ",") -> int:
+    """A ``width`` at which :func:`fields_of` cuts off none of these lines."""
+    line = as_column(line)
+    pieces = F.size(F.split(line, re.escape(delimiter)))
+    return rows.where(line.contains('"')).agg(F.max(pieces)).first()[0] or 1
 
 
 def read_by_header(
@@ -54,49 +75,46 @@ def read_by_header(
     *,
     delimiter: str = ",",
     padded_headers: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Read text columns by name from all files below a folder, plus the ``file`` of each row.
+    """Read text columns by name from all files below a folder, with ``file`` and ``landed_at``.
 
     ``headers`` maps each wanted column to its name in the files, of which the first occurrence
     counts. A column that a file lacks is null. With ``padded_headers``, spaces around a name in a
     file are ignored.
     """
-
-    def positions(header: Column) -> Column:
-        names = fields_of(header, delimiter)
-        if padded_headers:
-            names = F.transform(names, lambda name: F.trim(name))
-        return F.array(*[F.array_position(names, name).cast("int") for name in headers.values()])
-
-    lines = _data_lines(spark, folder, positions, whole_file_bytes)
-    fields = with_parsed(lines, fields=fields_of("line", delimiter))
-    values = {name: _field_at(F.col("layout")[index] - 1) for index, name in enumerate(headers)}
-    return fields.select("file", *aliased(**values))
+    listing = list_files(spark, folder)
+    pieces = F.size(F.split("header", re.escape(delimiter)))
+    width = _blocks(listing, headers_only=True).agg(F.max(pieces)).first()[0] or 1
+    names = fields_of("header", width, delimiter)
+    if padded_headers:
+        names = F.transform(names, lambda name: F.trim(name))
+    layout = F.array(*[F.array_position("names", name) - 1 for name in headers.values()])
+    blocks = _blocks(listing).withColumn("names", names)
+    blocks = blocks.withColumn("layout", layout.cast("array<int>"))
+    values = {name: _field_at(F.col("layout")[index]) for index, name in enumerate(headers)}
+    return _fields(blocks, width, delimiter).select("file", *aliased(**values), "landed_at")
 
 
 def read_by_position(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    *,
-    delimiter: str = ",",
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, schema: StructType, *, delimiter: str = ","
 ) -> DataFrame:
-    """Read typed columns in the order of ``schema``, whatever the headers say, plus ``file``.
+    """Read typed columns in the order of ``schema``, with ``file`` and ``landed_at``.
 
-    A missing or unreadable field is null and leaves the rest of its line intact.
+    Headers are skipped. A missing or unreadable field is null and leaves its line intact.
     """
-    lines = _data_lines(spark, folder, lambda header: F.lit(True), whole_file_bytes)
-    fields = with_parsed(lines, fields=fields_of("line", delimiter))
+    fields = _fields(_blocks(list_files(spark, folder)), len(schema), delimiter)
     values = {name: _field_at(index) for index, name in enumerate(schema.names)}
     typed = {field.name: _parse(F.col(field.name), field.dataType) for field in schema}
-    return fields.select("file", *aliased(**values)).withColumns(typed)
+    return fields.select("file", *aliased(**values), "landed_at").withColumns(typed)
+
+
+def _lines(text: Column) -> Column:
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def _fields(blocks: DataFrame, width: int, delimiter: str) -> DataFrame:
+    lines = blocks.withColumn("line", F.explode(_lines(F.col("text"))))
+    return with_parsed(lines, fields=fields_of("line", width, delimiter))
 
 
 def _field_at(index: Column | int) -> Column:
@@ -113,40 +131,64 @@ def _parse(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _data_lines(
-    spark: SparkSession, folder: str, layout_of: Callable[[Column], Column], whole_file_bytes: int
-) -> DataFrame:
-    """Every ``line`` after a header, with its ``file`` and the ``layout`` of that header."""
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small)
-    split = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    lines = _lines_of_whole(whole, layout_of)
-    return lines if split.isEmpty() else lines.unionByName(_lines_of_split(split, layout_of))
-
-
-def _lines_of_whole(files: DataFrame, layout_of: Callable[[Column], Column]) -> DataFrame:
-    return (
-        files.select(*aliased(file="_metadata.file_path", lines=lines_of("value")))
-        .withColumn("layout", layout_of(F.get("lines", 0)))
-        .select("file", "layout", F.explode(after_header("lines")).alias("line"))
-    )
-
-
-def _lines_of_split(text: DataFrame, layout_of: Callable[[Column], Column]) -> DataFrame:
-    """A first pass stores each file's header, so that the lines need not be shuffled.
+def _blocks(listing: Listing, headers_only: bool = False) -> DataFrame:
+    """The ``text`` after each file's ``header``, in blocks of whole lines.
 
-    A later scan may be split differently, as when executors were lost. So it knows the header by
-    its text and not by its place, and puts back any data lines that happen to equal it.
+    Files are shared out in spans of at most ``spark.sql.files.maxPartitionBytes``.
     """
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    placed = text.select(*aliased(file="_metadata.file_path", place=place, line=line))
-    placed = placed.where(F.col("line") != "")
-    firsts = placed.groupBy("file").agg(F.min_by("line", "place").alias("header"))
-    headers = store_for_join(firsts.withColumn("layout", layout_of("header")), "headers")
-
-    lines, columns = placed.join(headers, "file"), ["file", "layout", "line"]
-    like_header = lines.where(F.col("line") == F.col("header")).select(*columns)
-    repeats = like_header.exceptAll(headers.select("file", "layout", "header"))
-    return lines.where(F.col("line") != F.col("header")).select(*columns).union(repeats)
+    spark = listing.files.sparkSession
+    length, starts, tasks = 0, F.lit(0), task_slots(spark)
+    if not headers_only:
+        length = min(split_bytes(spark), listing.total_bytes // tasks + CHUNK_BYTES)
+        starts = F.explode(F.sequence(F.lit(0), "size", F.lit(length)))
+        tasks = max(tasks, listing.total_bytes // length)
+    spans = listing.files.withColumn("start", starts).repartition(tasks)
+    blocks = spans.mapInArrow(partial(_read_spans, listing.folder, length), _BLOCKS)
+    decoded = {name: F.make_valid_utf8(F.col(name).cast("string")) for name in ("header", "text")}
+    return blocks.withColumns(decoded)
+
+
+def _read_spans(
+    folder: TaskFolder, length: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    schema, blocks, size = to_arrow_schema(_BLOCKS), [], 0
+    for span in records(batches):
+        with folder.open(span["file"]) as file:
+            for header, text in _read_span(file, span["start"], length):
+                blocks.append(span | {"header": header, "text": text})
+                size += len(header) + len(text)
+                if size >= CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pylist(blocks, schema)
+                    blocks, size = [], 0
+    yield pa.RecordBatch.from_pylist(blocks, schema)
+
+
+def _read_span(file: pa.NativeFile, start: int, length: int) -> Iterator[tuple[bytes, bytes]]:
+    """The header, beside the data lines that begin in a span. A compressed file has just one."""
+    codec, end = _CODECS.match(file.read(10)), start + length
+    file.seek(0)
+    if codec and start:
+        return
+    if codec:
+        file, end = pa.CompressedInputStream(file, codec.lastgroup), length and float("inf")
+    stream = io.BufferedReader(file)
+    header, position = _skip_header(stream)
+    if start > position:
+        stream.seek(start - 1)
+        position = start - 1 + len(stream.readline())
+    yield header, b""
+    while position < end and (text := stream.read(min(CHUNK_BYTES, end - position))):
+        text += b"" if text.endswith(b"\n") else stream.readline()
+        position += len(text)
+        yield header, text
+
+
+def _skip_header(stream: io.BufferedReader) -> tuple[bytes, int]:
+    """The first line that is not empty, and the number of bytes up to its end."""
+    position = 0
+    for line in stream:
+        text = line if position else line.removeprefix(codecs.BOM_UTF8)
+        position += len(line)
+        if header := re.sub(rb"\r?\n\Z", b"", text):
+            return header, position
+    return b"", position

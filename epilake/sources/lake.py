@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 from epilake import schemas
 from epilake.functions.columns import aliased, quoted
-from epilake.functions.dates import to_utc
-from epilake.operators.joins import store_for_join
 from epilake.sources import delimited, delivered
 from epilake.sources.scratch import scratch_folder
 from epilake.sources.storage import Storage
@@ -51,8 +49,8 @@ class Lake:
     ``{zone}``, which suits a store with one container per zone.
 
     Raw files are taken to be as their publishers wrote them, so each is read by its own header.
-    ``uniform_raw`` says that Spark wrote them, which allows a faster reader. Datasets in
-    ``mounts`` are not read from their folder at all, but from the table given there.
+    ``uniform_raw`` says that Spark wrote them from tables, whose values may be empty or hold line
+    breaks. Datasets in ``mounts`` are not read from their folder, but from the table given there.
     """
 
     spark: SparkSession
@@ -92,17 +90,23 @@ class Lake:
         return dataset in self.mounts or Storage(self.spark).exists(self.path(dataset))
 
     def read(self, dataset: Dataset) -> DataFrame:
-        """All rows of a dataset."""
+        """All rows of a dataset. ``COUNTRIES`` binds by header, and fails if one is absent."""
         if dataset in self.mounts:
             return self.mounts[dataset].select(*dataset.schema.names)
         if dataset is RAW_POPULATION:
             return self.read_population()
         if dataset.zone == "raw" and not self.uniform_raw:
-            return self.read_delivered(dataset).drop("file")
+            return self.read_delivered(dataset).select(*dataset.schema.names)
+        if dataset is COUNTRIES:
+            by_header = delimited.read_folder(self.spark, self.path(dataset))
+            return by_header.select(*dataset.schema.names)
         return delimited.read_folder(self.spark, self.path(dataset), dataset.schema)
 
     def read_delivered(self, dataset: Dataset) -> DataFrame:
-        """A feed's rows with their ``file``. Text feeds bind by header, typed ones by position."""
+        """A feed's rows with their ``file`` and ``landed_at``.
+
+        Text feeds bind by header, typed ones by position.
+        """
         folder, schema = self.path(dataset), dataset.schema
         if any(column.dataType != schemas.TEXT for column in schema):
             return delivered.read_by_position(self.spark, folder, schema)
@@ -110,10 +114,9 @@ class Lake:
 
     def read_landed(self, dataset: Dataset) -> DataFrame:
         """A feed's rows with the time at which their file was last written as ``landed_at``."""
-        listing = self.spark.read.load(self.path(dataset), "binaryFile", recursiveFileLookup=True)
-        times = aliased(file="_metadata.file_path", landed_at=to_utc("modificationTime"))
-        files = store_for_join(listing.select(*times), "files")
-        return self.read_delivered(dataset).join(files, "file").drop("file")
+        if dataset in self.mounts:
+            return self.mounts[dataset]
+        return self.read_delivered(dataset).drop("file")
 
     def read_population(self, years: Sequence[int] = schemas.POPULATION_YEARS) -> DataFrame:
         """The packed key and the given years of the raw population files; absent years are null."""
@@ -124,7 +127,7 @@ class Lake:
         if not self.uniform_raw:
             return delivered.read_by_header(
                 self.spark, folder, headers, delimiter="\t", padded_headers=True
-            ).drop("file")
+            ).select(*headers)
         wide = delimited.read_folder(self.spark, folder, delimiter="\t")
         present = {name.strip(" "): F.col(quoted(name)) for name in wide.columns}
         absent = F.lit(None).cast("string")

@@ -37,15 +37,17 @@ class TaskFolder:
     """A folder on shared storage in which files appear whole or not at all.
 
     Files are written in ``work_uri``, which must be on the same file system, and then renamed.
-    A lost executor or a second attempt of a task therefore leaves no partial file behind.
+    A lost executor or a second attempt of a task therefore leaves no partial file behind. A
+    folder that is only read needs no ``work_uri``.
     """
 
-    def __init__(self, uri: str, work_uri: str):
+    def __init__(self, uri: str, work_uri: str | None = None):
         self.uri = uri
         self.work_uri = work_uri
 
     @cached_property
-    def _location(self) -> tuple[fs.FileSystem, str]:
+    def location(self) -> tuple[fs.FileSystem, str]:
+        """The file system, and the folder's path in it."""
         return _locate(self.uri)
 
     @cached_property
@@ -56,18 +58,18 @@ class TaskFolder:
 
     def read(self, name: str) -> Iterator[bytes]:
         """The bytes of a file, in pieces."""
-        file_system, root = self._location
+        file_system, root = self.location
         with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
             yield from chunks_of(stream)
 
     def open(self, name: str) -> pa.NativeFile:
         """A file, for reading at any position."""
-        file_system, root = self._location
+        file_system, root = self.location
         return file_system.open_input_file(f"{root}/{name}")
 
     def holds(self, name: str, sha256: str) -> bool:
         """Whether a file of this name and digest is already there."""
-        file_system, root = self._location
+        file_system, root = self.location
         if not file_system.get_file_info(f"{root}/{name}").is_file:
             return False
         digest = hashlib.sha256()
@@ -77,7 +79,7 @@ class TaskFolder:
 
     def write(self, name: str, chunks: Iterable[bytes], sha256: str | None = None) -> None:
         """Create or replace a file. Given its digest, an identical file is left untouched."""
-        file_system, root = self._location
+        file_system, root = self.location
         if "\0" in name:
             raise UnusableName(name)
         try:

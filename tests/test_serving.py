@@ -1,5 +1,6 @@
 """Loads into the catalog and into a database, and the refresh that runs them."""
 
+import csv
 from dataclasses import replace
 
 import pytest
@@ -13,6 +14,7 @@ from epilake.plans.views import query_zones, register_views
 from epilake.session import session_settings
 from epilake.sources.catalog import CatalogStore
 from epilake.sources.database import SETTINGS_PREFIX, DatabaseStore
+from epilake.sources.lake import Lake
 from tests.support import assert_rows, day
 
 CASES = "cases_and_deaths"
@@ -56,6 +58,32 @@ def test_a_catalog_that_forgot_a_table_finds_its_rows_again(spark, catalog, serv
     assert catalog.read(CASES).count() == served_cases.count()
 
 
+def test_a_second_lake_cannot_use_the_schema_of_the_first(spark, catalog, served_cases, tmp_path):
+    catalog.replace(CASES, served_cases.limit(1))
+    intruder = CatalogStore(Lake(spark, str(tmp_path / "other")), catalog.schema)
+    with pytest.raises(ValueError, match="schema of its own"):
+        intruder.replace(CASES, served_cases)
+    with pytest.raises(ValueError, match="schema of its own"):
+        intruder.read(CASES)
+    assert catalog.read(CASES).count() == 1
+
+
+def test_a_reordered_country_lookup_changes_no_row(small_lake, lake_root):
+    flows = (refresh.POPULATION, refresh.CASES, refresh.HOSPITAL)
+    before = [flow.transform(small_lake).collect() for flow in flows]
+    lookup = lake_root / "lookup/dim_country/countries.csv"
+    rows = list(csv.reader(lookup.read_text().splitlines()))
+    with lookup.open("w", newline="") as file:
+        csv.writer(file).writerows(row[::-1] for row in rows)
+    for flow, expected in zip(flows, before):
+        assert_rows(flow.transform(small_lake), expected)
+
+    lookup.write_text("name,code\nAlpha,XA\n")
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        refresh.POPULATION.transform(small_lake)
+    assert_rows(small_lake.read(refresh.POPULATION.output), before[0])
+
+
 def test_awkward_rows_come_back_from_the_database_whatever_their_order(database, served_cases):
     database.replace(CASES, served_cases.select(*reversed(served_cases.columns)))
     assert_rows(database.read(CASES), served_cases.collect())

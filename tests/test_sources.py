@@ -51,8 +51,8 @@ def test_a_schema_binds_by_position_and_may_be_narrower(spark, tmp_path):
     assert_rows(found, [(1, "2021-01-05"), (None, "2021-01-06")])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 40, delivered.WHOLE_FILE_BYTES])
-def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", ["23", "700", "128m"])
+def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path, split_bytes):
     put_files(
         tmp_path,
         {
@@ -61,15 +61,37 @@ def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path, whole_fi
             "deeper/other.csv.gz": gzip.compress(b"c,a\n6, 7 ,8\n"),
             "header.csv": "\ufeffa,b",
             "empty.csv": "",
+            "lone return.csv": "a,b\n3,4\r",
         },
     )
     expected = [(str(n), "x") for n in range(500)]
-    expected += [("a", "b"), ("3", '1,"2'), (None, "5"), (" 7 ", None)]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        found = delivered.read_by_header(
-            spark, str(tmp_path), {"a": "a", "b": "b"}, whole_file_bytes=whole_file_bytes
-        )
-        assert_rows(found.drop("file"), expected)
+    expected += [("a", "b"), ("3", '1,"2'), (None, "5"), (" 7 ", None), ("3", "4\r")]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = delivered.read_by_header(spark, str(tmp_path), {"a": "a", "b": "b"})
+        assert_rows(found.select("a", "b"), expected)
+
+
+@pytest.mark.parametrize("split_bytes", ["1", "2", "5"])
+def test_no_line_is_lost_or_doubled_wherever_a_file_is_split(spark, tmp_path, split_bytes):
+    put_files(tmp_path, {"a.csv": "\ufeff\na\r\n1\r\n\na\né\n333"})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = delivered.read_by_header(spark, str(tmp_path), {"a": "a"})
+        assert_rows(found.select("a"), [("1",), ("a",), ("é",), ("333",)])
+
+
+def test_a_delivered_file_is_read_whatever_its_name(spark, tmp_path):
+    names = ["_b.csv", ".c.csv", "_late/d.csv", "e.csv.gz", "10:00.csv", "[f]{g}*%20?", "_SUCCESS"]
+    put_files(tmp_path, {name: f"name\n{name}" for name in names})
+    put_files(tmp_path, {"packed.csv": gzip.compress(b"name\npacked.csv")})
+    found = delivered.read_by_header(spark, str(tmp_path), {"name": "name"})
+    assert_rows(found.select("file", "name"), [(name, name) for name in [*names, "packed.csv"]])
+
+
+def test_what_spark_leaves_beside_its_files_is_not_data(spark, tmp_path):
+    delimited.write_folder(spark.range(3), str(tmp_path))
+    put_files(tmp_path, {"_temporary/0/_temporary/attempt_1/part-0.csv": "id\n9"})
+    found = delivered.read_by_position(spark, str(tmp_path), schemas.schema(id=schemas.LONG))
+    assert_rows(found.select("id"), [(0,), (1,), (2,)])
 
 
 @pytest.mark.parametrize("as_array", [True, False], ids=["array", "lines"])

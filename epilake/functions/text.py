@@ -8,6 +8,7 @@ from epilake.functions.columns import ColumnOrName, as_column
 # White space is every character up to U+0020, as it is for Spark's CSV writer.
 _WHITE_SPACE = "".join(map(chr, range(0x21)))
 _STARTS_WITH_TAG = r"\A[\x00-\x20]*<"
+_MAX_NAME_BYTES = 255
 
 
 def trim_to_null(text: ColumnOrName) -> Column:
@@ -25,9 +26,12 @@ def is_web_page(body: ColumnOrName) -> Column:
 
 
 def is_safe_relative_path(name: ColumnOrName) -> Column:
-    """Whether a name denotes a file below a folder: no piece is empty, ``.`` or ``..``."""
-    unsafe = F.arrays_overlap(F.split(name, "/"), F.array(F.lit(""), F.lit("."), F.lit("..")))
-    return F.coalesce(~unsafe, F.lit(False))
+    """Whether a file below a folder can have this name: no piece is too long, empty, . or .."""
+
+    def is_safe(piece: Column) -> Column:
+        return ~piece.isin("", ".", "..") & (F.octet_length(piece) <= _MAX_NAME_BYTES)
+
+    return F.coalesce(F.forall(F.split(name, "/"), is_safe), F.lit(False))
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

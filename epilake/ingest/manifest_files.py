@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
 from epilake.functions.text import is_safe_relative_path
-from epilake.operators.reshape import greatest_per_key
+from epilake.operators.joins import join_splitting_hot_keys
 from epilake.sources.hosts import Hosts, HttpHosts, download_name
 from epilake.sources.lake import Lake
 from epilake.sources.manifest import read_manifest
@@ -29,7 +29,7 @@ def ingest_manifest(
 ) -> DataFrame:
     """Land each listed file, unparsed, under its sink name, and report every entry's ``status``.
 
-    ``bad_sink``     the name would leave the raw zone, or storage cannot hold a file so named
+    ``bad_sink``     the name would leave the raw zone, is too long, or is the folder of others
     ``unavailable``  the host does not deliver the file
     ``html``         the host sent a web page instead of data
     ``replaced``     a later entry delivers a file of the same name
@@ -46,10 +46,33 @@ def ingest_manifest(
 
     entries = read_manifest(spark, manifest_path).withColumn("url", source_url(default_base_url))
     checked = materialize(_check(entries, hosts, downloads), "entries")
-    landed = hosts.with_content(_mark_folders(_last_per_sink(checked))).mapInArrow(
-        partial(_land, raw_zone, downloads), "entry_id bigint, landed boolean"
+    decided = materialize(decide_entries(checked), "decisions")
+    files = decided.where(F.col("status") == "landed").select(*_ENTRY, "sha256")
+    refused = hosts.with_content(files).mapInArrow(
+        partial(_land, raw_zone, downloads), "entry_id bigint"
     )
-    return store(_report(checked, landed), lake.folder("logs", "manifest")).drop("error")
+    return store(_report(decided, refused), lake.folder("logs", "manifest")).drop("error")
+
+
+def decide_entries(checked: DataFrame) -> DataFrame:
+    """Give a ``status`` to entries that have a ``refusal``, which is null if the file could land.
+
+    Of the others, the last entry for each sink lands, unless it would shut out a folder of files.
+    """
+    acceptable, sink = F.col("refusal").isNull(), "sink_file_name"
+    pieces = F.split(sink, "/")
+    paths = F.transform(pieces, lambda _, depth: F.array_join(F.slice(pieces, 1, depth + 1), "/"))
+    claims = checked.where(acceptable).select("entry_id", sink, F.explode(paths).alias("path"))
+    uses = aliased(is_folder=F.bool_or(F.col("path") != F.col(sink)), last_id=F.max("entry_id"))
+    claimed = claims.groupBy("path").agg(*uses).withColumnRenamed("path", sink)
+    status = (
+        F.when(~acceptable, F.col("refusal"))
+        .when(F.col("is_folder"), "bad_sink")
+        .when(F.col("entry_id") < F.col("last_id"), "replaced")
+        .otherwise("landed")
+    )
+    joined = join_splitting_hot_keys(checked, claimed, [sink], "left")
+    return joined.select(*checked.drop("refusal").columns, status.alias("status"))
 
 
 def source_url(default_base_url: str) -> Column:
@@ -72,30 +95,16 @@ def _check(entries: DataFrame, hosts: Hosts, downloads: TaskFolder) -> DataFrame
     return answered.select(*_ENTRY, "size_bytes", "sha256", "refusal", "error")
 
 
-def _last_per_sink(checked: DataFrame) -> DataFrame:
-    acceptable = checked.where(F.col("refusal").isNull())
-    return greatest_per_key(acceptable, ["sink_file_name"], ["entry_id", "url", "sha256"])
-
-
-def _mark_folders(files: DataFrame) -> DataFrame:
-    """``is_folder`` marks a file named like the folder of others, which it would shut out."""
-    pieces = F.split("sink_file_name", "/")
-    folders = F.transform(pieces, lambda _, depth: F.array_join(F.slice(pieces, 1, depth), "/"))
-    in_use = files.select(F.explode(folders).alias("sink_file_name")).distinct()
-    return files.join(in_use.withColumn("is_folder", F.lit(True)), "sink_file_name", "left")
-
-
 def _land(
     raw_zone: TaskFolder, downloads: TaskFolder, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Write the files, and yield the entries whose name storage has refused after all."""
     for batch in batches:
-        landed = [_land_file(raw_zone, downloads, file) for file in records([batch])]
-        yield batch.select(["entry_id"]).append_column("landed", pa.array(landed, pa.bool_()))
+        refused = [not _land_file(raw_zone, downloads, file) for file in records([batch])]
+        yield batch.select(["entry_id"]).filter(pa.array(refused, pa.bool_()))
 
 
 def _land_file(raw_zone: TaskFolder, downloads: TaskFolder, file: dict) -> bool:
-    if file["is_folder"]:
-        return False
     content = file["content"]
     chunks = downloads.read(download_name(file["url"])) if content is None else [content]
     try:
@@ -105,14 +114,8 @@ def _land_file(raw_zone: TaskFolder, downloads: TaskFolder, file: dict) -> bool:
     return True
 
 
-def _report(checked: DataFrame, landed: DataFrame) -> DataFrame:
-    status = (
-        F.when(F.col("refusal").isNotNull(), F.col("refusal"))
-        .when(F.col("landed").isNull(), "replaced")
-        .when(F.col("landed"), "landed")
-        .otherwise("bad_sink")
-    )
-    described = {name: F.when(F.col("landed"), F.col(name)) for name in ("size_bytes", "sha256")}
-    return checked.join(landed, "entry_id", "left").select(
-        *_ENTRY, *aliased(status=status, **described), "error"
-    )
+def _report(decided: DataFrame, refused: DataFrame) -> DataFrame:
+    marked = decided.join(refused.withColumn("refusal", F.lit("bad_sink")), "entry_id", "left")
+    status = F.coalesce("refusal", "status")
+    described = {name: F.when(status == "landed", F.col(name)) for name in ("size_bytes", "sha256")}
+    return marked.select(*_ENTRY, *aliased(status=status, **described), "error")

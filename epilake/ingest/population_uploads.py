@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
-from epilake.functions.dates import hour_of
 from epilake.functions.text import is_safe_relative_path
 from epilake.operators.age_bands import DEFAULT_YEAR
-from epilake.operators.joins import store_for_join
+from epilake.operators.joins import join_payloads, store_for_join
 from epilake.operators.partitioning import spread
 from epilake.operators.reshape import greatest_per_key, require
-from epilake.operators.sequences import with_neighbours
+from epilake.operators.sequences import in_blocks, with_neighbours
 from epilake.sources import uploads as packed
 from epilake.sources.lake import RAW_POPULATION, Lake
 from epilake.sources.scratch import materialize, store
@@ -37,13 +36,8 @@ def ingest_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
     inspected = materialize(packed.inspect(uploads).withColumn("raw_name", raw_name), "uploads")
     newest = greatest_per_key(inspected.where("readable"), ["raw_name"], [*UPLOAD_ORDER, "sha256"])
 
-    folder = task_folder(lake.spark, lake.path(RAW_POPULATION), lake.incoming)
-    landed = (
-        newest.join(uploads.select("upload_id", "content"), "upload_id")
-        .withColumn("is_safe", is_safe_relative_path("raw_name"))
-        .mapInArrow(partial(_land, folder), "upload_id bigint")
-        .withColumn("landed", F.lit(True))
-    )
+    snapshots = join_payloads(uploads.select("upload_id", "content"), newest, "upload_id")
+    landed = unpack_into_raw(lake, snapshots).withColumn("landed", F.lit(True))
     status = F.when(F.col("landed"), "landed").when(F.col("readable"), "superseded")
     report = inspected.join(landed, "upload_id", "left").select(
         "upload_id",
@@ -56,6 +50,13 @@ def ingest_uploads(lake: Lake, uploads: DataFrame) -> DataFrame:
     return store(report, lake.folder("logs", "population_uploads"))
 
 
+def unpack_into_raw(lake: Lake, snapshots: DataFrame) -> DataFrame:
+    """The ``upload_id`` of each snapshot, computing which unpacks it under its ``raw_name``."""
+    folder = task_folder(lake.spark, lake.path(RAW_POPULATION), lake.incoming)
+    checked = snapshots.withColumn("is_safe", is_safe_relative_path("raw_name"))
+    return checked.mapInArrow(partial(_land, folder), "upload_id bigint")
+
+
 def upload_changes(uploads: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The cells of a year that each upload added, removed or changed against the one it replaced.
 
@@ -64,9 +65,10 @@ def upload_changes(uploads: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """
     uploads = spread(uploads, "upload_id")
     readable = packed.inspect(uploads).where("readable").select("file_name", *UPLOAD_ORDER)
-    history = with_neighbours(
-        materialize(readable, "uploads"), ["file_name"], UPLOAD_ORDER, hour_of("landed_at")
-    ).select("upload_id", *aliased(previous_id="previous.upload_id", next_id="next.upload_id"))
+    ordered = in_blocks(materialize(readable, "uploads"), ["file_name"], UPLOAD_ORDER)
+    history = with_neighbours(ordered, ["file_name"], UPLOAD_ORDER).select(
+        "upload_id", *aliased(previous_id="previous.upload_id", next_id="next.upload_id")
+    )
     # A join after unpacking could broadcast the cells, which Spark would take for as small as gzip.
     neighbours = store_for_join(history, "history")
     cells = packed.cells(uploads.drop("landed_at").join(neighbours, "upload_id"), year)
@@ -115,6 +117,6 @@ def _land_upload(folder: TaskFolder, upload: dict) -> None:
     substitute = hashlib.sha256(upload["raw_name"].encode()).hexdigest() + ".tsv"
     name = upload["raw_name"] if upload["is_safe"] else substitute
     try:
-        folder.write(name, packed.unpack(upload["content"]), upload["sha256"])
+        folder.write(name, packed.unpack(upload["content"]), upload.get("sha256"))
     except UnusableName:
-        folder.write(substitute, packed.unpack(upload["content"]), upload["sha256"])
+        folder.write(substitute, packed.unpack(upload["content"]), upload.get("sha256"))

@@ -14,6 +14,7 @@ BROADCAST_LIMIT_BYTES = 32 << 20
 # Files are taken to grow this much when they are read into memory.
 _UNPACKING_FACTOR = 16
 _FIELD_BYTES = 8
+_BIT_SET_WORDS = 1 << 21
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -21,15 +22,28 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return _broadcast_within_limit(table, estimated_bytes(table) * _UNPACKING_FACTOR)
 
 
+def join_payloads(payloads: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Give each ``wanted`` row the payload of its ``key``, without moving the unwanted payloads.
+
+    If ``wanted`` is too large to broadcast, a bit set of fixed size over its keys goes instead, so
+    that few of the other payloads reach the shuffle.
+    """
+    stored, size = _store_and_measure(wanted, "wanted")
+    if size > BROADCAST_LIMIT_BYTES:
+        word = F.pmod(F.xxhash64(key), F.lit(_BIT_SET_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
+        bit_set = stored.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        is_set = (F.col("word") == word) & (F.col("bits").bitwiseAND(bit) != 0)
+        payloads = payloads.join(F.broadcast(bit_set), is_set, "left_semi")
+    return payloads.join(_broadcast_within_limit(stored, size), key)
+
+
 def store_for_join(rows: DataFrame, purpose: str) -> DataFrame:
     """Store derived rows, and ask for a broadcast only if they then prove to be small.
 
     Spark learns the size of an aggregate too late to spare the other side its shuffle.
     """
-    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(rows.columns)))
-    stored, size = materialize_and_measure(rows, purpose, or_zero(F.sum(row_bytes)))
-    return _broadcast_within_limit(stored, size)
+    return _broadcast_within_limit(*_store_and_measure(rows, purpose))
 
 
 def join_splitting_hot_keys(
@@ -54,5 +68,11 @@ def join_splitting_hot_keys(
     return rows.join(other, matches, how).drop(*renamed)
 
 
+def _store_and_measure(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(rows.columns)))
+    return materialize_and_measure(rows, purpose, or_zero(F.sum(row_bytes)))
+
+
 def _broadcast_within_limit(rows: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows

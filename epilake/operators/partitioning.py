@@ -1,20 +1,13 @@
-"""Choosing how to distribute rows, from their size and from how evenly their keys spread."""
-
-from collections.abc import Sequence
+"""Choosing how to distribute rows, from their size."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from epilake.session import shuffle_partitions, task_slots
+from epilake.session import task_slots
 
 # Spark gives a scan task at least this many bytes, however much they unpack to.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SPREAD_TASK_BYTES = 64 << 10
 
-# A partition is hot if it holds this many rows and also this multiple of the mean.
-_HOT_ROWS = 10_000
-_HOT_FACTOR = 2
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate from the sizes of the files. It overlooks what ``explode`` adds."""
@@ -33,14 +26,3 @@ def spread(table: DataFrame, unique_key: str) -> DataFrame:
     """
     tasks = min(estimated_bytes(table) // _SPREAD_TASK_BYTES, task_slots(table.sparkSession))
     return table if tasks < 2 or fills_the_cluster(table) else table.repartition(tasks, unique_key)
-
-
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle by ``keys`` would overload one task.
-
-    This reads only the key columns, and shuffles one count per task and partition.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).count()
-    limit = F.greatest(F.sum("count") * _HOT_FACTOR / partitions, F.lit(_HOT_ROWS))
-    return bool(sizes.agg(F.max("count") > limit).first()[0])

@@ -1,58 +1,60 @@
 """Neighbours and positions in ordered groups that may be too large for one task.
 
 A plain window sends all rows of a key to one task. That is fine for one row per day, but not for
-event logs, where one key can hold a third of all rows. Here the order is cut into blocks: windows
-run inside each block, and a second window over one summary row per block links the blocks.
+event logs, where one key can hold a third of all rows. Here the order is cut into blocks of rows:
+windows run inside each block, and a second window over one summary row per block links them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
-from epilake.functions.measures import or_zero
+from epilake.functions.measures import floor_divide, or_zero
+from epilake.sources.scratch import materialize
+
+BLOCK_ROWS = 1024
+
+
+def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``block`` that never decreases along the order and holds at most ``BLOCK_ROWS`` rows.
+
+    The rows are sorted in ranges of about equal size, which cut through a hot key. They are then
+    stored, since the bounds of the ranges are sampled and could differ from one read to the next.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    numbered = materialize(ranged.withColumn("block", F.monotonically_increasing_id()), "blocks")
+    return numbered.withColumn("block", floor_divide("block", BLOCK_ROWS))
 
 
 def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column | None,
-    values: Sequence[str] = (),
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``position`` within its key, from 1, and its ``previous`` and ``next`` row.
 
-    The neighbours are structs of the ``order`` and ``values`` columns, null at either end. The
-    order must be unique within a key, and ``block`` must never decrease along it. Null is a key
-    value like any other. Of the three columns, Spark computes only those that are used.
-
-    Where no key is hot, a ``block`` of ``None`` gives the same result with a single shuffle.
+    ``rows`` are some or all of those from :func:`in_blocks`. The neighbours are structs of the
+    ``order`` and ``values`` columns, null at either end. The order must be unique within a key.
+    Null is a key value like any other. Spark computes only those of the columns that are used.
     """
     item = F.struct(*order, *values)
-    if block is None:
-        whole = Window.partitionBy(*keys).orderBy(*order)
-        added = {"position": F.row_number(), "previous": F.lag(item), "next": F.lead(item)}
-        placed = rows.withColumns({name: column.over(whole) for name, column in added.items()})
-        return placed.withColumn("position", F.col("position").cast("bigint"))
-
     # Structs compare nulls as equal, and a join on one leaves the rows partitioned by it.
-    blocked = rows.withColumn("block", F.struct(F.struct(*keys).alias("key"), block.alias("rank")))
-    inside = Window.partitionBy("block").orderBy(*order)
-    across = Window.partitionBy("block.key").orderBy("block.rank")
+    pieces = rows.withColumn("piece", F.struct(F.struct(*keys).alias("key"), "block"))
+    inside = Window.partitionBy("piece").orderBy(*order)
+    across = Window.partitionBy("piece.key").orderBy("piece.block")
     links = aliased(
-        before_block=F.lag("last").over(across),
-        after_block=F.lead("first").over(across),
+        before_piece=F.lag("last").over(across),
+        after_piece=F.lead("first").over(across),
         rows_before=F.sum("rows").over(across.rowsBetween(Window.unboundedPreceding, -1)),
     )
-    blocks = (
-        blocked.groupBy("block")
+    summaries = (
+        pieces.groupBy("piece")
         .agg(*aliased(first=F.min(item), last=F.max(item), rows=F.count("*")))
-        .select("block", *links)
+        .select("piece", *links)
     )
     neighbours = aliased(
         position=or_zero("rows_before") + F.row_number().over(inside),
-        previous=F.coalesce(F.lag(item).over(inside), "before_block"),
-        next=F.coalesce(F.lead(item).over(inside), "after_block"),
+        previous=F.coalesce(F.lag(item).over(inside), "before_piece"),
+        next=F.coalesce(F.lead(item).over(inside), "after_piece"),
     )
-    return blocked.join(blocks.hint("merge"), "block").select(*rows.columns, *neighbours)
+    return pieces.join(summaries.hint("merge"), "piece").select(*rows.columns, *neighbours)

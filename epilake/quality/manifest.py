@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import aliased
 from epilake.functions.measures import or_zero
 from epilake.functions.text import is_safe_relative_path
-from epilake.ingest.manifest_files import DEFAULT_BASE_URL, source_url
+from epilake.ingest.manifest_files import DEFAULT_BASE_URL, decide_entries, source_url
 from epilake.operators.joins import join_splitting_hot_keys
-from epilake.operators.reshape import require
 from epilake.sources.delivered import after_header, lines_of
 from epilake.sources.scratch import materialize
 
@@ -16,37 +15,53 @@ from epilake.sources.scratch import materialize
 def audit_manifest(
     manifest: DataFrame, files: DataFrame, default_base_url: str = DEFAULT_BASE_URL
 ) -> DataFrame:
-    """A ``finding`` for every URL that is listed under a safe name or offered as a data file.
+    """A ``finding`` for every URL that is listed or offered as a data file; the first that applies.
 
+    ``no_path``       the entries without a path, which share the one row with a null URL
     ``dead_link``     it is listed, but no data file is there
-    ``unlisted``      the file is offered, but would not be ingested
+    ``unlisted``      the file is offered, but not listed
+    ``replaced``      it does not land, because a later entry for another URL takes its name
+    ``bad_sink``      it does not land, because none of its names can be used
     ``no_data``       it has no line after its header
-    ``copy``          a listed file with a lesser URL, ``copy_of``, has the same content
-    ``listed_twice``  it would land under several names
-    ``ok``            none of these
+    ``copy``          a file that lands and has a lesser URL, ``copy_of``, has the same content
+    ``listed_twice``  it lands under several names
+    ``ok``            it lands once
 
-    Daily counts add up across files, so a copy or a second name doubles them.
+    ``sink_names`` counts the names under which it lands, and ``lost_entries`` its entries that
+    land nothing. Daily counts add up across files, so a copy or a second name doubles them.
     """
-    listed = (
-        manifest.where(is_safe_relative_path("sink_file_name"))
-        .groupBy(source_url(default_base_url).alias("url"))
-        .agg(F.count_distinct("sink_file_name").alias("sink_names"))
-    )
     lines = F.size(after_header(lines_of("body"))).cast("bigint")
-    offered = files.select("url", *aliased(data_lines=lines, digest=F.sha2("body", 256)))
-    both = materialize(require(listed, "url").join(offered, "url", "full"), "files")
+    described = files.select("url", *aliased(data_lines=lines, digest=F.sha2("body", 256)))
+    offered = materialize(described, "offered")
+    entries = manifest.withColumn("url", source_url(default_base_url))
+    refusal = F.when(~is_safe_relative_path("sink_file_name"), "bad_sink")
+    checked = join_splitting_hot_keys(entries, offered, ["url"], "left").withColumn(
+        "refusal", refusal.when(F.col("digest").isNull(), "unavailable")
+    )
+    status = F.col("status")
+    outcomes = aliased(
+        sink_names=F.count_if(status == "landed"),
+        lost_entries=F.count_if(status != "landed"),
+        is_replaced=F.bool_or(status == "replaced"),
+    )
+    listed = decide_entries(materialize(checked, "entries")).groupBy("url").agg(*outcomes)
+    both = materialize(listed.join(offered, "url", "full"), "files")
 
-    would_load = F.col("sink_names").isNotNull() & (F.col("data_lines") > 0)
+    lands = F.col("sink_names") > 0
+    would_load = lands & (F.col("data_lines") > 0)
     originals = both.where(would_load).groupBy("digest").agg(F.min("url").alias("copy_of"))
     is_copy = would_load & (F.col("copy_of") < F.col("url"))
     finding = (
-        F.when(F.col("digest").isNull(), "dead_link")
-        .when(F.col("sink_names").isNull(), "unlisted")
+        F.when(F.col("url").isNull(), "no_path")
+        .when(F.col("digest").isNull(), "dead_link")
+        .when(lands.isNull(), "unlisted")
+        .when(~lands, F.when(F.col("is_replaced"), "replaced").otherwise("bad_sink"))
         .when(F.col("data_lines") == 0, "no_data")
         .when(F.col("copy_of").isNotNull(), "copy")
         .when(F.col("sink_names") > 1, "listed_twice")
         .otherwise("ok")
     )
+    counts = {name: or_zero(name) for name in ("sink_names", "lost_entries")}
     return join_splitting_hot_keys(both, originals, ["digest"], "left", is_copy).select(
-        "url", *aliased(finding=finding, sink_names=or_zero("sink_names")), "data_lines", "copy_of"
+        "url", *aliased(finding=finding, **counts), "data_lines", "copy_of"
     )

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from epilake import schemas
 from epilake.functions.columns import aliased
 from epilake.functions.text import is_web_page
+from epilake.operators.joins import join_payloads
 from epilake.operators.partitioning import spread
 from epilake.session import task_slots
 from epilake.sources.scratch import materialize
@@ -67,7 +68,8 @@ class RecordedHosts:
     def with_content(self, files: DataFrame) -> DataFrame:
         """Add the ``content`` of each ``url``."""
         content = F.col("body").cast("binary").alias("content")
-        return spread(self.responses, "url").select("url", content).join(files, "url")
+        delivered = self.responses.where(F.col("http_status") == HTTP_OK)
+        return join_payloads(spread(delivered, "url").select("url", content), files, "url")
 
 
 class _SecureRedirects(urllib.request.HTTPRedirectHandler):

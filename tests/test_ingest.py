@@ -14,12 +14,13 @@ import pytest
 
 from epilake.ingest.manifest_files import ingest_manifest
 from epilake.ingest.population_uploads import ingest_uploads, upload_changes
+from epilake.plans.queries import manifest_to_overview
 from epilake.sources.hosts import HttpHosts, RecordedHosts, secure_opener
 from epilake.sources.manifest import write_manifest
 from epilake.sources.tables import Tables
 from epilake.sources.uploads import cells, read_landing_folder
 from tests.odd_rows import HOST, population_file
-from tests.support import assert_rows, at, files_in, frame, put_files, write_times
+from tests.support import assert_rows, at, deliver, files_in, frame, put_files, write_times
 from tests.uploads import cells_of_2019, readable_uploads
 
 DATA = b"a,b\r\n\xff,2"
@@ -113,15 +114,30 @@ def test_a_second_run_lands_only_what_is_missing_or_different(odd, lake, lake_ro
 
 
 def test_a_name_that_storage_refuses_does_not_stop_the_others(spark, lake, lake_root):
-    sinks = ["a", "a/b.csv", "x" * 300]
+    sinks = ["a", "a", "a/b.csv", "é" * 128, "nul\0"]
     entries = [(number, None, "f", sink) for number, sink in enumerate(sinks)]
     write_manifest(frame(spark, "file_manifest", entries), lake.manifest)
     hosts = RecordedHosts(frame(spark, "source_files", [(f"{HOST}/f", 200, None, "data")]))
     report = ingest_manifest(lake, lake.manifest, HOST, hosts).orderBy("entry_id")
-    assert [row.status for row in report.collect()] == ["bad_sink", "landed", "bad_sink"]
+    assert [row.status for row in report.collect()] == [
+        "landed" if sink == "a/b.csv" else "bad_sink" for sink in sinks
+    ]
     assert files_in(lake_root / "raw") == {"a/b.csv": b"data"}
 
 
+@pytest.mark.parametrize(
+    "sinks", [["_b.csv", ".c.csv", "_late/d.csv"], ["b.csv.gz"], ["2021-01-01T10:00.csv"]], ids=str
+)
+def test_every_landed_file_reaches_the_overview(spark, tmp_path, sinks):
+    header = "country_code,indicator,date,daily_count"
+    deliver(tmp_path, "dim_country", [("Alpha", "XA", "XAA", None, None)])
+    for n, sink in enumerate(["a.csv", *sinks]):
+        body = f"{header}\nXAA,cases,2021-01-01,{10**n}"
+        deliver(tmp_path, "source_files", [(f"{HOST}/{n}", 200, None, body)])
+        deliver(tmp_path, "file_manifest", [(n, None, str(n), f"cases_deaths/{sink}")])
+    assert manifest_to_overview(spark, str(tmp_path)).first().cases == int("1" * (len(sinks) + 1))
+
+
 def test_the_newest_readable_upload_of_a_name_lands_unchanged(spark, tables_dir, lake, lake_root):
     tables = Tables(spark, tables_dir)
     unpacked = {upload.upload_id: data for upload, data in readable_uploads(tables)}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from epilake.definitions import sql_definition
 from epilake.operators import joins
-from epilake.operators.partitioning import has_hot_key, spread
+from epilake.operators.partitioning import spread
 from epilake.plans import cases, hospital, testing
 from epilake.queries import all_queries
 from epilake.schedules import windows
@@ -96,16 +96,30 @@ def test_a_hot_key_is_split_even_against_a_side_that_was_just_aggregated(spark,
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_key_with_a_third_of_the_rows_is_noticed(spark):
-    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
-    assert has_hot_key(rows, ["key"])
-    assert not has_hot_key(rows, ["id"]) and not has_hot_key(rows.limit(0), ["key"])
+def test_a_figure_revised_in_a_burst_is_shared_out_evenly(spark):
+    raw = spark.range(120_000).selectExpr(
+        "'XA' AS country_code",
+        "'2021-W01' AS year_week",
+        "string(if(id % 3 = 0, NULL, id)) AS testing_data_source",
+        "timestampadd(MICROSECOND, id, TIMESTAMP_NTZ '2021-01-11 00:00:00') AS landed_at",
+        "id AS tests_done",
+        "id AS new_cases",
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history = testing.revision_history(raw).withColumn("task", F.spark_partition_id())
+        tasks = history.groupBy("task").agg(F.count("*").alias("rows"), F.max("version")).collect()
+    assert max(task.rows for task in tasks) < 2 * 120_000 / 8
+    assert max(task[2] for task in tasks) == 40_000
 
 
-def test_the_history_of_a_hot_figure_is_the_same_in_blocks(spark, odd, odd_dir, monkeypatch):
-    monkeypatch.setattr(testing, "has_hot_key", lambda rows, keys: True)
-    definition = sql_definition("testing_revision_history")
-    assert_matches_sql(testing.revision_history(odd.testing), definition, odd_dir)
+def test_unwanted_payloads_are_dropped_before_the_shuffle(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    payloads = spark.range(9000).selectExpr("id", "string(id) AS content")
+    with session_settings(spark, NO_BROADCASTS):
+        joined = joins.join_payloads(payloads, spark.range(0, 9000, 9), "id")
+        plan = plan_of(joined)
+        assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+        assert joined.count() == 1000
 
 
 @pytest.mark.parametrize("block_length", [1, 2, 5])

@@ -1,33 +1,32 @@
-"""Peer groups of areas with a similar age structure, found by k-means.
+"""Peer groups of areas with a similar age structure, found by Spark ML's k-means.
 
 K-means is only as good as its start, and a few areas with doubled shares lie far from all others.
-Restarting on the whole table would take hundreds of passes. Instead Spark sums all areas into a
-small grid, the restarts run on that, and a few passes over the areas refine the best of them.
+So it runs on all areas from several seeds, side by side, and the tightest result is kept.
 """
 
-import numpy as np
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake import schemas
-from epilake.functions.columns import aliased
+from epilake.concurrency import in_parallel
 from epilake.operators.age_bands import DEFAULT_YEAR, age_profiles, shares_of_year
 from epilake.operators.joins import broadcast_if_small
-from epilake.operators.reshape import require, with_parsed
-from epilake.sources.scratch import materialize, store
+from epilake.operators.reshape import require
+from epilake.sources.scratch import materialize_and_measure, store
 
 SHARES = tuple(schemas.AGE_BANDS.values())
 
-_GRID_CELLS = 4_096
-_RESTARTS = 20
-_GRID_ITERATIONS = 100
-
-# Refinement ends when a pass lowers the sum of squared distances by less than this share.
-_TOLERANCE = 1e-3
+# A run ends once no mean moves by more than this many percentage points.
+_TOLERANCE = 0.01
+_MAX_STEPS = 100
 
 
 def cluster_age_profiles(
-    raw: DataFrame, means_folder: str, clusters: int = 6, year: int = DEFAULT_YEAR, seed: int = 0
+    raw: DataFrame, means_folder: str, clusters: int = 6, year: int = DEFAULT_YEAR, seeds: int = 6
 ) -> DataFrame:
     """Assign each area that has all six bands to a cluster, and store the clusters' mean profiles.
 
@@ -35,11 +34,11 @@ def cluster_age_profiles(
     """
     complete = require(age_profiles(shares_of_year(raw, year)), *SHARES)
     as_numbers = complete.withColumns({name: F.col(name).cast("double") for name in SHARES})
-    profiles = materialize(as_numbers, "profiles")
-
-    points, weights = _grid_summary(profiles)
-    centres = _best_start(points, weights, clusters, np.random.default_rng(seed))
-    assigned = _assign(profiles, _refine(profiles, centres))
+    profiles, areas = materialize_and_measure(as_numbers, "profiles", F.count("*"))
+    if areas:
+        assigned = _best_assignment(profiles, clusters, seeds)
+    else:
+        assigned = profiles.withColumn("cluster_id", F.lit(0))
 
     mean_shares = [F.avg(name).alias(f"mean_{name}") for name in SHARES]
     means = assigned.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"), *mean_shares)
@@ -49,83 +48,9 @@ def cluster_age_profiles(
     )
 
 
-def _grid_summary(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of areas in each cell of a grid, widened until the cells are few."""
-    variance = profiles.agg(sum(F.var_pop(name) for name in SHARES)).first()[0]
-    if not variance:
-        return np.zeros((1, len(SHARES))), np.ones(1)
-    width = variance**0.5 / 8
-    while True:
-        cell = F.array(*[F.floor(F.col(name) / width) for name in SHARES]).alias("cell")
-        grid = profiles.groupBy(cell).agg(F.count("*"), *map(F.avg, SHARES))
-        cells = grid.orderBy("cell").drop("cell").take(_GRID_CELLS + 1)
-        if len(cells) <= _GRID_CELLS:
-            summary = np.array(cells, dtype=float)
-            return summary[:, 1:], summary[:, 0]
-        width *= 1.5
-
-
-def _best_start(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """The centres of the best of several weighted k-means runs on the grid, youngest first."""
-    runs = [
-        _converge(points, weights, _spread_out(points, weights, clusters, random))
-        for _ in range(_RESTARTS)
-    ]
-    best = min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-    return best[np.argsort(-best[:, 0])]
-
-
-def _spread_out(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """K-means++ seeding: each centre is drawn in proportion to the error that it would remove."""
-    chosen, odds = [], weights
-    while len(chosen) < clusters and odds.sum() > 0:
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _converge(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_GRID_ITERATIONS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        membership = (nearest == np.unique(nearest)[:, None]) * weights
-        moved = membership @ points / membership.sum(axis=1, keepdims=True)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    differences = points[:, None, :] - centres
-    return np.einsum("pcs,pcs->pc", differences, differences)
-
-
-def _refine(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iterations over all areas. Each is one aggregate with a row per cluster."""
-    while True:
-        totals = F.count("*"), F.sum("error"), *map(F.avg, SHARES)
-        rows = sorted(_assign(profiles, centres).groupBy("cluster_id").agg(*totals).collect())
-        if not rows:
-            return centres
-        ids, sizes, errors, *shares = np.array(rows, dtype=float).T
-        means = np.column_stack(shares)
-        gain = sizes @ ((means - centres[ids.astype(int)]) ** 2).sum(axis=1)
-        if gain <= _TOLERANCE * errors.sum() or np.isclose(gain, 0):
-            return means
-        centres = means
-
-
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the ``cluster_id`` of the nearest centre and the squared distance to it as ``error``."""
-    errors = [
-        sum((F.col(name) - value) ** 2 for name, value in zip(SHARES, centre))
-        for centre in centres.tolist()
-    ]
-    nearest = (F.array_position("errors", F.array_min("errors")) - 1).cast("int")
-    return with_parsed(profiles, errors=F.array(*errors)).select(
-        *profiles.columns, *aliased(cluster_id=nearest, error=F.array_min("errors"))
-    )
+def _best_assignment(profiles: DataFrame, clusters: int, seeds: int) -> DataFrame:
+    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
+    k_means = KMeans(k=clusters, predictionCol="cluster_id", tol=_TOLERANCE, maxIter=_MAX_STEPS)
+    runs = [partial(k_means.copy({k_means.seed: seed}).fit, points) for seed in range(seeds)]
+    models = in_parallel(profiles.sparkSession, runs)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

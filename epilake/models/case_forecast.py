@@ -1,19 +1,26 @@
 """Forecasting each source's cases one week ahead from the shape of its last two weeks."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
-from epilake.functions.dates import monday_of
+from epilake.functions.dates import day_of
+from epilake.functions.parsing import to_date
 from epilake.models.forecaster import Forecaster
 from epilake.models.linear import LinearModel, fit_growth, grown_count, limited, log_count
-from epilake.operators.feeds import CASE_SOURCE, CASES, case_counts
+from epilake.operators.feeds import CASE_SOURCE, CASES, case_counts, daily_source_cases
 from epilake.operators.reshape import pivot_sums, require, with_parsed
 from epilake.operators.series import by_day
+from epilake.sources.scratch import materialize
 
 FEATURES = ("growth", "weekend_growth", "tilt", "median_gap", "baseline")
 
-_DAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+_DAYS = tuple(f"day{number}" for number in range(1, 8))
+
+# A source that has reported none of this many days is taken to have fallen silent.
+_RECENT_DAYS = 14
 
 # A day above this multiple of its week's median, plus the allowance, is taken for a backlog.
 _BACKLOG_FACTOR = 2.5
@@ -21,13 +28,14 @@ _BACKLOG_ALLOWANCE = 5
 _FEATURE_BOUND = 1.5
 
 
-def weekly_examples(raw: DataFrame) -> DataFrame:
+def weekly_examples(raw: DataFrame, first_weekday: int = 0) -> DataFrame:
     """One row per source and week that follows two fully reported weeks, with their features.
 
     ``actual_cases`` is null unless the week itself is fully reported, as for the week to come.
+    Weeks start on ``first_weekday``, which is 0 for Monday.
     """
-    series = by_day(CASE_SOURCE, "monday_date")
-    neighbours = _complete_weeks(raw).withColumns(
+    series = by_day(CASE_SOURCE, "first_date")
+    neighbours = _complete_weeks(raw, first_weekday).withColumns(
         {"before": F.lag("week").over(series), "after": F.lead("week").over(series)}
     )
     level = F.col("week.level")
@@ -37,15 +45,15 @@ def weekly_examples(raw: DataFrame) -> DataFrame:
         "tilt": F.col("week.weekend") - level,
         "median_gap": F.col("week.median") - level,
     }
-    follows = F.datediff("after.monday_date", "monday_date") == 7
+    follows = F.datediff("after.first_date", "first_date") == 7
     columns = aliased(
-        week_start=F.date_add("monday_date", 7),
+        week_start=F.date_add("first_date", 7),
         actual_cases=F.when(follows, F.col("after.cases")),
         previous_cases="week.cases",
         baseline=level,
         **{name: limited(value, _FEATURE_BOUND) for name, value in shape.items()},
     )
-    in_a_row = neighbours.where(F.datediff("monday_date", "before.monday_date") == 7)
+    in_a_row = neighbours.where(F.datediff("first_date", "before.first_date") == 7)
     return in_a_row.select(*CASE_SOURCE, *columns)
 
 
@@ -60,12 +68,12 @@ def forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
     return examples.select(*kept, grown_count(model).alias("forecast_cases"))
 
 
-def _complete_weeks(raw: DataFrame) -> DataFrame:
+def _complete_weeks(raw: DataFrame, first_weekday: int) -> DataFrame:
     """Per source and fully reported ``week``: its sum and its log levels with backlogs damped."""
     counts = case_counts(require(raw, *CASE_SOURCE), [CASES])
     by_weekday = pivot_sums(
-        counts.withColumn("weekday", F.weekday("reported_date")),
-        [*CASE_SOURCE, monday_of("reported_date").alias("monday_date")],
+        counts.withColumn("weekday", (F.weekday("reported_date") + 7 - first_weekday) % 7),
+        [*CASE_SOURCE, F.date_sub("reported_date", "weekday").alias("first_date")],
         on="weekday",
         value="amount",
         columns=dict(enumerate(_DAYS)),
@@ -78,8 +86,8 @@ def _complete_weeks(raw: DataFrame) -> DataFrame:
         median=log_count(7 * F.col("median")),
     )
     complete = with_parsed(require(by_weekday, *_DAYS), median=median)
-    week = F.struct("monday_date", *summary).alias("week")
-    return complete.select(*CASE_SOURCE, "monday_date", week)
+    week = F.struct("first_date", *summary).alias("week")
+    return complete.select(*CASE_SOURCE, "first_date", week)
 
 
 def _weekly_level(days: tuple[str, ...]) -> Column:
@@ -89,7 +97,6 @@ def _weekly_level(days: tuple[str, ...]) -> Column:
 
 
 CASE_FORECASTER = Forecaster(
-    series=CASE_SOURCE,
     start="week_start",
     period_days=7,
     outcome="actual_cases",
@@ -97,3 +104,46 @@ CASE_FORECASTER = Forecaster(
     fit=fit,
     forecast=forecast,
 )
+
+
+def coming_cases(raw: DataFrame, model_folder: str, as_of: date | None = None) -> DataFrame:
+    """Each source's cases for the seven days after ``as_of``, from all history up to that day.
+
+    By default that is the latest day on which any source has reported; a day that lay ahead when
+    its report landed does not count. ``basis`` says where the forecast comes from:
+
+    ``model``        the source reported each of the last 14 days
+    ``recent_mean``  it reported some of them, and the forecast is seven times their mean
+    ``silent``       it reported none, and gets no forecast
+    """
+    as_of = as_of or _latest_reported_day(raw)
+    week_start = as_of + timedelta(1)
+    known = raw.where(to_date("date") <= as_of)
+    examples = materialize(weekly_examples(known, week_start.weekday()), "examples")
+    model = CASE_FORECASTER.stored_model(examples, model_folder)
+    modelled = forecast(examples.where(F.col("week_start") == week_start), model)
+
+    is_recent = F.datediff(F.lit(as_of), "reported_date") < _RECENT_DAYS
+    recent = aliased(
+        last_reported_date=F.max("reported_date"),
+        usual_cases=7 * F.avg(F.when(is_recent, F.greatest(CASES, F.lit(0)))),
+    )
+    sources = daily_source_cases(known).groupBy(*CASE_SOURCE).agg(*recent)
+    basis = (
+        F.when(F.col("forecast_cases").isNotNull(), "model")
+        .when(F.col("usual_cases").isNotNull(), "recent_mean")
+        .otherwise("silent")
+    )
+    columns = aliased(
+        week_start=F.lit(week_start),
+        last_reported_date="last_reported_date",
+        basis=basis,
+        forecast_cases=F.coalesce("forecast_cases", "usual_cases"),
+    )
+    return sources.join(modelled, list(CASE_SOURCE), "left").select(*CASE_SOURCE, *columns)
+
+
+def _latest_reported_day(raw: DataFrame) -> date:
+    counts = case_counts(require(raw, *CASE_SOURCE), [CASES])
+    timely = F.when(F.col("reported_date") <= day_of("landed_at"), F.col("reported_date"))
+    return counts.agg(F.max(timely)).first()[0] or date.today()

@@ -1,4 +1,4 @@
-"""What the three forecasts share: testing a model on the past, and running it for the future."""
+"""What the three forecasts share: fitting and storing a model, and testing it on the past."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from epilake.models.linear import LinearModel
 from epilake.operators.reshape import require
-from epilake.operators.series import by_day
 from epilake.sources.scratch import materialize
 
 # Backtests fit on what came before this Monday and are judged on what came after.
@@ -20,11 +19,10 @@ DEFAULT_CUTOFF = date(2022, 1, 3)
 class Forecaster:
     """A way to forecast one feed.
 
-    ``examples`` turns the feed into one row per ``series`` and period, with features from before
+    ``examples`` turns the feed into one row per series and period, with features from before
     the period and its ``outcome``, null where unknown. ``start`` names the period's first day.
     """
 
-    series: tuple[str, ...]
     start: str
     period_days: int
     outcome: str
@@ -39,16 +37,9 @@ class Forecaster:
         known = materialize(require(self.examples(raw), self.outcome), "examples")
         past = known.where(F.date_add(self.start, self.period_days) <= cutoff)
         later = known.where(F.col(self.start) >= cutoff)
-        return self.forecast(later, self._stored_model(past, model_folder))
+        return self.forecast(later, self.stored_model(past, model_folder))
 
-    def outlook(self, raw: DataFrame, model_folder: str) -> DataFrame:
-        """Fit on all that is known, and forecast each series' last period if it is still open."""
-        is_last = F.lead(self.start).over(by_day(self.series, self.start)).isNull()
-        examples = materialize(self.examples(raw).withColumn("is_last", is_last), "examples")
-        coming = examples.where(F.col("is_last") & F.col(self.outcome).isNull())
-        return self.forecast(coming, self._stored_model(examples, model_folder))
-
-    def _stored_model(self, examples: DataFrame, folder: str) -> LinearModel:
-        """Forecasts use the model as read back, so that what is stored is what was judged."""
+    def stored_model(self, examples: DataFrame, folder: str) -> LinearModel:
+        """Fit and store a model, and return it as read back, so that the stored one is judged."""
         self.fit(examples).save(examples.sparkSession, folder)
         return LinearModel.load(examples.sparkSession, folder)

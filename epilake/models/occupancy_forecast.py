@@ -7,8 +7,9 @@ from epilake.functions.columns import aliased
 from epilake.models.forecaster import Forecaster
 from epilake.models.linear import LinearModel, fit_growth, grown_count, limited, log_count
 from epilake.operators.feeds import HOSPITAL, revised_levels
-from epilake.operators.reshape import require
+from epilake.operators.reshape import require, union_all
 from epilake.operators.series import by_day
+from epilake.sources.scratch import materialize
 
 HORIZON_DAYS = 7
 
@@ -28,6 +29,11 @@ def daily_examples(raw: DataFrame) -> DataFrame:
 
     ``actual_level`` is null where the target date has no level, as for the days to come.
     """
+    return require(_report_features(raw), "earlier_level")
+
+
+def _report_features(raw: DataFrame) -> DataFrame:
+    """One row per reported level. A span without reports counts as showing no change."""
     series = by_day(_SOURCE)
     # Sources send -1 for "not known", which must not drag a mean down.
     plausible = F.when(F.col("beds") >= 0, F.col("beds"))
@@ -50,10 +56,12 @@ def daily_examples(raw: DataFrame) -> DataFrame:
         target_date=F.date_add("reported_date", HORIZON_DAYS),
         actual_level="actual_level",
         previous_level="beds",
+        earlier_level="earlier_level",
+        is_latest=F.lead("reported_date").over(series).isNull(),
         baseline=log_count(recent),
         **features,
     )
-    return require(history, "earlier_level").select(*_SOURCE, *columns)
+    return history.select(*_SOURCE, *columns)
 
 
 def fit(examples: DataFrame) -> LinearModel:
@@ -68,7 +76,6 @@ def forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
 
 
 OCCUPANCY_FORECASTER = Forecaster(
-    series=_SOURCE,
     start="target_date",
     period_days=1,
     outcome="actual_level",
@@ -76,3 +83,16 @@ OCCUPANCY_FORECASTER = Forecaster(
     fit=fit,
     forecast=forecast,
 )
+
+
+def coming_occupancy(raw: DataFrame, model_folder: str) -> DataFrame:
+    """Each source's beds seven days after its latest report, from a model of all history.
+
+    A source has a row for each country that it reports beds for. One that has never sent a usable
+    level for a named country has a single row, without a date or a forecast.
+    """
+    reports = materialize(_report_features(raw), "examples")
+    model = OCCUPANCY_FORECASTER.stored_model(require(reports, "earlier_level"), model_folder)
+    coming = forecast(reports.where("is_latest"), model).drop("actual_level")
+    sources = require(raw, "source").groupBy("source").agg(F.min("country").alias("country"))
+    return union_all(coming, sources.join(coming, "source", "left_anti"))

@@ -71,7 +71,6 @@ def forecast(examples: DataFrame, model: LinearModel) -> DataFrame:
 
 
 POSITIVITY_FORECASTER = Forecaster(
-    series=_LABORATORY,
     start="week_start",
     period_days=7,
     outcome="is_high",

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epilake.models import waves
 from epilake.models.age_clusters import cluster_age_profiles
-from epilake.models.case_forecast import CASE_FORECASTER
-from epilake.models.occupancy_forecast import OCCUPANCY_FORECASTER
+from epilake.models.case_forecast import CASE_FORECASTER, coming_cases
+from epilake.models.occupancy_forecast import OCCUPANCY_FORECASTER, coming_occupancy
 from epilake.models.positivity_risk import POSITIVITY_FORECASTER
 from epilake.sources.scratch import folder_or_scratch
 from epilake.sources.tables import Tables
@@ -20,9 +20,8 @@ def case_forecast(spark: SparkSession, tables_dir: str, keep: str = "") -> DataF
 
 
 def case_outlook(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
-    """The cases that each source can expect in the week after its last two complete ones."""
-    raw = Tables(spark, tables_dir).cases
-    return CASE_FORECASTER.outlook(raw, _model_folder(spark, keep)).drop("actual_cases")
+    """The cases that each source can expect in the week after the feed's latest reported day."""
+    return coming_cases(Tables(spark, tables_dir).cases, _model_folder(spark, keep))
 
 
 def occupancy_forecast(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
@@ -33,8 +32,7 @@ def occupancy_forecast(spark: SparkSession, tables_dir: str, keep: str = "") ->
 
 def occupancy_outlook(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """The occupied beds that each source can expect seven days after its latest usable report."""
-    raw = Tables(spark, tables_dir).hospital
-    return OCCUPANCY_FORECASTER.outlook(raw, _model_folder(spark, keep)).drop("actual_level")
+    return coming_occupancy(Tables(spark, tables_dir).hospital, _model_folder(spark, keep))
 
 
 def high_positivity_risk(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from epilake.definitions import sql_definition
 from epilake.models import queries
-from epilake.models.case_forecast import CASE_FORECASTER
+from epilake.models.case_forecast import CASE_FORECASTER, coming_cases
 from epilake.models.forecaster import DEFAULT_CUTOFF
 from epilake.models.linear import LinearModel
-from epilake.models.occupancy_forecast import OCCUPANCY_FORECASTER
+from epilake.models.occupancy_forecast import OCCUPANCY_FORECASTER, coming_occupancy
 from epilake.models.positivity_risk import POSITIVITY_FORECASTER
 from epilake.models.waves import epidemic_waves
 from epilake.reports.estimates import active_sources, source_sketches
 from epilake.reports.queries import approx_active_sources, approx_occupancy_quantiles
 from epilake.sources.tables import Tables
-from tests.support import assert_rows, day, frame, run_sql
+from tests.support import assert_rows, at, day, frame, run_sql
 
 WEEK = timedelta(7)
 FORECASTERS = {
@@ -27,6 +27,7 @@ FORECASTERS = {
     "hospital": OCCUPANCY_FORECASTER,
     "testing": POSITIVITY_FORECASTER,
 }
+OUTLOOKS = {"cases": coming_cases, "hospital": coming_occupancy}
 
 
 def rows_of(statement: str, definition: str, tables_dir: str) -> list[tuple]:
@@ -131,7 +132,7 @@ def test_models_need_no_rows(spark, empty_dir, name):
 def test_an_outlook_says_what_a_later_backtest_would(spark, larger_dir, tmp_path, table):
     raw, forecaster = getattr(Tables(spark, larger_dir), table), FORECASTERS[table]
     so_far = raw.where(F.col("date") < str(DEFAULT_CUTOFF))
-    outlook = {row[:3]: row[-1] for row in forecaster.outlook(so_far, str(tmp_path)).collect()}
+    outlook = {row[:3]: row[-1] for row in OUTLOOKS[table](so_far, str(tmp_path)).collect()}
     tested = {row[:3]: row[-1] for row in forecaster.backtest(raw, str(tmp_path)).collect()}
     assert len({key[:2] for key in outlook}) == len(outlook)
     in_both = sorted(outlook.keys() & tested.keys())
@@ -143,9 +144,47 @@ def test_an_outlook_says_what_a_later_backtest_would(spark, larger_dir, tmp_path
 def test_models_learn_from_awkward_rows_and_give_numbers(odd, tmp_path, table):
     raw, forecaster = getattr(odd, table), FORECASTERS[table]
     found = forecaster.backtest(raw, str(tmp_path), cutoff=day("2021-01-11")).collect()
-    coming = forecaster.outlook(raw, str(tmp_path)).collect()
-    assert found and coming
-    assert all(math.isfinite(row[-1]) and row[-1] >= 0 for row in found + coming)
+    assert found and all(math.isfinite(row[-1]) and row[-1] >= 0 for row in found)
+
+
+@pytest.mark.parametrize("table", OUTLOOKS)
+def test_outlooks_take_awkward_rows_and_none(odd, tmp_path, table):
+    raw = getattr(odd, table)
+    coming = [row[-1] for row in OUTLOOKS[table](raw, str(tmp_path)).dropna().collect()]
+    assert coming and all(math.isfinite(value) and value >= 0 for value in coming)
+    assert OUTLOOKS[table](raw.limit(0), str(tmp_path)).isEmpty()
+
+
+def test_every_source_gets_the_same_coming_week_or_is_marked_silent(spark, tmp_path):
+    wednesday = day("2021-03-03")
+    days_ago = {"steady": range(28), "patchy": [1, 5, 40], "gone": range(30, 60), "early": [-90, 0]}
+    shared = {"country_code": "XAA", "indicator": "cases", "landed_at": at("2021-03-04")}
+    rows = [
+        shared | {"source": source, "date": str(wednesday - timedelta(n)), "daily_count": "10"}
+        for source, numbers in days_ago.items()
+        for n in numbers
+    ]
+    found = coming_cases(frame(spark, "raw_cases_deaths", rows), str(tmp_path))
+    expected = [
+        ("steady", day("2021-03-04"), wednesday, "model", 70.0),
+        ("patchy", day("2021-03-04"), day("2021-03-02"), "recent_mean", 70.0),
+        ("gone", day("2021-03-04"), day("2021-02-01"), "silent", None),
+        ("early", day("2021-03-04"), wednesday, "recent_mean", 70.0),
+    ]
+    assert_rows(found.drop("country_code"), expected)
+
+
+def test_every_hospital_source_gets_an_outlook_from_its_latest_report(spark, larger_dir):
+    found = queries.occupancy_outlook(spark, larger_dir).collect()
+    latest = rows_of(
+        "SELECT country, source, max(reported_date) + 7 FROM given "
+        "WHERE indicator = 'hospital' GROUP BY ALL",
+        "revised_levels",
+        larger_dir,
+    )
+    assert_rows([row[:3] for row in found if row.forecast_level is not None], latest)
+    names = run_sql("SELECT source FROM raw_hospital WHERE source NOT NULL", larger_dir).fetchall()
+    assert {(row.source,) for row in found} == set(names)
 
 
 def test_a_stored_model_comes_back(spark, tmp_path):
@@ -166,7 +205,7 @@ def plain_k_means_error(points: np.ndarray, seed: int) -> float:
     return squared_distances(points, centres).min(axis=1).sum()
 
 
-@pytest.mark.parametrize("folder", ["larger_dir", "odd_dir"])
+@pytest.mark.parametrize("folder", ["larger_dir", "largest_dir", "odd_dir"])
 def test_clusters_are_as_tight_as_the_best_of_ten_plain_runs(spark, folder, request, tmp_path):
     tables_dir = request.getfixturevalue(folder)
     profiles = sorted(rows_of("FROM given WHERE COLUMNS(*) NOT NULL", "age_profiles", tables_dir))

@@ -1,10 +1,6 @@
 """Each source's daily series, made fit for charts."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.operators.feeds import (
@@ -13,7 +9,6 @@ from epilake.operators.feeds import (
     daily_source_cases,
     daily_source_counts,
 )
-from epilake.session import ship_package
 
 # A day may exceed the trend by this factor plus this many cases before it is damped.
 _SPIKE_FACTOR = 3
@@ -46,25 +41,17 @@ def absorb_negative_corrections(raw: DataFrame) -> DataFrame:
 def smoothed_trend(raw: DataFrame, weight: float = 0.25) -> DataFrame:
     """Each source's daily cases, smoothed exponentially with backlog spikes damped.
 
-    The damping depends on the previous result, which no window function can express. So Spark
-    sums, partitions and sorts the series, and one pass over each partition does the recurrence.
+    The damping depends on the previous result, which no window function can express. So each
+    series, which has at most one value per day, is gathered into an array and folded.
     """
-    ship_package(raw.sparkSession)
-    ordered = daily_source_cases(raw).sortWithinPartitions(*CASE_SOURCE, "reported_date")
-    schema = f"{ordered.schema.toDDL()}, smoothed double"
-    return ordered.mapInArrow(partial(_smooth, weight), schema)
 
+    def extended(levels: Column, day: Column) -> Column:
+        cases, level = F.greatest(day["cases"], F.lit(0.0)), F.try_element_at(levels, F.lit(-1))
+        damped = F.least(cases, _SPIKE_FACTOR * level + _SPIKE_ALLOWANCE)
+        return F.concat(levels, F.array(F.coalesce(weight * damped + (1 - weight) * level, cases)))
 
-def _smooth(weight: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current_series, level = None, 0.0
-    for batch in batches:
-        keys = zip(*[batch[name].to_numpy(zero_copy_only=False) for name in CASE_SOURCE])
-        levels = []
-        for series, cases in zip(keys, batch["cases"].to_numpy().clip(min=0).tolist()):
-            if series == current_series:
-                damped = min(cases, _SPIKE_FACTOR * level + _SPIKE_ALLOWANCE)
-                level = weight * damped + (1 - weight) * level
-            else:
-                current_series, level = series, float(cases)
-            levels.append(level)
-        yield batch.append_column("smoothed", pa.array(levels, pa.float64()))
+    days = F.sort_array(F.collect_list(F.struct("reported_date", "cases"))).alias("days")
+    series = daily_source_cases(raw).groupBy(*CASE_SOURCE).agg(days)
+    smoothed = F.aggregate("days", F.array().cast("array<double>"), extended).alias("smoothed")
+    rows = series.select(*CASE_SOURCE, F.inline(F.arrays_zip("days", smoothed)))
+    return rows.select(*CASE_SOURCE, "days.*", "smoothed")

@@ -12,6 +12,7 @@ from epilake.operators.age_bands import DEFAULT_YEAR, split_key
 from epilake.operators.feeds import CASES, DEATHS, country_days
 from epilake.operators.lookups import CODE_2, CODE_3, in_countries, join_lookup, least_per_country
 from epilake.operators.reshape import require
+from epilake.sources.scratch import materialize
 
 _OLD, _OLDEST = "Y65_79", "Y80_MAX"
 
@@ -50,7 +51,7 @@ def regional_ageing(
             "growth": (F.col(shares[1]) - F.col(shares[0])).cast(schemas.SHARE_SUM),
         }
     )
-    regions = in_countries(grown, "country_code", countries, CODE_2)
+    regions = materialize(in_countries(grown, "country_code", countries, CODE_2), "regions")
     faster = (
         Window.partitionBy("country_code")
         .orderBy(F.desc("growth"))

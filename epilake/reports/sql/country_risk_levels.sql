@@ -1,7 +1,15 @@
-WITH weeks AS (
+WITH coded_testing AS (
+    SELECT *, (SELECT min(country_code_3_digit) FROM dim_country
+               WHERE country_code_2_digit = country_code) AS code
+    FROM $latest_testing
+), tested AS (
+    SELECT code AS country_code, week_start, sum(tests_done) AS tests
+    FROM coded_testing GROUP BY code, week_start
+), weeks AS (
     SELECT *, (SELECT max(population) FROM $typed_countries
                WHERE country_code_3_digit = country_code AND population > 0) AS population
-    FROM $country_week_surveillance
+    FROM (SELECT country_code, week_start, cases FROM $country_week_surveillance)
+    LEFT JOIN tested USING (country_code, week_start)
     WHERE cases IS NOT NULL
 ), rates AS (
     SELECT week.country_code, week.week_start,

@@ -19,6 +19,7 @@ from epilake.operators.feeds import (
     country_days,
     distinct_testing,
     known_country_days,
+    latest_testing,
 )
 from epilake.operators.lookups import (
     CODE_2,
@@ -55,7 +56,8 @@ def country_weeks(
         .groupBy("country_code", week)
         .agg(F.max(HOSPITAL).alias("peak_hospital"), F.max(ICU).alias("peak_icu"))
     )
-    weekly_tests = _weekly_tests(testing, countries)
+    dated = with_parsed(distinct_testing(testing), week_start=iso_week_monday("year_week"))
+    weekly_tests = _weekly_tests(dated, countries)
     return side_by_side(_COUNTRY_WEEK, weekly_cases, weekly_peaks, weekly_tests)
 
 
@@ -65,10 +67,12 @@ def risk_levels(
     """Rate each country's weeks ``low``, ``raised`` or ``high`` from its cases and its testing.
 
     Few cases mean little if few people were tested, so many cases per test raise the level. It is
-    ``unknown`` without a population, the week before, or the tests that would decide it.
+    ``unknown`` without a population, the week before, or the tests that would decide it. A
+    laboratory's revision of a week replaces its earlier figure.
     """
     weekly_cases = sum_by_week(country_days(cases, [CASES]), "country_code")
-    weeks = side_by_side(_COUNTRY_WEEK, weekly_cases, _weekly_tests(testing, countries))
+    weekly_tests = _weekly_tests(latest_testing(testing), countries)
+    weeks = side_by_side(_COUNTRY_WEEK, weekly_cases, weekly_tests)
     week_before = by_day(["country_code"], "week_start").rangeBetween(-7, -7)
     fortnight = F.col(CASES) + F.sum(CASES).over(week_before)
     known = join_lookup(require(weeks, CASES), "country_code", populations(countries, CODE_3))
@@ -124,10 +128,9 @@ def _daily_beds(hospital: DataFrame, countries: DataFrame, indicators: Sequence[
     return coded.groupBy("country_code", "reported_date").agg(*sums)
 
 
-def _weekly_tests(testing: DataFrame, countries: DataFrame) -> DataFrame:
-    """Tests per three-letter code and real ISO week. A row that was sent again counts once."""
-    tested = distinct_testing(require(testing, "tests_done"))
-    dated = require(with_parsed(tested, week_start=iso_week_monday("year_week")), "week_start")
+def _weekly_tests(figures: DataFrame, countries: DataFrame) -> DataFrame:
+    """The tests of the figures that have a ``week_start``, per three-letter code and week."""
+    dated = require(figures, "tests_done", "week_start")
     return (
         to_three_letter_code(dated, "country_code", countries, CODE_2)
         .groupBy(*_COUNTRY_WEEK)

@@ -43,7 +43,7 @@ def trigger_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each day's greatest number of simultaneous runs, by which to size the cluster."""
+    """Each day's greatest number of simultaneous runs that have ended, to size the cluster by."""
     return operations.concurrency(Tables(spark, tables_dir).runs)
 
 

@@ -23,6 +23,12 @@ SETTINGS_PREFIX = "spark.epilake.jdbc."
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_REQUEST = 10_000
 
+# How a table is renamed where the usual statement does not apply, by JDBC subprotocol.
+_RENAMES = {
+    "derby": "RENAME TABLE {old} TO {new}",
+    "sqlserver": "EXEC sp_rename '{old}', '{plain_new}'",
+}
+
 # Databases measure text in UTF-16 units, of which one character can take two.
 _UNITS_PER_CHARACTER = 2
 
@@ -78,6 +84,10 @@ class DatabaseStore:
         """The result of a statement that the database runs itself."""
         return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=dict(self.properties))
 
+    def create(self, table: str) -> None:
+        """Create the schema and a typed table, unless they exist."""
+        self._create(schemas.SERVING[table], table)
+
     def read(self, table: str) -> DataFrame:
         """The rows of a serving table, fetched in parallel by ranges of its first date column."""
         date = next(f.name for f in schemas.SERVING[table] if f.dataType == schemas.DATE)
@@ -98,24 +108,27 @@ class DatabaseStore:
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the content of a table. Readers see the old rows or the new, never a mix.
 
-        Tasks commit one by one, so they fill a staging table, and one transaction then moves the
-        rows over. Empty text is stored as null.
+        Tasks commit one by one, so they fill a staging table. One transaction then swaps the names
+        of the two tables, which moves no row. Empty text is stored as null.
         """
         columns = schemas.SERVING[table]
-        staging = f"{table}_staging"
+        staging, spare = f"{table}_staging", f"{table}_swap"
         self._create(columns, table, staging)
         # Spark sends null text as a null CLOB, which some databases refuse for a VARCHAR.
         text = list(text_widths(columns))
         self._stage(rows.select(*columns.names).fillna("", text), staging)
-        names = {name: self.identifier(name) for name in columns.names}
-        values = [f"NULLIF({sql}, '')" if name in text else sql for name, sql in names.items()]
-        self._execute(
-            f"DELETE FROM {self.name(table)}",
-            f"INSERT INTO {self.name(table)} ({', '.join(names.values())}) "
-            f"SELECT {', '.join(values)} FROM {self.name(staging)}",
-        )
+        names = [self.identifier(name) for name in text]
+        restored = ", ".join(f"{name} = NULLIF({name}, '')" for name in names)
+        any_empty = " OR ".join(f"{name} = ''" for name in names)
+        self._execute(f"UPDATE {self.name(staging)} SET {restored} WHERE {any_empty}")
+        swap = [(table, spare), (staging, table), (spare, staging)]
+        self._execute(*(self._rename(old, new) for old, new in swap))
         self._execute(f"TRUNCATE TABLE {self.name(staging)}")
 
+    def _rename(self, old: str, new: str) -> str:
+        statement = _RENAMES.get(self.url.split(":")[1], "ALTER TABLE {old} RENAME TO {new}")
+        return statement.format(old=self.name(old), new=self.identifier(new), plain_new=new)
+
     def _stage(self, rows: DataFrame, staging: str) -> None:
         """Fill the staging table exactly once.
 

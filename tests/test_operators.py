@@ -5,35 +5,38 @@ from datetime import timedelta
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from epilake import schemas
+from epilake.operators import sequences
 from epilake.operators.conform import conform
 from epilake.operators.hierarchy import count_descendants, trace_to_roots
 from epilake.operators.intervals import mark_covered
 from epilake.operators.lookups import labelled_days
-from epilake.operators.sequences import with_neighbours
 from epilake.operators.series import fill_missing_days, sum_into_series
+from epilake.session import session_settings
 from tests.support import assert_rows, at, day
 
 
 @pytest.fixture
 def events() -> list[tuple]:
-    """Key, time and value, in order, with long silences so that some blocks are empty."""
+    """Key, time and value, in order."""
     random = Random(1)
     times = {key: sorted(random.sample(range(500), 40)) for key in ("a", "b", None)}
     return [(key, t, random.choice([None, 1, t % 50])) for key in times for t in times[key]]
 
 
-@pytest.mark.parametrize("block_length", [None, 1, 25, 1000])
-def test_neighbours_do_not_depend_on_the_blocks(spark, events, block_length):
+@pytest.mark.parametrize("block_rows", [1, 7, 25, 1000])
+def test_neighbours_do_not_depend_on_the_blocks(spark, events, monkeypatch, block_rows):
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", block_rows)
     expected = []
     for key in ("a", "b", None):
         items = [None, *[row[1:] for row in events if row[0] == key], None]
         expected += [(key, *items[n], n, items[n - 1], items[n + 1]) for n in range(1, 41)]
     rows = spark.createDataFrame(events, "key string, time int, value int")
-    block = F.floor(F.col("time") / block_length) if block_length else None
-    assert_rows(with_neighbours(rows, ["key"], ["time"], block, ["value"]), expected)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        blocks = sequences.in_blocks(rows, ["key"], ["time"])
+    found = sequences.with_neighbours(blocks, ["key"], ["time"], ["value"])
+    assert_rows(found.drop("block"), expected)
 
 
 def test_series_sums_hold_on_both_sides_of_1970(spark):
@@ -108,10 +111,8 @@ def test_conforming_trims_before_it_measures_and_never_cuts(spark):
     table = schemas.SERVING["testing"][1:3]
     rows = [("x", " ééé\t", ""), ("x", "XAAA", "XAA")]
     given = spark.createDataFrame(rows, ["extra", *reversed(table.names)])
-    fitting, refused = conform(given, table)
-    assert_rows(fitting, [(None, "ééé")])
     reason = "country_code_2_digit is longer than 2,country_code_3_digit is longer than 3"
-    assert_rows(refused, [("XAA", "XAAA", reason)])
+    assert_rows(conform(given, table), [(None, "ééé", None), ("XAA", "XAAA", reason)])
 
 
 def test_an_unknown_week_rule_is_an_error(odd):

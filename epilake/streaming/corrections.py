@@ -3,18 +3,21 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake import schemas
 from epilake.concurrency import in_parallel
-from epilake.functions.dates import month_of
+from epilake.functions.dates import to_micros
 from epilake.operators.feeds import CASE_SOURCE, CASES, DEATHS, amount_of, parse_cases
-from epilake.sources.storage import Storage, plain_name
+from epilake.operators.joins import store_for_join
+from epilake.streaming.layered_table import LayeredTable
+from epilake.streaming.ledger import Ledger
 from epilake.streaming.quarantine import Quarantine
 
+_KEY = [*CASE_SOURCE, "reported_date"]
 _FEED = schemas.with_landing_time(schemas.RAW_CASES)
-_PARSED = {"reported_date": schemas.DATE, "amount": schemas.LONG, "month": schemas.DATE}
+_PARSED = {"reported_date": schemas.DATE, "amount": schemas.LONG}
 _REPORTS = schemas.schema(**{field.name: field.dataType for field in _FEED}, **_PARSED)
 _TOTALS = schemas.schema(
     country_code=schemas.TEXT,
@@ -24,7 +27,6 @@ _TOTALS = schemas.schema(
     deaths_count=schemas.LONG,
     reports=schemas.LONG,
     updated_at=schemas.UTC_TIME,
-    month=schemas.DATE,
 )
 
 
@@ -33,8 +35,8 @@ class CorrectedCases:
     """A stored table of cases and deaths per source and day.
 
     Telling a repeat from a correction takes every report ever seen, so these are kept in a ledger
-    with one folder per delivery. The totals of the months that a delivery touches are derived from
-    the ledger. Since they can always be derived again, repeating a stopped merge repairs them.
+    with one folder per reported day. A delivery opens only its own days, and derives only the
+    totals of its own sources anew. Repeats never count, so a stopped merge can simply be repeated.
     """
 
     spark: SparkSession
@@ -60,34 +62,36 @@ class CorrectedCases:
 
     def read(self) -> DataFrame:
         """One row per country code, source and date."""
-        Storage(self.spark).make_folder(f"{self.folder}/totals")
-        return self.spark.read.schema(_TOTALS).parquet(f"{self.folder}/totals").drop("month")
+        return self._totals.read()
 
-    def _add(self, delivery: str | int, rows: DataFrame) -> None:
-        months = self._record(plain_name(delivery), rows)
-        ledger = self.spark.read.schema(_REPORTS).parquet(
-            f"{self.folder}/ledger", recursiveFileLookup=True
-        )
-        _totals(ledger.where(F.col("month").isin(months))).hint("rebalance", "month").write.option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(f"{self.folder}/totals", mode="overwrite", partitionBy="month")
+    @property
+    def _totals(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.folder}/totals", _TOTALS, _most_complete)
 
-    def _record(self, delivery: str, rows: DataFrame) -> list:
-        """Add a delivery to the ledger, sorted so that readers can skip months; return its own."""
-        touched = Observation()
-        rows.withColumn("month", month_of("reported_date")).sortWithinPartitions("month").observe(
-            touched, F.collect_set("month").alias("months")
-        ).write.parquet(f"{self.folder}/ledger/{delivery}", mode="overwrite")
-        return touched.get["months"]
+    def _add(self, delivery: str | int, rows: DataFrame) -> None:
+        ledger = Ledger(self.spark, f"{self.folder}/ledger", _REPORTS, "reported_date")
+        rows, days = ledger.with_days(rows)
+        ledger.append(rows)
+        key = F.struct(*_KEY)
+        touched = store_for_join(rows.select(*_KEY).distinct(), "keys").select(key.alias("key"))
+        reports = ledger.read(days).join(touched, key == F.col("key"), "left_semi")
+        self._totals.merge(_add_up(reports), delivery)
 
 
-def _totals(ledger: DataFrame) -> DataFrame:
+def _add_up(ledger: DataFrame) -> DataFrame:
     reports = ledger.groupBy(*schemas.RAW_CASES.names, *_PARSED).agg(
         F.min("landed_at").alias("landed_at")
     )
-    return reports.groupBy(*CASE_SOURCE, "reported_date", "month").agg(
+    return reports.groupBy(*_KEY).agg(
         F.sum(amount_of(CASES)).alias("cases_count"),
         F.sum(amount_of(DEATHS)).alias("deaths_count"),
         F.count("*").alias("reports"),
         F.max("landed_at").alias("updated_at"),
     )
+
+
+def _most_complete(totals: DataFrame) -> DataFrame:
+    """A later total of a key has more reports, or has learnt that one of them landed earlier."""
+    progress = F.struct("reports", -to_micros("updated_at"))
+    latest = F.max_by(F.struct(*totals.drop(*_KEY).columns), progress).alias("latest")
+    return totals.groupBy(*_KEY).agg(latest).select(*_KEY, "latest.*")

@@ -11,7 +11,7 @@ from epilake.functions.dates import day_of
 from epilake.operators.reshape import require
 from epilake.streaming.batches import catch_up
 from epilake.streaming.landing_windows import landings
-from epilake.streaming.merged_table import MergedTable, bucket_of
+from epilake.streaming.layered_table import LayeredTable
 
 _REGISTER = schemas.schema(
     dataset=schemas.TEXT,
@@ -19,7 +19,6 @@ _REGISTER = schemas.schema(
     row_count=schemas.LONG,
     first_landed_at=schemas.UTC_TIME,
     last_landed_at=schemas.UTC_TIME,
-    bucket=schemas.INT,
 )
 
 
@@ -31,17 +30,12 @@ def update_source_freshness(
     A source that drops out looks like a falling epidemic. ``silent_days`` runs up to the newest
     landing of the same feed rather than to the clock, so a replay gives the same answer.
     """
-    arrived = aliased(
-        row_count=F.lit(1),
-        first_landed_at="landed_at",
-        last_landed_at="landed_at",
-        bucket=bucket_of("source"),
-    )
+    arrived = aliased(row_count=F.lit(1), first_landed_at="landed_at", last_landed_at="landed_at")
     changes = require(landings(streams), "source").select("dataset", "source", *arrived)
-    table = MergedTable(changes.sparkSession, folder, _REGISTER, "bucket", _combine)
+    table = LayeredTable(changes.sparkSession, folder, _REGISTER, _combine)
     catch_up(changes, table.checkpoint, table.merge)
 
-    register = table.read().drop("bucket")
+    register = table.read()
     one_row_per_feed = register.groupBy("dataset").agg(F.max("last_landed_at").alias("newest"))
     silent_days = F.datediff(day_of("newest"), day_of("last_landed_at"))
     return register.join(F.broadcast(one_row_per_feed), "dataset").select(
@@ -50,7 +44,7 @@ def update_source_freshness(
 
 
 def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("dataset", "source", "bucket").agg(
+    return rows.groupBy("dataset", "source").agg(
         F.sum("row_count").alias("row_count"),
         F.min("first_landed_at").alias("first_landed_at"),
         F.max("last_landed_at").alias("last_landed_at"),

@@ -3,16 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epilake.session import session_settings, task_slots
+from epilake.session import listing_in_few_tasks, task_slots
 from epilake.sources.storage import Storage, plain_name
 
-# By default Spark lists each partition's folder in a task of its own.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -20,7 +17,7 @@ class MergedTable:
 
     ``combine`` reduces rows of the table's schema to the rows to keep, for example by summing per
     key. It is applied to the changes alone and then to stored rows and changes together. The
-    ``partition`` column is never null and has a bounded number of values, such as days or buckets.
+    ``partition`` column is never null and has a bounded number of values, such as days or months.
 
     Overwriting partitions is not atomic, and those partitions are the merge's own input. Their new
     content is therefore first completed in a pending folder and marked as staged. Whatever stops
@@ -85,15 +82,10 @@ class MergedTable:
 
     def _read(self, *parts: str) -> DataFrame:
         folders = [f"{self.folder}/{part}" for part in parts]
-        with session_settings(self.spark, {_LISTING_TASKS: str(task_slots(self.spark))}):
+        with listing_in_few_tasks(self.spark):
             return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, part: str, overwrite_mode: str) -> None:
         rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
             f"{self.folder}/{part}", mode="overwrite", partitionBy=self.partition
         )
-
-
-def bucket_of(*keys: str, buckets: int = 16) -> Column:
-    """A partition for tables whose keys have no time in them."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -9,7 +9,8 @@ from epilake.operators.feeds import CASES, HOSPITAL, HOSPITAL_SERIES, bed_counts
 from epilake.operators.lookups import NAME, to_three_letter_code
 from epilake.operators.reshape import greatest_per_key, require, union_all
 from epilake.streaming.batches import catch_up
-from epilake.streaming.merged_table import MergedTable, bucket_of
+from epilake.streaming.layered_table import LayeredTable
+from epilake.streaming.merged_table import MergedTable
 
 _LEVELS = schemas.schema(
     country=schemas.TEXT,
@@ -19,7 +20,6 @@ _LEVELS = schemas.schema(
     occupancy=schemas.LONG,
     landed_at=schemas.UTC_TIME,
     report_rows=schemas.LONG,
-    bucket=schemas.INT,
 )
 _CASES_AND_BEDS = schemas.schema(
     country_code=schemas.TEXT,
@@ -36,12 +36,12 @@ def update_latest_levels(stream: DataFrame, folder: str) -> DataFrame:
     The current level is the latest revision of the latest date. A late row for an earlier date
     does not displace it, and a source that falls silent keeps its row.
     """
-    table = MergedTable(stream.sparkSession, folder, _LEVELS, "bucket", _keep_current)
+    table = LayeredTable(stream.sparkSession, folder, _LEVELS, _keep_current)
     reports = bed_counts(require(stream, "country", "source")).withColumns(
-        {"occupancy": F.col("beds"), "report_rows": F.lit(1), "bucket": bucket_of("source")}
+        {"occupancy": F.col("beds"), "report_rows": F.lit(1)}
     )
     catch_up(reports.select(*_LEVELS.names), table.checkpoint, table.merge)
-    return table.read().drop("bucket")
+    return table.read()
 
 
 def update_cases_with_occupancy(
@@ -69,7 +69,7 @@ def update_cases_with_occupancy(
 def _keep_current(rows: DataFrame) -> DataFrame:
     return greatest_per_key(
         rows,
-        [*HOSPITAL_SERIES, "bucket"],
+        HOSPITAL_SERIES,
         ["reported_date", "landed_at", "occupancy"],
         report_rows=F.sum("report_rows"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epilake import schemas
 from epilake.ingest.population_uploads import UPLOAD_ORDER
 from epilake.operators.age_bands import DEFAULT_YEAR, age_profiles, national, shares_of_year
+from epilake.operators.joins import join_payloads
 from epilake.operators.partitioning import spread
 from epilake.operators.reshape import greatest_per_key, union_all
 from epilake.plans.population import name_countries
@@ -16,10 +17,11 @@ from epilake.sources.lake import PROCESSED_POPULATION, Lake
 from epilake.sources.scratch import materialize_and_measure
 from epilake.sources.storage import Storage
 from epilake.streaming.batches import catch_up
-from epilake.streaming.merged_table import MergedTable, bucket_of
+from epilake.streaming.layered_table import LayeredTable
+
+SHARES = list(schemas.AGE_BANDS.values())
 
 _UPLOAD = ["file_name", *UPLOAD_ORDER]
-_SHARES = list(schemas.AGE_BANDS.values())
 
 # The country rows of each name's current upload. One without countries has a row without an area.
 _SNAPSHOTS = schemas.schema(
@@ -27,8 +29,7 @@ _SNAPSHOTS = schemas.schema(
     landed_at=schemas.UTC_TIME,
     upload_id=schemas.LONG,
     area_code=schemas.TEXT,
-    **dict.fromkeys(_SHARES, schemas.SHARE_SUM),
-    bucket=schemas.INT,
+    **dict.fromkeys(SHARES, schemas.SHARE_SUM),
 )
 
 
@@ -41,14 +42,28 @@ def update_population(
     An older or a damaged upload changes nothing, and the order of arrival does not matter.
     """
     folder = lake.folder("checkpoints", "population")
-    snapshots = MergedTable(lake.spark, folder, _SNAPSHOTS, "bucket", _keep_newest)
+    snapshots = LayeredTable(lake.spark, folder, _SNAPSHOTS, _keep_newest)
     Storage(lake.spark).make_folder(lake.path(PROCESSED_POPULATION))
     catch_up(uploads, snapshots.checkpoint, partial(_on_batch, snapshots, countries, lake, year))
     return lake.read(PROCESSED_POPULATION)
 
 
+def country_profiles(uploads: DataFrame, year: int) -> DataFrame:
+    """The age shares of each country in each readable upload, by ``upload_id``."""
+    lines = packed.cells(uploads.select("upload_id", "content"), year).withColumnsRenamed(
+        {"cell_key": schemas.POPULATION_KEY, "value": schemas.year_column(year)}
+    )
+    return age_profiles(national(shares_of_year(lines, year)), "upload_id")
+
+
+def rebuild_population(lake: Lake, profiles: DataFrame, countries: DataFrame) -> None:
+    """Replace the processed population from the country rows of all snapshots in force."""
+    totals = profiles.groupBy("area_code").agg(*[F.sum(name).alias(name) for name in SHARES])
+    lake.write(PROCESSED_POPULATION, name_countries(totals, countries))
+
+
 def _on_batch(
-    snapshots: MergedTable,
+    snapshots: LayeredTable,
     countries: DataFrame,
     lake: Lake,
     year: int,
@@ -64,16 +79,9 @@ def _on_batch(
     if not count:
         return
 
-    contents = batch.select("upload_id", "content").join(newer, "upload_id", "left_semi")
-    lines = packed.cells(contents, year).withColumnsRenamed(
-        {"cell_key": schemas.POPULATION_KEY, "value": schemas.year_column(year)}
-    )
-    profiles = age_profiles(national(shares_of_year(lines, year)), "upload_id")
-    changes = newer.join(profiles, "upload_id", "left").withColumn("bucket", bucket_of("file_name"))
-    snapshots.merge(changes, number)
-
-    totals = snapshots.read().groupBy("area_code").agg(*[F.sum(n).alias(n) for n in _SHARES])
-    lake.write(PROCESSED_POPULATION, name_countries(totals, countries))
+    profiles = country_profiles(join_payloads(batch, newer.select("upload_id"), "upload_id"), year)
+    snapshots.merge(newer.join(profiles, "upload_id", "left"), number)
+    rebuild_population(lake, snapshots.read(), countries)
 
 
 def _keep_newest(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from epilake.operators.reshape import greatest_per_key
 from epilake.plans.testing import weekly_testing
 from epilake.sources import delimited
 from epilake.sources.lake import PROCESSED_TESTING, Lake
-from epilake.sources.scratch import materialize
 from epilake.sources.storage import Storage
 from epilake.streaming.batches import catch_up
+from epilake.streaming.ledger import Ledger
 from epilake.streaming.merged_table import MergedTable
 from epilake.streaming.quarantine import Quarantine
 
@@ -51,20 +52,28 @@ def append_weekly_testing(
 
 
 def _append_missing(rows: DataFrame, folder: str) -> None:
-    """Rows are filed by the month of their week, so only those months need to be searched."""
-    spark = rows.sparkSession
-    rows = rows.withColumn("month", _month_label(F.col("week_start_date")))
-    stored = [name for name in Storage(spark).names(folder) if not name.startswith(("_", "."))]
-    if stored:
-        rows = materialize(rows, "testing")
-        months = {f"month={month}" for (month,) in rows.select("month").distinct().collect()}
-        # Files directly in the folder come from the batch job and may hold any month.
-        paths = [f"{folder}/{n}" for n in stored if n in months or not n.startswith("month=")]
-        known = delimited.read_folder(spark, paths, PROCESSED_TESTING.schema)
-        is_same = [rows[name].eqNullSafe(known[name]) for name in known.columns]
-        rows = rows.join(known, is_same, "left_anti")
-    clustered = rows.hint("rebalance", "month")
-    delimited.write_folder(clustered, folder, mode="append", partition_by="month")
+    """A Parquet index by week answers what is stored, so that each CSV file is parsed only once.
+
+    The index is hidden inside the folder, and so goes with it when the batch job replaces that.
+    """
+    index = Ledger(rows.sparkSession, f"{folder}/_index", rows.schema, "week_start_date")
+    _index_new_parts(folder, index)
+    rows, weeks = index.with_days(rows)
+    known = index.read(weeks)
+    is_same = [rows[name].eqNullSafe(known[name]) for name in known.columns]
+    delimited.write_folder(rows.join(known, is_same, "left_anti"), f"{folder}/batch-{uuid4().hex}")
+    _index_new_parts(folder, index)
+
+
+def _index_new_parts(folder: str, index: Ledger) -> None:
+    """Catch up with what this batch, a stopped one or the batch job has written."""
+    storage = Storage(index.spark)
+    parts = {name for name in storage.names(folder) if not name.startswith(("_", "."))}
+    if new := sorted(parts.difference(storage.names(f"{folder}/_indexed"))):
+        paths = [f"{folder}/{name}" for name in new]
+        index.append(delimited.read_folder(index.spark, paths, PROCESSED_TESTING.schema))
+        for name in new:
+            storage.touch(f"{folder}/_indexed/{name}")
 
 
 @dataclass(frozen=True)

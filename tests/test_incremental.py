@@ -10,11 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from epilake import schemas
 from epilake.definitions import sql_definition
+from epilake.plans.testing import transform_testing
 from epilake.queries import all_queries
 from epilake.session import session_settings
+from epilake.sources.lake import CALENDAR, COUNTRIES, RAW_TESTING
 from epilake.sources.storage import Storage
 from epilake.sources.tables import FEEDS, Tables
-from epilake.streaming import queries
+from epilake.streaming import layered_table, queries
 from epilake.streaming.corrections import CorrectedCases
 from epilake.streaming.landing_windows import count_landings
 from epilake.streaming.merged_table import MergedTable
@@ -25,7 +27,9 @@ from tests.support import (
     assert_rows,
     at,
     deliver,
+    files_in,
     frame,
+    put_files,
     run_sql,
     write_times,
 )
@@ -124,6 +128,73 @@ def test_a_merge_that_stops_between_its_steps_counts_once(spark, tmp_path, monke
     assert_rows(table.read(), [(1, 11), (2, 1), (3, 10)])
 
 
+def test_layers_are_compacted_and_a_stopped_merge_counts_once(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise ConnectionError
+
+    monkeypatch.setattr(layered_table, "LAYERS_PER_LEVEL", 2)
+    schema = schemas.schema(total=schemas.LONG)
+    table = layered_table.LayeredTable(
+        spark, str(tmp_path), schema, lambda rows: rows.agg(F.sum("total").alias("total"))
+    )
+    for batch in range(7):
+        changes = spark.range(1).selectExpr(f"{10**batch}L AS total")
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(Storage, "touch", stop)
+            table.merge(changes, batch)
+        table.merge(changes, batch)
+        table.merge(changes, batch)
+        assert table.read().first().total == int("1" * (batch + 1))
+        assert len(table.read().inputFiles()) == (batch + 1).bit_count()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cases_corrections_merge",
+        "latest_occupancy_stream",
+        "source_freshness_stream",
+        "weekly_testing_stream",
+    ],
+)
+def test_a_new_day_of_every_source_neither_reads_nor_writes_stored_files(spark, arriving, name):
+    def deliver_week(number: int) -> None:
+        landed = at("2021-01-04") + timedelta(7 * number)
+        place = {"country": "Alpha", "date": str(landed.date()), "year_week": f"{landed:%G-W%V}"}
+        rows = [
+            case_row("", str(landed), source=f"s{n}", testing_data_source=f"s{n}", **place)
+            for n in range(200)
+        ]
+        deliver(arriving, "raw_cases_deaths", rows)
+        deliver(arriving, "raw_hospital", [r | {"indicator": "icu", "value": "1"} for r in rows])
+        deliver(arriving, "raw_testing", [row | {"country_code": "XA"} for row in rows])
+
+    kept = arriving.parent / "kept"
+    deliver_week(0)
+    deliver_week(1)
+    all_queries()[name](spark, str(arriving), str(kept))
+    stored = {p: data for p, data in files_in(kept).items() if p.endswith((".parquet", ".csv"))}
+    # The files are damaged on purpose, so that a merge which reads any of them fails.
+    damaged = {path: b"\0" * len(data) for path, data in stored.items()}
+    put_files(kept, damaged)
+    deliver_week(2)
+    result = all_queries()[name](spark, str(arriving), str(kept))
+    assert damaged and damaged.items() <= files_in(kept).items()
+    put_files(kept, stored)
+    assert_matches_sql(result, sql_definition(name), arriving)
+
+
+def test_the_testing_stream_adds_to_what_the_batch_job_wrote(spark, arriving, lake):
+    rows, tables = ODD_ROWS["raw_testing"], Tables(spark, str(arriving))
+    deliver(arriving, "raw_testing", rows[::3])
+    queries.weekly_testing_stream(spark, str(arriving), lake.root)
+    deliver(arriving, "raw_testing", rows[1::3])
+    transform_testing(tables.mount(lake.root, RAW_TESTING, CALENDAR, COUNTRIES))
+    deliver(arriving, "raw_testing", rows[2::3])
+    found = queries.weekly_testing_stream(spark, str(arriving), lake.root)
+    assert_matches_sql(found, sql_definition("weekly_testing"), arriving)
+
+
 def test_rows_without_a_key_are_quarantined_once(spark, odd, tmp_path):
     figures = CurrentFigures(spark, str(tmp_path))
     figures.upsert(odd.testing, "monday")

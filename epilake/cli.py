@@ -11,7 +11,7 @@ from epilake.ingest.manifest_files import DEFAULT_BASE_URL, ingest_manifest
 from epilake.ingest.population_uploads import ingest_uploads
 from epilake.operators.age_bands import DEFAULT_YEAR
 from epilake.operators.lookups import WEEK_RULES
-from epilake.plans.calendar import build_calendar
+from epilake.plans.calendar import build_calendar, extend_calendar, replace_calendar
 from epilake.plans.cases import CaseLabels, transform_cases
 from epilake.plans.hospital import HospitalLabels, export_feed, transform_hospital
 from epilake.plans.population import transform_population
@@ -19,15 +19,18 @@ from epilake.plans.publish import FACTS, publish
 from epilake.plans.refresh import RefreshFailed, describe_outputs, flows_with, refresh
 from epilake.plans.testing import transform_testing
 from epilake.plans.views import register_views
+from epilake.quality.checked_load import AllowedShares, checked_load
 from epilake.queries import PACKAGES, all_queries, can_keep, queries_of
 from epilake.reports.dashboard import refresh_pages
+from epilake.schedules.gated_refresh import refresh_released_cases
 from epilake.session import build_session
 from epilake.sources.catalog import DEFAULT_SCHEMA, CatalogStore, ServingStore
 from epilake.sources.database import DatabaseStore
-from epilake.sources.lake import CALENDAR, COUNTRIES, RAW_HOSPITAL, Lake
+from epilake.sources.lake import PROCESSED_POPULATION, RAW_HOSPITAL, Lake
+from epilake.sources.storage import Storage
 from epilake.sources.tables import Tables
 from epilake.sources.uploads import read_landing_folder
-from epilake.streaming.population import update_population
+from epilake.streaming.landing_folder import LandingFolder
 
 Arguments = argparse.Namespace
 
@@ -68,10 +71,11 @@ def _ingest_uploads(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _on_arrival(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """rebuild the processed population if a newer snapshot was uploaded"""
+    """process new and overwritten uploads, and rebuild the processed population"""
     lake = Lake(spark, arguments.lake)
-    uploads = read_landing_folder(spark, arguments.landing, as_stream=True)
-    return update_population(uploads, lake.read(COUNTRIES), lake)
+    LandingFolder(arguments.landing, lake, arguments.year).look()
+    Storage(spark).make_folder(lake.path(PROCESSED_POPULATION))
+    return lake.read(PROCESSED_POPULATION)
 
 
 def _archive(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -88,9 +92,13 @@ def _restore(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _calendar(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """replace the calendar lookup with the days of a range of years"""
-    lake = Lake(spark, arguments.lake)
-    lake.write(CALENDAR, build_calendar(spark, arguments.first_year, arguments.last_year))
-    return lake.read(CALENDAR)
+    days = build_calendar(spark, arguments.first_year, arguments.last_year)
+    return replace_calendar(Lake(spark, arguments.lake), days)
+
+
+def _extend_calendar(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """extend the calendar lookup to every year that the weekly feeds report"""
+    return extend_calendar(_lake(spark, arguments))
 
 
 def _population(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -129,6 +137,19 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return describe_outputs(lake, serving)
 
 
+def _gated_refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """refresh the served cases from the rows whose ingestion window has succeeded"""
+    lake, serving = _lake(spark, arguments), _serving(spark, arguments)
+    triggers, runs = spark.read.parquet(arguments.triggers), spark.read.parquet(arguments.runs)
+    return refresh_released_cases(lake, serving, triggers, runs, CaseLabels(*arguments.case_labels))
+
+
+def _checked_load(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """load the processed datasets that pass the quality rules"""
+    allowed = AllowedShares(*arguments.allowed_shares)
+    return checked_load(_lake(spark, arguments), _serving(spark, arguments), allowed)
+
+
 def _dashboard(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """store the figures of the dashboard's pages"""
     return refresh_pages(_lake(spark, arguments), _serving(spark, arguments))
@@ -188,6 +209,15 @@ def _parser() -> argparse.ArgumentParser:
         "--bed-labels": {"nargs": 2, "default": HospitalLabels(), "metavar": ("hospital", "icu")},
         "--schema": {"default": DEFAULT_SCHEMA, "help": "schema of the serving tables"},
         "--run-id": {"help": "repeat it to resume that run"},
+        "--triggers": {"required": True, "help": "Parquet table of the window triggers"},
+        "--runs": {"required": True, "help": "Parquet table of their runs"},
+        "--allowed-shares": {
+            "nargs": 3,
+            "type": float,
+            "default": AllowedShares(),
+            "metavar": AllowedShares._fields,
+            "help": "share of the rows that may fail each rule",
+        },
         "--format": {"default": "csv"},
         "--delimiter": {"default": ","},
         "--keep": {"help": "folder for what the query stores, and from which it resumes"},
@@ -197,14 +227,17 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         _ingest_manifest: "lake --manifest --base-url",
         _ingest_uploads: "lake landing",
-        _on_arrival: "lake landing",
+        _on_arrival: "lake landing --year",
         _calendar: "lake first_year last_year",
+        _extend_calendar: "lake --uniform-raw",
         _population: "lake --uniform-raw --year",
         _testing: "lake --uniform-raw --weeks",
         _cases: "lake --uniform-raw --case-labels",
         _hospital: "lake --uniform-raw --bed-labels",
         _publish: "lake table --schema",
         _refresh: "lake --uniform-raw --year --weeks --case-labels --bed-labels --schema --run-id",
+        _gated_refresh: "lake --triggers --runs --case-labels --schema",
+        _checked_load: "lake --allowed-shares --schema",
         _dashboard: "lake --schema",
         _sql: "lake statement --uniform-raw --schema",
         _export: "lake folder --uniform-raw --format --delimiter",

@@ -58,11 +58,6 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
-def hour_of(time: ColumnOrName) -> Column:
-    """A number that grows by one with every hour."""
-    return F.call_function("div", to_micros(time), F.lit(3600 * MICROS_PER_SECOND))
-
-
 def to_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970. Unlike a cast, this does not go through the session's zone."""
     return F.call_function("div", as_column(time) - F.expr(_EPOCH), F.expr(_MICROSECOND))
@@ -71,8 +66,3 @@ def to_micros(time: ColumnOrName) -> Column:
 def from_micros(micros: ColumnOrName) -> Column:
     """The inverse of :func:`to_micros`."""
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
-
-
-def to_utc(instant: ColumnOrName) -> Column:
-    """An instant, such as a file's modification time, as a zone-less UTC timestamp."""
-    return from_micros(F.unix_micros(instant))

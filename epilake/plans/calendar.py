@@ -1,19 +1,24 @@
 """The calendar lookup. Weekly rows beyond its end are dropped, so it must be extended in time."""
 
-from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake import schemas
 from epilake.functions.columns import aliased
+from epilake.functions.dates import iso_week_monday
+from epilake.operators.reshape import union_all
+from epilake.sources import delimited
+from epilake.sources.lake import CALENDAR, RAW_HOSPITAL, RAW_TESTING, Lake
+from epilake.sources.storage import Storage
 
 
 def build_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
     """Every day of the given years. Week numbers are ISO, but years are calendar years."""
-    first = date(first_year, 1, 1)
-    days = spark.range((date(last_year, 12, 31) - first).days + 1, numPartitions=1)
-    day = F.date_add(F.lit(first), F.col("id").cast("int"))
+    years = spark.range(first_year, last_year + 1, numPartitions=1)
+    bounds = (F.make_date("id", F.lit(month), F.lit(day)) for month, day in ((1, 1), (12, 31)))
+    days, day = years.select(F.explode(F.sequence(*bounds)).alias("day")), F.col("day")
     year, month, week = F.year(day), F.month(day), F.weekofyear(day)
     columns = aliased(
         date_key=(year * 100 + month) * 100 + F.dayofmonth(day),
@@ -30,3 +35,45 @@ def build_calendar(spark: SparkSession, first_year: int, last_year: int) -> Data
         year_week=year * 100 + week,
     )
     return days.select(*columns).to(schemas.CALENDAR)
+
+
+def extend_calendar(lake: Lake) -> DataFrame:
+    """Rebuild the lookup to span its own years and those of all real weeks in the weekly feeds."""
+    _finish_swap(lake)
+    feeds = [lake.read(feed) for feed in (RAW_TESTING, RAW_HOSPITAL) if lake.holds(feed)]
+    years = [lake.spark.range(0).select(F.col("id").cast("int").alias("year"))]
+    if feeds:
+        labels = union_all(*(feed.select("year_week") for feed in feeds)).distinct()
+        real = F.when(iso_week_monday("year_week").isNotNull(), F.substring("year_week", 1, 4))
+        years.append(labels.select(real.cast("int").alias("year")))
+    if lake.holds(CALENDAR):
+        years.append(lake.read(CALENDAR).select(F.year("the_date").alias("year")))
+    first, last = union_all(*years).agg(F.min("year"), F.max("year")).first()
+    span = (1, 0) if first is None else (first, last)
+    return replace_calendar(lake, build_calendar(lake.spark, *span))
+
+
+def replace_calendar(lake: Lake, days: DataFrame) -> DataFrame:
+    """Make ``days`` the lookup, and return them as read back.
+
+    They are written beside the old lookup, which stays until they are complete and is then kept in
+    the ``history`` folder of its zone.
+    """
+    _finish_swap(lake)
+    storage, current = Storage(lake.spark), lake.path(CALENDAR)
+    delimited.write_folder(days.select(*CALENDAR.schema.names), _next_folder(lake))
+    if storage.exists(current):
+        storage.rename(current, lake.folder(CALENDAR.zone, "history", f"dim_date-{uuid4().hex}"))
+    storage.rename(_next_folder(lake), current)
+    return lake.read(CALENDAR)
+
+
+def _next_folder(lake: Lake) -> str:
+    return f"{lake.path(CALENDAR)}_next"
+
+
+def _finish_swap(lake: Lake) -> None:
+    """Put the new lookup in place if a run stopped between its two renames."""
+    storage, current = Storage(lake.spark), lake.path(CALENDAR)
+    if not storage.exists(current) and storage.exists(f"{_next_folder(lake)}/_SUCCESS"):
+        storage.rename(_next_folder(lake), current)

@@ -10,6 +10,7 @@ from epilake.ingest.manifest_files import DEFAULT_BASE_URL
 from epilake.operators.age_bands import shares_of_all_years
 from epilake.operators.reshape import require
 from epilake.plans import cases, hospital, population, refresh, repairs, testing
+from epilake.plans.calendar import extend_calendar
 from epilake.plans.publish import control_totals
 from epilake.plans.published_cases import load_published_cases
 from epilake.plans.refresh import Flow
@@ -18,7 +19,7 @@ from epilake.reports.dashboard import refresh_pages
 from epilake.sources.catalog import CatalogStore
 from epilake.sources.database import DatabaseStore
 from epilake.sources.hosts import RecordedHosts
-from epilake.sources.lake import COUNTRIES, Dataset, Lake
+from epilake.sources.lake import CALENDAR, COUNTRIES, RAW_HOSPITAL, RAW_TESTING, Dataset, Lake
 from epilake.sources.manifest import write_manifest
 from epilake.sources.scratch import folder_or_scratch, scratch_folder
 from epilake.sources.tables import Tables
@@ -103,6 +104,15 @@ def manifest_to_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_published_cases(lake, lake.manifest, DEFAULT_BASE_URL, hosts, serving)
 
 
+def extend_date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar lookup, rebuilt to cover every year that the weekly feeds report."""
+    tables = Tables(spark, tables_dir)
+    lake = tables.mount(scratch_folder(spark, "lake"), RAW_TESTING, RAW_HOSPITAL)
+    lake.write(CALENDAR, tables.calendar)
+    days = extend_calendar(lake)
+    return days.withColumn("date_key", days["date_key"].cast("int"))
+
+
 def typed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cases feed with proper types, naming in each row the fields that could not be read."""
     return cases.typed_cases(Tables(spark, tables_dir).cases)

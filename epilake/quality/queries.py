@@ -3,16 +3,22 @@
 A quarantine goes below the folder to ``keep`` it in, or else to a scratch folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from epilake.concurrency import in_parallel
 from epilake.ingest.responses import data_files
+from epilake.plans.refresh import SERVED_FLOWS
 from epilake.quality import anomalies, consistency, country_keys, files
+from epilake.quality.checked_load import checked_load
 from epilake.quality.manifest import audit_manifest
 from epilake.quality.profile import profile_text_columns
 from epilake.quality.reconciliation import reconcile
 from epilake.quality.scorecard import score_sources
 from epilake.quality.week_labels import unmatched_weeks
-from epilake.sources.scratch import folder_or_scratch
+from epilake.sources.catalog import CatalogStore
+from epilake.sources.scratch import folder_or_scratch, scratch_folder
 from epilake.sources.tables import FEEDS, Tables
 
 
@@ -22,6 +28,13 @@ def manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_manifest(tables.manifest, data_files(tables.responses))
 
 
+def quality_checked_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold each processed dataset to three rules, and load only those that pass."""
+    lake = Tables(spark, tables_dir).mount(scratch_folder(spark, "lake"))
+    in_parallel(spark, [partial(flow.transform, lake) for flow in SERVED_FLOWS])
+    return checked_load(lake, CatalogStore.private(lake))
+
+
 def file_structure_check(spark: SparkSession, tables_dir: str, keep: str = "") -> DataFrame:
     """Each delivered file's header against the declared one, and its short and long lines."""
     delivered = data_files(Tables(spark, tables_dir).responses)

@@ -19,15 +19,14 @@ from pyspark.sql.types import StructType
 
 from epilake import schemas
 from epilake.functions.columns import aliased
-from epilake.functions.dates import to_utc
-from epilake.session import ship_package
-from epilake.sources.task_files import CHUNK_BYTES, chunks_of, records
+from epilake.session import ship_package, task_slots
+from epilake.sources.listing import list_files
+from epilake.sources.task_files import CHUNK_BYTES, TaskFolder, chunks_of, records
 
 _DAMAGE = (OSError, EOFError, zlib.error)
 _DESCRIPTIONS_PER_BATCH = 10_000
 _BLOCKS_PER_BATCH = 32
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DESCRIPTION = schemas.schema(
     readable=schemas.BOOLEAN,
     size_bytes=schemas.LONG,
@@ -38,19 +37,26 @@ _DESCRIPTION = schemas.schema(
 _BLOCK = schemas.schema(header=schemas.TEXT, first_line=schemas.LONG, text=schemas.TEXT)
 
 
-def read_landing_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
-    """The files below a landing folder as uploads.
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All files below a landing folder as uploads, each named by the last piece of its path."""
+    listing = list_files(spark, folder)
+    return as_uploads(listing.folder, listing.files).select(*schemas.UPLOADS.names)
 
-    A stream notices new paths only, so each delivery of a name needs a subfolder of its own.
-    """
-    reader = spark.readStream if as_stream else spark.read
-    files = reader.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
-    columns = aliased(
-        upload_id=F.xxhash64("path", "modificationTime"),
-        file_name=F.substring_index("path", "/", -1),
-        landed_at=to_utc("modificationTime"),
+
+def as_uploads(folder: TaskFolder, files: DataFrame) -> DataFrame:
+    """Listed files with their ``upload_id``, ``file_name`` and ``content`` added."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, name in enumerate(batch["file"].to_pylist()):
+                content = pa.array([b"".join(folder.read(name))], pa.binary())
+                yield batch.slice(index, 1).append_column("content", content)
+
+    names = aliased(
+        upload_id=F.xxhash64("file", "landed_at"), file_name=F.substring_index("file", "/", -1)
     )
-    return files.select(*columns, "content")
+    named = files.select("*", *names).repartition(task_slots(files.sparkSession))
+    return named.mapInArrow(read, f"{named.schema.toDDL()}, content binary")
 
 
 def unpack(content: bytes) -> Iterator[bytes]:

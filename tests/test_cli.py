@@ -7,9 +7,11 @@ import pytest
 
 from epilake.cli import main
 from epilake.queries import all_queries
+from epilake.schedules.gated_refresh import held_cases
+from epilake.sources.storage import Storage
 from epilake.sources.tables import Tables
 from tests.odd_rows import population_file
-from tests.support import assert_rows, at, put_files
+from tests.support import assert_rows, at, deliver, put_files
 
 
 @pytest.fixture
@@ -75,6 +77,63 @@ def test_a_built_calendar_equals_the_one_of_the_samples(spark, run, lake, sample
     assert_rows(built, Tables(spark, sample_dir).calendar.collect())
 
 
+def test_the_calendar_grows_to_real_weeks_and_survives_a_stop(run, small_lake, monkeypatch):
+    rename, renames = Storage.rename, []
+
+    def stop_at_second_rename(storage, source, target):
+        if renames:
+            raise ConnectionError
+        renames.append(rename(storage, source, target))
+
+    weeks = "year_week\n2026-W53\n2027-W53\n2019-W9\n 2018-W01\n"
+    put_files(Path(small_lake.root), {"raw/hospital_admissions/weeks.csv": weeks})
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Storage, "rename", stop_at_second_rename)
+        run("extend-calendar", small_lake.root)
+    days = run("extend-calendar", small_lake.root)
+    span = days.selectExpr("min(date_key)", "max(date_key)", "count(*)")
+    assert_rows(span, [(20200101, 20261231, 2557)])
+    assert_rows(run("extend-calendar", small_lake.root), days.collect())
+
+
+def test_rows_of_a_failed_window_are_served_once_after_its_retry(run, small_lake, tmp_path):
+    def attempt(number: int, landing_day: int, status: str) -> list:
+        window = (at(f"2020-03-0{landing_day}"), at(f"2020-03-0{landing_day + 1}"))
+        deliver(tmp_path, "window_runs", [(number, 1, *window, status, window[1], None)])
+        logs = [f"--{name}={tmp_path}/window_{name}.parquet" for name in ("triggers", "runs")]
+        served = run("gated-refresh", small_lake.root, *logs, "--schema", "gated")
+        return sorted(row.cases_count for row in served.collect())
+
+    for file in Path(small_lake.root, "raw/cases_deaths").rglob("*.csv"):
+        landed = at("2020-03-04 12:00Z" if file.name == "second.csv" else "2020-03-03 12:00Z")
+        os.utime(file, (0, landed.timestamp()))
+    schedule = (at("2020-03-01"), at("2020-04-01"), 86_400, None)
+    deliver(tmp_path, "window_triggers", [(1, "ingest", "agency", None, *schedule)])
+    assert attempt(1, 4, "failed") == []
+    assert attempt(2, 3, "succeeded") == [-3, 40]
+    assert_rows(held_cases(small_lake).select("daily_count"), [("5",)])
+    assert attempt(3, 4, "succeeded") == attempt(4, 4, "succeeded") == [-3, 45]
+    assert held_cases(small_lake).isEmpty()
+
+
+def test_a_dataset_that_fails_a_rule_leaves_its_table_as_it_was(run, small_lake, lake_root):
+    def load(*options) -> list:
+        results = run("checked-load", small_lake.root, "--schema", "checked", *options)
+        columns = ["dataset", "rule", "failed_rows", "passed", "served_rows"]
+        return sorted(map(tuple, results.where("failed_rows > 0").select(columns).collect()))
+
+    run("refresh", small_lake.root, "--schema", "checked")
+    more = "country_code,indicator,date,daily_count,source\nXAB,cases,2020-03-05,1,b\n"
+    put_files(lake_root, {"raw/cases_deaths/more.csv": more})
+    run("cases", small_lake.root)
+    testing = ("weekly_testing", "unique", 2, False, 4)
+    assert load() == [("cases_and_deaths", "non_negative", 1, False, 2), testing]
+    lenient = load("--allowed-shares", 0, 0.49, 0.34)
+    assert lenient == [("cases_and_deaths", "non_negative", 1, True, 3), testing]
+    failing = small_lake.spark.read.parquet(str(lake_root / "checks/cases_and_deaths/failing_rows"))
+    assert_rows(failing.select("cases_count", "rule"), [(-3, "non_negative")])
+
+
 def test_a_query_keeps_what_it_stores(run, odd_dir, tmp_path):
     run("query", "layer_reconciliation", "--tables", odd_dir, "--keep", tmp_path)
     assert len(list((tmp_path / "quarantine").iterdir())) == 3

@@ -28,7 +28,7 @@ from epilake.functions.columns import aliased
 from epilake.llm.common.documents import text_of
 from epilake.llm.common.lookups import attach
 from epilake.llm.common.numbering import numbered
-from epilake.session import ship_package
+from epilake.llm.common.workers import prepare_workers
 from epilake.sources.scratch import materialize, materialize_and_measure
 
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
@@ -100,7 +100,7 @@ def format_conversations(
     """
     if part_turns < 2:
         raise ValueError("part_turns must be at least 2")
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     rows = turns.select(F.struct("conv_id").alias("key"), _turn_entry())
     lengths = rows.groupBy("key").agg(F.count("*").alias("turns")).where(f"turns > {part_turns}")
     lengths, longest = materialize_and_measure(lengths, "long-conversations", F.max("turns"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.llm.common.lookups import attach
-from epilake.session import ship_package
+from epilake.llm.common.workers import prepare_workers
 from epilake.sources.scratch import materialize_and_measure
 
 EDGES = "node long, root long"
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges may be repeated and may run either way. Every round is stored on shared storage, so a
     lost executor costs no more than its part of one round.
     """
-    ship_package(edges.sparkSession)
+    prepare_workers(edges.sparkSession)
     edges, count = materialize_and_measure(edges.select("node", "root"), "edges", F.count("*"))
     shared_out = edges.coalesce(count // EDGES_PER_TASK + 1)
     while count:

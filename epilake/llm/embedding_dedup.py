@@ -25,7 +25,7 @@ from epilake.llm.common.components import connected_components, stars, with_comp
 from epilake.llm.common.documents import id_of
 from epilake.llm.common.lookups import attach
 from epilake.llm.common.tiles import deal_into_tiles, read_tiles
-from epilake.session import ship_package
+from epilake.llm.common.workers import prepare_workers
 from epilake.sources.scratch import materialize, materialize_and_measure
 
 BLOCK_ROWS = 1024
@@ -59,7 +59,7 @@ def find_similar_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     label = F.col(quoted(label_column)).cast("string") if label_column else F.lit("")
     rows = vectors.select(
         *aliased(vec_id=id_of(id_column), label=label, vector=F.col(quoted(vector_column)))

@@ -25,7 +25,7 @@ from epilake.functions.measures import or_zero
 from epilake.llm.common.arrays import bytes_of, lists, small_batches, text_slices
 from epilake.llm.common.documents import id_of, text_of
 from epilake.llm.common.lookups import attach
-from epilake.session import ship_package
+from epilake.llm.common.workers import prepare_workers
 from epilake.sources.scratch import materialize, materialize_and_measure
 
 UNDETERMINED = "und"
@@ -85,7 +85,7 @@ def train_text_model(
 
     The model has a fixed size per language. More than ``max_languages`` is an error.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     language = F.lower(F.col(quoted(language_column)).cast("string"))
     labelled = docs.select(*aliased(language=language, text=text_of(text_column))).dropna()
     counted = labelled.mapInArrow(_count_trigrams, "language string, bucket long, n long")
@@ -122,7 +122,7 @@ def identify_languages(
     used. Ties go to the first language in the alphabet, and a model without languages says ``und``.
     Null ids and repeated rows are kept. Other columns are ignored, and no rows give no rows.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     if not model.languages:
         model = TextModel((UNDETERMINED,), np.full((1, _BUCKETS), -np.log(_BUCKETS)))
     languages, html = model.languages, text_of(html_column)

@@ -21,8 +21,8 @@ from epilake.functions.columns import aliased
 from epilake.llm.common.arrays import binaries, offsets_of, ranges
 from epilake.llm.common.documents import ids_and_texts, whole_row
 from epilake.llm.common.numbering import numbered
+from epilake.llm.common.workers import prepare_workers
 from epilake.llm.tokens import ID_TYPE, DocumentEncoder
-from epilake.session import ship_package
 from epilake.sources.scratch import materialize
 
 CAPACITY = 2048
@@ -46,7 +46,7 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = ids_and_texts(docs, id_column, text_column)
     return texts.mapInArrow(partial(_cut, encoder, capacity), _PIECES)
 

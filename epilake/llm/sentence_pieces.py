@@ -26,8 +26,8 @@ from epilake.llm.common.arrays import (
 )
 from epilake.llm.common.documents import id_of, ids_and_texts
 from epilake.llm.common.word_memo import PROBE, WordMemo
+from epilake.llm.common.workers import prepare_workers
 from epilake.llm.piece_lattice import NO_PIECE, UNKNOWN, Lattice
-from epilake.session import ship_package
 
 _SPACE_MARK = "▁"
 _SLICE_BYTES = 2 << 20
@@ -45,7 +45,7 @@ def encode_documents(
     Texts are encoded whole; null and empty ones have no ids. Null ids and repeated rows are each
     returned. Other columns are ignored, and no rows give no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encode = partial(_encode, Path(model_path).read_bytes())
     return ids_and_texts(docs, id_column, text_column).mapInArrow(encode, _ENCODED)
 
@@ -58,7 +58,7 @@ def decode_documents(
     Control pieces give nothing, null and foreign ids the model's mark for the unknown, and bytes
     that are not UTF-8 give U+FFFD. Rows and columns are treated as in :func:`encode_documents`.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     model = Path(model_path).read_bytes()
 
     @F.arrow_udf("binary")

@@ -30,7 +30,7 @@ from epilake.llm.common.components import EDGES, connected_components, stars, wi
 from epilake.llm.common.documents import id_of, one_row_per, text_of, whole_row
 from epilake.llm.common.lookups import attach
 from epilake.llm.common.tiles import Tiles, deal_into_tiles, read_tiles
-from epilake.session import ship_package
+from epilake.llm.common.workers import prepare_workers
 from epilake.sources.scratch import materialize, materialize_and_measure
 
 HASH_SEED = 42
@@ -70,7 +70,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     distinct = materialize(fingerprints.select("fingerprint").distinct(), "distinct-fingerprints")
     members = _grid_cells(distinct, grids=max_distance // 2 + 1)
     tiled = deal_into_tiles(members, ["cell"], "fingerprint", BLOCK_ROWS)
@@ -134,7 +134,7 @@ def _rooted(
     """Each row's ``key`` and ``fingerprint``, and as ``root`` its component's least fingerprint."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fingerprint = fingerprint_of(text_of(text_column), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(_key(id_column, text_column), fingerprint), "fingerprints")
     roots = connected_components(link_fingerprints(rows, max_distance))

@@ -27,6 +27,7 @@ from epilake.llm import elias_fano
 from epilake.llm.common.arrays import binaries, bounded_slices, offsets_of
 from epilake.llm.common.documents import ids_and_texts
 from epilake.llm.common.numbering import with_range_starts
+from epilake.llm.common.workers import prepare_workers
 from epilake.llm.tokens import ID_TYPE, DocumentEncoder
 from epilake.session import shuffle_partitions
 from epilake.sources.storage import Storage
@@ -142,6 +143,7 @@ class _ShardWriter:
 
 
 def _shards(spark: SparkSession, folder: str) -> TaskFolder:
+    prepare_workers(spark)
     return task_folder(spark, f"{folder}/shards", f"{folder}/_unfinished")
 
 

@@ -24,6 +24,7 @@ from epilake.functions.measures import or_zero
 from epilake.llm.common.arrays import text_slices
 from epilake.llm.common.documents import id_of, ids_and_texts, text_of
 from epilake.llm.common.lookups import attach
+from epilake.llm.common.workers import prepare_workers
 from epilake.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
 from epilake.llm.toxicity.terms import Words, per_text, telling_terms
 from epilake.llm.toxicity.voters import (
@@ -34,7 +35,6 @@ from epilake.llm.toxicity.voters import (
     mine_voters,
     vote_matrix,
 )
-from epilake.session import ship_package
 from epilake.sources.scratch import materialize, materialize_and_measure
 
 THRESHOLD = 0.5
@@ -80,7 +80,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The probability that a text, which must not be null, is toxic."""
-        ship_package(spark)
+        prepare_workers(spark)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -108,7 +108,7 @@ def train_toxicity(
     Labels with a null id, or a value other than 0 and 1, are ignored. Those that disagree about a
     text are averaged. Null texts are empty. Without documents, the model calls nothing toxic.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = ids_and_texts(docs, id_column, text_column).withColumn("hash", F.xxhash64("text"))
     known, count = _labels_by_text(texts, labels, id_column)
     mined = mine_voters(_examples(texts, known, count, max_examples)) if count else []

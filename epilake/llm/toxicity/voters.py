@@ -129,7 +129,9 @@ def _covers(examples: DataFrame, tallies: list[Row]) -> list[Voter]:
     return voters
 
 
-def _greedy_cover(text: np.ndarray, term: np.ndarray, costs: np.ndarray, min_gain: int) -> list[int]:
+def _greedy_cover(
+    text: np.ndarray, term: np.ndarray, costs: np.ndarray, min_gain: int
+) -> list[int]:
     cover = []
     while (gains := np.bincount(term, minlength=len(costs)) - costs).max() >= min_gain:
         cover.append(int(gains.argmax()))

@@ -10,6 +10,9 @@ from epilake.llm.common.arrays import binaries, bytes_of, lists
 
 MEMO_BYTES = 64 << 20
 
+_MAX_CHUNKS = 1000
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+
 # The characters before which a word may end. More of them leave fewer distinct words.
 _CUT_MARKS = (b" \n.,;:!?", b" \n", b" ")
 
@@ -26,8 +29,7 @@ class WordMemo:
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], vocabulary: Iterable[str] = ()):
         self._encode = encode
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._known = _KNOWN.empty_table()
         probes = pa.array([PROBE, *vocabulary])
         self._marks = next((marks for marks in _CUT_MARKS if self._is_harmless(marks, probes)), b"")
 
@@ -45,17 +47,21 @@ class WordMemo:
         return self._encode(affected).flatten() == self._encode(_cut(affected, marks)[0]).flatten()
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
+        wanted_at = pc.index_in(self._known["word"], distinct)
+        recalled = self._known["ids"].filter(wanted_at.is_valid())
         slots = np.full(len(distinct), -1)
-        slots[wanted_at[known]] = known
-        new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, distinct.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._encode(distinct.take(new))])
-        ids = self._ids.take(slots)
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._words, self._ids = distinct, ids
+        slots[wanted_at.drop_null().to_numpy()] = np.arange(len(recalled))
+        new_words = distinct.filter(slots < 0)
+        slots[slots < 0] = len(recalled) + np.arange(len(new_words))
+        new_ids = self._encode(new_words)
+        ids = pa.concat_arrays([*recalled.chunks, new_ids]).take(slots)
+
+        # The memo grows by chunks, since a copy of it would double the worker's memory.
+        learnt = pa.table([new_words, new_ids], schema=_KNOWN)
+        self._known = pa.concat_tables([self._known, learnt])
+        if self._known.nbytes > MEMO_BYTES or self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = pa.table([distinct, ids], schema=_KNOWN)
+        pa.default_memory_pool().release_unused()
         return ids
 
 

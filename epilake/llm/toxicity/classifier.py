@@ -26,7 +26,7 @@ from epilake.llm.common.documents import id_of, ids_and_texts, text_of
 from epilake.llm.common.lookups import attach
 from epilake.llm.common.workers import prepare_workers
 from epilake.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
-from epilake.llm.toxicity.terms import Words, per_text, telling_terms
+from epilake.llm.toxicity.terms import SLICE_BYTES, Words, per_text, telling_terms
 from epilake.llm.toxicity.voters import (
     MAX_VOTERS,
     VOTERS,
@@ -59,7 +59,8 @@ class Features:
 
     def of(self, texts: pa.Array) -> pa.Array:
         """The indexes of each text's features. Presence counts, so length cannot dilute abuse."""
-        return pa.concat_arrays([self._of_few(texts[rows]) for rows in text_slices(texts)])
+        slices = text_slices(texts, SLICE_BYTES)
+        return pa.concat_arrays([self._of_few(texts[rows]) for rows in slices])
 
     def _of_few(self, texts: pa.Array) -> pa.ListArray:
         words = Words(texts)
@@ -118,7 +119,7 @@ def train_toxicity(
 
     @F.arrow_udf("long")
     def votes(batch: pa.Array) -> pa.Array:
-        few = (batch[rows] for rows in text_slices(batch))
+        few = (batch[rows] for rows in text_slices(batch, SLICE_BYTES))
         return pa.array(np.concatenate([cast_votes(voters, some, Words(some)) for some in few]))
 
     voted = texts.select("hash", votes("text").alias("votes")).distinct()

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from epilake.llm.common.arrays import lists, small_batches
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# Taking texts apart needs about twenty times their size in memory.
+SLICE_BYTES = 1 << 20
 
 _DWELLING_WORDS = 2
 _DWELLING_SHARE = 0.005
@@ -124,5 +126,5 @@ def per_text(count: int, texts: np.ndarray, indexes: np.ndarray) -> pa.ListArray
 
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, SLICE_BYTES):
         yield from Words(batch["text"]).tally(batch["toxic"].to_numpy())

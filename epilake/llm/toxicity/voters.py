@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from epilake.llm.common.arrays import text_slices
-from epilake.llm.toxicity.terms import STEM_LENGTHS, Words, per_text, telling_terms
+from epilake.llm.toxicity.terms import SLICE_BYTES, STEM_LENGTHS, Words, per_text, telling_terms
 
 # The label model holds one row per combination of votes, of which this allows a million.
 MAX_VOTERS = 20
@@ -113,7 +113,7 @@ def _covers(examples: DataFrame, tallies: list[Row]) -> list[Voter]:
 
     @F.arrow_udf("array<int>")
     def held_terms(texts: pa.Array) -> pa.Array:
-        batches = (Words(texts[rows]) for rows in text_slices(texts))
+        batches = (Words(texts[rows]) for rows in text_slices(texts, SLICE_BYTES))
         return pa.concat_arrays([per_text(words.count, *words.find(terms)) for words in batches])
 
     held = examples.where("toxic > 0.5").select(held_terms("text")).toArrow()[0].combine_chunks()

@@ -5,9 +5,12 @@ All but the last return the columns that they were given. What happens to nulls,
 texts, ties and repeated rows is stated by each operator. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from epilake.llm import exact_dedup, queries, secret_scan, simhash, toxicity
+from epilake.llm import exact_dedup, packing, queries, secret_scan, simhash, toxicity
+from epilake.session import build_session
 from epilake.sources.scratch import materialize
 
 
@@ -32,8 +35,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every document its place in a sequence of 2,048."""
-    return queries.packing_layout(docs)
+    """Cut the documents' ids into pieces, and give each its place in a sequence of 2,048."""
+    return packing.place_pieces(queries.training_pieces(docs))
 
 
 STAGES = [
@@ -51,3 +54,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the Parquet tables documents and labels")
+    parser.add_argument("output", help="new Parquet folder for the padded sequences")
+    arguments = parser.parse_args()
+    pieces = run(build_session(), arguments.tables)
+    packing.assemble_sequences(pieces).write.parquet(arguments.output)

@@ -16,16 +16,21 @@ BROADCAST_BYTES = 16 << 20
 _SALTS_PER_PARTITION = 8
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | None = None
+) -> DataFrame:
     """Left-join ``lookup``, which has at most one row per key.
 
     The lookup is stored and measured, and broadcast only if it proves small. Otherwise the rows of
     a key are salted by ``spread_by``, and its lookup row is repeated for just the salts in use.
+    Keys that cannot be hot need no salt.
     """
     row_bytes = _bytes(F.struct("*"), lookup.schema)
     stored, size = materialize_and_measure(lookup, "lookup", or_zero(F.sum(row_bytes)))
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), list(keys), "left")
+    if spread_by is None:
+        return rows.join(stored, list(keys), "left")
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     per_salt = salted.select(*keys, "salt").distinct().join(stored, list(keys))

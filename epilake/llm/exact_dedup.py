@@ -1,75 +1,26 @@
 """Exact deduplication by two passes with a Bloom filter, in DataFrame functions alone.
 
-The first pass adds a hash of every text to a blocked counting Bloom filter. A block is one long
-with 21 counters of three bits, so that the filters of all tasks merge by ``sum``. The counters that
-reached two are then folded into a bit filter of bounded size, which is broadcast.
-
-The second pass probes that filter. A row that misses it is certainly unique and passes straight
-through. Only the others are shuffled, and compared by SHA-256.
+The first pass adds a hash of every text to a counting Bloom filter. The counters that reached two
+become a bit filter of bounded size, which is broadcast. The second pass probes that filter. A row
+that misses it is certainly unique and passes straight through. Only the others are shuffled, and
+compared by SHA-256.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased, quoted
+from epilake.llm.common.bloom import BloomFilter
 from epilake.llm.common.documents import id_of, one_row_per, whole_row
 from epilake.llm.common.lookups import attach
 from epilake.sources.scratch import materialize
 
-_COUNTER_BITS = 3
-_COUNTERS = 21
-_COUNTERS_PER_HASH = 4
-_LOWEST_BITS = sum(1 << _COUNTER_BITS * counter for counter in range(_COUNTERS))
-
-
-@dataclass(frozen=True)
-class RepeatFilter:
-    """The sizes of the two filters. Too small a filter shuffles more rows but changes no result.
-
-    ``blocks`` should exceed the number of rows; empty blocks cost nothing. ``words`` bounds the
-    broadcast to as many rows of two longs. It lets through about one unique row in forty once
-    there are six repeated texts per word.
-    """
-
-    blocks: int = 1 << 36
-    words: int = 1 << 22
-
-    def split(self, rows: DataFrame, value: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows whose ``value`` is certainly unique, and those where it may be repeated."""
-        hashed = rows.withColumn("hash", F.xxhash64(value))
-        block = F.pmod("hash", F.lit(self.blocks))
-        located = hashed.withColumns({"block": block, "ones": _counter_ones(F.col("hash"))})
-        repeats = F.broadcast(materialize(self._repeats(located), "bloom"))
-        probed = located.withColumn("word", self._word()).join(repeats, "word", "left")
-        wanted = self._in_word(F.col("ones"))
-        suspect = F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)
-        return tuple(probed.where(side).select(rows.columns) for side in (~suspect, suspect))
-
-    def _repeats(self, located: DataFrame) -> DataFrame:
-        figures = aliased(counters=F.try_sum("ones"), used=F.bit_or("ones"), added=F.count("*"))
-        blocks = located.groupBy("block").agg(*figures).where("added > 1")
-        high_bits = F.shiftright("counters", 1).bitwiseOR(F.shiftright("counters", 2))
-        may_overflow = F.col("added") >= 1 << _COUNTER_BITS
-        twice = F.when(may_overflow, F.col("used")).otherwise(high_bits.bitwiseAND(_LOWEST_BITS))
-        bits = F.bit_or(self._in_word(twice)).alias("bits")
-        return blocks.groupBy(self._word().alias("word")).agg(bits)
-
-    def _word(self) -> Column:
-        return F.col("block") % self.words
-
-    def _in_word(self, ones: Column) -> Column:
-        """A counter shrinks to one bit, so that a word has room for three blocks."""
-        return _shifted(ones, F.floor(F.col("block") / self.words) % _COUNTER_BITS)
-
 
 def find_exact_copies(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    bloom: RepeatFilter = RepeatFilter(),
+    bloom: BloomFilter | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -77,9 +28,9 @@ def find_exact_copies(
     with the largest id stays, a null id being the smallest. Rows that repeat both id and text all
     count, and just one of them is ``kept``. Other columns are ignored, and no rows give no rows.
     """
-    digest = _digest(_text(text_column))
+    digest = F.sha2(_text(text_column), 256)
     digests = docs.select(*aliased(doc_id=id_of(id_column), text_sha256=digest))
-    unique, suspects = bloom.split(materialize(digests, "digests"), F.col("text_sha256"))
+    unique, suspects = split_repeats(materialize(digests, "digests"), F.col("text_sha256"), bloom)
     figures = aliased(keep_id=F.max("doc_id"), group_size=F.count("*"))
     groups = suspects.groupBy("text_sha256").agg(*figures)
     repeat = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id"))
@@ -94,33 +45,25 @@ def drop_exact_copies(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    bloom: RepeatFilter = RepeatFilter(),
+    bloom: BloomFilter | None = None,
 ) -> DataFrame:
     """The rows that :func:`find_exact_copies` keeps, with all their columns unchanged.
 
     Of rows with equal id and text, a hash of the other columns picks one.
     """
     text = _text(text_column, "row.")
-    unique, suspects = bloom.split(docs.select(whole_row()), text)
-    kept = one_row_per(suspects, [_digest(text)], F.col(f"row.{quoted(id_column)}"))
+    unique, suspects = split_repeats(docs.select(whole_row()), text, bloom)
+    kept = one_row_per(suspects, [F.sha2(text, 256)], F.col(f"row.{quoted(id_column)}"))
     return unique.union(kept).select("row.*")
 
 
-def _text(text_column: str, parent: str = "") -> Column:
-    return F.coalesce(F.col(parent + quoted(text_column)).cast("string"), F.lit(""))
-
-
-def _digest(text: Column) -> Column:
-    return F.sha2(text, 256)
-
-
-def _counter_ones(hashed: Column) -> Column:
-    """A block in which the counters that a hash picks stand at one."""
-    rehashed = (F.xxhash64(hashed, F.lit(n)) for n in range(_COUNTERS_PER_HASH))
-    picks = (F.pmod(value, F.lit(_COUNTERS)) for value in rehashed)
-    ones = (_shifted(F.lit(1).cast("long"), pick * _COUNTER_BITS) for pick in picks)
-    return reduce(lambda block, one: block.bitwiseOR(one), ones)
+def split_repeats(
+    rows: DataFrame, value: Column, bloom: BloomFilter | None = None
+) -> tuple[DataFrame, ...]:
+    """The rows whose ``value`` is certainly unique, and those where it may be repeated."""
+    bloom = bloom or BloomFilter.fitting(rows.sparkSession)
+    return bloom.split(rows, value, bloom.of_repeats(rows, value))
 
 
-def _shifted(value: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", value, bits.cast("int"))
+def _text(text_column: str, parent: str = "") -> Column:
+    return F.coalesce(F.col(parent + quoted(text_column)).cast("string"), F.lit(""))

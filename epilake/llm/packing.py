@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import aliased
 from epilake.llm.common.arrays import binaries, offsets_of, ranges
 from epilake.llm.common.documents import ids_and_texts, whole_row
+from epilake.llm.common.lookups import attach
 from epilake.llm.common.numbering import numbered
 from epilake.llm.common.workers import prepare_workers
 from epilake.llm.tokens import ID_TYPE, DocumentEncoder
@@ -55,17 +56,19 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset``, both gapless from 0.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; any other length is
-    an error. Further columns are carried along, apart from the two that are set here. Pieces of
+    an error. Further columns are joined back, apart from the two that are set here. Pieces of
     equal length are placed by ``doc_id`` and ``start``, so the partitioning has no say.
     """
     carried = pieces.drop("sequence_id", "offset").select(whole_row(), "length")
-    stored = materialize(carried, "pieces")
+    order = F.struct("length", "row.doc_id", "row.start", F.xxhash64("row").alias("hash"))
+    marks = {"order": order, "piece": F.monotonically_increasing_id()}
+    stored = materialize(carried.withColumns(marks), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     stock = dict(stored.groupBy(length).count().collect())
     if None in stock:
         raise ValueError(f"{stock[None]} pieces do not have a length from 1 to {capacity}")
     slots = pieces.sparkSession.createDataFrame(_slots(stock, capacity))
-    ranked = numbered(stored, ["length", "row.doc_id", "row.start", F.xxhash64("row")])
+    ranked = numbered(stored.select("piece", "order.*"), ["length", "doc_id", "start", "hash"])
     position = F.col("position")
     in_slot = (position >= F.col("first")) & (position < F.col("end"))
     turn, share = position - F.col("first"), F.col("per_sequence")
@@ -73,7 +76,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         sequence_id=F.col("first_sequence") + F.call_function("div", turn, share),
         offset=F.col("first_offset") + turn % share * F.col("length"),
     )
-    return ranked.join(F.broadcast(slots), "length").where(in_slot).select("row.*", *place)
+    layout = ranked.join(F.broadcast(slots), "length").where(in_slot).select("piece", *place)
+    return attach(stored, layout, ["piece"]).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

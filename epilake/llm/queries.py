@@ -53,7 +53,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str = "") -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_layout(read_table(spark, folder, "documents"), tokenizer_dir)
+    pieces = training_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
+    return packing.place_pieces(pieces.drop("ids"))
 
 
 def piece_ids(spark: SparkSession, folder: str, tokenizer_dir: str = "") -> DataFrame:
@@ -101,7 +102,21 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str = "") ->
     encoder = DocumentEncoder.from_file(_vocabulary(tokenizer_dir, "byte_bpe_50k.json"), end_id=2)
     shards = scratch_folder(spark, "tokens")
     token_files.write_token_files(read_table(spark, folder, "documents"), encoder, shards)
-    return _with_checksum(token_files.read_token_files(spark, shards))
+    return token_files.read_token_files(spark, shards).select("*", _checksum()).drop("ids")
+
+
+QUERIES = (
+    exact_copies,
+    near_copies,
+    formatted_chats,
+    page_languages,
+    packed_pieces,
+    piece_ids,
+    similar_vectors,
+    toxicity_scores,
+    secret_findings,
+    stored_tokens,
+)
 
 
 def toxicity_model(docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
@@ -110,17 +125,15 @@ def toxicity_model(docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
     return toxicity.train_toxicity(docs, labels)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
-    """The pieces of ``docs`` in sequences of 2,048 tokens, with a checksum in place of the ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
+    """The ids of ``docs`` in pieces of at most 2,048 tokens, each with a checksum."""
     encoder = DocumentEncoder.from_file(_vocabulary(tokenizer_dir, "word_bpe_49k.json"), end_id=1)
-    placed = packing.place_pieces(_with_checksum(packing.cut_into_pieces(docs, encoder)))
-    return placed.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = packing.cut_into_pieces(docs, encoder)
+    return pieces.select("doc_id", "start", "length", _checksum(), "doc_tokens", "ids")
 
 
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+def _checksum() -> Column:
+    return F.crc32("ids").alias("ids_crc32")
 
 
 def _held_out() -> Column:

@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 
 from epilake.functions.columns import aliased
 from epilake.llm.common.arrays import bounded_slices, ranges
+from epilake.llm.common.bloom import BloomFilter
 from epilake.llm.common.components import EDGES, connected_components, stars, with_component_id
 from epilake.llm.common.documents import id_of, one_row_per, text_of, whole_row
 from epilake.llm.common.lookups import attach
@@ -106,6 +107,7 @@ def drop_near_copies(
     """Exactly one row of each component of :func:`find_near_copies`, with all its columns.
 
     The row with the smallest id stays. Null ids come last, and hashes of the rows settle ties.
+    A Bloom filter of the rows that go spares nearly all the others a shuffle of their texts.
     """
     rows = _rooted(docs, shingle_words, max_distance, id_column, text_column)
     keeper = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
@@ -115,8 +117,11 @@ def drop_near_copies(
     surplus = grouped.groupBy("key").agg(*figures).where("NOT stays OR copies > 1").drop("copies")
     surplus, repeated_keepers = materialize_and_measure(surplus, "surplus", F.count_if("stays"))
 
-    judged = attach(docs.select(whole_row(), _key(id_column, text_column)), surplus, ["key"], "key")
-    kept = judged.where(F.col("stays").isNull()).select("row")
+    bloom, key = BloomFilter.fitting(docs.sparkSession), F.col("key")
+    keyed = docs.select(whole_row(), _key(id_column, text_column))
+    untouched, suspects = bloom.split(keyed, key, bloom.of_values(surplus, key))
+    judged = attach(suspects, surplus, ["key"])
+    kept = untouched.select("row").union(judged.where(F.col("stays").isNull()).select("row"))
     if repeated_keepers:
         kept = kept.union(one_row_per(judged.where("stays"), ["key"]))
     return kept.select("row.*")

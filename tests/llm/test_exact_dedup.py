@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from epilake.definitions import sql_definition
 from epilake.llm import queries
-from epilake.llm.exact_dedup import RepeatFilter, drop_exact_copies, find_exact_copies
+from epilake.llm.common.bloom import BloomFilter
+from epilake.llm.exact_dedup import drop_exact_copies, find_exact_copies, split_repeats
 from tests.llm.support import plan_of, texts_of
 from tests.support import assert_rows
 
@@ -46,14 +47,14 @@ def test_dropping_keeps_the_marked_rows_whole(docs):
 
 @pytest.mark.parametrize("blocks", [1, 5])
 def test_an_overfull_filter_and_shuffled_lookups_change_nothing(odd_docs, nothing_is_small, blocks):
-    found = find_exact_copies(odd_docs, bloom=RepeatFilter(blocks, words=1))
+    found = find_exact_copies(odd_docs, bloom=BloomFilter(1, blocks))
     assert_rows(found, plain_marks(odd_docs))
 
 
 def test_the_filter_passes_nearly_all_unique_rows_and_no_repeat(spark):
     value = "CASE WHEN id % 3 = 0 THEN -1 WHEN id < 9000 THEN id DIV 3 ELSE id END AS value"
     rows = spark.range(60_000).selectExpr("id", value)
-    unique, suspects = RepeatFilter(words=500).split(rows, F.col("value"))
+    unique, suspects = split_repeats(rows, F.col("value"), BloomFilter(words=500))
     repeated = "id % 3 = 0 OR id < 9000"
     assert unique.where(repeated).isEmpty() and suspects.where(repeated).count() == 26_000
     assert unique.count() + suspects.count() == 60_000 and unique.count() > 0.96 * 34_000
@@ -61,7 +62,7 @@ def test_the_filter_passes_nearly_all_unique_rows_and_no_repeat(spark):
 
 def test_no_python_runs_and_unique_rows_are_not_shuffled(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    unique, _ = RepeatFilter().split(docs, F.col("text"))
+    unique, _ = split_repeats(docs, F.col("text"))
     assert "partitioning" not in plan_of(unique)
     for plan in (plan_of(find_exact_copies(docs)), plan_of(drop_exact_copies(docs))):
         assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "RDD"))

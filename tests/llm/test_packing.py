@@ -70,9 +70,9 @@ def test_every_token_lies_in_exactly_one_piece(docs, tokenizer_dir, nothing_is_s
         ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [1], "<u4")
         for start in range(0, len(ids), 2048):
             piece = ids[start : start + 2048]
-            expected.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
-    pieces = queries.packing_layout(docs).collect()
-    assert_rows([piece[:5] for piece in pieces], expected)
+            expected.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids), bytes(piece)))
+    pieces = packing.place_pieces(queries.training_pieces(docs)).collect()
+    assert_rows([piece[:6] for piece in pieces], expected)
     assert_gapless(pieces, 2048)
 
 

@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from epilake.llm import queries
+from epilake.llm.__main__ import main
 from tests.llm.support import ODD_TEXTS, documents, table
 from tests.support import assert_rows
 
@@ -31,6 +32,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, larger_dir, tmp_path
     assert len(left["packing"]) > 750
 
 
+def test_an_operator_can_be_run_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["exact_copies", sample_dir, str(tmp_path / "result")], spark)
+    stored = spark.read.parquet(str(tmp_path / "result"))
+    assert_rows(stored, queries.exact_copies(spark, sample_dir).collect())
+
+
 def run_on(spark, rows: list[tuple], folder):
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
     table(spark, [], "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))

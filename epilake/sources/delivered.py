@@ -83,8 +83,7 @@ def read_by_header(
     file are ignored.
     """
     listing = list_files(spark, folder)
-    pieces = F.size(F.split("header", re.escape(delimiter)))
-    width = _blocks(listing, headers_only=True).agg(F.max(pieces)).first()[0] or 1
+    width = _width_needed(listing, headers.values(), delimiter)
     names = fields_of("header", width, delimiter)
     if padded_headers:
         names = F.transform(names, lambda name: F.trim(name))
@@ -108,6 +107,17 @@ def read_by_position(
     return fields.select("file", *aliased(**values), "landed_at").withColumns(typed)
 
 
+def _width_needed(listing: Listing, names: Iterable[str], delimiter: str) -> int:
+    """How many fields hold all these columns in every file, judged from the files' first lines.
+
+    Spark's parser needs a fixed number. Counting quoted delimiters too can only make it larger.
+    """
+    ends = [re.sub(r'["\\ ]', "", name.rpartition(delimiter)[2]) for name in names]
+    pieces = F.split(F.translate("header", '"\\ ', ""), re.escape(delimiter))
+    places = F.transform(pieces, lambda piece, index: F.when(piece.isin(ends), index + 1))
+    return _blocks(listing, headers_only=True).agg(F.max(F.array_max(places))).first()[0] or 1
+
+
 def _lines(text: Column) -> Column:
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 

@@ -61,6 +61,7 @@ def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path, split_by
             "deeper/other.csv.gz": gzip.compress(b"c,a\n6, 7 ,8\n"),
             "header.csv": "\ufeffa,b",
             "empty.csv": "",
+            "one line.json": str(list(range(3000))),
             "lone return.csv": "a,b\n3,4\r",
         },
     )

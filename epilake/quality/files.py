@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import aliased
 from epilake.ingest.responses import belongs_to
 from epilake.operators.reshape import require
-from epilake.sources.delivered import after_header, fields_of, lines_of, widest_quoted
+from epilake.sources.delivered import after_header, lines_of, widest_quoted, with_fields
 from epilake.sources.lake import RAW_CASES, RAW_HOSPITAL, RAW_TESTING
 from epilake.sources.scratch import store
 
@@ -75,8 +75,10 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 
 def _headers_and_lines(files: DataFrame) -> DataFrame:
-    split, header = files.select("url", lines_of("body").alias("lines")), F.get("lines", 0)
-    fields = F.slice(fields_of(header, widest_quoted(split, header)), 1, _field_count(header))
+    split = files.select("url", lines_of("body").alias("lines"))
+    split = split.withColumn("header", F.get("lines", 0))
+    split = with_fields(split, "header", widest_quoted(split, "header"))
+    fields = F.slice("fields", 1, _field_count(F.col("header")))
     names = F.transform(fields, lambda name: F.coalesce(name, F.lit("")))
     return split.select("url", *aliased(header=names, lines=after_header("lines")))
 

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StructType
 
 from epilake import schemas
-from epilake.functions.columns import ColumnOrName, aliased, as_column
+from epilake.functions.columns import ColumnOrName, as_column
 from epilake.functions.parsing import to_date, to_integer, to_number
 from epilake.operators.reshape import with_parsed
 from epilake.session import split_bytes, task_slots
@@ -41,7 +41,7 @@ def lines_of(body: ColumnOrName) -> Column:
     """The non-empty lines of a file's text, header first."""
     body = as_column(body)
     unmarked = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2)))
-    return _lines(unmarked.otherwise(body))
+    return F.array_remove(_lines(unmarked.otherwise(body)), "")
 
 
 def after_header(lines: ColumnOrName) -> Column:
@@ -49,20 +49,20 @@ def after_header(lines: ColumnOrName) -> Column:
     return F.slice(lines, 2, F.size(lines))
 
 
-def fields_of(line: ColumnOrName, width: int, delimiter: str = ",") -> Column:
-    """At least the first ``width`` fields of a line. Empty and absent ones are empty or null.
+def with_fields(rows: DataFrame, line: str, width: int, delimiter: str = ",") -> DataFrame:
+    """Add at least the first ``width`` of a line's ``fields``. Empty ones may be null.
 
     Spark's CSV parser reads the lines that hold a quote. For the others a split gives the same.
     """
-    line, names = as_column(line), [f"field{index}" for index in range(width)]
-    options = {"sep": delimiter, "maxColumns": str(_MAX_FIELDS)}
-    parsed = F.array(F.from_csv(line, schemas.text_schema(*names).toDDL(), options))
-    as_array = F.transform(parsed, lambda row: F.array(*[row[name] for name in names]))[0]
-    return F.when(line.contains('"'), as_array).otherwise(F.split(line, re.escape(delimiter)))
+    schema = schemas.text_schema(*(f"field{index}" for index in range(width)))
+    parsed = F.from_csv(line, schema.toDDL(), {"sep": delimiter, "maxColumns": str(_MAX_FIELDS)})
+    quoted = rows.withColumn("quoted", F.when(F.col(line).contains('"'), parsed))
+    fields = F.when(F.col("quoted").isNull(), F.split(line, re.escape(delimiter)))
+    return quoted.withColumn("fields", fields.otherwise(F.array("quoted.*"))).drop("quoted")
 
 
 def widest_quoted(rows: DataFrame, line: ColumnOrName, delimiter: str = ",") -> int:
-    """A ``width`` at which :func:`fields_of` cuts off none of these lines."""
+    """A ``width`` at which :func:`with_fields` cuts off none of these lines."""
     line = as_column(line)
     pieces = F.size(F.split(line, re.escape(delimiter)))
     return rows.where(line.contains('"')).agg(F.max(pieces)).first()[0] or 1
@@ -84,14 +84,12 @@ def read_by_header(
     """
     listing = list_files(spark, folder)
     width = _width_needed(listing, headers.values(), delimiter)
-    names = fields_of("header", width, delimiter)
-    if padded_headers:
-        names = F.transform(names, lambda name: F.trim(name))
-    layout = F.array(*[F.array_position("names", name) - 1 for name in headers.values()])
-    blocks = _blocks(listing).withColumn("names", names)
+    names = F.transform("fields", lambda name: F.trim(name)) if padded_headers else "fields"
+    layout = F.array(*[F.array_position(names, name) - 1 for name in headers.values()])
+    blocks = with_fields(_blocks(listing), "header", width, delimiter)
     blocks = blocks.withColumn("layout", layout.cast("array<int>"))
-    values = {name: _field_at(F.col("layout")[index]) for index, name in enumerate(headers)}
-    return _fields(blocks, width, delimiter).select("file", *aliased(**values), "landed_at")
+    places = {name: F.col("layout")[index] for index, name in enumerate(headers)}
+    return _columns(blocks, places, width, delimiter)
 
 
 def read_by_position(
@@ -101,10 +99,10 @@ def read_by_position(
 
     Headers are skipped. A missing or unreadable field is null and leaves its line intact.
     """
-    fields = _fields(_blocks(list_files(spark, folder)), len(schema), delimiter)
-    values = {name: _field_at(index) for index, name in enumerate(schema.names)}
+    blocks = _blocks(list_files(spark, folder))
+    places = {name: index for index, name in enumerate(schema.names)}
     typed = {field.name: _parse(F.col(field.name), field.dataType) for field in schema}
-    return fields.select("file", *aliased(**values), "landed_at").withColumns(typed)
+    return _columns(blocks, places, len(schema), delimiter).withColumns(typed)
 
 
 def _width_needed(listing: Listing, names: Iterable[str], delimiter: str) -> int:
@@ -119,16 +117,16 @@ def _width_needed(listing: Listing, names: Iterable[str], delimiter: str) -> int
 
 
 def _lines(text: Column) -> Column:
-    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def _fields(blocks: DataFrame, width: int, delimiter: str) -> DataFrame:
-    lines = blocks.withColumn("line", F.explode(_lines(F.col("text"))))
-    return with_parsed(lines, fields=fields_of("line", width, delimiter))
-
-
-def _field_at(index: Column | int) -> Column:
-    return F.nullif(F.get("fields", index), F.lit(""))
+def _columns(
+    blocks: DataFrame, places: Mapping[str, Column | int], width: int, delimiter: str
+) -> DataFrame:
+    lines = blocks.withColumn("line", F.explode(_lines(F.col("text")))).where("line != ''")
+    values = {name: F.nullif(F.get("fields", place), F.lit("")) for name, place in places.items()}
+    parsed = with_parsed(with_fields(lines, "line", width, delimiter), **values)
+    return parsed.select("file", *values, "landed_at")
 
 
 def _parse(text: Column, data_type: DataType) -> Column:

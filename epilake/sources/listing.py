@@ -5,6 +5,7 @@ and choose a codec by the suffix. Publishers pick their own names, so none of th
 """
 
 import re
+import threading
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from epilake.functions.dates import from_micros
-from epilake.session import ship_package
+from epilake.session import session_settings, ship_package
 from epilake.sources.storage import Storage
 from epilake.sources.task_files import TaskFolder
 
@@ -20,6 +21,8 @@ from epilake.sources.task_files import TaskFolder
 _WRITER_FILES = re.compile(
     r"(^|/)(\.(_SUCCESS|part-\d{5,}-[0-9a-f-]{36}[^/]*)\.crc$|_temporary/\d+/(_temporary/|task_))"
 )
+_LOCAL_TABLE_BYTES = "spark.sql.execution.arrow.localRelationThreshold"
+_creating = threading.Lock()
 
 
 class Listing(NamedTuple):
@@ -48,6 +51,8 @@ def list_files(spark: SparkSession, folder: str) -> Listing:
         "size": pa.array([info.size for info in found.values()], pa.int64()),
         "landed_at": pa.array([info.mtime_ns // 1000 for info in found.values()], pa.int64()),
     }
-    files = spark.createDataFrame(pa.table(columns))
+    # Were Spark to know the listing's size, it would take the files' rows for as few and broadcast.
+    with _creating, session_settings(spark, {_LOCAL_TABLE_BYTES: "0"}):
+        files = spark.createDataFrame(pa.table(columns))
     dated = files.withColumn("landed_at", from_micros("landed_at"))
     return Listing(handle, dated, sum(info.size for info in found.values()))

@@ -11,6 +11,7 @@ from epilake.plans import cases, hospital, testing
 from epilake.queries import all_queries
 from epilake.schedules import windows
 from epilake.session import session_settings
+from epilake.sources.lake import RAW_CASES, RAW_TESTING
 from epilake.sources.scratch import materialize
 from epilake.sources.tables import Tables
 from tests.support import assert_matches_sql
@@ -83,6 +84,11 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, odd, monkeypatch, pla
         assert "Broadcast" not in plan_of(cases.cases_and_deaths(odd.cases, odd.countries))
 
 
+def test_delivered_files_are_never_taken_for_as_small_as_their_listing(small_lake, plan_of):
+    joined = small_lake.read(RAW_CASES).join(small_lake.read(RAW_TESTING), "country")
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_a_hot_key_is_split_even_against_a_side_that_was_just_aggregated(spark, plan_of):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     settings = {

@@ -1,6 +1,8 @@
 """Each source's daily series, made fit for charts."""
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.operators.feeds import (
@@ -42,16 +44,24 @@ def smoothed_trend(raw: DataFrame, weight: float = 0.25) -> DataFrame:
     """Each source's daily cases, smoothed exponentially with backlog spikes damped.
 
     The damping depends on the previous result, which no window function can express. So each
-    series, which has at most one value per day, is gathered into an array and folded.
+    series, which has at most one value per day, is gathered into an array, and NumPy advances all
+    series of a batch together. That is faster than folding the arrays in Spark.
     """
 
-    def extended(levels: Column, day: Column) -> Column:
-        cases, level = F.greatest(day["cases"], F.lit(0.0)), F.try_element_at(levels, F.lit(-1))
-        damped = F.least(cases, _SPIKE_FACTOR * level + _SPIKE_ALLOWANCE)
-        return F.concat(levels, F.array(F.coalesce(weight * damped + (1 - weight) * level, cases)))
+    @F.arrow_udf("array<double>")
+    def smooth(cases: pa.Array) -> pa.Array:
+        levels = cases.flatten().to_numpy().clip(min=0).astype(float)
+        offsets = cases.offsets.to_numpy() - cases.offsets[0].as_py()
+        day, ends = offsets[:-1] + 1, offsets[1:]
+        while (going_on := day < ends).any():
+            day, ends = day[going_on], ends[going_on]
+            damped = np.minimum(levels[day], _SPIKE_FACTOR * levels[day - 1] + _SPIKE_ALLOWANCE)
+            levels[day] = weight * damped + (1 - weight) * levels[day - 1]
+            day += 1
+        return pa.ListArray.from_arrays(offsets, levels)
 
     days = F.sort_array(F.collect_list(F.struct("reported_date", "cases"))).alias("days")
     series = daily_source_cases(raw).groupBy(*CASE_SOURCE).agg(days)
-    smoothed = F.aggregate("days", F.array().cast("array<double>"), extended).alias("smoothed")
-    rows = series.select(*CASE_SOURCE, F.inline(F.arrays_zip("days", smoothed)))
+    smoothed = series.withColumn("smoothed", smooth("days.cases"))
+    rows = smoothed.select(*CASE_SOURCE, F.inline(F.arrays_zip("days", "smoothed")))
     return rows.select(*CASE_SOURCE, "days.*", "smoothed")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epilake.functions.measures import or_zero
 from epilake.operators.partitioning import estimated_bytes
@@ -28,7 +29,7 @@ def join_payloads(payloads: DataFrame, wanted: DataFrame, key: str) -> DataFrame
     If ``wanted`` is too large to broadcast, a bit set of fixed size over its keys goes instead, so
     that few of the other payloads reach the shuffle.
     """
-    stored, size = _store_and_measure(wanted, "wanted")
+    stored, size = store_and_weigh(wanted, "wanted")
     if size > BROADCAST_LIMIT_BYTES:
         word = F.pmod(F.xxhash64(key), F.lit(_BIT_SET_WORDS))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
@@ -43,7 +44,7 @@ def store_for_join(rows: DataFrame, purpose: str) -> DataFrame:
 
     Spark learns the size of an aggregate too late to spare the other side its shuffle.
     """
-    return _broadcast_within_limit(*_store_and_measure(rows, purpose))
+    return _broadcast_within_limit(*store_and_weigh(rows, purpose))
 
 
 def join_splitting_hot_keys(
@@ -68,11 +69,23 @@ def join_splitting_hot_keys(
     return rows.join(other, matches, how).drop(*renamed)
 
 
-def _store_and_measure(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_FIELD_BYTES * len(rows.columns)))
+def store_and_weigh(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Store rows, and count the bytes that they take in memory."""
+    row_bytes = _bytes(F.struct("*"), rows.schema)
     return materialize_and_measure(rows, purpose, or_zero(F.sum(row_bytes)))
 
 
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    own = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, own, lambda size, item: size + _bytes(item, kind.elementType))
+        return own + or_zero(total)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return own + or_zero(F.octet_length(value))
+    return own
+
+
 def _broadcast_within_limit(rows: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_bytes <= BROADCAST_LIMIT_BYTES else rows

@@ -7,11 +7,13 @@ windows run inside each block, and a second window over one summary row per bloc
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased
 from epilake.functions.measures import floor_divide, or_zero
+from epilake.operators.joins import store_for_join
+from epilake.operators.reshape import side_by_side
 from epilake.sources.scratch import materialize
 
 BLOCK_ROWS = 1024
@@ -23,7 +25,9 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     The rows are sorted in ranges of about equal size, which cut through a hot key. They are then
     stored, since the bounds of the ranges are sampled and could differ from one read to the next.
     """
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    # Keys need only stay together, and a leading hash sorts faster than their text.
+    columns = [F.xxhash64(*keys), *keys, *order]
+    ranged = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
     numbered = materialize(ranged.withColumn("block", F.monotonically_increasing_id()), "blocks")
     return numbered.withColumn("block", floor_divide("block", BLOCK_ROWS))
 
@@ -37,24 +41,39 @@ def with_neighbours(
     ``order`` and ``values`` columns, null at either end. The order must be unique within a key.
     Null is a key value like any other. Spark computes only those of the columns that are used.
     """
-    item = F.struct(*order, *values)
-    # Structs compare nulls as equal, and a join on one leaves the rows partitioned by it.
-    pieces = rows.withColumn("piece", F.struct(F.struct(*keys).alias("key"), "block"))
-    inside = Window.partitionBy("piece").orderBy(*order)
-    across = Window.partitionBy("piece.key").orderBy("piece.block")
-    links = aliased(
-        before_piece=F.lag("last").over(across),
-        after_piece=F.lead("first").over(across),
-        rows_before=F.sum("rows").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+    item, inside = F.struct(*order, *values), Window.partitionBy("block", *keys).orderBy(*order)
+    local = {"position": F.row_number(), "previous": F.lag(item), "next": F.lead(item)}
+    placed = rows.withColumns({name: column.over(inside) for name, column in local.items()})
+    links = _links_between_blocks(rows, keys, item)
+    # Structs compare nulls as equal.
+    is_linked = (F.col("block") == F.col("linked")) & (F.struct(*keys) == F.col("linked_key"))
+    neighbours = aliased(
+        position=or_zero("rows_before") + F.col("position"),
+        previous=F.coalesce("previous", "before_block"),
+        next=F.coalesce("next", "after_block"),
     )
-    summaries = (
-        pieces.groupBy("piece")
-        .agg(*aliased(first=F.min(item), last=F.max(item), rows=F.count("*")))
-        .select("piece", *links)
+    return placed.join(links, is_linked, "left").select(*rows.columns, *neighbours)
+
+
+def _links_between_blocks(rows: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
+    """For the first and the last key of each block, what that key has in other blocks."""
+    entry = F.struct(*aliased(hash=F.xxhash64(*keys), key=F.struct(*keys), item=item))
+    edges = rows.groupBy("block").agg(*aliased(head=F.min(entry), tail=F.max(entry)))
+    edges = store_for_join(edges, "edges")
+    heads = edges.select("block", "head.key", F.col("head.item").alias("first"))
+    tails = (
+        rows.join(edges, "block")
+        .where(F.struct(*keys) == F.col("tail.key"))
+        .groupBy("block", "tail.key", F.col("tail.item").alias("last"))
+        .count()
     )
-    neighbours = aliased(
-        position=or_zero("rows_before") + F.row_number().over(inside),
-        previous=F.coalesce(F.lag(item).over(inside), "before_piece"),
-        next=F.coalesce(F.lead(item).over(inside), "after_piece"),
+    across = Window.partitionBy("key").orderBy("block")
+    links = aliased(
+        linked="block",
+        linked_key="key",
+        before_block=F.lag("last").over(across),
+        after_block=F.lead("first").over(across),
+        rows_before=F.sum("count").over(across.rowsBetween(Window.unboundedPreceding, -1)),
     )
-    return pieces.join(summaries.hint("merge"), "piece").select(*rows.columns, *neighbours)
+    pieces = side_by_side(["key", "block"], heads, tails)
+    return store_for_join(pieces.select(*links), "links")

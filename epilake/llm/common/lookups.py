@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from epilake.functions.measures import or_zero
+from epilake.operators.joins import store_and_weigh
 from epilake.session import shuffle_partitions
-from epilake.sources.scratch import materialize_and_measure
 
 BROADCAST_BYTES = 16 << 20
 
@@ -25,8 +23,7 @@ def attach(
     a key are salted by ``spread_by``, and its lookup row is repeated for just the salts in use.
     Keys that cannot be hot need no salt.
     """
-    row_bytes = _bytes(F.struct("*"), lookup.schema)
-    stored, size = materialize_and_measure(lookup, "lookup", or_zero(F.sum(row_bytes)))
+    stored, size = store_and_weigh(lookup, "lookup")
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), list(keys), "left")
     if spread_by is None:
@@ -35,14 +32,3 @@ def attach(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     per_salt = salted.select(*keys, "salt").distinct().join(stored, list(keys))
     return salted.join(per_salt, [*keys, "salt"], "left").drop("salt")
-
-
-def _bytes(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.StructType):
-        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
-    if isinstance(kind, T.ArrayType):
-        sizes = F.transform(value, lambda item: _bytes(item, kind.elementType).cast("long"))
-        return 16 + or_zero(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b))
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return 8 + or_zero(F.octet_length(value))
-    return F.lit(8)

@@ -21,7 +21,6 @@ def build_session(app_name: str = "epilake") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
@@ -47,6 +46,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def set_unless_given(spark: SparkSession, key: str, value: str) -> None:
+    """Replace Spark's default for the rest of the session. A value that the user set stays."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
+def always_split_skewed_joins(spark: SparkSession) -> None:
+    """By default Spark leaves a hot key whole if splitting it would cost a further shuffle."""
+    set_unless_given(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks to ask for when a few input bytes cause much work and must not be merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

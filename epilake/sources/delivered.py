@@ -178,7 +178,8 @@ def _read_span(file: pa.NativeFile, start: int, length: int) -> Iterator[tuple[b
     if codec and start:
         return
     if codec:
-        file, end = pa.CompressedInputStream(file, codec.lastgroup), length and float("inf")
+        file = pa.CompressedInputStream(file, codec.lastgroup)
+        end = float("inf") if length else end
     stream = io.BufferedReader(file)
     header, position = _skip_header(stream)
     if start > position:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from epilake import schemas
 from epilake.functions.columns import aliased, quoted
+from epilake.session import always_split_skewed_joins
 from epilake.sources import delimited, delivered
 from epilake.sources.scratch import scratch_folder
 from epilake.sources.storage import Storage
@@ -58,6 +59,9 @@ class Lake:
     uniform_raw: bool = False
     mounts: Mapping[Dataset, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self):
+        always_split_skewed_joins(self.spark)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """An empty lake in a scratch folder."""

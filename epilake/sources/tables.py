@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epilake import schemas
 from epilake.concurrency import in_parallel
+from epilake.session import always_split_skewed_joins
 from epilake.sources import lake as datasets
 from epilake.sources.lake import Dataset, Lake
 
@@ -62,6 +63,9 @@ class Tables:
     triggers = _table("window_triggers")
     runs = _table("window_runs")
 
+    def __post_init__(self):
+        always_split_skewed_joins(self.spark)
+
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema, which spares Spark a job to find it."""
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")

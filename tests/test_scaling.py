@@ -102,6 +102,14 @@ def test_a_hot_key_is_split_even_against_a_side_that_was_just_aggregated(spark,
         assert "skew=true" in plan_of(joined)
 
 
+def test_every_session_splits_skewed_joins_unless_told_otherwise(spark, sample_dir):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    plain, opinionated = spark.newSession(), spark.newSession()
+    opinionated.conf.set(setting, "false")
+    found = [Tables(given, sample_dir).spark.conf.get(setting) for given in (plain, opinionated)]
+    assert found == ["true", "false"]
+
+
 def test_a_figure_revised_in_a_burst_is_shared_out_evenly(spark):
     raw = spark.range(120_000).selectExpr(
         "'XA' AS country_code",

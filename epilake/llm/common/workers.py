@@ -3,9 +3,10 @@
 from pyspark.sql import SparkSession
 
 from epilake.llm.common.arrays import SLICE_BYTES
-from epilake.session import ship_package
+from epilake.session import set_unless_given, ship_package
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch only after the row that exceeds this, and the whole should still be one slice.
+_BATCH_BYTES = SLICE_BYTES * 7 // 8
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -15,5 +16,4 @@ def prepare_workers(spark: SparkSession) -> None:
     copies of 64 MB outside the heap, and both sides would keep that memory afterwards.
     """
     ship_package(spark)
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
+    set_unless_given(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))

@@ -39,6 +39,7 @@ from epilake.sources.scratch import materialize, materialize_and_measure
 
 THRESHOLD = 0.5
 
+_MAX_COMBINATIONS = 200_000
 _MAX_TERMS = 4000
 _MIN_TEXTS_PER_TERM = 5
 _MIN_TOXIC_SHARE = 0.8
@@ -58,7 +59,7 @@ class Features:
         return len(self.terms) + len(self.voters)
 
     def of(self, texts: pa.Array) -> pa.Array:
-        """The indexes of each text's features. Presence counts, so length cannot dilute abuse."""
+        """The indexes of each text's features."""
         slices = text_slices(texts, SLICE_BYTES)
         return pa.concat_arrays([self._of_few(texts[rows]) for rows in slices])
 
@@ -195,7 +196,11 @@ def _posterior_labels(voted: DataFrame, voters: Sequence[Voter]) -> tuple[LabelM
         "clean": or_zero(F.sum(1 - label)),
         "toxic": or_zero(F.sum(label)),
     }
-    table = voted.groupBy("votes").agg(*aliased(**counts)).toArrow().sort_by("votes")
+    combinations = voted.groupBy("votes").agg(*aliased(**counts))
+    combinations, size = materialize_and_measure(combinations, "combinations", F.count("*"))
+    if size > _MAX_COMBINATIONS:
+        raise ValueError(f"the votes come in {size} combinations; merge voters that speak often")
+    table = combinations.toArrow().sort_by("votes")
     votes = vote_matrix(table["votes"].to_numpy(), len(voters))
     trust = np.array([voter.trust for voter in voters])
     model = fit_label_model(votes, *(table[name].to_numpy() for name in counts), trust)

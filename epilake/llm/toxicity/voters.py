@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from epilake.llm.common.arrays import text_slices
 from epilake.llm.toxicity.terms import SLICE_BYTES, STEM_LENGTHS, Words, per_text, telling_terms
 
-# The label model holds one row per combination of votes, of which this allows a million.
-MAX_VOTERS = 20
+# The votes on a text are the bits of one long.
+MAX_VOTERS = 63
 
 _CANDIDATE_TERMS = 8000
 # The toxic share of its texts at which a term may decide alone, and at which it may join a pool.

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import aliased
 from epilake.llm.common.arrays import binaries, offsets_of, ranges
 from epilake.llm.common.documents import ids_and_texts, whole_row
-from epilake.llm.common.lookups import attach
 from epilake.llm.common.numbering import numbered
 from epilake.llm.common.workers import prepare_workers
 from epilake.llm.tokens import ID_TYPE, DocumentEncoder
@@ -77,7 +76,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         offset=F.col("first_offset") + turn % share * F.col("length"),
     )
     layout = ranked.join(F.broadcast(slots), "length").where(in_slot).select("piece", *place)
-    return attach(stored, layout, ["piece"]).select("row.*", "sequence_id", "offset")
+    # A hash join spares the wide side a sort.
+    placed = stored.select("piece", "row").join(layout.hint("shuffle_hash"), "piece")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

@@ -6,12 +6,17 @@ in another cell only if that pivot is at most twice this radius farther away tha
 those cells, as far as the border between the two pivots is within the radius too. Visits go only to
 cells of smaller number, so each pair meets once, and the cells are joined independently.
 
+Cells are small so that they prune, but a shuffle to each would copy a vector many times. They are
+therefore shipped in groups (after Lu et al., 2012): a vector goes once to a group, with one bit for
+each of its cells there.
+
 Nothing is approximate. How much the pivots prune depends on the data: the more evenly vectors fill
 a space of many dimensions, the closer the work comes to comparing all vectors of a label.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +33,19 @@ from epilake.llm.common.tiles import deal_into_tiles, read_tiles
 from epilake.llm.common.workers import prepare_workers
 from epilake.sources.scratch import materialize, materialize_and_measure
 
+# One side of a tile holds this many components, 16 MB of them, but at least this many vectors.
+BLOCK_VALUES = 1 << 21
 BLOCK_ROWS = 1024
 
 _SPACE = ["label", "dimensions"]
-_CELL = [*_SPACE, "pivot"]
+_GROUP = [*_SPACE, "group"]
+_MOST_CELLS_PER_GROUP = 63
 # Rounding may only ever add a visit, never lose one.
 _MARGIN = 1e-6
-_DISTANCES_AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 1 << 10
+_DISTANCES_AT_ONCE = _ROWS_AT_ONCE**2
+
+RowPairs = tuple[np.ndarray, np.ndarray]
 
 
 def find_similar_vectors(
@@ -55,7 +66,7 @@ def find_similar_vectors(
     the least. Other columns are ignored, and no rows give no rows.
 
     A label gets one pivot per ``cell_rows`` distinct vectors. ``max_pivots`` bounds the broadcast;
-    cells that stay crowded are cut into tiles. Neither number changes the result.
+    groups that stay crowded are cut into tiles. Neither number changes the result.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1")
@@ -69,11 +80,14 @@ def find_similar_vectors(
     figures = aliased(label=F.first("label"), vector=F.first("vector"), copies=F.count("*"))
     distinct = rows.dropna(subset="digest").groupBy("digest").agg(*figures)
     named = {"dimensions": F.size("vector"), "node": F.monotonically_increasing_id()}
-    nodes, count = materialize_and_measure(distinct.withColumns(named), "vectors", F.count("*"))
+    extent = F.struct(*aliased(nodes=F.count("*"), longest=F.max("dimensions")))
+    nodes, (count, longest) = materialize_and_measure(distinct.withColumns(named), "nodes", extent)
 
+    block_rows = max(BLOCK_VALUES // (longest or 1), BLOCK_ROWS)
+    group_cells = min(max(block_rows // (2 * cell_rows), 1), _MOST_CELLS_PER_GROUP)
     pivots = _pick_pivots(nodes, count, min(max_pivots, count // cell_rows + 1))
-    members = _pivot_cells(nodes, pivots, np.sqrt(2 - 2 * min_cosine), cell_rows)
-    joined = deal_into_tiles(members, _CELL, "node", BLOCK_ROWS).mapInArrow(
+    members = _pivot_cells(nodes, pivots, np.sqrt(2 - 2 * min_cosine), cell_rows, group_cells)
+    joined = deal_into_tiles(members, _GROUP, "node", block_rows).mapInArrow(
         partial(_join_tiles, min_cosine), "node long, root long, links long"
     )
     linked = _linked_nodes(nodes, materialize(joined, "vector-links"))
@@ -101,43 +115,56 @@ def _pick_pivots(nodes: DataFrame, count: int, wanted: int) -> np.ndarray:
     return _unit_rows(chosen.combine_chunks()) if len(chosen) else np.ones((1, 1))
 
 
-def _pivot_cells(nodes: DataFrame, pivots: np.ndarray, radius: float, cell_rows: int) -> DataFrame:
-    """Each node in the cell of its nearest pivot, and in those where it may have a partner."""
+def _pivot_cells(
+    nodes: DataFrame, pivots: np.ndarray, radius: float, cell_rows: int, group_cells: int
+) -> DataFrame:
+    """Each node once per ``group`` in which it has ``cells``, its own or ones that it visits.
+
+    In the group where it is ``resident``, the highest bit stands for its own cell.
+    """
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<long>")
     def cells(vectors: pa.Array, pivot_counts: pa.Array) -> pa.Array:
         counts = pivot_counts.to_numpy()
         used = shared.value[: counts.max()]
         gaps = _distances(used, used)
         work = vectors.value_lengths().to_numpy() + len(used)
-        return pa.concat_arrays(
-            [
-                _home_then_visits(_unit_rows(vectors[some]), counts[some], used, gaps, radius)
-                for some in bounded_slices(work, _DISTANCES_AT_ONCE)
-            ]
+        entered = (
+            _home_and_visits(_unit_rows(vectors[some]), counts[some], used, gaps, radius)
+            for some in bounded_slices(work, _DISTANCES_AT_ONCE)
         )
+        return pa.concat_arrays([_bits_per_group(*some, group_cells) for some in entered])
 
     wanted = F.least(F.ceil(F.count("*") / cell_rows), F.lit(len(pivots))).alias("pivots")
     sized = attach(nodes, nodes.groupBy(*_SPACE).agg(wanted).where("pivots > 1"), _SPACE, "node")
     columns = [*_SPACE, "node", "copies", "vector"]
-    placed = sized.select(*columns, cells("vector", F.coalesce("pivots", F.lit(1))).alias("cells"))
-    visits = materialize(placed, "cells").select("*", F.posexplode("cells").alias("visit", "pivot"))
-    return visits.select(*columns, "pivot", (F.col("visit") == 0).alias("home"))
+    placed = sized.select(*columns, cells("vector", F.coalesce("pivots", F.lit(1))).alias("bits"))
+    sent = materialize(placed, "cells").select("*", F.posexplode("bits").alias("group", "cells"))
+    home = F.col("group") == F.size("bits") - 1
+    marks = aliased(home=home, resident=home)
+    return sent.where("cells != 0").select(*columns, "group", "cells", *marks)
 
 
-def _home_then_visits(
+def _home_and_visits(
     units: np.ndarray, pivot_counts: np.ndarray, pivots: np.ndarray, gaps: np.ndarray, radius: float
-) -> pa.ListArray:
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own cell, and whether it visits each of the others."""
     numbers = np.arange(len(pivots))
     distances = np.where(numbers < pivot_counts[:, None], _distances(units, pivots), np.inf)
     home, nearest = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
     by_triangle = distances - nearest <= 2 * radius + _MARGIN
     near_border = distances**2 - nearest**2 <= 2 * radius * gaps[home] + _MARGIN
-    visits = by_triangle & near_border & (numbers < home[:, None])
-    offsets = offsets_of(visits.sum(axis=1))
-    cells = np.insert(np.nonzero(visits)[1], offsets[:-1], home)
-    return lists(cells.astype(np.int32), offsets + np.arange(len(offsets)))
+    return home, by_triangle & near_border & (numbers < home[:, None])
+
+
+def _bits_per_group(home: np.ndarray, visits: np.ndarray, group_cells: int) -> pa.ListArray:
+    """For each vector, its cells in every group up to its own."""
+    offsets = offsets_of(home // group_cells + 1)
+    vector, cell = np.nonzero(visits | (np.arange(visits.shape[1]) == home[:, None]))
+    bits = np.zeros(offsets[-1], np.int64)
+    np.add.at(bits, offsets[vector] + cell // group_cells, 1 << cell % group_cells)
+    return lists(bits, offsets)
 
 
 def _distances(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -161,28 +188,71 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 
 def _join_tiles(min_cosine: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per tile and linked node: the rows that it links with there, and its root there."""
-    for tiles in read_tiles(batches, _CELL):
+    for tiles in read_tiles(batches, _GROUP):
         for start, middle, end, inner in zip(tiles.starts, tiles.middles, tiles.ends, tiles.inner):
-            if middle == start or end - start < 2:
-                continue
-            tile, left = tiles.rows[start:end], middle - start
-            matrix, skipped = _scaled_rows(tile["vector"]), 0 if inner else left
-            squares = np.einsum("ij,ij->i", matrix, matrix)
-            cosines = matrix[:left] @ matrix[skipped:].T
-            cosines /= np.sqrt(np.outer(squares[:left], squares[skipped:]))
-            first, second = np.nonzero(np.triu(cosines >= min_cosine, 1 - skipped))
-            if len(first):
-                yield _summarize_links(tile, first, second + skipped)
-
-
-def _summarize_links(tile: pa.RecordBatch, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+            if middle > start and end - start > 1:
+                tile = tiles.rows[start:end]
+                meetings = _meetings(tile, middle - start, inner)
+                yield _summarize_links(tile, _links(tile["vector"], meetings, min_cosine))
+
+
+def _meetings(tile: pa.RecordBatch, left_rows: int, inner: bool) -> Iterator[RowPairs]:
+    """Cell by cell, bounded sets of rows at home there and of the rows that they must meet."""
+    cells, resident = tile["cells"].to_numpy(), np.asarray(tile["resident"])
+    left = np.arange(len(tile)) < left_rows
+    for cell in range(int(cells[resident].max()).bit_length()):
+        present, at_home = cells >> cell & 1 == 1, resident & (cells >> cell == 1)
+        visiting, facing = present & ~at_home, ~left | inner
+        yield from _few_at_a_time(at_home & left, at_home & facing)
+        yield from _few_at_a_time(at_home & left, visiting & facing)
+        yield from _few_at_a_time(at_home & ~left, visiting & left)
+
+
+def _few_at_a_time(first: np.ndarray, second: np.ndarray) -> Iterator[RowPairs]:
+    """Parts of two sets of rows, which are the same or disjoint, so that each two meet once."""
+    firsts, seconds = (
+        [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]
+        for rows in map(np.flatnonzero, (first, second))
+    )
+    if np.array_equal(first, second):
+        return combinations_with_replacement(firsts, 2)
+    return product(firsts, seconds)
+
+
+def _links(
+    vectors: pa.ListArray, meetings: Iterable[RowPairs], min_cosine: float
+) -> Iterator[RowPairs]:
+    """The linked pairs of each meeting. Single precision only rules out rows that are far off."""
+    matrix = _scaled_rows(vectors)
+    squares = np.einsum("ij,ij->i", matrix, matrix)
+    rough = (matrix / np.sqrt(squares)[:, None]).astype(np.float32)
+    rounding = (matrix.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for rows, others in meetings:
+        among_themselves = rows[0] == others[0]
+        near = rough[rows] @ rough[others].T >= min_cosine - rounding
+        if among_themselves:
+            near = np.triu(near, 1)
+        rows, others = rows[near.any(axis=1)], others[near.any(axis=0)]
+        lengths = np.sqrt(np.outer(squares[rows], squares[others]))
+        linked = matrix[rows] @ matrix[others].T / lengths >= min_cosine
+        if among_themselves:
+            linked &= rows[:, None] < others
+        first, second = np.nonzero(linked)
+        yield rows[first], others[second]
+
+
+def _summarize_links(tile: pa.RecordBatch, pairs: Iterable[RowPairs]) -> pa.RecordBatch:
+    """Count and connect the pairs as they come, so that none has to be kept."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
-    np.add.at(links, first, copies[second])
-    np.add.at(links, second, copies[first])
-    led, leaders = stars(first, second)
-    roots[led] = nodes[leaders]
-    return pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for first, second in pairs:
+        np.add.at(links, first, copies[second])
+        np.add.at(links, second, copies[first])
+        if (apart := roots[first] != roots[second]).any():
+            led, leaders = stars(roots[first[apart]], roots[second[apart]])
+            roots[led] = leaders
+            roots = roots[roots]
+    return pa.record_batch({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
 def _linked_nodes(nodes: DataFrame, joined: DataFrame) -> DataFrame:

@@ -56,10 +56,33 @@ def test_the_query_matches_its_definition(spark, tmp_path):
 
 
 @pytest.mark.parametrize("dimensions", [3, 32])
-def test_many_pivots_and_tiles_lose_no_link(spark, monkeypatch, nothing_is_small, dimensions):
+@pytest.mark.parametrize("layout", [{"cell_rows": 8}, {"cell_rows": 2, "max_pivots": 14}], ids=str)
+def test_many_pivots_and_tiles_lose_no_link(
+    spark, monkeypatch, nothing_is_small, dimensions, layout
+):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VALUES", 0)
     rows = scattered(dimensions)
-    assert_rows(find_similar_vectors(table(spark, rows, COLUMNS), cell_rows=8), plain_result(rows))
+    assert_rows(find_similar_vectors(table(spark, rows, COLUMNS), **layout), plain_result(rows))
+
+
+def test_a_crowded_cell_counts_each_link_once(spark):
+    random = np.random.default_rng(0)
+    vectors = np.concatenate([1 + random.normal(size=(2600, 16)) * 0.14, np.eye(16)])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(n, vector, 1) for n, vector in enumerate(vectors.tolist())]
+    found = find_similar_vectors(table(spark, rows, COLUMNS), max_pivots=2)
+    degrees = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert_rows(found.select("vec_id", "n_links"), list(enumerate(degrees.tolist())))
+
+
+def test_cosines_that_single_precision_confuses_are_told_apart(spark):
+    rows = []
+    for label, turn in enumerate(np.linspace(0, 6, 40)):
+        for angle in (0, math.acos(0.98 + 1e-12), -math.acos(0.98 - 1e-12)):
+            rows.append((len(rows), [math.cos(turn + angle), math.sin(turn + angle)], label))
+    found = find_similar_vectors(table(spark, rows, COLUMNS)).select("vec_id", "n_links")
+    assert_rows(found, [(n, int(n % 3 < 2)) for n in range(len(rows))])
 
 
 def test_awkward_vectors(spark):

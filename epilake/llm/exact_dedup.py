@@ -6,7 +6,7 @@ that misses it is certainly unique and passes straight through. Only the others
 compared by SHA-256.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import aliased, quoted
@@ -30,12 +30,13 @@ def find_exact_copies(
     """
     digest = F.sha2(_text(text_column), 256)
     digests = docs.select(*aliased(doc_id=id_of(id_column), text_sha256=digest))
-    unique, suspects = split_repeats(materialize(digests, "digests"), F.col("text_sha256"), bloom)
-    figures = aliased(keep_id=F.max("doc_id"), group_size=F.count("*"))
+    digests = materialize(digests.withColumn("number", F.monotonically_increasing_id()), "digests")
+    unique, suspects = split_repeats(digests, F.col("text_sha256"), bloom)
+    figures = aliased(keeper=F.max(F.struct("doc_id", "number")), group_size=F.count("*"))
     groups = suspects.groupBy("text_sha256").agg(*figures)
-    repeat = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id"))
-    compared = attach(suspects, groups, ["text_sha256"], "doc_id").withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (repeat == 1)
+    marks = aliased(keep_id="keeper.doc_id", kept=F.col("number") == F.col("keeper.number"))
+    compared = attach(suspects, groups, ["text_sha256"], "number").select(
+        "doc_id", *marks, "group_size", "text_sha256"
     )
     alone = aliased(keep_id="doc_id", group_size=F.lit(1).cast("long"), kept=F.lit(True))
     return unique.select("doc_id", *alone, "text_sha256").unionByName(compared)

@@ -1,7 +1,7 @@
 """Exact deduplication, against SQL and plain Python."""
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -60,6 +60,15 @@ def test_the_filter_passes_nearly_all_unique_rows_and_no_repeat(spark):
     assert unique.count() + suspects.count() == 60_000 and unique.count() > 0.96 * 34_000
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_shared_out(spark, nothing_is_small):
+    docs = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    marks = find_exact_copies(docs.withColumn("text", F.col("doc_id").cast("string")))
+    rows = marks.withColumn("task", F.spark_partition_id()).collect()
+    copies = [row for row in rows if row.doc_id == 0]
+    assert sum(row.kept for row in copies) == 1 and {row.group_size for row in copies} == {10_000}
+    assert max(Counter(row.task for row in copies).values()) < 7_000
+
+
 def test_no_python_runs_and_unique_rows_are_not_shuffled(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     unique, _ = split_repeats(docs, F.col("text"))

@@ -29,6 +29,7 @@ from epilake.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoi
 from epilake.llm.toxicity.terms import SLICE_BYTES, Words, per_text, telling_terms
 from epilake.llm.toxicity.voters import (
     MAX_VOTERS,
+    MOST_MINED_VOTERS,
     VOTERS,
     Voter,
     cast_votes,
@@ -39,7 +40,8 @@ from epilake.sources.scratch import materialize, materialize_and_measure
 
 THRESHOLD = 0.5
 
-_MAX_COMBINATIONS = 200_000
+# Room for every way in which the built-in and the mined voters can vote, in any corpus.
+_MAX_COMBINATIONS = 2 ** (len(VOTERS) + MOST_MINED_VOTERS)
 _MAX_TERMS = 4000
 _MIN_TEXTS_PER_TERM = 5
 _MIN_TOXIC_SHARE = 0.8

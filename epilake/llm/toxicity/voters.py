@@ -26,6 +26,8 @@ _DECISIVE, _SUGGESTIVE = 0.85, 0.6
 _MIN_GAINS = (3, 5, 5)
 # A clean text that a term marks cancels this many toxic ones.
 _FALSE_ALARM_COST = 2
+# Two pools and the covers.
+MOST_MINED_VOTERS = 2 + len(_MIN_GAINS)
 
 
 @dataclass(frozen=True)

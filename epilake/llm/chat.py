@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, partial, reduce
 from itertools import accumulate, pairwise
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from epilake.functions.columns import aliased
+from epilake.functions.measures import or_zero
 from epilake.llm.common.documents import text_of
 from epilake.llm.common.lookups import attach
 from epilake.llm.common.numbering import numbered
@@ -48,9 +50,10 @@ _WHOLE = "^a"
 _RELUCTANCE = 2.0**-30
 _COUNTS = ("n_merged", "n_relabelled", "n_inserted")
 _PLAN = (
-    "struct<markup array<string>, roles array<string>, repair_cost double, "
+    "struct<markup array<string>, speakers array<string>, roles array<string>, repair_cost double, "
     "n_merged long, n_relabelled long, n_inserted long>"
 )
+_SPANS = "array<struct<role string, start long, end long>>"
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,12 @@ class Template:
     separator: str = "\n\n"
     closing: str = "<|im_end|>\n"
 
+    def is_imitated_by(self, text: Column) -> Column:
+        """Whether a text holds what opens or closes a message, and so could pass for several."""
+        openings = [self.opening.replace("{role}", name) for name in ROLES.values()]
+        marks = filter(None, map(str.strip, [*openings, self.closing]))
+        return reduce(or_, map(text.contains, marks), F.lit(False))
+
 
 class _Move(NamedTuple):
     cost: float
@@ -92,6 +101,10 @@ def format_conversations(
     ``repair_cost``, ``n_merged``, ``n_relabelled`` and ``n_inserted``. A conversation has one row
     per ``part_turns`` turns; its parts, joined in order from 0, are its whole rendering.
 
+    For loss masks, ``spans`` gives each turn's repaired ``role`` and the ``start`` and ``end`` of
+    its text in ``rendered`` (code points, end excluded). ``imitates_markup`` warns that a text
+    holds the template's own marks, by which it could forge a message.
+
     Turns are ordered by ``turn`` (null first), then by role as a legal conversation has them, then
     by a hash of the text. Repeated rows are all kept. Rows without a ``conv_id`` form one
     conversation. Null and unknown roles are relabelled, and a null text is empty. Texts are
@@ -151,9 +164,20 @@ def _render(parts: DataFrame, ends: Column, template: Template, costs: RepairCos
         "part",
         *aliased(n_turns=F.size("texts").cast("long"), rendered=F.array_join(marked, "")),
         *(f"plan.{name}" for name in ("roles", "repair_cost", *_COUNTS)),
+        *aliased(spans=_spans(), imitates_markup=F.exists("texts", template.is_imitated_by)),
     )
 
 
+def _spans() -> Column:
+    def followed_by(spans: Column, text: Column) -> Column:
+        turn = F.size(spans)
+        start = or_zero(F.get(spans, turn - 1)["end"]) + F.length(F.col("plan.markup")[turn])
+        span = aliased(role=F.col("plan.speakers")[turn], start=start, end=start + F.length(text))
+        return F.concat(spans, F.array(F.struct(*span)))
+
+    return F.aggregate("texts", F.array().cast(_SPANS), followed_by)
+
+
 def _once_per_value(compute: Callable[[str], object], result_type: str, value: Column) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
@@ -256,6 +280,7 @@ def _plan(template: Template, costs: RepairCosts, ends_and_roles: str) -> dict:
         messages += opened
     return {
         "markup": markup,
+        "speakers": [ROLES[move.target] for move in reversed(moves)],
         "roles": messages,
         "repair_cost": sum(move.cost for move in moves),
         "n_merged": sum(move.merged for move in moves),

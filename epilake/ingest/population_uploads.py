@@ -14,7 +14,7 @@ from epilake.operators.age_bands import DEFAULT_YEAR
 from epilake.operators.joins import join_payloads, store_for_join
 from epilake.operators.partitioning import spread
 from epilake.operators.reshape import greatest_per_key, require
-from epilake.operators.sequences import in_blocks, with_neighbours
+from epilake.operators.sequences import with_neighbours
 from epilake.sources import uploads as packed
 from epilake.sources.lake import RAW_POPULATION, Lake
 from epilake.sources.scratch import materialize, store
@@ -65,8 +65,7 @@ def upload_changes(uploads: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """
     uploads = spread(uploads, "upload_id")
     readable = packed.inspect(uploads).where("readable").select("file_name", *UPLOAD_ORDER)
-    ordered = in_blocks(materialize(readable, "uploads"), ["file_name"], UPLOAD_ORDER)
-    history = with_neighbours(ordered, ["file_name"], UPLOAD_ORDER).select(
+    history = with_neighbours(materialize(readable, "uploads"), ["file_name"], UPLOAD_ORDER).select(
         "upload_id", *aliased(previous_id="previous.upload_id", next_id="next.upload_id")
     )
     # A join after unpacking could broadcast the cells, which Spark would take for as small as gzip.

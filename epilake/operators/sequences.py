@@ -2,7 +2,7 @@
 
 A plain window sends all rows of a key to one task. That is fine for one row per day, but not for
 event logs, where one key can hold a third of all rows. Here the order is cut into blocks of rows:
-windows run inside each block, and a second window over one summary row per block links them.
+windows run inside each block, and a second window over the edges of the blocks links them.
 """
 
 from collections.abc import Sequence
@@ -13,67 +13,97 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import aliased
 from epilake.functions.measures import floor_divide, or_zero
 from epilake.operators.joins import store_for_join
-from epilake.operators.reshape import side_by_side
 from epilake.sources.scratch import materialize
 
 BLOCK_ROWS = 1024
 
 
-def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a ``block`` that never decreases along the order and holds at most ``BLOCK_ROWS`` rows.
-
-    The rows are sorted in ranges of about equal size, which cut through a hot key. They are then
-    stored, since the bounds of the ranges are sampled and could differ from one read to the next.
-    """
-    # Keys need only stay together, and a leading hash sorts faster than their text.
-    columns = [F.xxhash64(*keys), *keys, *order]
-    ranged = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    numbered = materialize(ranged.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    return numbered.withColumn("block", floor_divide("block", BLOCK_ROWS))
-
-
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str] = (),
+    only_changes: bool = False,
 ) -> DataFrame:
     """Add each row's ``position`` within its key, from 1, and its ``previous`` and ``next`` row.
 
-    ``rows`` are some or all of those from :func:`in_blocks`. The neighbours are structs of the
-    ``order`` and ``values`` columns, null at either end. The order must be unique within a key.
-    Null is a key value like any other. Spark computes only those of the columns that are used.
+    The neighbours are structs of the ``order`` and ``values`` columns, null at either end. With
+    ``only_changes``, rows that repeat the ``values`` of the row before are left out first. The
+    order must be unique within a key. Null is a key or a value like any other.
     """
-    item, inside = F.struct(*order, *values), Window.partitionBy("block", *keys).orderBy(*order)
-    local = {"position": F.row_number(), "previous": F.lag(item), "next": F.lead(item)}
-    placed = rows.withColumns({name: column.over(inside) for name, column in local.items()})
-    links = _links_between_blocks(rows, keys, item)
     # Structs compare nulls as equal.
-    is_linked = (F.col("block") == F.col("linked")) & (F.struct(*keys) == F.col("linked_key"))
+    key, item = F.struct(*keys), F.struct(*order, *values)
+    state = F.struct(*keys, *values) if only_changes else F.struct(*keys, *order)
+    blocks = _in_blocks(rows, keys, order)
+    if only_changes:
+        is_change = ~_in_block(F.lag(state)).eqNullSafe(state)
+        blocks = blocks.withColumn("is_change", is_change).where("is_change").drop("is_change")
+    placed = materialize(_placed_in_blocks(blocks, key, item), "blocks")
+
+    links = store_for_join(_links_between_blocks(placed, key, item, state), "links")
+    is_linked = (F.col("block") == F.col("linked")) & (key == F.col("linked_key"))
+    position = F.col("position") - or_zero("repeats")
     neighbours = aliased(
-        position=or_zero("rows_before") + F.col("position"),
-        previous=F.coalesce("previous", "before_block"),
+        position=or_zero("rows_before") + position,
+        previous=F.when(position == 1, F.col("before_block")).otherwise(F.col("previous")),
         next=F.coalesce("next", "after_block"),
     )
-    return placed.join(links, is_linked, "left").select(*rows.columns, *neighbours)
-
-
-def _links_between_blocks(rows: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
-    """For the first and the last key of each block, what that key has in other blocks."""
-    entry = F.struct(*aliased(hash=F.xxhash64(*keys), key=F.struct(*keys), item=item))
-    edges = rows.groupBy("block").agg(*aliased(head=F.min(entry), tail=F.max(entry)))
-    edges = store_for_join(edges, "edges")
-    heads = edges.select("block", "head.key", F.col("head.item").alias("first"))
-    tails = (
-        rows.join(edges, "block")
-        .where(F.struct(*keys) == F.col("tail.key"))
-        .groupBy("block", "tail.key", F.col("tail.item").alias("last"))
-        .count()
-    )
-    across = Window.partitionBy("key").orderBy("block")
+    linked = placed.join(links, is_linked, "left")
+    return linked.where(position > 0).select(*rows.columns, *neighbours)
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a ``place`` that rises along the order, and a ``block`` of at most ``BLOCK_ROWS`` rows.
+
+    The rows are sorted in ranges of about equal size, which cut through a hot key. The result may
+    be read only once, since the bounds of the ranges are sampled.
+    """
+    # Keys need only stay together, and a leading hash sorts faster than their text.
+    hashed = rows.withColumn("place", F.xxhash64(*keys))
+    columns = ["place", *keys, *order]
+    ranged = hashed.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    numbered = ranged.withColumn("place", F.monotonically_increasing_id())
+    return numbered.withColumn("block", floor_divide("place", BLOCK_ROWS))
+
+
+def _in_block(function: Column) -> Column:
+    return function.over(Window.partitionBy("block").orderBy("place"))
+
+
+def _placed_in_blocks(blocks: DataFrame, key: Column, item: Column) -> DataFrame:
+    """Neighbours and positions as far as a row's own block tells, and whether it is at an edge."""
+    key_before, key_after = _in_block(F.lag(key)), _in_block(F.lead(key))
+    local = {
+        "number": _in_block(F.row_number()),
+        "previous": F.when(key_before == key, _in_block(F.lag(item))),
+        "next": F.when(key_after == key, _in_block(F.lead(item))),
+        "is_head": key_before.isNull(),
+        "is_tail": key_after.isNull(),
+    }
+    opening = _in_block(F.max(F.when(F.col("previous").isNull(), F.col("number"))))
+    placed = blocks.withColumns(local).withColumn("position", F.col("number") - opening + 1)
+    return placed.drop("place", "number")
+
+
+def _links_between_blocks(placed: DataFrame, key: Column, item: Column, state: Column) -> DataFrame:
+    """For the first and the last key of each block, what that key has in other blocks.
+
+    ``repeats`` is 1 if the block's first row only repeats the ``state`` that the one before left.
+    """
+    edge = F.struct("position", "next", *aliased(item=item, state=state))
+    ends = {end: F.max(F.when(F.col(f"is_{end}"), edge)) for end in ("head", "tail")}
+    edges = placed.where("is_head OR is_tail").groupBy(*aliased(linked_key=key, linked="block"))
+    forwards = Window.partitionBy("linked_key").orderBy("linked")
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc("linked"))
+    goes_on = F.lag("tail.state").over(forwards) == F.col("head.state")
+    pieces = edges.agg(*aliased(**ends)).withColumn("repeats", or_zero(goes_on.cast("int")))
+
+    count = F.col("tail.position") - F.col("repeats")
+    first = F.when(F.col("repeats") == 0, F.col("head.item")).otherwise(F.col("head.next"))
     links = aliased(
-        linked="block",
-        linked_key="key",
-        before_block=F.lag("last").over(across),
-        after_block=F.lead("first").over(across),
-        rows_before=F.sum("count").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+        before_block=F.last(F.when(count > 0, F.col("tail.item")), ignorenulls=True).over(earlier),
+        after_block=F.last(first, ignorenulls=True).over(later),
+        rows_before=F.sum(count).over(earlier),
     )
-    pieces = side_by_side(["key", "block"], heads, tails)
-    return store_for_join(pieces.select(*links), "links")
+    return pieces.select("linked", "linked_key", "repeats", *links)

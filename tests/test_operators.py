@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import chain, groupby
 from random import Random
 
 import pytest
@@ -34,9 +35,25 @@ def test_neighbours_do_not_depend_on_the_blocks(spark, events, monkeypatch, bloc
         expected += [(key, *items[n], n, items[n - 1], items[n + 1]) for n in range(1, 41)]
     rows = spark.createDataFrame(events, "key string, time int, value int")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        blocks = sequences.in_blocks(rows, ["key"], ["time"])
-    found = sequences.with_neighbours(blocks, ["key"], ["time"], ["value"])
-    assert_rows(found.drop("block"), expected)
+        found = sequences.with_neighbours(rows, ["key"], ["time"], ["value"])
+    assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("block_rows", [1, 3, 1000])
+def test_repeats_are_left_out_however_many_blocks_they_fill(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", block_rows)
+    random, events, expected = Random(3), [], []
+    for key in ("a", "b", None):
+        runs = [[random.choice([None, 1, 2])] * random.choice([1, 1, 2, 9]) for _ in range(20)]
+        items = list(enumerate(chain.from_iterable(runs)))
+        events += [(key, *item) for item in items]
+        changes = [None, *(next(run) for _, run in groupby(items, lambda item: item[1])), None]
+        for n in range(1, len(changes) - 1):
+            expected.append((key, *changes[n], n, changes[n - 1], changes[n + 1]))
+    rows = spark.createDataFrame(events, "key string, time int, value int")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = sequences.with_neighbours(rows, ["key"], ["time"], ["value"], only_changes=True)
+    assert_rows(found, expected)
 
 
 def test_series_sums_hold_on_both_sides_of_1970(spark):

@@ -119,7 +119,12 @@ def test_a_figure_revised_in_a_burst_is_shared_out_evenly(spark):
         "id AS tests_done",
         "id AS new_cases",
     )
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    # Each task of the window leaves a file, which is read back by a task of its own.
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": "8",
+    }
+    with session_settings(spark, unmerged):
         history = testing.revision_history(raw).withColumn("task", F.spark_partition_id())
         tasks = history.groupBy("task").agg(F.count("*").alias("rows"), F.max("version")).collect()
     assert max(task.rows for task in tasks) < 2 * 120_000 / 8

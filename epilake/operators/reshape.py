@@ -71,8 +71,9 @@ def greatest_per_key(
     ``totals`` are further aggregates over all rows of the key. This is an aggregate rather than a
     ranking window, so a key with very many rows shrinks before the shuffle.
     """
+    # Spark sorts for this aggregate, and a leading hash spares it nearly all comparing of text.
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(F.xxhash64(*keys), *keys)
         .agg(F.max(F.struct(*order)).alias("greatest"), *aliased(**totals))
         .select(*keys, "greatest.*", *totals)
     )

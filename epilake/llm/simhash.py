@@ -14,6 +14,7 @@ A point is held in one long with each coordinate in unary (00, 01, 11). The Manh
 then the number of bits in which two such longs differ.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import repeat
@@ -40,6 +41,8 @@ BLOCK_ROWS = 2048
 _SEGMENTS = 32
 _LOW_BITS = 0x5555_5555_5555_5555
 _PAIRS_AT_ONCE = 1 << 19
+_BYTES_AT_ONCE = 1 << 16
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def fingerprint_of(text: Column, shingle_words: int = 3) -> Column:
@@ -51,11 +54,13 @@ def fingerprint_of(text: Column, shingle_words: int = 3) -> Column:
     """
 
     def one(encoded: bytes) -> bytes:
-        words = encoded.lower().split()
-        shingles = map(b" ".join, zip(*(words[n:] for n in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-        counts = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        return np.packbits(counts > len(hashes) // 2).tobytes()
+        counts, total = np.zeros(64, np.int64), 0
+        for shingles in _shingles(encoded, shingle_words):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+            bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+            counts += bits.sum(axis=0, dtype=np.uint32)
+            total += len(hashes)
+        return np.packbits(counts > total // 2).tobytes()
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
@@ -64,6 +69,20 @@ def fingerprint_of(text: Column, shingle_words: int = 3) -> Column:
     return simhash(text.cast("binary"))
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles, stretch by stretch, so that a long text needs little memory beyond its own."""
+    words, start, seen = [], 0, 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + _BYTES_AT_ONCE)
+        end = gap.start() if gap else len(text)
+        further = text[start:end].lower().split()
+        words = words[max(len(words) - shingle_words + 1, 0) :] + further
+        start, seen = end, seen + len(further)
+        yield map(b" ".join, zip(*(words[n:] for n in range(shingle_words))))
+    if 0 < seen < shingle_words:
+        yield [b" ".join(words)]
+
+
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
     """Edges that connect every two values of ``fingerprint`` within ``max_distance`` bits.
 

@@ -6,18 +6,20 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from epilake.llm import simhash
-from tests.llm.support import components, least, texts_of
+from tests.llm.support import LONG_TEXT, components, documents, least, texts_of
 from tests.support import assert_rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def plain_fingerprint(text: str) -> int:
+def plain_fingerprint(text: str, size: int = 3) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", text.translate(LOWER))
-    shingles = [" ".join(words[n : n + 3]) for n in range(max(len(words) - 2, bool(words)))]
+    starts = range(max(len(words) - size + 1, bool(words)))
+    shingles = [" ".join(words[n : n + size]) for n in starts]
     hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
@@ -48,6 +50,17 @@ def test_fingerprints_groups_and_kept_rows(docs):
     assert_both_operators_are_right(docs)
 
 
+@pytest.mark.parametrize("shingle_words", [1, 3, 5])
+def test_shingles_run_on_across_the_stretches_of_a_long_text(spark, shingle_words):
+    gap, word = " " * 70_000, "X" * 70_000
+    texts = [gap, f"a{gap}b", f"a{gap}b{gap}c{gap}", f"{word}\t{word}\n{word} a b c", LONG_TEXT]
+    found = documents(spark, enumerate(texts)).select(
+        "doc_id", simhash.fingerprint_of(F.col("text"), shingle_words)
+    )
+    expected = {n: plain_fingerprint(text, shingle_words) for n, text in enumerate(texts)}
+    assert {doc_id: value % 2**64 for doc_id, value in found.collect()} == expected
+
+
 def test_the_plans_of_a_large_run_give_the_same(odd_docs, nothing_is_small):
     assert_both_operators_are_right(odd_docs)
 

@@ -10,9 +10,11 @@
 A long text outweighs the rest; the rest decides pages with little or no text.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +59,9 @@ _UNSEEN_SHARE = 0.01
 _LETTER_OR_SPACE = np.uint32([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)])
 
 _NOT_CONTENT = (
-    r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+    r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
 )
+_ENTITY = re.compile(r"&#?\w{1,32};")
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -236,7 +239,7 @@ def _log_likelihoods(pages: DataFrame, model: TextModel, text: Column) -> Column
     def text_scores(texts: pa.Array) -> pa.Array:
         scores = np.zeros((len(texts), len(shared.value)))
         for rows in text_slices(texts, _SLICE_BYTES):
-            owners, buckets = _trigrams(texts[rows])
+            owners, buckets = _trigrams(_spelled_out(texts[rows]))
             for index, weights in enumerate(shared.value):
                 scores[rows, index] = np.bincount(owners, weights[buckets], rows.stop - rows.start)
         return lists(scores.ravel() / _OVERLAP, np.arange(len(texts) + 1) * scores.shape[1])
@@ -244,6 +247,15 @@ def _log_likelihoods(pages: DataFrame, model: TextModel, text: Column) -> Column
     return text_scores(text)
 
 
+def _spelled_out(texts: pa.Array) -> pa.Array:
+    """Entities such as ``&eacute;`` become their letter, and all others a space."""
+
+    def letter(entity: re.Match) -> str:
+        return meant if (meant := unescape(entity[0])).isalpha() else " "
+
+    return pa.array([_ENTITY.sub(letter, text) for text in texts.to_pylist()], pa.string())
+
+
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of a letter: its text, and the bucket of the trigram around it."""
     lowered = pc.utf8_lower(texts.cast(pa.string()))

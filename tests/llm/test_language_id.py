@@ -93,3 +93,13 @@ def test_a_column_with_too_many_languages_is_an_error(spark):
     docs = documents(spark, [(n, "text", None, f"l{n}") for n in range(4)])
     with pytest.raises(ValueError, match="more than 3"):
         train_text_model(docs, max_languages=3)
+
+
+def test_letters_written_as_entities_count(spark):
+    russian = "это простой текст на русском языке"
+    lessons = [(1, russian, None, "ru"), (2, "this is a plain text in english", None, "en")]
+    escaped = "".join(f"&#{ord(letter)};" for letter in russian)
+    rows = [(1, None, f"<p>{escaped}</p>"), (2, None, "<p>&nbsp;&copy;&unknown;&#99999999;</p>")]
+    pages = table(spark, rows, COLUMNS)
+    found = identify_languages(pages, train_text_model(documents(spark, lessons)))
+    assert dict(found.select("page_id", "text_language").collect()) == {1: "ru", 2: None}

@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 
 from epilake.functions.measures import or_zero
 from epilake.operators.partitioning import estimated_bytes
+from epilake.session import shuffle_partitions
 from epilake.sources.scratch import materialize_and_measure
 
 BROADCAST_LIMIT_BYTES = 32 << 20
+LOT_ROWS = 256
 
 # Files are taken to grow this much when they are read into memory.
 _UNPACKING_FACTOR = 16
@@ -39,6 +41,24 @@ def join_payloads(payloads: DataFrame, wanted: DataFrame, key: str) -> DataFrame
     return payloads.join(_broadcast_within_limit(stored, size), key)
 
 
+def join_shared_payloads(
+    payloads: DataFrame, wanted: DataFrame, key: str, spread_by: str
+) -> DataFrame:
+    """Like :func:`join_payloads`, where any number of ``wanted`` rows may ask for one payload.
+
+    The task that holds it would get them all. Beyond ``LOT_ROWS`` they are therefore dealt into
+    lots by ``spread_by``, and each lot is sent a copy.
+    """
+    lots = wanted.groupBy(key).agg(F.ceil(F.count("*") / LOT_ROWS).alias("lots"))
+    popular = store_for_join(lots.where("lots > 1"), "popular")
+    dealt = wanted.join(popular, key).withColumn("lot", F.pmod(F.xxhash64(spread_by), "lots"))
+    every_lot = F.explode(F.sequence(F.lit(0), F.col("lots") - 1))
+    copies = payloads.join(popular, key).withColumn("lot", every_lot).hint("shuffle_hash")
+    in_lots = dealt.repartition(shuffle_partitions(wanted.sparkSession), key, "lot")
+    shared = in_lots.join(copies, [key, "lot"]).drop("lots", "lot")
+    return join_payloads(payloads, wanted.join(popular, key, "left_anti"), key).unionByName(shared)
+
+
 def store_for_join(rows: DataFrame, purpose: str) -> DataFrame:
     """Store derived rows, and ask for a broadcast only if they then prove to be small.
 

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from epilake import schemas
 from epilake.functions.columns import aliased
 from epilake.functions.text import is_web_page
-from epilake.operators.joins import join_payloads
+from epilake.operators.joins import join_shared_payloads
 from epilake.operators.partitioning import spread
 from epilake.session import task_slots
 from epilake.sources.scratch import materialize
@@ -69,7 +69,8 @@ class RecordedHosts:
         """Add the ``content`` of each ``url``."""
         content = F.col("body").cast("binary").alias("content")
         delivered = self.responses.where(F.col("http_status") == HTTP_OK)
-        return join_payloads(spread(delivered, "url").select("url", content), files, "url")
+        payloads = spread(delivered, "url").select("url", content)
+        return join_shared_payloads(payloads, files, "url", "sink_file_name")
 
 
 class _SecureRedirects(urllib.request.HTTPRedirectHandler):

@@ -1,5 +1,7 @@
 """The properties of plans on which large runs depend, and results under the plans they take."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,6 +143,18 @@ def test_unwanted_payloads_are_dropped_before_the_shuffle(spark, monkeypatch, pl
         assert joined.count() == 1000
 
 
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_LIMIT_BYTES])
+def test_a_payload_that_many_rows_want_is_shared_out(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    payloads = spark.range(30_000).selectExpr("id AS url", "string(id) AS content")
+    wanted = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS url", "id AS sink")
+    joined = joins.join_shared_payloads(payloads, wanted, "url", "sink")
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.sink for row in rows) == list(range(30_000))
+    assert all(row.content == str(row.url) for row in rows)
+    assert max(Counter(row.task for row in rows if row.url == 0).values()) < 10_000 / 3
+
+
 @pytest.mark.parametrize("block_length", [1, 2, 5])
 @pytest.mark.parametrize("name", ["ready_windows", "window_backfill_ranges"])
 def test_long_schedules_give_the_same_in_blocks(spark, odd_dir, monkeypatch, name, block_length):

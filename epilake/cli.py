@@ -174,7 +174,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _lake(spark: SparkSession, arguments: Arguments) -> Lake:
-    return Lake(spark, arguments.lake, arguments.uniform_raw)
+    return Lake(spark, arguments.lake, arguments.uniform_raw, compression=arguments.compression)
 
 
 def _serving(spark: SparkSession, arguments: Arguments) -> ServingStore:
@@ -203,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
         "--base-url": {"default": DEFAULT_BASE_URL, "help": "for entries without one"},
         "--tables": {"required": True, "help": "folder of Parquet tables"},
         "--uniform-raw": {"action": "store_true", "help": "the raw zone came from restore"},
+        "--compression": {"choices": ("none", "gzip"), "help": "of the CSV files written"},
         "--year": {"type": int, "default": DEFAULT_YEAR, "help": "year of the population"},
         "--weeks": {"choices": WEEK_RULES, "default": "calendar"},
         "--case-labels": {"nargs": 2, "default": CaseLabels(), "metavar": ("cases", "deaths")},
@@ -235,8 +236,11 @@ def _parser() -> argparse.ArgumentParser:
         _cases: "lake --uniform-raw --case-labels",
         _hospital: "lake --uniform-raw --bed-labels",
         _publish: "lake table --schema",
-        _refresh: "lake --uniform-raw --year --weeks --case-labels --bed-labels --schema --run-id",
-        _gated_refresh: "lake --triggers --runs --case-labels --schema",
+        _refresh: (
+            "lake --uniform-raw --year --weeks --case-labels --bed-labels --schema --run-id "
+            "--compression"
+        ),
+        _gated_refresh: "lake --triggers --runs --case-labels --schema --compression",
         _checked_load: "lake --allowed-shares --schema",
         _dashboard: "lake --schema",
         _sql: "lake statement --uniform-raw --schema",
@@ -249,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True)
     for run, names in commands.items():
         command = subparsers.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__)
-        command.set_defaults(run=run, uniform_raw=False)
+        command.set_defaults(run=run, uniform_raw=False, compression="none")
         for name in [*names.split(), "--output", "--rows"]:
             command.add_argument(name, **arguments[name])
     subparsers.add_parser("list", help="list the queries")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import aliased
 from epilake.functions.dates import MICROS_PER_SECOND, to_micros
 from epilake.functions.measures import floor_divide
-from epilake.operators.joins import join_splitting_hot_keys, store_for_join
+from epilake.operators.joins import join_splitting_hot_keys
+from epilake.operators.partitioning import alike_together
 
 _BUCKET_MICROS = 7 * 24 * 3600 * MICROS_PER_SECOND
 
@@ -15,13 +16,14 @@ def mark_covered(rows: DataFrame, time: str, intervals: DataFrame, key: str) ->
     """Add ``covered``: whether an interval with the row's key has ``start <= time < end``.
 
     Intervals are cut at week boundaries and merged where they touch. A row then meets only the
-    few pieces of its own week, and matches one at most, so it is never repeated.
+    few pieces of its own week, and matches one at most, so it is never repeated. The pieces grow
+    with the rows, so both are shuffled, the rows in an order in which they take little room.
     """
-    instant = F.col("instant")
-    placed = rows.withColumn("instant", to_micros(time))
+    instant = to_micros(time)
+    placed = alike_together(rows, F.xxhash64(key), time)
     placed = placed.withColumn("bucket", floor_divide(instant, _BUCKET_MICROS))
     inside = (instant >= F.col("start")) & (instant < F.col("end"))
-    pieces = store_for_join(_disjoint_pieces(intervals, key), "intervals")
+    pieces = _disjoint_pieces(intervals, key).hint("merge")
     matched = join_splitting_hot_keys(placed, pieces, [key, "bucket"], "left", inside)
     return matched.select(*rows.columns, F.col("start").isNotNull().alias("covered"))
 

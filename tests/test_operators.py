@@ -13,7 +13,7 @@ from epilake.operators.conform import conform
 from epilake.operators.hierarchy import count_descendants, trace_to_roots
 from epilake.operators.intervals import mark_covered
 from epilake.operators.lookups import labelled_days
-from epilake.operators.series import fill_missing_days, sum_into_series
+from epilake.operators.series import fill_missing_days, pivot_daily_sums, sum_into_series
 from epilake.session import session_settings
 from tests.support import assert_rows, at, day
 
@@ -68,6 +68,21 @@ def test_series_sums_hold_on_both_sides_of_1970(spark):
     assert_rows(sum_into_series(frame, ["key"], "amount"), [(*k, v) for k, v in expected.items()])
 
 
+def test_daily_pivots_keep_null_dates_and_days_without_values(spark):
+    random = Random(4)
+    days = [None, *(day("1969-12-01") + timedelta(n) for n in range(70))]
+    choices = (["a", None], days, ["x", "y"], [None, None, 0, -4, 9])
+    rows = [tuple(map(random.choice, choices)) for _ in range(300)] + [("a", None, "x", 1)]
+    cells = defaultdict(dict)
+    for key, reported, label, amount in rows:
+        sums = cells[key, reported]
+        if amount is not None:
+            sums[label] = sums.get(label, 0) + amount
+    frame = spark.createDataFrame(rows, "key string, reported_date date, label string, n bigint")
+    found = pivot_daily_sums(frame, ["key"], "label", "n", {"x": "xs", "y": "ys"})
+    assert_rows(found, [(*key, sums.get("x"), sums.get("y")) for key, sums in cells.items()])
+
+
 def test_missing_days_are_filled_only_inside_a_series(spark):
     rows = [("a", day("2020-02-28"), 5), ("a", day("2020-03-01"), 7), ("b", day("2020-01-01"), 1)]
     daily = spark.createDataFrame(rows, "key string, reported_date date, cases int")

@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import ColumnOrName
-from epilake.session import task_slots
+from epilake.session import shuffle_partitions, task_slots
 
 # Spark gives a scan task at least this many bytes, however much they unpack to.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _SPREAD_TASK_BYTES = 64 << 10
 
+# The bytes of files whose rows one task can sort with ease: some hundred thousand rows of a feed.
+SORTED_TASK_BYTES = 4 << 20
+
+# The optimizer gives at least this for rows whose size it does not know.
+_UNKNOWN_BYTES = 1 << 50
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate from the sizes of the files. It overlooks what ``explode`` adds."""
@@ -21,6 +27,17 @@ def fills_the_cluster(table: DataFrame) -> bool:
     return estimated_bytes(table) >= task_slots(table.sparkSession) * _SMALLEST_SPLIT_BYTES
 
 
+def partition_for_sorting(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by ``keys``, into the more tasks the larger the files that they come from.
+
+    Adaptive execution goes by the bytes of the shuffle, and would give each task far too many rows
+    where those are packed or compress well.
+    """
+    size, spark = _input_bytes(rows), rows.sparkSession
+    tasks = size // SORTED_TASK_BYTES if size < _UNKNOWN_BYTES else shuffle_partitions(spark)
+    return rows.repartition(max(tasks, task_slots(spark)), *keys)
+
+
 def alike_together(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Sort each task's rows before a shuffle, which then compresses what neighbours have in common.
 
@@ -36,3 +53,9 @@ def spread(table: DataFrame, unique_key: str) -> DataFrame:
     """
     tasks = min(estimated_bytes(table) // _SPREAD_TASK_BYTES, task_slots(table.sparkSession))
     return table if tasks < 2 or fills_the_cluster(table) else table.repartition(tasks, unique_key)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that is scanned. The estimate of a result is no guide: joins multiply it."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))

@@ -1,16 +1,20 @@
 """Daily case counts to which corrections are added, while rows merely sent again are not."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake import schemas
 from epilake.concurrency import in_parallel
 from epilake.functions.dates import to_micros
 from epilake.operators.feeds import CASE_SOURCE, CASES, DEATHS, amount_of, parse_cases
-from epilake.operators.joins import store_for_join
+from epilake.operators.joins import join_payloads
+from epilake.operators.partitioning import alike_together, partition_for_sorting
+from epilake.session import moving_a_feed
+from epilake.sources.scratch import materialize
 from epilake.streaming.layered_table import LayeredTable
 from epilake.streaming.ledger import Ledger
 from epilake.streaming.quarantine import Quarantine
@@ -37,6 +41,9 @@ class CorrectedCases:
     Telling a repeat from a correction takes every report ever seen, so these are kept in a ledger
     with one folder per reported day. A delivery opens only its own days, and derives only the
     totals of its own sources anew. Repeats never count, so a stopped merge can simply be repeated.
+
+    Whole rows are compared only where there can be a repeat: on a day that the ledger knew before,
+    or where a source delivers an indicator twice for a day. All other rows are taken as given.
     """
 
     spark: SparkSession
@@ -58,7 +65,10 @@ class CorrectedCases:
         )
         unusable = parsed.where(~usable).select(*_FEED.names)
         set_aside = partial(self.quarantine.keep, unusable, delivery)
-        in_parallel(self.spark, [set_aside, partial(self._add, delivery, parsed.where(usable))])
+        add = partial(self._add, delivery, parsed.where(usable))
+        # The batch of a stream belongs to a session of its own.
+        with moving_a_feed(self.spark), moving_a_feed(raw.sparkSession):
+            in_parallel(self.spark, [set_aside, add])
 
     def read(self) -> DataFrame:
         """One row per country code, source and date."""
@@ -70,28 +80,45 @@ class CorrectedCases:
 
     def _add(self, delivery: str | int, rows: DataFrame) -> None:
         ledger = Ledger(self.spark, f"{self.folder}/ledger", _REPORTS, "reported_date")
-        rows, days = ledger.with_days(rows)
+        rows, days = ledger.with_days(alike_together(rows, *_KEY, "indicator"))
+        known_days = ledger.stored(days)
         ledger.append(rows)
-        key = F.struct(*_KEY)
-        touched = store_for_join(rows.select(*_KEY).distinct(), "keys").select(key.alias("key"))
-        reports = ledger.read(days).join(touched, key == F.col("key"), "left_semi")
-        self._totals.merge(_add_up(reports), delivery)
-
 
-def _add_up(ledger: DataFrame) -> DataFrame:
-    reports = ledger.groupBy(*schemas.RAW_CASES.names, *_PARSED).agg(
+        case_reports = F.count(amount_of(CASES))
+        twice = (F.greatest(case_reports, F.count("*") - case_reports) > 1).alias("twice")
+        # Only lone counts are used from here, and a sum that includes repeats could overflow.
+        by_key = materialize(_per_key(rows, F.max, twice), "keys")
+        may_repeat = F.col("twice") | F.col("reported_date").cast("string").isin(known_days)
+        key = F.struct(*_KEY).alias("key")
+        doubtful = by_key.where(may_repeat).select(key)
+        history = join_payloads(ledger.read(days).select("*", key), doubtful, "key")
+        added_up = _per_key(_reports(history), F.sum)
+        totals = by_key.where(~may_repeat).drop("twice").unionByName(added_up)
+        self._totals.merge(totals, delivery, combined=True)
+
+
+def _reports(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*schemas.RAW_CASES.names, *_PARSED).agg(
         F.min("landed_at").alias("landed_at")
     )
+
+
+def _per_key(reports: DataFrame, total: Callable[[Column], Column], *others: Column) -> DataFrame:
     return reports.groupBy(*_KEY).agg(
-        F.sum(amount_of(CASES)).alias("cases_count"),
-        F.sum(amount_of(DEATHS)).alias("deaths_count"),
+        total(amount_of(CASES)).alias("cases_count"),
+        total(amount_of(DEATHS)).alias("deaths_count"),
         F.count("*").alias("reports"),
         F.max("landed_at").alias("updated_at"),
+        *others,
     )
 
 
 def _most_complete(totals: DataFrame) -> DataFrame:
-    """A later total of a key has more reports, or has learnt that one of them landed earlier."""
+    """A later total of a key has more reports, or has learnt that one of them landed earlier.
+
+    A key has at most one row in a layer, so nothing is gained by sorting before the shuffle too.
+    """
     progress = F.struct("reports", -to_micros("updated_at"))
     latest = F.max_by(F.struct(*totals.drop(*_KEY).columns), progress).alias("latest")
-    return totals.groupBy(*_KEY).agg(latest).select(*_KEY, "latest.*")
+    by_key = partition_for_sorting(totals, *_KEY).groupBy(*_KEY)
+    return by_key.agg(latest).select(*_KEY, "latest.*")

@@ -39,15 +39,20 @@ class LayeredTable:
         layers = self._read(_live_layers(len(self._batches())))
         return self.combine(layers).select(*self.schema.names)
 
-    def merge(self, changes: DataFrame, batch: str | int) -> None:
-        """Add a batch of changes, unless a batch of that name was merged before."""
+    def merge(self, changes: DataFrame, batch: str | int, combined: bool = False) -> None:
+        """Add a batch of changes, unless a batch of that name was merged before.
+
+        Changes that are ``combined`` already are shuffled only when layers are compacted.
+        """
         batch, merged = plain_name(batch), self._batches()
         if batch in merged:
             return
         before, after = _live_layers(len(merged)), _live_layers(len(merged) + 1)
         (layer,) = after - before
         rows = self._read(before - after).unionByName(changes.select(*self.schema.names))
-        self.combine(rows).write.parquet(f"{self.folder}/layers/{layer}", mode="overwrite")
+        if before - after or not combined:
+            rows = self.combine(rows)
+        rows.write.parquet(f"{self.folder}/layers/{layer}", mode="overwrite")
         Storage(self.spark).touch(f"{self.folder}/merged/{batch}")
 
     def _batches(self) -> list[str]:

@@ -31,6 +31,11 @@ class Ledger:
         day = F.coalesce(F.col(self.day).cast("string"), F.lit(_NULL_PARTITION))
         return materialize_and_measure(rows, "batch", F.collect_set(day))
 
+    def stored(self, days: Iterable[str]) -> list[str]:
+        """Those of some days for which there are rows."""
+        folders = set(Storage(self.spark).names(self.folder))
+        return sorted({day for day in days if f"{self.day}={day}" in folders})
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, in few files per day."""
         clustered = rows.select(*self.schema.names).hint("rebalance", self.day)
@@ -38,11 +43,10 @@ class Ledger:
 
     def read(self, days: Iterable[str]) -> DataFrame:
         """The rows of some days. The folders of the others are not even listed."""
-        wanted = {f"{self.day}={day}" for day in days}
-        stored = wanted.intersection(Storage(self.spark).names(self.folder))
+        stored = self.stored(days)
         reader = self.spark.read.schema(self.schema)
         if stored:
             reader = reader.option("basePath", self.folder)
         with listing_in_few_tasks(self.spark):
-            rows = reader.parquet(*(f"{self.folder}/{name}" for name in sorted(stored)))
+            rows = reader.parquet(*(f"{self.folder}/{self.day}={day}" for day in stored))
         return rows.select(*self.schema.names)

@@ -217,6 +217,13 @@ def test_a_repeat_is_ignored_and_a_correction_added(spark, tmp_path):
     assert_rows(corrected.quarantine.read().select("date", "delivery"), [("never", "repeat")])
 
 
+def test_repeats_of_the_greatest_count_do_not_overflow(spark, tmp_path):
+    corrected, greatest = CorrectedCases(spark, str(tmp_path)), 2**63 - 1
+    rows = [case_row("2021-01-01", "2021-01-02", daily_count=str(greatest))] * 2
+    corrected.merge(frame(spark, "raw_cases_deaths", rows), "twice")
+    assert_rows(corrected.read().select("cases_count", "reports"), [(greatest, 1)])
+
+
 def test_held_rows_are_released_once_their_window_succeeds(spark, arriving, tmp_path):
     def run():
         summary = all_queries()["gated_cases_load"](spark, str(arriving), str(tmp_path / "kept"))

@@ -11,6 +11,7 @@ from epilake.session import moving_a_feed, session_settings, split_bytes
 from epilake.sources.catalog import CatalogStore
 from epilake.sources.lake import PROCESSED_CASES, Lake
 from epilake.sources.scratch import materialize
+from epilake.streaming import corrections
 from tests.support import assert_rows
 
 SOURCES, DAYS = 500, 32
@@ -71,3 +72,20 @@ def test_a_compressed_lake_serves_the_same_rows(spark, small_lake, lake_root):
     assert {file.suffix for file in lake_root.glob("processed/cases_deaths/part-*")} == {".gz"}
     assert_rows(small_lake.read(PROCESSED_CASES), plain)
     assert_rows(serving.read(refresh.CASES.fact.table).select(*PROCESSED_CASES.schema.names), plain)
+
+
+def test_a_merge_compares_only_rows_that_may_be_repeats(spark, feed, tmp_path, monkeypatch):
+    group_by, compared = type(feed).groupBy, []
+
+    def counting(rows, *keys):
+        if "rate_14_day" in map(str, keys):
+            compared.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(feed), "groupBy", counting)
+    first, second = (feed.where(F.col("date") == day) for day in ("2021-01-01", "2021-01-02"))
+    corrected = corrections.CorrectedCases(spark, str(tmp_path))
+    corrected.merge(first.union(first.where("source = 'Office 1'")), "first")
+    corrected.merge(second.union(first.where("source = 'Office 2'")), "second")
+    assert compared == [4, 4]
+    assert_rows(corrected.read().groupBy("reports").count(), [(2, 2 * SOURCES)])

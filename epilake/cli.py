@@ -86,7 +86,9 @@ def _archive(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _restore(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """fill the raw and lookup zones from a folder of tables"""
-    lake = Tables(spark, arguments.tables).restore(arguments.lake)
+    lake = Tables(spark, arguments.tables).restore(
+        arguments.lake, compression=arguments.compression
+    )
     return spark.createDataFrame([(name,) for name in register_views(lake)], "dataset string")
 
 
@@ -246,7 +248,7 @@ def _parser() -> argparse.ArgumentParser:
         _sql: "lake statement --uniform-raw --schema",
         _export: "lake folder --uniform-raw --format --delimiter",
         _archive: "lake --tables",
-        _restore: "lake --tables",
+        _restore: "lake --tables --compression",
         _query: "name --tables --keep",
     }
     parser = argparse.ArgumentParser(prog="epilake", description=__doc__)

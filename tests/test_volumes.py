@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epilake.plans import cases, refresh
+from epilake.plans import cases, hospital, queries, refresh
 from epilake.session import moving_a_feed, session_settings, split_bytes
 from epilake.sources.catalog import CatalogStore
 from epilake.sources.lake import PROCESSED_CASES, Lake
@@ -89,3 +89,15 @@ def test_a_merge_compares_only_rows_that_may_be_repeats(spark, feed, tmp_path, m
     corrected.merge(second.union(first.where("source = 'Office 2'")), "second")
     assert compared == [4, 4]
     assert_rows(corrected.read().groupBy("reports").count(), [(2, 2 * SOURCES)])
+
+
+def test_the_days_of_a_hospital_are_shuffled_together(feed, odd):
+    beds = feed.withColumns({"indicator": F.lit("icu"), "value": F.col("daily_count")})
+    assert rows_shuffled(hospital.daily_occupancy(beds, odd.countries)) <= SOURCES * DAYS / 8
+
+
+def test_a_full_refresh_of_tables_writes_no_plain_text(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path))
+    assert queries.full_refresh(spark, odd_dir).count() == 7
+    for zone in ("raw", "processed"):
+        assert {file.suffix for file in tmp_path.glob(f"{zone}/*/part-*")} == {".gz"}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epilake.functions.columns import quoted
 from epilake.functions.dates import monday_of
 from epilake.functions.measures import or_zero
+from epilake.operators.partitioning import partition_for_sorting
 
 _DAYS_PER_ROW = 16
 
@@ -18,9 +19,10 @@ def sum_into_series(rows: DataFrame, keys: Sequence[str], *measures: str) -> Dat
     Rows are summed before a series is brought together, so a key with a third of all rows is no
     more work for its task than any other. That takes two shuffles. To make them cheap, a stretch
     of days travels as one row that holds the keys once. Days without any value are left out.
+    The partitions grow in number with the input, so that a window's task does not grow in size.
     """
-    stretches = _sum_into_stretches(rows, keys, measures)
-    in_order = stretches.repartition(*keys).sortWithinPartitions(*keys, "first_day")
+    stretches = partition_for_sorting(_sum_into_stretches(rows, keys, measures), *keys)
+    in_order = stretches.sortWithinPartitions(*keys, "first_day")
     days = _each_slot(in_order).select(*keys, *_day_in_slot(measures))
     return days.where(F.coalesce(*measures).isNotNull())
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epilake.operators import partitioning
 from epilake.plans import cases, hospital, queries, refresh
-from epilake.session import moving_a_feed, session_settings, split_bytes
+from epilake.reports.curves import absorb_negative_corrections
+from epilake.session import moving_a_feed, session_settings, split_bytes, task_slots
 from epilake.sources.catalog import CatalogStore
 from epilake.sources.lake import PROCESSED_CASES, Lake
 from epilake.sources.scratch import materialize
@@ -101,3 +103,21 @@ def test_a_full_refresh_of_tables_writes_no_plain_text(spark, odd_dir, tmp_path,
     assert queries.full_refresh(spark, odd_dir).count() == 7
     for zone in ("raw", "processed"):
         assert {file.suffix for file in tmp_path.glob(f"{zone}/*/part-*")} == {".gz"}
+
+
+def test_more_series_get_more_tasks_rather_than_larger_ones(spark, feed, monkeypatch):
+    def largest_task(raw: DataFrame) -> int:
+        tasks = absorb_negative_corrections(raw).groupBy(F.spark_partition_id()).count()
+        return tasks.agg(F.max("count")).first()[0]
+
+    share = partitioning.estimated_bytes(feed) // task_slots(spark)
+    monkeypatch.setattr(partitioning, "SORTED_TASK_BYTES", share)
+    larger = feed
+    for suffix in "abc":
+        larger = larger.union(feed.withColumn("source", F.concat("source", F.lit(suffix))))
+    assert largest_task(larger) < 2 * largest_task(feed)
+
+
+def test_a_join_does_not_multiply_the_tasks_of_a_series(spark, feed):
+    joined = feed.join(feed.select("source", "date", "indicator"), ["source", "date", "indicator"])
+    assert absorb_negative_corrections(joined).rdd.getNumPartitions() == task_slots(spark)

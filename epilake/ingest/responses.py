@@ -30,6 +30,5 @@ def land_and_scan(lake: Lake, responses: DataFrame, dataset: Dataset) -> DataFra
     files = spread(data_files(answers), "url").select(name, content)
     write_files(files, task_folder(lake.spark, lake.path(dataset), lake.incoming))
 
-    rows = lake.read_delivered(dataset).withColumn("name", F.substring_index("file", "/", -1))
-    origins = answers.select(name, F.col("url").alias("file_url"))
-    return rows.join(origins, "name").select("file_url", *dataset.schema.names)
+    rows = lake.read_delivered(dataset, answers.select(name, "url").toDF("file", "origin"))
+    return rows.select(F.col("file").alias("file_url"), *dataset.schema.names)

@@ -75,31 +75,39 @@ def read_by_header(
     *,
     delimiter: str = ",",
     padded_headers: bool = False,
+    origins: DataFrame | None = None,
 ) -> DataFrame:
     """Read text columns by name from all files below a folder, with ``file`` and ``landed_at``.
 
     ``headers`` maps each wanted column to its name in the files, of which the first occurrence
     counts. A column that a file lacks is null. With ``padded_headers``, spaces around a name in a
-    file are ignored.
+    file are ignored. ``origins`` pairs each ``file`` with an ``origin``, such as its URL. Given
+    that, only the rows of those files come back, with the origin in place of the file's name.
     """
     listing = list_files(spark, folder)
     width = _width_needed(listing, headers.values(), delimiter)
     names = F.transform("fields", lambda name: F.trim(name)) if padded_headers else "fields"
     layout = F.array(*[F.array_position(names, name) - 1 for name in headers.values()])
-    blocks = with_fields(_blocks(listing), "header", width, delimiter)
+    blocks = with_fields(_blocks(listing, origins), "header", width, delimiter)
     blocks = blocks.withColumn("layout", layout.cast("array<int>"))
     places = {name: F.col("layout")[index] for index, name in enumerate(headers)}
     return _columns(blocks, places, width, delimiter)
 
 
 def read_by_position(
-    spark: SparkSession, folder: str, schema: StructType, *, delimiter: str = ","
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    *,
+    delimiter: str = ",",
+    origins: DataFrame | None = None,
 ) -> DataFrame:
     """Read typed columns in the order of ``schema``, with ``file`` and ``landed_at``.
 
     Headers are skipped. A missing or unreadable field is null and leaves its line intact.
+    ``origins`` is as for :func:`read_by_header`.
     """
-    blocks = _blocks(list_files(spark, folder))
+    blocks = _blocks(list_files(spark, folder), origins)
     places = {name: index for index, name in enumerate(schema.names)}
     typed = {field.name: _parse(F.col(field.name), field.dataType) for field in schema}
     return _columns(blocks, places, len(schema), delimiter).withColumns(typed)
@@ -139,18 +147,26 @@ def _parse(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _blocks(listing: Listing, headers_only: bool = False) -> DataFrame:
+def _blocks(
+    listing: Listing, origins: DataFrame | None = None, headers_only: bool = False
+) -> DataFrame:
     """The ``text`` after each file's ``header``, in blocks of whole lines.
 
-    Files are shared out in spans of at most ``spark.sql.files.maxPartitionBytes``.
+    Files are shared out in spans of at most ``spark.sql.files.maxPartitionBytes``. They meet
+    their origins before they are read, so that the join moves a row per file and not per line.
     """
     spark = listing.files.sparkSession
+    if origins is None:
+        files = listing.files.withColumn("origin", F.col("file"))
+    else:
+        # Both sides grow with the files, so neither may be held whole by every task.
+        files = listing.files.join(origins.hint("merge"), "file")
     length, starts, tasks = 0, F.lit(0), task_slots(spark)
     if not headers_only:
         length = min(split_bytes(spark), listing.total_bytes // tasks + CHUNK_BYTES)
         starts = F.explode(F.sequence(F.lit(0), "size", F.lit(length)))
         tasks = max(tasks, listing.total_bytes // length)
-    spans = listing.files.withColumn("start", starts).repartition(tasks)
+    spans = files.withColumn("start", starts).repartition(tasks)
     blocks = spans.mapInArrow(partial(_read_spans, listing.folder, length), _BLOCKS)
     decoded = {name: F.make_valid_utf8(F.col(name).cast("string")) for name in ("header", "text")}
     return blocks.withColumns(decoded)
@@ -163,7 +179,7 @@ def _read_spans(
     for span in records(batches):
         with folder.open(span["file"]) as file:
             for header, text in _read_span(file, span["start"], length):
-                blocks.append(span | {"header": header, "text": text})
+                blocks.append(span | {"file": span["origin"], "header": header, "text": text})
                 size += len(header) + len(text)
                 if size >= CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(blocks, schema)

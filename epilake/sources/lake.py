@@ -108,15 +108,17 @@ class Lake:
             return by_header.select(*dataset.schema.names)
         return delimited.read_folder(self.spark, self.path(dataset), dataset.schema)
 
-    def read_delivered(self, dataset: Dataset) -> DataFrame:
+    def read_delivered(self, dataset: Dataset, origins: DataFrame | None = None) -> DataFrame:
         """A feed's rows with their ``file`` and ``landed_at``.
 
-        Text feeds bind by header, typed ones by position.
+        Text feeds bind by header, typed ones by position. ``origins`` can give each ``file`` an
+        ``origin`` by which to call it instead.
         """
         folder, schema = self.path(dataset), dataset.schema
         if any(column.dataType != schemas.TEXT for column in schema):
-            return delivered.read_by_position(self.spark, folder, schema)
-        return delivered.read_by_header(self.spark, folder, {name: name for name in schema.names})
+            return delivered.read_by_position(self.spark, folder, schema, origins=origins)
+        headers = {name: name for name in schema.names}
+        return delivered.read_by_header(self.spark, folder, headers, origins=origins)
 
     def read_landed(self, dataset: Dataset) -> DataFrame:
         """A feed's rows with the time at which their file was last written as ``landed_at``."""

@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epilake.ingest.responses import land_and_scan
 from epilake.operators import partitioning
 from epilake.plans import cases, hospital, queries, refresh
 from epilake.reports.curves import absorb_negative_corrections
 from epilake.session import moving_a_feed, session_settings, split_bytes, task_slots
 from epilake.sources.catalog import CatalogStore
-from epilake.sources.lake import PROCESSED_CASES, Lake
+from epilake.sources.lake import PROCESSED_CASES, RAW_HOSPITAL, RAW_TESTING, Lake
 from epilake.sources.scratch import materialize
 from epilake.streaming import corrections
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 SOURCES, DAYS = 500, 32
 
@@ -121,3 +122,13 @@ def test_more_series_get_more_tasks_rather_than_larger_ones(spark, feed, monkeyp
 def test_a_join_does_not_multiply_the_tasks_of_a_series(spark, feed):
     joined = feed.join(feed.select("source", "date", "indicator"), ["source", "date", "indicator"])
     assert absorb_negative_corrections(joined).rdd.getNumPartitions() == task_slots(spark)
+
+
+@pytest.mark.parametrize("dataset", [RAW_HOSPITAL, RAW_TESTING], ids=lambda dataset: dataset.name)
+def test_lines_get_their_url_without_being_shuffled(spark, lake, dataset):
+    urls = [f"https://feeds.example/{dataset.name}/{number}.csv" for number in range(3)]
+    files = [{"url": u, "http_status": 200, "body": "country\n" + f"{u}\n" * 100} for u in urls]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = land_and_scan(lake, frame(spark, "source_files", files), dataset)
+        assert rows_shuffled(rows) == len(urls)
+    assert_rows(rows.select("file_url", "country"), [(url, url) for url in urls] * 100)

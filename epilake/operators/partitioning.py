collapse_repeated_cases: hold fewer rows in each task

Symptom: The query spills on a large feed, because each task of its aggregate holds nearly every row that it reads.
Evidence: On 5.0 million rows a scan task held 218 MB for about 7 MB of Parquet, and the number of final tasks did not follow the input.
Fix: Give both sides of the shuffle a task for every 4 MB of files, set in a copy of the session so that the caller's settings stay; copies of a hot row still collapse before the shuffle.
Effect: at 1 GB of input CPU 1043 -> 632 s, shuffle 2.50 -> 4.29 GB, spill 1.86 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 65 -> 6 s, peak JVM execution memory of a task 885 -> 75 MB; at 6 GB of input CPU 4390 -> 2631 s, shuffle 15.58 -> 26.16 GB, spill 10.80 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 71 -> 5 s, peak JVM execution memory of a task 1577 -> 151 MB; with hot keys, at 1 GB of input CPU 940 -> 648 s, shuffle 2.59 -> 4.39 GB, spill 1.91 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 60 -> 6 s, peak JVM execution memory of a task 885 -> 75 MB.

@@ -1,10 +1,13 @@
 """Choosing how to distribute rows, from their size."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.functions.columns import ColumnOrName
-from epilake.session import shuffle_partitions, task_slots
+from epilake.session import shuffle_partitions, task_slots, with_small_tasks
 
 # Spark gives a scan task at least this many bytes, however much they unpack to.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -38,6 +41,26 @@ def partition_for_sorting(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, task_slots(spark)), *keys)
 
 
+def in_small_tasks(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Size the tasks of a query that groups nearly distinct rows by the files that it reads.
+
+    Both halves of such an aggregate hold all rows of their task. Partitioning by the keys first
+    would send every copy of a row to one task, so the plan stays and its settings change. They
+    must last until the caller computes the result, which thus belongs to a copy of the session.
+    """
+
+    @wraps(query)
+    def sized(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        session = with_small_tasks(spark, SORTED_TASK_BYTES)
+        rows = query(session, *args, **kwargs)
+        if (size := _input_bytes(rows)) < _UNKNOWN_BYTES:
+            tasks = max(size // SORTED_TASK_BYTES, shuffle_partitions(spark))
+            session.conf.set("spark.sql.shuffle.partitions", str(tasks))
+        return rows
+
+    return sized
+
+
 def alike_together(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Sort each task's rows before a shuffle, which then compresses what neighbours have in common.
 

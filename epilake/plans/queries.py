@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epilake.ingest.manifest_files import DEFAULT_BASE_URL
 from epilake.operators.age_bands import shares_of_all_years
+from epilake.operators.partitioning import in_small_tasks
 from epilake.operators.reshape import require
 from epilake.plans import cases, hospital, population, refresh, repairs, testing
 from epilake.plans.calendar import extend_calendar
@@ -118,6 +119,7 @@ def typed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cases.typed_cases(Tables(spark, tables_dir).cases)
 
 
+@in_small_tasks
 def collapse_repeated_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct row of the cases feed, with how often and when it came."""
     return cases.collapse_repeats(Tables(spark, tables_dir).cases)

@@ -92,6 +92,22 @@ def moving_a_feed(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, sizes | {codec: spark.conf.get(codec, "zstd")})
 
 
+def with_small_tasks(spark: SparkSession, file_bytes: int) -> SparkSession:
+    """A copy of a session whose tasks read ``file_bytes`` at most, or a small part of a shuffle.
+
+    All other settings carry over, and so do smaller sizes. The session itself stays as it is.
+    """
+    limits = {
+        "spark.sql.files.maxPartitionBytes": file_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _FEED_PARTITION_BYTES,
+    }
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, most in limits.items():
+        session.conf.set(key, str(min(most, in_bytes(spark.conf.get(key)))))
+    return session
+
+
 def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
     """By default Spark lists the folder of each partition in a task of its own."""
     tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}

@@ -15,7 +15,7 @@ from epilake.sources.catalog import CatalogStore
 from epilake.sources.lake import PROCESSED_CASES, RAW_HOSPITAL, RAW_TESTING, Lake
 from epilake.sources.scratch import materialize
 from epilake.streaming import corrections
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, at, deliver, frame
 
 SOURCES, DAYS = 500, 32
 
@@ -119,6 +119,43 @@ def test_more_series_get_more_tasks_rather_than_larger_ones(spark, feed, monkeyp
     assert largest_task(larger) < 2 * largest_task(feed)
 
 
+def test_a_larger_feed_is_collapsed_in_more_tasks_rather_than_larger_ones(
+    spark, feed, tmp_path, monkeypatch
+):
+    def scans_and_largest_task(suffixes: str) -> tuple[int, int]:
+        for suffix in suffixes:
+            rows = feed.withColumn("source", F.concat("source", F.lit(suffix)))
+            rows.write.parquet(str(tmp_path / "raw_cases_deaths.parquet"), mode="append")
+        collapsed = queries.collapse_repeated_cases(spark, str(tmp_path))
+        tasks = collapsed.groupBy(F.spark_partition_id()).count()
+        scanned = collapsed.sparkSession.read.parquet(*collapsed.inputFiles())
+        return scanned.rdd.getNumPartitions(), tasks.agg(F.max("count")).first()[0]
+
+    monkeypatch.setattr(partitioning, "SORTED_TASK_BYTES", partitioning.estimated_bytes(feed))
+    few_tasks = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, few_tasks):
+        settings = spark.conf.getAll
+        _, largest_before = scans_and_largest_task("a")
+        scans, largest = scans_and_largest_task("bcd")
+        assert scans >= 4 and largest < 2 * largest_before
+        assert spark.conf.getAll == settings
+
+
+def test_copies_of_a_row_are_collapsed_before_the_shuffle(spark, tmp_path):
+    first, last = at("2021-01-01"), at("2021-01-02")
+    for landed in (first, last):
+        rows = [{"landed_at": landed}] * 1000 + [{"source": "", "landed_at": landed}]
+        deliver(tmp_path, "raw_cases_deaths", rows)
+    collapsed = queries.collapse_repeated_cases(spark, str(tmp_path))
+    assert rows_shuffled(collapsed) <= 4
+    found = collapsed.select("source", "copies", "first_landed_at", "last_landed_at")
+    assert_rows(found, [(None, 2000, first, last), ("", 2, first, last)])
+
+
 def test_a_join_does_not_multiply_the_tasks_of_a_series(spark, feed):
     joined = feed.join(feed.select("source", "date", "indicator"), ["source", "date", "indicator"])
     assert absorb_negative_corrections(joined).rdd.getNumPartitions() == task_slots(spark)

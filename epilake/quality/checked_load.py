@@ -12,12 +12,13 @@ from epilake import schemas
 from epilake.concurrency import in_parallel
 from epilake.functions.columns import aliased
 from epilake.functions.text import trim_to_null
+from epilake.operators.conform import may_be_refused
 from epilake.operators.joins import join_splitting_hot_keys, store_for_join
 from epilake.operators.reshape import union_all
 from epilake.plans.publish import FACTS, Fact, load_rows
 from epilake.sources.catalog import ServingStore
 from epilake.sources.lake import Lake
-from epilake.sources.scratch import materialize_and_measure, store
+from epilake.sources.scratch import materialize, materialize_and_measure, store
 
 
 class AllowedShares(NamedTuple):
@@ -52,9 +53,10 @@ def _check_and_load(
 ) -> DataFrame:
     # The rows are parsed once, and so what is loaded is exactly what was checked.
     rows, row_count = materialize_and_measure(lake.read(fact.processed), "checked", F.count("*"))
+    doubtful = materialize(_doubtful_rows(rows, fact), "doubtful")
     counts = {rule: F.count_if(F.col("rule") == rule) for rule in allowed._fields}
     failures = Observation()
-    failing = _failing_rows(rows, fact).observe(failures, *aliased(**counts))
+    failing = _failing_rows(doubtful, fact).observe(failures, *aliased(**counts))
     store(failing, lake.folder("checks", fact.name, "failing_rows"))
 
     results = [
@@ -63,15 +65,15 @@ def _check_and_load(
     ]
     serving.create(fact.table)
     if all(passed for *_, passed in results):
-        load_rows(lake, fact, serving, rows)
+        load_rows(lake, fact, serving, rows, doubtful)
     columns = "dataset string, rule string, row_count long, failed_rows long, passed boolean"
     served = F.lit(serving.read(fact.table).count()).cast("long")
     report = lake.spark.createDataFrame(results, columns).withColumn("served_rows", served)
     return store(report.coalesce(1), lake.folder("checks", fact.name, "results"))
 
 
-def _failing_rows(rows: DataFrame, fact: Fact) -> DataFrame:
-    """Each row once for every ``rule`` that it fails."""
+def _doubtful_rows(rows: DataFrame, fact: Fact) -> DataFrame:
+    """The rows that fail a rule or that the serving table may refuse, with a flag for each rule."""
 
     def compared(name: str) -> Column:
         return trim_to_null(name) if rows.schema[name].dataType == schemas.TEXT else F.col(name)
@@ -87,6 +89,12 @@ def _failing_rows(rows: DataFrame, fact: Fact) -> DataFrame:
         "unique": F.col("count").isNotNull(),
         "non_negative": F.least(*measures) < 0,
     }
-    rules = F.array_compact(F.array(*(F.when(fails, rule) for rule, fails in failures.items())))
+    in_doubt = reduce(or_, failures.values()) | may_be_refused(schemas.SERVING[fact.table])
     marked = join_splitting_hot_keys(grained, repeated, ["grain"], "left")
-    return marked.select(*rows.columns, F.explode(rules).alias("rule"))
+    return marked.where(in_doubt).select(*rows.columns, *aliased(**failures))
+
+
+def _failing_rows(doubtful: DataFrame, fact: Fact) -> DataFrame:
+    """Each row once for every ``rule`` that it fails."""
+    rules = F.array_compact(F.array(*(F.when(F.col(rule), rule) for rule in AllowedShares._fields)))
+    return doubtful.select(*fact.processed.schema.names, F.explode(rules).alias("rule"))

@@ -8,9 +8,10 @@ import pytest
 from epilake import schemas
 from epilake.plans import refresh
 from epilake.plans.hospital import transform_hospital
-from epilake.plans.publish import HOSPITAL_FACT, publish, quarantine_folder
+from epilake.plans.publish import CASES_FACT, HOSPITAL_FACT, publish, quarantine_folder
 from epilake.plans.queries import publish_cases_and_deaths
 from epilake.plans.views import query_zones, register_views
+from epilake.quality.checked_load import AllowedShares, checked_load
 from epilake.session import session_settings
 from epilake.sources.catalog import CatalogStore
 from epilake.sources.database import SETTINGS_PREFIX, DatabaseStore
@@ -47,6 +48,25 @@ def test_publishing_twice_loads_once_and_quarantines_misfits(spark, small_lake,
     assert_rows(refused.select("source", "reason"), [("x" * 501, "source is longer than 500")])
 
 
+def test_a_checked_load_tells_failing_rows_from_refused_ones(spark, lake):
+    def row(source: str | None, cases: int | None = 1) -> tuple:
+        return ("Alpha", "XA", "XAA", 9, cases, None, day("2020-03-01"), source)
+
+    padded, accented, too_long = row("a" + " " * 500), row("é" * 500), row("x" * 501)
+    long_and_negative, unnamed, blank = row("y" * 501, -1), row(None), row(" ", None)
+    rows = [padded, accented, too_long, long_and_negative, long_and_negative, unnamed, blank]
+    lake.write(CASES_FACT.processed, spark.createDataFrame(rows, schemas.PROCESSED_CASES))
+    serving = CatalogStore.private(lake)
+    checked_load(lake, serving, AllowedShares(1, 1, 1), [CASES_FACT])
+
+    assert_rows(serving.read(CASES), [row("a"), accented, unnamed, row(None, None)])
+    refused = spark.read.parquet(quarantine_folder(lake, CASES_FACT)).drop("reason")
+    assert_rows(refused, [too_long, long_and_negative, long_and_negative])
+    failing = [(*long_and_negative, rule) for rule in ("unique", "non_negative")] * 2
+    failing += [(*given, rule) for given in (unnamed, blank) for rule in ("complete", "unique")]
+    assert_rows(spark.read.parquet(lake.folder("checks", CASES, "failing_rows")), failing)
+
+
 def test_the_catalog_table_itself_refuses_long_text(small_lake, catalog):
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
         catalog.replace(HOSPITAL_FACT.table, transform_hospital(small_lake))

@@ -1,6 +1,7 @@
 """How many bytes and rows the jobs move, on a feed that is made up for the tests."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from epilake.ingest.responses import land_and_scan
 from epilake.operators import partitioning
 from epilake.plans import cases, hospital, queries, refresh
+from epilake.plans.publish import CASES_FACT
+from epilake.quality.checked_load import checked_load
 from epilake.reports.curves import absorb_negative_corrections
 from epilake.session import moving_a_feed, session_settings, split_bytes, task_slots
 from epilake.sources.catalog import CatalogStore
@@ -54,6 +57,21 @@ def rows_shuffled(result: DataFrame) -> int:
     return max(counts(result._jdf.queryExecution().executedPlan().executedPlan()))
 
 
+def rows_read(spark, action: Callable[[], object]) -> int:
+    """Run an action, and count the rows that its jobs read from files."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def test_the_days_of_a_source_of_cases_are_shuffled_together(feed, odd):
     assert rows_shuffled(cases.cases_and_deaths(feed, odd.countries)) <= SOURCES * DAYS / 8
 
@@ -77,6 +95,14 @@ def test_a_compressed_lake_serves_the_same_rows(spark, small_lake, lake_root):
     assert_rows(serving.read(refresh.CASES.fact.table).select(*PROCESSED_CASES.schema.names), plain)
 
 
+def test_a_checked_load_finds_failing_and_refused_rows_in_one_pass(spark, feed, odd, lake):
+    lake.write(PROCESSED_CASES, cases.cases_and_deaths(feed, odd.countries))
+    serving = CatalogStore.private(lake)
+    read = rows_read(spark, lambda: checked_load(lake, serving, facts=[CASES_FACT]))
+    # One pass each to parse, to count grains, to apply the rules, to load and to count the table.
+    assert 0 < read <= 5 * serving.read(CASES_FACT.table).count()
+
+
 def test_a_merge_compares_only_rows_that_may_be_repeats(spark, feed, tmp_path, monkeypatch):
     group_by, compared = type(feed).groupBy, []
 

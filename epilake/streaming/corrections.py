@@ -56,18 +56,23 @@ class CorrectedCases:
 
     def merge(self, raw: DataFrame, delivery: str | int) -> None:
         """Insert the new days of a delivery and update those to which it adds a report."""
-        parsed = parse_cases(raw)
         usable = (
             F.col("indicator").isin(CASES, DEATHS).eqNullSafe(True)
             & F.col("country_code").isNotNull()
             & F.col("reported_date").isNotNull()
             & F.col("amount").isNotNull()
         )
-        unusable = parsed.where(~usable).select(*_FEED.names)
-        set_aside = partial(self.quarantine.keep, unusable, delivery)
-        add = partial(self._add, delivery, parsed.where(usable))
+        # Unusable rows get no day, and so open no folder of the ledger. They also sort first, which
+        # lets the quarantine skip the other pages of the batch's files.
+        day = F.col("reported_date")
+        parsed = parse_cases(raw).withColumn("reported_date", F.when(usable, day))
+        order = [F.when(day.isNotNull(), F.col("country_code")), "source", day, "indicator"]
         # The batch of a stream belongs to a session of its own.
         with moving_a_feed(self.spark), moving_a_feed(raw.sparkSession):
+            batch, days = self._ledger.with_days(alike_together(parsed, *order))
+            unusable = batch.where(day.isNull()).select(*_FEED.names)
+            set_aside = partial(self.quarantine.keep, unusable, delivery)
+            add = partial(self._add, delivery, batch.where(day.isNotNull()), days)
             in_parallel(self.spark, [set_aside, add])
 
     def read(self) -> DataFrame:
@@ -78,9 +83,12 @@ class CorrectedCases:
     def _totals(self) -> LayeredTable:
         return LayeredTable(self.spark, f"{self.folder}/totals", _TOTALS, _most_complete)
 
-    def _add(self, delivery: str | int, rows: DataFrame) -> None:
-        ledger = Ledger(self.spark, f"{self.folder}/ledger", _REPORTS, "reported_date")
-        rows, days = ledger.with_days(alike_together(rows, *_KEY, "indicator"))
+    @property
+    def _ledger(self) -> Ledger:
+        return Ledger(self.spark, f"{self.folder}/ledger", _REPORTS, "reported_date")
+
+    def _add(self, delivery: str | int, rows: DataFrame, days: list[str]) -> None:
+        ledger = self._ledger
         known_days = ledger.stored(days)
         ledger.append(rows)
 

@@ -217,6 +217,22 @@ def test_a_repeat_is_ignored_and_a_correction_added(spark, tmp_path):
     assert_rows(corrected.quarantine.read().select("date", "delivery"), [("never", "repeat")])
 
 
+def test_unusable_rows_are_quarantined_as_they_came_and_never_counted(spark, tmp_path):
+    corrected = CorrectedCases(spark, str(tmp_path))
+    # The damaged values are made up for the test.
+    damage = [{name: None} for name in ("indicator", "country_code", "date", "daily_count")]
+    damage += [{"indicator": "Cases"}, {"date": "2021-02-30"}, {"daily_count": "1.5"}]
+    unusable = [case_row("2021-01-02", "2021-01-03", **values) for values in damage] * 2
+    usable = [case_row("2021-01-01", "2021-01-03")] * 2
+    for name, rows in [("empty", []), ("bad", unusable), *[("mixed", usable + unusable)] * 2]:
+        corrected.merge(frame(spark, "raw_cases_deaths", rows), name)
+
+    assert_rows(corrected.read().select("source", "cases_count", "reports"), [(None, 1, 1)])
+    given = frame(spark, "raw_cases_deaths", unusable).collect()
+    assert_rows(corrected.quarantine.read(), [(*r, n) for r in given for n in ("bad", "mixed")])
+    assert [day.name for day in tmp_path.glob("ledger/*=*")] == ["reported_date=2021-01-01"]
+
+
 def test_repeats_of_the_greatest_count_do_not_overflow(spark, tmp_path):
     corrected, greatest = CorrectedCases(spark, str(tmp_path)), 2**63 - 1
     rows = [case_row("2021-01-01", "2021-01-02", daily_count=str(greatest))] * 2

@@ -18,6 +18,7 @@ from epilake.sources.catalog import CatalogStore
 from epilake.sources.lake import PROCESSED_CASES, RAW_HOSPITAL, RAW_TESTING, Lake
 from epilake.sources.scratch import materialize
 from epilake.streaming import corrections
+from epilake.streaming.quarantine import Quarantine
 from tests.support import assert_rows, at, deliver, frame
 
 SOURCES, DAYS = 500, 32
@@ -103,6 +104,29 @@ def test_a_checked_load_finds_failing_and_refused_rows_in_one_pass(spark, feed,
     assert 0 < read <= 5 * serving.read(CASES_FACT.table).count()
 
 
+def test_a_merge_reads_a_delivery_once_and_little_of_its_copy_for_the_quarantine(
+    spark, feed, tmp_path, monkeypatch
+):
+    evaluated, keep, set_aside = spark.sparkContext.accumulator(0), Quarantine.keep, []
+
+    @F.udf("string")
+    def counted(source):
+        evaluated.add(1)
+        return source
+
+    def measured(*arguments):
+        set_aside.append(rows_read(spark, lambda: keep(*arguments)))
+
+    monkeypatch.setattr(Quarantine, "keep", measured)
+    count = F.when(F.col("source") != "Office 7", F.col("daily_count"))
+    corrected = corrections.CorrectedCases(spark, str(tmp_path))
+    with session_settings(spark, {"parquet.page.row.count.limit": "1000"}):
+        corrected.merge(feed.withColumns({"daily_count": count, "source": counted("source")}), 1)
+    assert evaluated.value == feed.count()
+    assert 0 < sum(set_aside) <= feed.count() / 10
+    assert_rows(corrected.quarantine.read().groupBy("source").count(), [("Office 7", 2 * DAYS)])
+
+
 def test_a_merge_compares_only_rows_that_may_be_repeats(spark, feed, tmp_path, monkeypatch):
     group_by, compared = type(feed).groupBy, []
 
